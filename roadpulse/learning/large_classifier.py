@@ -1,0 +1,72 @@
+"""One speed-class model on more examples than a task can hold, fitted by ``pyspark.ml``."""
+
+import numpy as np
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roadpulse.operators.splits import TEST, TRAIN
+from roadpulse.settings import N_CLASSES, FitSpec
+
+# A fitted setting. The objective is the mean log loss on the training side plus the penalty;
+# both accuracies are on the test side, the second that of the commonest training label.
+FIT = (
+    "fit_intercept boolean, penalty double, weights array<array<double>>, "
+    "intercepts array<double>, train_objective double, accuracy double, majority_accuracy double"
+)
+
+
+def labelled_vectors(examples: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Examples as ``pyspark.ml`` takes them. The metadata keeps classes that never occur."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    converted = examples.withColumns(
+        {"label": F.col("label").cast("double"), "features": array_to_vector("features")}
+    )
+    return converted.withMetadata("label", classes)
+
+
+def fit_large(examples: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegressionModel:
+    """Fit on the training side, which must not be empty."""
+    estimator = LogisticRegression(
+        family="multinomial",
+        fitIntercept=spec.fit_intercept,
+        regParam=spec.penalty,
+        standardization=False,
+        maxIter=spec.max_iterations,
+        tol=spec.tolerance,
+    )
+    return estimator.fit(labelled_vectors(examples.where(F.col("side") == TRAIN)))
+
+
+def judge_large(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+    """One row with ``n_train``, ``n_test`` and the columns of ``FIT``, from one pass."""
+    weights, penalty = model.coefficientMatrix.toArray(), model.getRegParam()
+    scores, top = F.col("scores"), F.array_max("scores")
+    total = sum(F.exp(scores[band] - top) for band in range(model.numClasses))
+    loss = top + F.log(total) - scores[F.col("label").cast("int")]
+    training, testing = F.col("side") == TRAIN, F.col("side") == TEST
+    per_label = (
+        model.transform(labelled_vectors(examples))
+        .withColumn("scores", vector_to_array("rawPrediction"))
+        .groupBy("label")
+        .agg(
+            F.count_if(training).alias("n_train"),
+            F.count_if(testing).alias("n_test"),
+            F.count_if(testing & (F.col("prediction") == F.col("label"))).alias("n_correct"),
+            F.sum(F.when(training, loss)).alias("loss"),
+        )
+    )
+    shrinkage = float(penalty / 2 * np.square(weights).sum())
+    majority_hits = F.max_by("n_test", F.struct("n_train", -F.col("label")))
+    return per_label.agg(
+        F.sum("n_train").alias("n_train"),
+        F.sum("n_test").alias("n_test"),
+        F.lit(model.getFitIntercept()).alias("fit_intercept"),
+        F.lit(penalty).alias("penalty"),
+        F.lit(weights.tolist()).alias("weights"),
+        F.lit(model.interceptVector.toArray().tolist()).alias("intercepts"),
+        (F.sum("loss") / F.sum("n_train") + shrinkage).alias("train_objective"),
+        (F.sum("n_correct") / F.sum("n_test")).alias("accuracy"),
+        (majority_hits / F.sum("n_test")).alias("majority_accuracy"),
+    )
