@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock
 from roadpulse.settings import HOUR, MINUTE
 
-_KEY = r"(?s)\A(?!0000)[0-9]{8}_."
+_KEY = r"(?s)\A[0-9]{8}_."
 _FIELD = r"\A(?:[01][0-9]|2[0-3])[0-5][0-9]\z"
 _VALUE = r"\A[0-9]{1,15}_[0-9]{1,15}\z"
 
@@ -21,10 +21,16 @@ def pack_value(speed_sum: Column, vehicle_count: Column) -> Column:
     return F.concat(speed_sum.cast("string"), F.lit("_"), vehicle_count.cast("string"))
 
 
-def key_date(key: Column) -> Column:
-    """The date of a key; null unless it is a real date followed by an id."""
-    iso = F.concat_ws("-", key.substr(1, 4), key.substr(5, 2), key.substr(7, 2))
-    return F.when(key.rlike(_KEY), iso.try_cast("date"))
+def key_digits(key: Column) -> Column:
+    """The number ``yyyyMMdd`` with which a key begins; null unless an id follows it."""
+    return F.when(key.rlike(_KEY), F.substring_index(key, "_", 1).cast("int"))
+
+
+def real_date(digits: Column) -> Column:
+    """The date ``yyyyMMdd``; null if there is none. Arithmetic is much faster than a parser."""
+    year, month, day = (digits / 10_000).cast("int"), (digits / 100).cast("int") % 100, digits % 100
+    date = F.date_add(F.make_date(year, month, F.lit(1)), day - 1)
+    return F.when((year >= 1) & month.between(1, 12), F.when(F.dayofmonth(date) == day, date))
 
 
 def key_monitor(key: Column) -> Column:

@@ -47,20 +47,18 @@ def is_plain(payload: Column) -> Column:
     return payload.rlike(_PLAIN_PAYLOAD)
 
 
-def payload_fields(payload: Column) -> Column:
+def payload_fields(payload: Column, plain: Column) -> Column:
     """The ``monitor_id`` and ``speed`` texts of a payload; null if it is not a JSON object.
 
-    Nearly all payloads are plain, and cutting them at their quotes is several times faster than
-    running the JSON parser.
+    Nearly all payloads are ``plain``, and cutting those at their quotes is several times faster
+    than running the JSON parser.
     """
-    plain = F.struct(_quoted(payload, 2).alias("monitor_id"), _quoted(payload, 4).alias("speed"))
-    return F.when(is_plain(payload), plain).otherwise(json_object(payload, _FIELDS))
+    monitor_id = F.substring_index(F.substring_index(payload, '"', 4), '"', -1)
+    speed = F.substring_index(F.substring_index(payload, '"', -2), '"', 1)
+    cut = F.struct(monitor_id.alias("monitor_id"), speed.alias("speed"))
+    return F.when(plain, cut).otherwise(json_object(payload, _FIELDS))
 
 
 def parse_speed(text: Column) -> Column:
     """An optionally signed ASCII integer between spaces; null if it is none or beyond 32 bits."""
     return F.when(text.rlike(_INTEGER), text.try_cast("int"))
-
-
-def _quoted(payload: Column, number: int) -> Column:
-    return F.substring_index(F.substring_index(payload, '"', 2 * number), '"', -1)

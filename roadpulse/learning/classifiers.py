@@ -18,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.learning import arrays, softmax
-from roadpulse.learning.large_classifier import FIT, fit_large, judge_large
+from roadpulse.learning.large_classifier import FIT, fit_large, judge_large, labelled_vectors
 from roadpulse.operators.splits import TEST, TRAIN
-from roadpulse.session import task_count
+from roadpulse.session import materialize, spread
 from roadpulse.settings import N_CLASSES, FitSpec
 
 # The most feature values that one task holds for a group: 32 MB, or half a year of minutes.
@@ -54,7 +54,8 @@ def fit_groups(
     for group in (group for group in large_groups if group.trainable):
         values = [F.lit(group[name]).alias(name) for name in key]
         rows = examples.where(reduce(Column.__and__, map(Column.__eq__, map(F.col, key), values)))
-        fits += [judge_large(fit_large(rows, s), rows).select(*values, "*") for s in specs]
+        vectors = materialize(labelled_vectors(rows))
+        fits += [judge_large(fit_large(vectors, s), vectors).select(*values, "*") for s in specs]
     return reduce(DataFrame.unionByName, fits)
 
 
@@ -77,7 +78,7 @@ def fit_small_groups(examples: DataFrame, key: Sequence[str], specs: Sequence[Fi
     ]
     sizes = [F.size(side).cast("long").alias(f"n_{side}") for side in (TRAIN, TEST)]
     return (
-        examples.repartition(task_count(examples.sparkSession), *key)
+        spread(examples, *key)
         .groupBy(*key)
         .agg(*sides)
         .where((F.size(TRAIN) > 0) & (F.size(TEST) > 0))

@@ -35,7 +35,8 @@ def cluster_profiles(profiles: DataFrame, k: int = N_CLUSTERS, seed: int = 11) -
         kmeans = KMeans(
             k=k,
             seed=seed + attempt,
-            initSteps=2 ** (attempt + 1),
+            # Each step finds at least one new candidate; with fewer than k of them the fit fails.
+            initSteps=k,
             maxIter=300,
             tol=1e-6,
             weightCol="count",

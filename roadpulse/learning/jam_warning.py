@@ -13,7 +13,7 @@ from roadpulse.functions import clock
 from roadpulse.functions.speeds import is_jammed
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import Strips, hubs_of
-from roadpulse.settings import DAY, FLOW_SPEED, MINUTE, FrameSpec
+from roadpulse.settings import DAY, FLOW_SPEED, MINUTE
 
 HORIZON = 5
 RECENT_MINUTES = 3
@@ -29,15 +29,15 @@ def situations(lists: DataFrame, cells: DataFrame) -> DataFrame:
     so that lists of any length can share one model.
     """
     # Each situation is read from the end of its horizon, where one strip holds all its minutes.
-    strips = Strips.of(cells, FrameSpec(lags=HORIZON + RECENT_MINUTES - 1))
+    strips = Strips.of(cells, lead=HORIZON + RECENT_MINUTES - 1)
     blocks = strips.gathered(strips.of_targets(lists), ["target_id"], hubs_of(lists))
-    own_pos = F.array_position("input_ids", F.col("target_id")).cast("int") - 1
-    sides = blocks.withColumn("own_pos", own_pos).select(
+    own_pos = F.array_position("input_ids", F.col("target_id")).cast("int")
+    sides = blocks.select(
         "target_id",
         "block",
         "own",
-        _slowest(strips, F.lit(0), F.col("own_pos") - 1).alias("before"),
-        _slowest(strips, F.col("own_pos") + 1, F.size("input_ids") - 1).alias("after"),
+        _slowest(F.slice("inputs", 1, own_pos - 1)).alias("before"),
+        _slowest(F.slice("inputs", own_pos + 1, F.size("inputs"))).alias("after"),
     )
     recent = [strips.earlier("own", HORIZON + back) for back in range(RECENT_MINUTES)]
     around = [strips.earlier(side, HORIZON) for side in ("before", "after")]
@@ -87,15 +87,13 @@ def warn(model: PipelineModel, rows: DataFrame) -> DataFrame:
     return scored.select("target_id", "minute_ts", "jam_follows", "jam_probability")
 
 
-def _slowest(strips: Strips, first: Column, last: Column) -> Column:
-    """The strip of lowest speeds over the list positions ``first`` to ``last``."""
+def _slowest(strips: Column) -> Column:
+    """The lowest speed of several strips, step by step."""
 
-    def lower(lowest: Column, pos: Column) -> Column:
-        strip = F.slice("inputs", pos * strips.length + 1, strips.length)
+    def lower(lowest: Column, strip: Column) -> Column:
         return F.zip_with(lowest, strip, lambda a, b: F.least(a, b))
 
-    nothing = F.array().cast("array<double>")
-    return F.when(first <= last, F.aggregate(F.sequence(first, last), nothing, lower))
+    return F.aggregate(strips, F.array().cast("array<double>"), lower)
 
 
 def _views(speed: Column) -> list[Column]:

@@ -26,8 +26,8 @@ def labelled_vectors(examples: DataFrame, n_classes: int = N_CLASSES) -> DataFra
     return converted.withMetadata("label", classes)
 
 
-def fit_large(examples: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegressionModel:
-    """Fit on the training side, which must not be empty."""
+def fit_large(vectors: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegressionModel:
+    """Fit on the training side of ``labelled_vectors``, which must not be empty."""
     estimator = LogisticRegression(
         family="multinomial",
         fitIntercept=spec.fit_intercept,
@@ -36,10 +36,10 @@ def fit_large(examples: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegress
         maxIter=spec.max_iterations,
         tol=spec.tolerance,
     )
-    return estimator.fit(labelled_vectors(examples.where(F.col("side") == TRAIN)))
+    return estimator.fit(vectors.where(F.col("side") == TRAIN))
 
 
-def judge_large(model: LogisticRegressionModel, examples: DataFrame) -> DataFrame:
+def judge_large(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
     """One row with ``n_train``, ``n_test`` and the columns of ``FIT``, from one pass."""
     weights, penalty = model.coefficientMatrix.toArray(), model.getRegParam()
     scores, top = F.col("scores"), F.array_max("scores")
@@ -47,7 +47,7 @@ def judge_large(model: LogisticRegressionModel, examples: DataFrame) -> DataFram
     loss = top + F.log(total) - scores[F.col("label").cast("int")]
     training, testing = F.col("side") == TRAIN, F.col("side") == TEST
     per_label = (
-        model.transform(labelled_vectors(examples))
+        model.transform(vectors)
         .withColumn("scores", vector_to_array("rawPrediction"))
         .groupBy("label")
         .agg(

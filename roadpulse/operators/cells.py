@@ -89,8 +89,8 @@ def latest_minute(cells: DataFrame) -> datetime:
 
 def latest_packed_minute(packed: DataFrame) -> datetime:
     """``latest_minute`` of a dump, parsing only its newest day unless that day has no cell."""
-    days = packed.select(F.col("hash_key").substr(1, 10).alias("key")).distinct()
-    newest_day = days.agg(F.max(F.unix_date(packing.key_date(F.col("key"))))).first()[0] or 0
+    keys = packed.select(packing.key_digits(F.col("hash_key")).alias("digits"))
+    newest_day = keys.agg(F.max(F.unix_date(packing.real_date(F.col("digits"))))).first()[0] or 0
     latest = latest_minute(unpack_cells(packed, since=clock.from_seconds(newest_day * DAY)))
     return latest if latest != clock.EPOCH else latest_minute(unpack_cells(packed))
 
@@ -105,8 +105,8 @@ def _packed_since(since: datetime) -> Column:
 
 def _parsed(packed: DataFrame) -> DataFrame:
     return computed_once(
-        packed.select(*PACKED_COLUMNS),
-        key_date=packing.key_date(F.col("hash_key")),
+        packed.select(*PACKED_COLUMNS, packing.key_digits(F.col("hash_key")).alias("key_digits")),
+        key_date=packing.real_date(F.col("key_digits")),
         field_seconds=packing.field_seconds(F.col("hash_field")),
         vehicle_count=packing.value_count(F.col("hash_value")),
     )

@@ -1,16 +1,17 @@
 """Jams: at one monitor, along a target's stretch of road, and across the whole network."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import is_jammed, mean_speed, pooled_speed
 from roadpulse.operators.cells import distinct_cells, hourly_counts
-from roadpulse.operators.columns import numbers
+from roadpulse.operators.columns import computed_once, numbers
 from roadpulse.operators.frames import Strips
 from roadpulse.operators.relations import members
 from roadpulse.operators.skew import salted_join
-from roadpulse.settings import DAY, MINUTE, FrameSpec
+from roadpulse.session import spread
+from roadpulse.settings import DAY, MINUTE
 
 # HyperLogLog sketches of 2^14 buckets take 8 KB each and have a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -143,22 +144,40 @@ def active_monitors(cells: DataFrame) -> DataFrame:
 
 def corridors(lists: DataFrame, cells: DataFrame) -> DataFrame:
     """Per target and minute, over the monitors in its list: speed, jams and the slowest point."""
-    along = salted_join(members(lists), distinct_cells(cells), ["monitor_id"], spread_by=["target_id"])
-    slowest = F.min(F.struct(mean_speed().alias("speed"), "monitor_id"))
-    return along.groupBy("target_id", "minute_ts").agg(
-        F.count("*").cast("int").alias("n_reporting"),
-        F.count_if(is_jammed(mean_speed())).cast("int").alias("n_jammed"),
-        pooled_speed().alias("mean_speed"),
-        slowest["speed"].alias("slowest_speed"),
-        slowest["monitor_id"].alias("slowest_monitor_id"),
+    strips = Strips.of(cells, lead=0, block_steps=15, values=["speed_sum", "vehicle_count"])
+    along = salted_join(members(lists), strips.rows, ["monitor_id"], spread_by=["target_id"])
+    totals = F.struct("monitor_id", F.col("strip").cast("array<double>").alias("strip"))
+    offset, speeds = F.col("offset"), F.col("speeds")
+    minutes = (
+        spread(along, "target_id", "block")
+        .groupBy("target_id", "block")
+        .agg(F.sort_array(F.collect_list(totals)).alias("corridor"))
+        .select("target_id", "block", "corridor.monitor_id", "corridor.strip")
+        .withColumn("offset", numbers(0, strips.block_steps - 1))
+        .withColumn("sums", F.transform("strip", lambda strip: strip[offset]))
+        .withColumn("counts", F.transform("strip", lambda strip: strip[offset + strips.length]))
+    )
+    slowest = F.array_min(speeds)
+    return (
+        computed_once(minutes, speeds=F.zip_with("sums", "counts", lambda s, n: s / n))
+        .where(slowest.isNotNull())
+        .select(
+            "target_id",
+            strips.step_start().alias("minute_ts"),
+            F.size(F.array_compact(speeds)).alias("n_reporting"),
+            F.size(F.filter(speeds, is_jammed)).alias("n_jammed"),
+            (_array_sum("sums") / _array_sum("counts")).alias("mean_speed"),
+            slowest.alias("slowest_speed"),
+            F.col("monitor_id")[F.array_position(speeds, slowest) - 1].alias("slowest_monitor_id"),
+        )
     )
 
 
 def onsets(cells: DataFrame) -> DataFrame:
     """The ``monitor_id`` and ``minute_ts`` of each jammed cell that directly follows a free one."""
-    strips = Strips.of(cells, FrameSpec(lags=1))
-    begins = is_jammed(F.col("mean_speed")) & ~is_jammed(strips.earlier("speeds", 1))
-    return strips.each_cell(strips.rows, "speeds").where(begins).select("monitor_id", "minute_ts")
+    strips = Strips.of(cells, lead=1)
+    begins = is_jammed(F.col("mean_speed")) & ~is_jammed(strips.earlier("strip", 1))
+    return strips.each_cell(strips.rows, "strip").where(begins).select("monitor_id", "minute_ts")
 
 
 def propagation(lists: DataFrame, cells: DataFrame, max_lead: int = 3) -> DataFrame:
@@ -185,3 +204,7 @@ def propagation(lists: DataFrame, cells: DataFrame, max_lead: int = 3) -> DataFr
         )
     )
     return pairs.join(counts, pair, "left").fillna(0, ["n_onsets", "n_followed"])
+
+
+def _array_sum(values: str) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, x: total + F.coalesce(x, F.lit(0.0)))

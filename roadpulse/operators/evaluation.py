@@ -10,7 +10,7 @@ from roadpulse.operators.frames import Strips
 from roadpulse.operators.ordered import range_chunks, row_count, with_running
 from roadpulse.operators.registry import MODEL_COLUMNS, current_entries
 from roadpulse.operators.scoring import score_as_served, score_history
-from roadpulse.settings import DAY, MIN_ACCURACY, MINUTE, N_CLASSES, FrameSpec
+from roadpulse.settings import DAY, MIN_ACCURACY, MINUTE, N_CLASSES
 
 
 def hits(scored: DataFrame, *by: Column | str) -> DataFrame:
@@ -79,7 +79,7 @@ def precision_and_recall(scored: DataFrame) -> DataFrame:
 
 def backtest(registry: DataFrame, saved: DataFrame, cells: DataFrame) -> DataFrame:
     """Per registered target and day: the accuracy of the models that served it at the time."""
-    strips = Strips.of(cells)
+    strips = Strips.of(cells).stored()
     key = ["target_id", "cell_date"]
     n_cells = (
         strips.each_cell(strips.of_targets(registry.select("target_id").distinct()))
@@ -118,7 +118,7 @@ def rank_versions(
 
 def baselines(lists: DataFrame, cells: DataFrame) -> DataFrame:
     """Per target, the accuracy of its commonest class, its last minute's and yesterday's."""
-    strips = Strips.of(cells, FrameSpec(lags=1))
+    strips = Strips.of(cells, lead=1)
     blocks = strips.of_targets(lists.select("target_id"))
     next_day = F.col("block") + DAY // (MINUTE * strips.block_steps)
     yesterday = blocks.select("target_id", next_day.alias("block"), F.col("own").alias("yesterday"))

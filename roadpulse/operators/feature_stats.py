@@ -8,9 +8,7 @@ from roadpulse.operators.frames import Strips
 from roadpulse.operators.relations import listings, members
 from roadpulse.operators.skew import hot_keys, salted_join
 from roadpulse.session import materialize
-from roadpulse.settings import FrameSpec
-
-LAGS = FrameSpec().lags
+from roadpulse.settings import LAGS
 
 
 def slot_profiles(lists: DataFrame, cells: DataFrame, lags: int = LAGS) -> DataFrame:
@@ -84,11 +82,11 @@ def _per_pair_and_lag(
     pairs: DataFrame, cells: DataFrame, lags: int, *aggregates: Column
 ) -> DataFrame:
     """Aggregate over the target's ``mean_speed`` and the paired monitor's ``earlier`` speed."""
-    strips = Strips.of(cells, FrameSpec(lags=lags))
+    strips = Strips.of(cells, lead=lags)
     aligned = strips.beside(strips.of_targets(pairs), ["target_id"], hot_keys(pairs, "monitor_id"))
     return (
         strips.each_cell(aligned.withColumn("minutes_back", numbers(1, lags)))
-        .withColumn("earlier", strips.earlier("speeds", F.col("minutes_back")))
+        .withColumn("earlier", strips.earlier("strip", F.col("minutes_back")))
         .groupBy(*pairs.columns, "minutes_back")
         .agg(*aggregates)
     )

@@ -10,7 +10,7 @@ from them at the very end. No group is larger than one list in one block.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -21,59 +21,72 @@ from roadpulse.functions.speeds import mean_speed, speed_class
 from roadpulse.operators.cells import between
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.skew import hot_keys, salted_join
-from roadpulse.settings import FrameSpec
+from roadpulse.session import materialize, spread
+from roadpulse.settings import LAGS, MINUTE, FrameSpec
 
-BLOCK_STEPS = 60
+BLOCK_STEPS = 30
 EXAMPLE_COLUMNS = ["target_id", "label_ts", "label", "features"]
 
 
 @dataclass(frozen=True)
 class Strips:
-    """Rows of ``monitor_id``, ``block`` and ``speeds``, in which a gap is null."""
+    """Rows of ``monitor_id``, ``block`` and a ``strip`` that begins ``lead`` steps early.
+
+    A step without a cell is null.
+    """
 
     rows: DataFrame
-    spec: FrameSpec
+    lead: int
+    step: int
     block_steps: int
 
     @classmethod
     def of(
-        cls, cells: DataFrame, spec: FrameSpec = FrameSpec(), block_steps: int = BLOCK_STEPS
+        cls,
+        cells: DataFrame,
+        lead: int = LAGS,
+        step: int = MINUTE,
+        block_steps: int = BLOCK_STEPS,
+        values: Sequence[str] = ("mean_speed",),
     ) -> "Strips":
-        """Pack cells in one shuffle. A cell near the end of a block also leads into the next."""
+        """Pack cells in one shuffle. The strips of several ``values`` lie end to end."""
         index = F.col("index")
-        blocks = numbers(F.floor(index / block_steps), F.floor((index + spec.lags) / block_steps))
+        blocks = numbers(F.floor(index / block_steps), F.floor((index + lead) / block_steps))
         placed = (
-            cells.select(
-                "monitor_id",
-                clock.period_index("minute_ts", spec.step).alias("index"),
-                mean_speed().alias("speed"),
-            )
+            cells.withColumn("mean_speed", mean_speed())
+            .select("monitor_id", clock.period_index("minute_ts", step).alias("index"), *values)
             .withColumn("block", blocks)
-            .withColumn("place", index - F.col("block") * block_steps + spec.lags)
+            .withColumn("place", index - F.col("block") * block_steps + lead)
         )
         # Fixed-width aggregates stay in generated code; collecting a list is many times slower.
         places = ", ".join(
-            f"max(speed) FILTER (WHERE place = {place})" for place in range(spec.lags + block_steps)
+            f"max({value}) FILTER (WHERE place = {place})"
+            for value in values
+            for place in range(lead + block_steps)
         )
-        rows = placed.groupBy("monitor_id", "block").agg(F.expr(f"array({places})").alias("speeds"))
-        return cls(rows, spec, block_steps)
+        rows = placed.groupBy("monitor_id", "block").agg(F.expr(f"array({places})").alias("strip"))
+        return cls(rows, lead, step, block_steps)
 
     @property
     def length(self) -> int:
-        """The number of speeds in a strip."""
-        return self.spec.lags + self.block_steps
+        """The number of steps in a strip."""
+        return self.lead + self.block_steps
+
+    def stored(self) -> "Strips":
+        """The same strips, computed once for a plan that reads them in several ways."""
+        return replace(self, rows=materialize(self.rows))
 
     def of_targets(self, owners: DataFrame) -> DataFrame:
         """Each row of ``owners`` once per ``block`` of its target, whose strip is ``own``."""
         return owners.join(self.rows.toDF("target_id", "block", "own"), "target_id")
 
     def beside(self, requests: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
-        """Add the ``speeds`` of each row's ``monitor_id`` and ``block``; null if it has none."""
+        """Add the ``strip`` of each row's ``monitor_id`` and ``block``; null if there is none."""
         on = ["monitor_id", "block"]
         return salted_join(requests, self.rows, on, "left", spread_by=key, hot=hubs)
 
     def gathered(self, blocks: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
-        """Add ``inputs``, the strips of a row's ``input_ids`` end to end, to each of ``blocks``.
+        """Add ``inputs``, the strips of a row's ``input_ids`` in order, to each of ``blocks``.
 
         ``key`` and ``block`` identify a row. Its other columns travel with the first position
         only, so that wide ones such as weights are not shuffled once per input.
@@ -84,20 +97,20 @@ class Strips:
             *group, rest.alias("rest"), F.posexplode("input_ids").alias("pos", "monitor_id")
         ).withColumn("rest", F.when(F.col("pos") == 0, F.col("rest")))
         silent = F.array_repeat(F.lit(None).cast("double"), self.length)
-        strip = F.struct("pos", F.coalesce("speeds", silent).alias("speeds"))
+        numbered = F.struct("pos", F.coalesce("strip", silent).alias("strip"))
         return (
-            self.beside(requests, key, hubs)
+            spread(self.beside(requests, key, hubs), *group)
             .groupBy(*group)
             .agg(
                 F.first("rest", ignorenulls=True).alias("rest"),
-                F.flatten(F.sort_array(F.collect_list(strip))["speeds"]).alias("inputs"),
+                F.sort_array(F.collect_list(numbered))["strip"].alias("inputs"),
             )
             .select(*group, "rest.*", "inputs")
         )
 
     def each_cell(self, blocks: DataFrame, strip: str = "own") -> DataFrame:
         """One row per cell of a strip, with its ``offset``, ``minute_ts`` and ``mean_speed``."""
-        in_block = F.slice(strip, self.spec.lags + 1, self.block_steps)
+        in_block = F.slice(strip, self.lead + 1, self.block_steps)
         return (
             blocks.select("*", F.posexplode(in_block).alias("offset", "mean_speed"))
             .where(F.col("mean_speed").isNotNull())
@@ -107,11 +120,11 @@ class Strips:
     def step_start(self) -> Column:
         """The time of a row's ``offset`` in its ``block``."""
         index = F.col("block") * self.block_steps + F.col("offset")
-        return F.timestamp_seconds(index * self.spec.step)
+        return F.timestamp_seconds(index * self.step)
 
     def earlier(self, strip: str, steps: Column | int) -> Column:
-        """A strip's speed up to ``lags`` steps before a row's ``offset``; null in a gap."""
-        return F.get(strip, F.col("offset") + self.spec.lags - steps)
+        """A strip's value up to ``lead`` steps before a row's ``offset``; null in a gap."""
+        return F.get(strip, F.col("offset") + self.lead - steps)
 
 
 def hubs_of(lists: DataFrame) -> DataFrame:
@@ -129,16 +142,15 @@ def build_examples(
 
     ``mean_speed`` is the speed behind the label.
     """
-    strips = Strips.of(cells, spec, block_steps)
+    strips = Strips.of(cells, spec.lags, spec.step, block_steps)
     owners = lists.select("target_id", "input_ids")
     blocks = strips.gathered(strips.of_targets(owners), ["target_id"], hubs_of(lists))
     width = F.col("width")
 
-    def by_time(slot: Column) -> Column:
-        speed = F.col("inputs")[slot % width * strips.length + (slot / width).cast("int")]
-        return F.coalesce(speed, F.lit(spec.missing))
+    def speeds_at(place: Column) -> Column:
+        return F.transform("inputs", lambda strip: F.coalesce(strip[place], F.lit(spec.missing)))
 
-    grid = F.transform(F.sequence(F.lit(0), F.size("inputs") - 1), by_time)
+    grid = F.flatten(F.transform(F.sequence(F.lit(0), F.lit(strips.length - 1)), speeds_at))
     grids = blocks.withColumn("width", F.size("input_ids")).withColumn("grid", grid)
     return strips.each_cell(grids).select(
         "target_id",

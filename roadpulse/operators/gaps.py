@@ -8,7 +8,7 @@ from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import Strips
 from roadpulse.operators.ordered import row_count, with_running
 from roadpulse.session import materialize
-from roadpulse.settings import DAY, MINUTE, FrameSpec
+from roadpulse.settings import DAY, MINUTE
 
 
 def outages(cells: DataFrame, min_live_minutes: int = 3) -> DataFrame:
@@ -45,15 +45,15 @@ def outages(cells: DataFrame, min_live_minutes: int = 3) -> DataFrame:
 
 def interpolate(cells: DataFrame, max_gap: int = 3) -> DataFrame:
     """All mean speeds, plus a straight line through each gap of up to ``max_gap`` minutes."""
-    strips = Strips.of(cells, FrameSpec(lags=max_gap + 1))
+    strips = Strips.of(cells, lead=max_gap + 1)
     to_previous = F.coalesce(
-        *(F.when(strips.earlier("speeds", k).isNotNull(), k) for k in range(1, max_gap + 2)),
+        *(F.when(strips.earlier("strip", k).isNotNull(), k) for k in range(1, max_gap + 2)),
         F.lit(1),
     )
     speed, span, back = F.col("mean_speed"), F.col("span"), F.col("back")
-    on_line = speed + (strips.earlier("speeds", span) - speed) * back / span
+    on_line = speed + (strips.earlier("strip", span) - speed) * back / span
     return (
-        strips.each_cell(strips.rows, "speeds")
+        strips.each_cell(strips.rows, "strip")
         .withColumn("span", to_previous)
         .withColumn("back", numbers(0, span - 1))
         .select(

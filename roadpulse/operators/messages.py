@@ -12,10 +12,13 @@ ON_TIME_SECONDS = 30
 
 def inspect_messages(messages: DataFrame) -> DataFrame:
     """Add each message's ``monitor_id`` and ``speed``, and the ``reason`` if it is unusable."""
-    parsed = computed_once(messages, fields=wire.payload_fields(F.col("payload")))
-    typed = computed_once(
-        parsed, monitor_id=F.col("fields.monitor_id"), speed=wire.parse_speed(F.col("fields.speed"))
+    payload, plain, text = F.col("payload"), F.col("plain"), F.col("fields.speed")
+    parsed = computed_once(
+        messages.withColumn("plain", wire.is_plain(payload)),
+        fields=wire.payload_fields(payload, plain),
     )
+    speed = F.when(plain, text.try_cast("int")).otherwise(wire.parse_speed(text))
+    typed = computed_once(parsed, monitor_id=F.col("fields.monitor_id"), speed=speed)
     reason = (
         F.when(F.col("fields").isNull(), "not_json")
         .when(F.coalesce("monitor_id", F.lit("")) == "", "no_monitor")
@@ -23,7 +26,7 @@ def inspect_messages(messages: DataFrame) -> DataFrame:
         .when(F.col("speed").isNull(), "bad_speed")
         .when(F.col("speed") < 0, "negative_speed")
     )
-    return typed.withColumn("reason", reason).drop("fields")
+    return typed.withColumn("reason", reason).drop("plain", "fields")
 
 
 def valid_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
@@ -34,7 +37,8 @@ def valid_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
 
 def invalid_messages(messages: DataFrame, strict: bool = False) -> DataFrame:
     """The unusable messages with their reason. With ``strict``, the first one fails the job."""
-    rejected = inspect_messages(messages).where(_reason(strict).isNotNull())
+    unusual = messages.where(~wire.is_plain(F.col("payload")).eqNullSafe(True))
+    rejected = inspect_messages(unusual).where(_reason(strict).isNotNull())
     return rejected.select("message_id", "received_at", "payload", "reason")
 
 

@@ -7,7 +7,7 @@ from roadpulse.functions import clock
 from roadpulse.functions.speeds import is_jammed, mean_speed, pooled_speed, speed_class, wide
 from roadpulse.operators.cells import distinct_cells, hourly_counts
 from roadpulse.operators.frames import Strips
-from roadpulse.settings import DAY, N_CLASSES, QUARTER_HOUR, FrameSpec
+from roadpulse.settings import DAY, N_CLASSES, QUARTER_HOUR
 
 
 def daily_profiles(cells: DataFrame) -> DataFrame:
@@ -47,13 +47,13 @@ def slowdowns(cells: DataFrame, ratio: float = 0.5) -> DataFrame:
 
 def transitions(cells: DataFrame) -> DataFrame:
     """Per monitor, the chance of each speed class one minute after each other."""
-    strips = Strips.of(cells, FrameSpec(lags=1))
+    strips = Strips.of(cells, lead=1)
     from_class = F.sum("n_transitions").over(Window.partitionBy("monitor_id", "from_class"))
     return (
-        strips.each_cell(strips.rows, "speeds")
+        strips.each_cell(strips.rows, "strip")
         .select(
             "monitor_id",
-            speed_class(strips.earlier("speeds", 1)).alias("from_class"),
+            speed_class(strips.earlier("strip", 1)).alias("from_class"),
             speed_class(F.col("mean_speed")).alias("to_class"),
         )
         .where(F.col("from_class").isNotNull())

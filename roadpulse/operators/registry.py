@@ -13,6 +13,7 @@ from roadpulse.operators.ordered import range_chunks, row_count, with_running
 from roadpulse.settings import DAY, MIN_ACCURACY, MINUTE
 
 MODEL_COLUMNS = ["input_ids", "weights", "intercepts"]
+_ID_LANES = 1024
 
 
 def newest_entries(registry: DataFrame, *key: str) -> DataFrame:
@@ -155,24 +156,26 @@ def unregistered_runs(
     """
     run = ["target_id", "as_of"]
     merged = registry.groupBy(*run).agg(F.max("eval_id").alias("merged_id"))
-    path = model_path(F.col("target_id"), F.col("as_of")).alias("model_path")
     return (
         evaluations.where(passes_gate(F.col("accuracy"), min_accuracy))
-        .select(*run, path, "accuracy", "eval_id")
-        .distinct()
-        .join(merged.dropna(subset="merged_id"), run, "left")
+        .groupBy(*run)
+        .agg(F.max("eval_id").alias("eval_id"), F.max_by("accuracy", "eval_id").alias("accuracy"))
+        .join(merged, run, "left")
         .where(F.col("merged_id").isNull() | (F.col("eval_id") > F.col("merged_id")))
+        .withColumn("model_path", model_path(F.col("target_id"), F.col("as_of")))
         .drop("merged_id")
     )
 
 
 def with_entry_ids(entries: DataFrame, registry: DataFrame) -> DataFrame:
-    """Number new entries on from the registry's highest id, each target's in order of time."""
-    order = ["target_id", "as_of", "eval_id"]
-    chunked = range_chunks(entries, order).withColumn("all", F.lit(0))
-    numbered = with_running(chunked, ["all"], F.col("chunk"), order, {"n": row_count()})
+    """Give new entries, one per target and time, distinct ids above all those of the registry.
+
+    Each lane counts on its own, in steps of the number of lanes, so no task sees all entries.
+    """
+    lane = F.pmod(F.hash("target_id", "as_of"), F.lit(_ID_LANES))
+    number = F.row_number().over(Window.partitionBy(lane).orderBy("target_id", "as_of"))
     highest = registry.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
-    return numbered.select((highest + F.col("n") + 1).alias("entry_id"), *entries.columns)
+    return entries.withColumn("entry_id", highest + 1 + lane + (number.cast("long") - 1) * _ID_LANES)
 
 
 def _soundness(saved: DataFrame) -> DataFrame:

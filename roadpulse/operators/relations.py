@@ -3,7 +3,7 @@
 A DataFrame of *lists* has one row per ``target_id`` with its ``input_ids`` in feature order.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import wire
@@ -17,11 +17,10 @@ _STANDARD_ID = r"\A(?:[0-9]{4}|[1-9][0-9]{4,17})\z"
 
 def target_lists(targets: DataFrame, relations: DataFrame) -> DataFrame:
     """Every distinct target with its ``input_ids`` and a ``status`` that is ``ok`` if usable."""
-    n_own = F.size("related_ids") - F.size(F.array_remove("related_ids", F.col("target_id")))
     status = (
         F.when(F.col("related_ids").isNull() | (F.size("related_ids") == 0), "no_list")
-        .when(n_own == 0, "not_in_own_list")
-        .when(n_own > 1, "repeated_in_own_list")
+        .when(_times_in_own_list() == 0, "not_in_own_list")
+        .when(_times_in_own_list() > 1, "repeated_in_own_list")
         .otherwise("ok")
     )
     return (
@@ -35,8 +34,11 @@ def target_lists(targets: DataFrame, relations: DataFrame) -> DataFrame:
 
 def usable_lists(targets: DataFrame, relations: DataFrame) -> DataFrame:
     """The lists of the targets that are in their own list exactly once."""
-    listed = F.col("input_ids").isNotNull()
-    return target_lists(targets, relations).where(listed & (F.col("status") == "ok")).drop("status")
+    return (
+        relations.where(_times_in_own_list() == 1)
+        .join(targets, "target_id", "left_semi")
+        .select("target_id", F.col("related_ids").alias("input_ids"))
+    )
 
 
 def listings(lists: DataFrame) -> DataFrame:
@@ -102,3 +104,7 @@ def related_cells(lists: DataFrame, cells: DataFrame) -> DataFrame:
         "vehicle_count",
         mean_speed().alias("mean_speed"),
     )
+
+
+def _times_in_own_list() -> Column:
+    return F.size("related_ids") - F.size(F.array_remove("related_ids", F.col("target_id")))

@@ -29,7 +29,7 @@ ONE_MINUTE = timedelta(seconds=MINUTE)
 
 _OUTCOMES = "array<struct<prediction: int, probability: double, n_missing: int, fresh: boolean>>"
 # Blocks scored in one NumPy call; their scores then stay within the CPU's cache.
-_BLOCKS_AT_ONCE = 64
+_BLOCKS_AT_ONCE = 128
 
 
 def score_history(models: DataFrame, cells: DataFrame) -> DataFrame:
@@ -150,7 +150,7 @@ def _scored_cells(
 
 def _predicted(strips: Strips, blocks: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
     """Swap the model of each of ``blocks`` for its ``outcomes``, one per step of the block."""
-    spec, length = strips.spec, strips.length
+    spec, length = FrameSpec(), strips.length
 
     @F.arrow_udf(_OUTCOMES)
     def predict(inputs: pa.Array, weights: pa.Array, intercepts: pa.Array) -> pa.Array:
@@ -159,7 +159,7 @@ def _predicted(strips: Strips, blocks: DataFrame, key: Sequence[str], hubs: Data
     intercepts = F.coalesce("intercepts", F.array_repeat(F.lit(0.0), N_CLASSES))
     return (
         strips.gathered(blocks, key, hubs)
-        .withColumn("outcomes", predict("inputs", F.flatten("weights"), intercepts))
+        .withColumn("outcomes", predict(F.flatten("inputs"), F.flatten("weights"), intercepts))
         .drop("input_ids", "inputs", "weights", "intercepts")
     )
 

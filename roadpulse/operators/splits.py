@@ -10,8 +10,8 @@ from roadpulse.functions.models import trains
 from roadpulse.functions.speeds import mean_speed, speed_class
 from roadpulse.operators.cells import distinct_cells, hourly_counts
 from roadpulse.operators.columns import numbers
-from roadpulse.operators.ordered import row_count, with_running
 from roadpulse.operators.relations import of_targets
+from roadpulse.session import materialize
 from roadpulse.settings import DAY, HOUR, N_CLASSES, FrameSpec, TrainingSpec
 
 TRAIN, TEST, GAP = "train", "test", "gap"
@@ -41,21 +41,27 @@ def split_by_time(
 
     Examples whose frames still hold a training label are on neither side but in the ``gap``.
     """
-    day = clock.period_index("label_ts", DAY)
-    counted = with_running(
-        examples.select("target_id", "label_ts"),
-        ["target_id"],
-        day,
-        ["label_ts"],
-        before={"n_before": row_count()},
-        after={"n_after": row_count()},
+    # Counting by day finds the day on which training ends, so only that day has to be sorted.
+    dated = materialize(examples.withColumn("day", clock.period_index("label_ts", DAY)))
+    target = Window.partitionBy("target_id")
+    n_train = F.floor(F.sum("count").over(target) * spec.train_percent / 100)
+    n_earlier = F.sum("count").over(target.orderBy("day")) - F.col("count")
+    last_days = (
+        dated.groupBy("target_id", "day")
+        .count()
+        .withColumn("n_wanted", n_train - n_earlier)
+        .where(F.col("n_wanted").between(1, F.col("count")))
+    )
+    number = F.row_number().over(Window.partitionBy("target_id", "day").orderBy("label_ts"))
+    cuts = (
+        dated.join(last_days, ["target_id", "day"])
+        .withColumn("number", number)
+        .where(F.col("number") == F.col("n_wanted"))
+        .select("target_id", F.col("label_ts").alias("cut"))
     )
-    number = F.col("n_before") + 1
-    n_train = F.floor((number + F.col("n_after")) * spec.train_percent / 100)
-    cuts = counted.where(number == n_train).select("target_id", F.col("label_ts").alias("cut"))
     since_cut = clock.seconds_between("cut", "label_ts")
     side = F.when(since_cut <= 0, TRAIN).when(since_cut <= frame.reach.total_seconds(), GAP)
-    return examples.join(cuts, "target_id", "left").select(
+    return dated.join(cuts, "target_id", "left").select(
         *examples.columns, side.otherwise(TEST).alias("side")
     )
 

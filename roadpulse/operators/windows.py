@@ -19,13 +19,9 @@ MINUTE_KEY = ["monitor_id", "minute_ts"]
 
 @dataclass(frozen=True)
 class Tally:
-    """Rows with the terms to add up per key, for a batch or a stream to total in its own way.
-
-    ``key`` begins with ``monitor_id`` and ``minute_ts``.
-    """
+    """Terms to add up per ``monitor_id`` and ``minute_ts``, by a batch or by a stream."""
 
     rows: DataFrame
-    key: list[str]
     terms: dict[str, Column]
 
     def sums(self) -> list[Column]:
@@ -33,73 +29,62 @@ class Tally:
         return [F.sum(term).alias(name) for name, term in self.terms.items()]
 
     def total(self) -> DataFrame:
-        """The batch totals. Sums combine map-side, so a busy monitor shuffles one row per key."""
-        return self.rows.groupBy(*self.key).agg(*self.sums())
+        """The batch totals. Sums combine map-side, so a busy monitor shuffles a row per minute."""
+        return self.rows.groupBy(*MINUTE_KEY).agg(*self.sums())
 
 
 def full_tally(readings: DataFrame, step: int = MINUTE) -> Tally:
     """Speed sum and vehicle count per monitor and ``step``, whose start is ``minute_ts``."""
-    stepped = readings.withColumn("minute_ts", clock.period_start("ts", step))
-    return Tally(stepped, MINUTE_KEY, _speed_terms())
-
-
-def sliding_tally(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> Tally:
-    """Speed sum and vehicle count per monitor and sliding window."""
-    return Tally(_in_windows(readings, spec), [*MINUTE_KEY, "window_end"], _speed_terms())
+    return Tally(readings.withColumn("minute_ts", clock.period_start("ts", step)), _speed_terms())
 
 
-def snapshot_tally(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> Tally:
-    """Per monitor and minute, the totals of each window that ends in it, side by side.
+def window_tally(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> Tally:
+    """Per monitor and minute, the totals of each sliding window that ends in it, side by side.
 
     With all of a minute's windows in one row, choosing the last needs no second aggregation: one
     shuffle in batch, and one stateful operator in a stream.
     """
+    window = F.window("ts", f"{spec.length} seconds", f"{spec.slide} seconds")
+    ends = readings.select("monitor_id", "speed", window["end"].alias("window_end"))
     second = clock.seconds_into("window_end", MINUTE)
     terms = {
         f"{name}_{end}": F.when(second == end, term)
         for end in range(0, MINUTE, spec.slide)
         for name, term in _speed_terms().items()
     }
-    return Tally(_in_windows(readings, spec), MINUTE_KEY, terms)
+    return Tally(ends.withColumn("minute_ts", clock.period_start("window_end", MINUTE)), terms)
 
 
 def last_windows(totals: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """The snapshot of each row of a totalled ``snapshot_tally``."""
-    windows = [
-        F.when(
-            F.col(f"vehicle_count_{end}") > 0,
-            F.struct(
-                clock.shifted("minute_ts", end).alias("window_end"),
-                F.col(f"speed_sum_{end}").alias("speed_sum"),
-                F.col(f"vehicle_count_{end}").alias("vehicle_count"),
-            ),
+    """The snapshot of each row of a totalled ``window_tally``."""
+    chosen = totals.select(*MINUTE_KEY, F.coalesce(*reversed(_windows(spec))).alias("window"))
+    return chosen.select(*MINUTE_KEY, "window.*")
+
+
+def all_windows(totals: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
+    """The non-empty windows of a totalled ``window_tally``, with their bounds and mean speed."""
+    return (
+        totals.select("monitor_id", F.inline(F.array(*_windows(spec))))
+        .where(F.col("vehicle_count") > 0)
+        .select(
+            "monitor_id",
+            clock.shifted("window_end", -spec.length).alias("window_start"),
+            "window_end",
+            "speed_sum",
+            "vehicle_count",
+            mean_speed().alias("mean_speed"),
         )
-        for end in range(0, MINUTE, spec.slide)
-    ]
-    chosen = totals.select(*MINUTE_KEY, F.coalesce(*reversed(windows)).alias("last"))
-    return chosen.select(*MINUTE_KEY, "last.*")
-
-
-def describe_windows(totals: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """The rows of a totalled ``sliding_tally`` with their bounds and mean speed."""
-    return totals.select(
-        "monitor_id",
-        clock.shifted("window_end", -spec.length).alias("window_start"),
-        "window_end",
-        "speed_sum",
-        "vehicle_count",
-        mean_speed().alias("mean_speed"),
     )
 
 
 def sliding_windows(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
     """Every non-empty sliding window of every monitor."""
-    return describe_windows(sliding_tally(readings, spec).total(), spec)
+    return all_windows(window_tally(readings, spec).total(), spec)
 
 
 def snapshot_series(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
     """The series of minute snapshots."""
-    return last_windows(snapshot_tally(readings, spec).total(), spec)
+    return last_windows(window_tally(readings, spec).total(), spec)
 
 
 def full_series(readings: DataFrame, step: int = MINUTE) -> DataFrame:
@@ -153,10 +138,19 @@ def _speed_terms() -> dict[str, Column]:
     return {"speed_sum": F.col("speed"), "vehicle_count": F.lit(1)}
 
 
-def _in_windows(readings: DataFrame, spec: WindowSpec) -> DataFrame:
-    window = F.window("ts", f"{spec.length} seconds", f"{spec.slide} seconds")
-    ends = readings.select("monitor_id", "speed", window["end"].alias("window_end"))
-    return ends.withColumn("minute_ts", clock.period_start("window_end", MINUTE))
+def _windows(spec: WindowSpec) -> list[Column]:
+    """A minute's windows in order of time; an empty one is null."""
+    return [
+        F.when(
+            F.col(f"vehicle_count_{end}") > 0,
+            F.struct(
+                clock.shifted("minute_ts", end).alias("window_end"),
+                F.col(f"speed_sum_{end}").alias("speed_sum"),
+                F.col(f"vehicle_count_{end}").alias("vehicle_count"),
+            ),
+        )
+        for end in range(0, MINUTE, spec.slide)
+    ]
 
 
 def _upload_fault() -> Column:

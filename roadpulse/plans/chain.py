@@ -34,7 +34,7 @@ def collect_train_forecast(
     now = series.latest_time() or clock.EPOCH
     training.train_from_series(targets, related, warehouse, now, spec)
     if not warehouse.is_done("forecast", now):
-        entries, saved = (warehouse.table(t).read() for t in (layouts.REGISTRY, layouts.MODELS))
+        entries, saved = serving.stored_models(warehouse)
         recent = series.read(since=now - FrameSpec().reach)
         serving.forecast_next_minute(recent, entries, saved, warehouse, now)
         warehouse.mark_done("forecast", now)

@@ -73,7 +73,7 @@ def fit_pooled(
     """
     standard = lists.where(F.size("input_ids") == STANDARD_LIST_SIZE)
     examples = splits.split_by_hash(frames.build_examples(standard, cells))
-    examples = materialize(examples.select("label", "features", "side"))
+    examples = materialize(large_classifier.labelled_vectors(examples.select("label", "features", "side")))
     if any(examples.where(F.col("side") == side).isEmpty() for side in (splits.TRAIN, splits.TEST)):
         return no_rows(cells.sparkSession, f"n_train long, n_test long, {large_classifier.FIT}")
     large_classifier.fit_large(examples, spec).save(model_dir)

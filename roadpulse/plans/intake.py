@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.operators import cells, messages, readings, windows
-from roadpulse.session import materialize
+from roadpulse.session import materialize, together
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Table, Warehouse
 from roadpulse.sources.topics import Topic
@@ -12,10 +12,17 @@ from roadpulse.sources.topics import Topic
 
 def publish(archive: DataFrame, topic: Topic, warehouse: Warehouse) -> None:
     """Send every valid reading to a topic, and set the others aside."""
-    warehouse.table(layouts.INVALID_READINGS).merge(readings.invalid_readings(archive))
     sink, options = topic.sink()
     records = topic.records(messages.encode_readings(readings.valid_readings(archive)))
-    records.write.format(sink).options(**options).mode("append").save()
+    send = records.write.format(sink).options(**options).mode("append").save
+    together(warehouse.spark, send, lambda: quarantine_readings(archive, warehouse))
+
+
+def quarantine_readings(archive: DataFrame, warehouse: Warehouse) -> Table:
+    """Keep the invalid readings with their reason."""
+    quarantine = warehouse.table(layouts.INVALID_READINGS)
+    quarantine.merge(readings.invalid_readings(archive))
+    return quarantine
 
 
 def quarantine_messages(received: DataFrame, warehouse: Warehouse, strict: bool = False) -> Table:
@@ -34,16 +41,23 @@ def quarantine_cells(packed: DataFrame, warehouse: Warehouse) -> Table:
 
 def backfill(archive: DataFrame, warehouse: Warehouse) -> Table:
     """Store the snapshots that archived readings give, leaving all other cells as they are."""
-    warehouse.table(layouts.INVALID_READINGS).merge(readings.invalid_readings(archive))
     series = warehouse.table(layouts.SERIES)
-    series.merge(windows.snapshot_series(readings.valid_readings(archive)))
+    together(
+        warehouse.spark,
+        lambda: series.merge(windows.snapshot_series(readings.valid_readings(archive))),
+        lambda: quarantine_readings(archive, warehouse),
+    )
     return series
 
 
 def migrate(packed: DataFrame, warehouse: Warehouse) -> Table:
     """Store the cells of a key-value dump and quarantine its other rows."""
-    quarantine_cells(packed, warehouse)
-    return store_cells(cells.unpack_cells(packed), warehouse)
+    series, _ = together(
+        warehouse.spark,
+        lambda: store_cells(cells.unpack_cells(packed), warehouse),
+        lambda: quarantine_cells(packed, warehouse),
+    )
+    return series
 
 
 def store_cells(unpacked: DataFrame, warehouse: Warehouse) -> Table:
@@ -58,11 +72,14 @@ def apply_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
 
     Returns the key of each of those cells and its ``outcome``: ``inserted`` or ``replaced``.
     """
-    warehouse.table(layouts.UNUSABLE_UPLOADS).merge(windows.unusable_uploads(uploads))
-    series = warehouse.table(layouts.SERIES)
-    snapshots = materialize(windows.uploaded_snapshots(uploads))
+    series, aside = warehouse.table(layouts.SERIES), warehouse.table(layouts.UNUSABLE_UPLOADS)
+    snapshots, _ = together(
+        warehouse.spark,
+        lambda: materialize(windows.uploaded_snapshots(uploads)),
+        lambda: aside.merge(windows.unusable_uploads(uploads)),
+    )
     replaced = series.read_around(snapshots).select(*windows.MINUTE_KEY, F.lit("replaced"))
-    series.merge(snapshots)
+    series.upsert(snapshots)
     return (
         snapshots.select(*windows.MINUTE_KEY)
         .join(replaced.toDF(*windows.MINUTE_KEY, "outcome"), windows.MINUTE_KEY, "left")

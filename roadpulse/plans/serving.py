@@ -6,11 +6,17 @@ from pyspark.sql import DataFrame
 
 from roadpulse.functions import clock
 from roadpulse.operators import evaluation, registry, scoring
+from roadpulse.session import together
 from roadpulse.settings import MIN_ACCURACY, MINUTE
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 
 
+def stored_models(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
+    """The registry and the saved models. Read in this order, no entry is ahead of its model."""
+    return warehouse.table(layouts.REGISTRY).read(), warehouse.table(layouts.MODELS).read()
+
+
 def forecast_next_minute(
     cells: DataFrame, entries: DataFrame, saved: DataFrame, warehouse: Warehouse, now: datetime
 ) -> DataFrame:
@@ -19,10 +25,13 @@ def forecast_next_minute(
     They replace that minute's earlier rows. Targets left without a model are listed in a table.
     """
     minute = clock.floor_time(now, MINUTE) + scoring.ONE_MINUTE
-    warehouse.table(layouts.UNSERVED_TARGETS).replace(registry.unserved_targets(entries, saved))
     forecasts = scoring.forecast(registry.current_models(entries, saved), cells, [minute])
-    table = warehouse.table(layouts.FORECASTS)
-    table.revise(table.read_at([minute]), forecasts)
+    table, unserved = warehouse.table(layouts.FORECASTS), warehouse.table(layouts.UNSERVED_TARGETS)
+    together(
+        warehouse.spark,
+        lambda: table.revise(table.read_at([minute]), forecasts),
+        lambda: unserved.replace(registry.unserved_targets(entries, saved)),
+    )
     return table.read_at([minute])
 
 

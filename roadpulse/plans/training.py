@@ -9,7 +9,7 @@ from roadpulse.functions import clock
 from roadpulse.functions.models import is_sound, model_name, model_path, passes_gate
 from roadpulse.learning.classifiers import fit_groups
 from roadpulse.operators import frames, registry, relations, splits
-from roadpulse.session import materialize
+from roadpulse.session import materialize, together
 from roadpulse.settings import MIN_ACCURACY, MINUTE, TrainingSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Layout, Table, Warehouse
@@ -44,8 +44,8 @@ def train_and_register(
     """
     as_of = clock.floor_time(as_of, MINUTE)
     run = {"as_of": clock.instant(as_of)}
-    checked = materialize(relations.target_lists(targets, related))
-    lists = checked.where(F.col("status") == "ok").drop("status")
+    checked = relations.target_lists(targets, related)
+    lists = relations.usable_lists(targets, related)
 
     built = frames.examples_between(lists, cells, spec.first_label(as_of), as_of)
     examples = _store_run(layouts.RUN_EXAMPLES, splits.split(built, spec), warehouse, as_of)
@@ -56,10 +56,13 @@ def train_and_register(
 
     reason = F.when(F.col("status") == "ok", "too_few_examples").otherwise(F.col("status"))
     skipped = checked.join(fits, "target_id", "left_anti").withColumn("reason", reason)
-    _store_run(layouts.SKIPPED_TARGETS, skipped, warehouse, as_of)
-    _store_run(layouts.EVALUATIONS, fits, warehouse, as_of)
     passed = fits.where("accepted")
-    _register_saved(save_classifiers(passed, lists, warehouse, as_of), passed, warehouse)
+    together(
+        warehouse.spark,
+        lambda: _store_run(layouts.SKIPPED_TARGETS, skipped, warehouse, as_of),
+        lambda: _store_run(layouts.EVALUATIONS, fits, warehouse, as_of),
+        lambda: _register_saved(save_classifiers(passed, lists, warehouse, as_of), passed, warehouse),
+    )
 
     name = model_name(F.col("target_id"), F.col("as_of"))
     return fits.withColumn("model_name", F.when(F.col("accepted"), name))

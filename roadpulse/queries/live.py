@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from roadpulse.operators.frames import EXAMPLE_COLUMNS
 from roadpulse.plans import intake, training
 from roadpulse.queries.inputs import Inputs
+from roadpulse.session import together
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import FolderTopic
@@ -106,9 +107,12 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     ``refreshed`` marks the forecasts of models that the job trained itself.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "refresh")
-    intake.store_cells(data.cells(), warehouse)
-    training.adopt_models(data["saved_models"], warehouse)
-    training.adopt_registry(data["model_registry"], warehouse)
+    together(
+        spark,
+        lambda: intake.store_cells(data.cells(), warehouse),
+        lambda: training.adopt_models(data["saved_models"], warehouse),
+        lambda: training.adopt_registry(data["model_registry"], warehouse),
+    )
     targets, related = data["model_targets"], data["monitor_relations"]
     following = [
         followers.hourly_training(targets, related, warehouse, wait=True),

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SESSION_DEFAULTS = {
@@ -13,6 +15,10 @@ SESSION_DEFAULTS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # The inputs compress so well that a few megabytes of Parquet are seconds of parsing.
     "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Micro-batches and iterations repeat their plans; these let them reuse the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -60,7 +66,20 @@ def task_count(spark: SparkSession) -> int:
     cores = spark.sparkContext.defaultParallelism
     if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
         return cores
-    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return max(cores, int(initial or spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition compact rows by ``key`` for work that is far heavier than their size suggests."""
+    return rows.repartition(task_count(rows.sparkSession), *key)
+
+
+def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time and return their results."""
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]
 
 
 @contextmanager

@@ -17,6 +17,9 @@ CLASS_WIDTH = 10
 N_CLASSES = 11
 LAST_CONGESTED_CLASS = 1
 
+# A forecast looks at this many minutes before the one it is for.
+LAGS = 3
+
 # A model must score strictly above this on held-out examples to be put into service.
 MIN_ACCURACY = 0.4
 
@@ -40,7 +43,7 @@ class FrameSpec:
     """The shape of an example: ``lags`` earlier steps as features, a speed class as label."""
 
     step: int = MINUTE
-    lags: int = 3
+    lags: int = LAGS
     missing: float = -1.0
     class_width: int = CLASS_WIDTH
     n_classes: int = N_CLASSES

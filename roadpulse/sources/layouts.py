@@ -12,7 +12,11 @@ _TARGET_RUN = ("target_id", "as_of")
 # Speeds
 
 READINGS = Layout(
-    "readings", f"{SCHEMAS['speed_readings']}, identity binary", ("ts", "identity"), "ts"
+    "readings",
+    f"{SCHEMAS['speed_readings']}, identity binary",
+    ("ts", "identity"),
+    "ts",
+    hourly=True,
 )
 SERIES = Layout(
     "series",
@@ -161,3 +165,5 @@ LIVE_ACCURACY = Layout(
     ("target_id", "period_start"),
     "period_start",
 )
+
+BY_NAME = {value.name: value for value in list(globals().values()) if isinstance(value, Layout)}

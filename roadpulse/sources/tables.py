@@ -1,14 +1,13 @@
 """Parquet tables with upserts, in which no file is ever changed or removed.
 
 Every write adds folders ``<table>/period=<day or hour>/write=<time>-<kind>``. A reader takes each
-period from its last ``full`` write on and lets the newest row of a key win. Readers are thus never
+period from its last ``whole`` write on and lets the newest row of a key win. Readers are thus never
 disturbed by a writer, and writing the same rows twice changes nothing that they see.
 """
 
-import time
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -19,9 +18,11 @@ from roadpulse.functions import clock
 from roadpulse.session import materialize, new_folder
 from roadpulse.sources import folders
 
-FULL, PATCH = "full", "patch"
+PATCH, WHOLE = "patch", "whole"
 # The period of rows without a time. It sorts after every date.
 UNDATED = "undated"
+# Time moves a stream on to new periods, but not out of the undated one, so it compacts that itself.
+PATCHES_PER_COMPACTION = 50
 
 
 @dataclass(frozen=True)
@@ -54,6 +55,7 @@ class Table:
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark, self.path, self.layout = spark, path, layout
+        self._n_patches = 0
 
     def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
         """The current rows, or those that were current just ``before`` a time of writing.
@@ -97,7 +99,7 @@ class Table:
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key without reading anything: the write of a micro-batch."""
-        self._write(self._conformed(rows), PATCH)
+        self._patch(self._conformed(rows))
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, leaving out those that are stored already."""
@@ -117,27 +119,30 @@ class Table:
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("removed"))
         )
-        self._write(differences.select("row.*", "removed"), PATCH)
+        self._patch(differences.select("row.*", "removed"))
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the periods in which ``rows`` fall; without a time column, the whole table."""
-        write = self._write(self._conformed(rows), FULL, rebalance=True)
+        write = self._write(self._conformed(rows), WHOLE, rebalance=True)
         if self.layout.time_column is None:
             folders.make_folder(self.spark, f"{self.path}/period={UNDATED}/write={write}")
 
-    def compact(self, since: datetime | None = None) -> None:
-        """Rewrite periods that have several live writes, so that reading them needs no shuffle."""
-        first = self.layout.period_of(since) if since else ""
-        layered = [p for p in self.periods() if p >= first and len(self._live_folders(p)) > 1]
+    def compact(self, before: datetime, periods: Iterable[str] | None = None) -> None:
+        """Fold each period's writes from ``before`` a time into one, which reads without a shuffle.
+
+        Those writes must have finished. Later ones stay in force, so a stream may keep running.
+        """
+        layered = [p for p in periods or self.periods() if len(self._live_folders(p, before)) > 1]
         if layered:
-            self._write(self._read(layered), FULL, rebalance=True)
+            last_moment = before - timedelta(microseconds=1)
+            self._write(self._read(layered, before), WHOLE, rebalance=True, at=last_moment)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
         superseded = []
         for period in self.periods():
             written = self._folders(period)
-            superseded += written[: _last_full(written)]
+            superseded += written[: _last_whole(written)]
         return superseded
 
     @cached_property
@@ -154,9 +159,9 @@ class Table:
     def _live_folders(self, period: str, before: datetime | None = None) -> list[str]:
         written = self._folders(period)
         if before is not None:
-            limit = f"{self.path}/period={period}/write={_stamp(before.timestamp())}"
+            limit = f"{self.path}/period={period}/write={_stamp(before)}"
             written = [folder for folder in written if folder < limit]
-        return written[_last_full(written) :]
+        return written[_last_whole(written) :]
 
     def _read(self, periods: Iterable[str], before: datetime | None = None) -> DataFrame:
         single, layered = [], []
@@ -176,8 +181,16 @@ class Table:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         return (reader.parquet(*paths) if paths else no_rows(self.spark, schema)).drop("period")
 
-    def _write(self, rows: DataFrame, kind: str, rebalance: bool = False) -> str:
-        write = f"{_stamp(time.time())}-{kind}"
+    def _patch(self, rows: DataFrame) -> None:
+        self._write(rows, PATCH)
+        self._n_patches += 1
+        if self._n_patches % PATCHES_PER_COMPACTION == 0:
+            self.compact(datetime.now(UTC), [UNDATED])
+
+    def _write(
+        self, rows: DataFrame, kind: str, rebalance: bool = False, at: datetime | None = None
+    ) -> str:
+        write = f"{_stamp(at or datetime.now(UTC))}-{kind}"
         placed = rows.withColumns({"period": self.layout.period_column(), "write": F.lit(write)})
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         if rebalance and adaptive and self.layout.time_column:
@@ -228,9 +241,9 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return spark.range(1).where(F.lit(False)).select(*columns)
 
 
-def _stamp(epoch_seconds: float) -> str:
-    return f"{round(epoch_seconds * 1e6):017d}"
+def _stamp(moment: datetime) -> str:
+    return f"{(moment - clock.EPOCH) // timedelta(microseconds=1):017d}"
 
 
-def _last_full(written: list[str]) -> int:
-    return max((i for i, folder in enumerate(written) if folder.endswith(FULL)), default=0)
+def _last_whole(written: list[str]) -> int:
+    return max((i for i, folder in enumerate(written) if folder.endswith(WHOLE)), default=0)

@@ -72,7 +72,7 @@ def _collect(
     pace: Pace,
     spec: WindowSpec,
 ) -> list[StreamingQuery]:
-    tally = windows.snapshot_tally(arrivals(topic, warehouse), spec)
+    tally = windows.window_tally(arrivals(topic, warehouse), spec)
     invalid = messages.invalid_messages(topic.subscribe(warehouse.spark))
     return [
         follow_totals(tally, store, warehouse, job, pace),
@@ -81,5 +81,5 @@ def _collect(
 
 
 def _for_packed_store(packed: DataFrame, origin: str) -> DataFrame:
-    day = F.unix_date(packing.key_date(F.col("hash_key"))).cast("long")
+    day = F.unix_date(packing.real_date(packing.key_digits(F.col("hash_key")))).cast("long")
     return packed.withColumns({"origin": F.lit(origin), "key_day": F.timestamp_seconds(day * DAY)})

@@ -15,15 +15,14 @@ from roadpulse.functions import clock
 from roadpulse.functions.speeds import mean_speed, speed_class
 from roadpulse.operators import evaluation, frames, scoring
 from roadpulse.operators.scoring import ONE_MINUTE
+from roadpulse.plans import serving
 from roadpulse.plans.training import train_from_series
 from roadpulse.session import materialize
-from roadpulse.settings import HOUR, MIN_ACCURACY, MINUTE, QUARTER_HOUR, FrameSpec, TrainingSpec
+from roadpulse.settings import HOUR, LAGS, MIN_ACCURACY, MINUTE, QUARTER_HOUR, TrainingSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 from roadpulse.streaming.collector import Follower
 
-LAGS = FrameSpec().lags
-
 
 def examples(lists: DataFrame, warehouse: Warehouse) -> Follower:
     """Keep the feature table up to date."""
@@ -61,7 +60,7 @@ def registered_forecasts(warehouse: Warehouse) -> Follower:
     def follow(changed: frozenset[datetime]) -> None:
         coming = _moved(changed, 1, LAGS)
         cells = series.read_at(_moved(coming, -LAGS, -1))
-        entries, saved = (warehouse.table(t).read() for t in (layouts.REGISTRY, layouts.MODELS))
+        entries, saved = serving.stored_models(warehouse)
         table.upsert(scoring.forecast_as_served(entries, saved, cells, coming).where("fresh"))
 
     return follow

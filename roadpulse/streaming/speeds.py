@@ -11,8 +11,8 @@ from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import Topic
 from roadpulse.streaming.collector import arrivals
-from roadpulse.streaming.runner import LIVE, Pace, into_table, start
-from roadpulse.streaming.totals import Update, follow_totals, in_shifts
+from roadpulse.streaming.runner import LIVE, Pace, each_batch, into_table, start
+from roadpulse.streaming.totals import Update, follow_totals
 
 
 def publish(
@@ -36,9 +36,9 @@ def keep_sliding_windows(
     table = warehouse.table(layouts.SLIDING_WINDOWS)
 
     def store(update: Update) -> None:
-        table.upsert(windows.describe_windows(update.totals, spec))
+        table.upsert(windows.all_windows(update.totals, spec))
 
-    tally = windows.sliding_tally(arrivals(topic, warehouse), spec)
+    tally = windows.window_tally(arrivals(topic, warehouse), spec)
     return [follow_totals(tally, store, warehouse, table.layout.name, pace)]
 
 
@@ -80,16 +80,16 @@ def land_readings(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list
     """Store valid messages as readings, counting a message and its resends once.
 
     A resend repeats ``sent_at`` and the exact payload; messages without ``sent_at`` all count.
-    The stream's state holds back resends within a shift, and the table's key absorbs later ones.
+    That identity is the table's key, so a resend is known however late it comes, without any state.
     """
+    table = warehouse.table(layouts.READINGS)
     digest = F.unhex(F.sha2("payload", 256)).substr(1, 16)
     identity = F.when(F.col("sent_at").isNotNull(), digest).otherwise(F.unhex(F.hex("message_id")))
-    valid = messages.valid_messages(topic.subscribe(warehouse.spark))
-    timed = valid.withColumns({"ts": messages.event_time(), "identity": identity})
-    first_seen = (
-        in_shifts(timed, pace)
-        .groupBy("shift", "ts", "identity", "monitor_id", "speed")
-        .agg((F.min("taken_at") == F.max("taken_at")).alias("is_new"))
-        .where("is_new")
+    landed = messages.valid_messages(topic.subscribe(warehouse.spark)).select(
+        "monitor_id", messages.event_time().alias("ts"), "speed", identity.alias("identity")
     )
-    return [into_table(first_seen, layouts.READINGS, warehouse, pace)]
+
+    def store(batch: DataFrame, _: int) -> None:
+        table.upsert(batch.distinct())
+
+    return [each_batch(landed, store, warehouse, table.layout.name, pace)]

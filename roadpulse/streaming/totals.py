@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import clock
-from roadpulse.operators.windows import Tally
+from roadpulse.operators.windows import MINUTE_KEY, Tally
 from roadpulse.settings import HOUR
 from roadpulse.sources import folders
 from roadpulse.sources.tables import Warehouse
@@ -34,16 +34,6 @@ class Update:
     taken_at: datetime
 
 
-def in_shifts(stream: DataFrame, pace: Pace) -> DataFrame:
-    """Add the batch's time ``taken_at`` and the watermarked ``shift`` that holds it.
-
-    The previous shift is kept too, in case the job restarts on a machine whose clock is behind.
-    """
-    now = F.current_timestamp()
-    stamped = stream.withColumns({"taken_at": now, "shift": clock.period_start(now, pace.shift)})
-    return stamped.withWatermark("shift", f"{2 * pace.shift} seconds")
-
-
 def describe_batch(totals: DataFrame) -> Update | None:
     """The ``Update`` for rows with ``minute_ts`` and ``taken_at``; none if there are no rows."""
     seconds, micros = totals.agg(
@@ -72,9 +62,12 @@ def follow_totals(
         finally:
             changed.unpersist()
 
+    # The previous shift is kept too, in case the job restarts on a machine whose clock is behind.
     running = (
-        in_shifts(tally.rows, pace)
-        .groupBy("shift", *tally.key)
+        tally.rows.withColumn("taken_at", F.current_timestamp())
+        .withColumn("shift", clock.period_start("taken_at", pace.shift))
+        .withWatermark("shift", f"{2 * pace.shift} seconds")
+        .groupBy("shift", *MINUTE_KEY)
         .agg(*tally.sums(), F.max("taken_at").alias("taken_at"))
     )
     return each_batch(running, on_batch, warehouse, job, pace)
@@ -90,7 +83,7 @@ class _Ledger:
 
     def record(self, changed: DataFrame, batch_id: int) -> None:
         entries = changed.select(
-            *self.tally.key,
+            *MINUTE_KEY,
             *self.tally.terms,
             F.lit(batch_id).cast("long").alias("batch_id"),
             clock.period_index("minute_ts", HOUR).alias("hour"),
@@ -102,7 +95,7 @@ class _Ledger:
         self, changed: DataFrame, minutes: Collection[datetime], shift: datetime
     ) -> DataFrame:
         """Add to ``changed`` what other shifts have counted for the same keys."""
-        key, terms = self.tally.key, list(self.tally.terms)
+        key, terms = MINUTE_KEY, list(self.tally.terms)
         changed = changed.select(*key, *terms)
         paths = self._other_shifts(minutes, shift)
         if not paths:

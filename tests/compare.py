@@ -1,6 +1,10 @@
-"""Comparing Spark results with DuckDB's."""
+"""Comparing Spark results with expected rows and with DuckDB's."""
 
+import io
 import math
+from contextlib import redirect_stdout
+from operator import itemgetter
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -29,6 +33,30 @@ def spark_rows(result: DataFrame) -> list[dict]:
     return result.toArrow().to_pylist()
 
 
+def keyed(rows: list[dict], *key: str) -> dict:
+    """Rows by a key that must be unique; a single column is not wrapped in a tuple."""
+    by_key = {itemgetter(*key)(row): row for row in rows}
+    assert len(by_key) == len(rows)
+    return by_key
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        result.explain("formatted")
+    return text.getvalue()
+
+
+def files_under(folder: str) -> set[Path]:
+    """The Parquet files below a folder."""
+    return set(Path(folder).rglob("*.parquet"))
+
+
+def assert_rows(result: DataFrame, expected) -> None:
+    """A DataFrame holds exactly these tuples."""
+    assert_same_rows(zip(*(column.to_pylist() for column in result.toArrow().columns)), expected)
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same columns, types and rows, in any row order."""
     actual, expected = result.toArrow(), connect(data_dir).sql(statement).to_arrow_table()
