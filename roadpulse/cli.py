@@ -23,6 +23,7 @@ from roadpulse.streaming.runner import Pace, wait_for
 Arguments = argparse.Namespace
 
 STREAMS = {
+    "messages": collector.record_messages,
     "packed-store": collector.collect_packed,
     "sliding-windows": speeds.keep_sliding_windows,
     "sent-minutes": speeds.keep_sent_minutes,
@@ -107,7 +108,8 @@ def examples(args: Arguments, warehouse: Warehouse) -> None:
 
 def train(args: Arguments, warehouse: Warehouse) -> None:
     """Fit a model per target; save and register those that pass the accuracy gate."""
-    data, spec, now = Inputs(warehouse.spark, args.data), _training_spec(args), _now(args, warehouse)
+    data = Inputs(warehouse.spark, args.data)
+    spec, now = _training_spec(args), _now(args, warehouse)
     recent = _cells(args, warehouse, spec.first_cell(now))
     targets, related = data["model_targets"], data["monitor_relations"]
     fits = training.train_and_register(recent, targets, related, warehouse, now, spec)
@@ -124,7 +126,8 @@ def forecast(args: Arguments, warehouse: Warehouse) -> None:
     """Forecast the coming minute with the registered models."""
     now = _now(args, warehouse)
     recent = _cells(args, warehouse, now - FrameSpec().reach)
-    forecasts = serving.forecast_next_minute(recent, *serving.stored_models(warehouse), warehouse, now)
+    entries, saved = serving.stored_models(warehouse)
+    forecasts = serving.forecast_next_minute(recent, entries, saved, warehouse, now)
     forecasts.groupBy("congested").count().show()
 
 
@@ -249,7 +252,7 @@ def _dump(sub: argparse.ArgumentParser) -> None:
 
 
 def _as_of(sub: argparse.ArgumentParser) -> None:
-    sub.add_argument("--as-of", type=_utc_time, help="the current minute (default: the newest cell)")
+    sub.add_argument("--as-of", type=_utc_time, help="the current minute (default: the newest)")
 
 
 def _pacing(sub: argparse.ArgumentParser) -> None:

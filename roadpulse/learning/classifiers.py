@@ -4,7 +4,7 @@ The examples have ``label_ts``, ``label``, ``features`` and ``side``. Each group
 filled gives one row per setting: its key, ``n_train``, ``n_test`` and the columns of ``FIT``.
 
 ``pyspark.ml`` runs a Spark job per iteration, which suits one large model but not a million small
-ones. So small groups are fitted side by side inside tasks, and only large ones go to ``pyspark.ml``.
+ones. So small groups are fitted side by side inside tasks, and only large ones are left to it.
 """
 
 from collections.abc import Sequence
@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.learning import arrays, softmax
-from roadpulse.learning.large_classifier import FIT, fit_large, judge_large, labelled_vectors
+from roadpulse.learning.large_classifier import FIT, fit_large, evaluate_large, labelled_vectors
 from roadpulse.operators.splits import TEST, TRAIN
 from roadpulse.session import materialize, spread
 from roadpulse.settings import N_CLASSES, FitSpec
@@ -55,34 +55,36 @@ def fit_groups(
         values = [F.lit(group[name]).alias(name) for name in key]
         rows = examples.where(reduce(Column.__and__, map(Column.__eq__, map(F.col, key), values)))
         vectors = materialize(labelled_vectors(rows))
-        fits += [judge_large(fit_large(vectors, s), vectors).select(*values, "*") for s in specs]
+        fits += [evaluate_large(fit_large(vectors, s), vectors).select(*values, "*") for s in specs]
     return reduce(DataFrame.unionByName, fits)
 
 
-def fit_small_groups(examples: DataFrame, key: Sequence[str], specs: Sequence[FitSpec]) -> DataFrame:
+def fit_small_groups(
+    examples: DataFrame, key: Sequence[str], specs: Sequence[FitSpec]
+) -> DataFrame:
     """Fit groups that are known to be small, such as a target's examples of one hour."""
     fits_type = ArrayType(StructType.fromDDL(FIT))
     arrow_type = to_arrow_type(fits_type)
 
     @F.arrow_udf(fits_type)
     def fit(x: pa.Array, y: pa.Array, test_x: pa.Array, test_y: pa.Array) -> pa.Array:
-        return pa.array(_fit_batch(*map(arrays.Ragged.of, (x, y, test_x, test_y)), specs), arrow_type)
+        columns = map(arrays.Ragged.of, (x, y, test_x, test_y))
+        return pa.array(_fit_batch(*columns, specs), arrow_type)
 
     example = F.struct("label_ts", "label", "features")
     sides = [
         F.sort_array(F.collect_list(F.when(F.col("side") == side, example))).alias(side)
         for side in (TRAIN, TEST)
     ]
-    arguments = [
-        column for side in (TRAIN, TEST) for column in (F.flatten(f"{side}.features"), f"{side}.label")
-    ]
+    train, test = F.col(TRAIN), F.col(TEST)
+    fits = fit(F.flatten(train.features), train.label, F.flatten(test.features), test.label)
     sizes = [F.size(side).cast("long").alias(f"n_{side}") for side in (TRAIN, TEST)]
     return (
         spread(examples, *key)
         .groupBy(*key)
         .agg(*sides)
         .where((F.size(TRAIN) > 0) & (F.size(TEST) > 0))
-        .select(*key, *sizes, F.inline_outer(fit(*arguments)))
+        .select(*key, *sizes, F.inline_outer(fits))
     )
 
 
@@ -110,11 +112,11 @@ def _fit_batch(
         for spec in specs:
             for row, *model in zip(rows, *softmax.fit(features, labels, N_CLASSES, spec)):
                 sides = (x[row], y[row]), (test_x[row], test_y[row])
-                fits[row].append(_judge(*model, *sides, spec))
+                fits[row].append(_evaluate(*model, *sides, spec))
     return fits
 
 
-def _judge(
+def _evaluate(
     weights: np.ndarray, intercepts: np.ndarray, train: tuple, test: tuple, spec: FitSpec
 ) -> dict:
     train_scores, test_scores = (

@@ -39,7 +39,7 @@ def fit_large(vectors: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegressi
     return estimator.fit(vectors.where(F.col("side") == TRAIN))
 
 
-def judge_large(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
+def evaluate_large(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
     """One row with ``n_train``, ``n_test`` and the columns of ``FIT``, from one pass."""
     weights, penalty = model.coefficientMatrix.toArray(), model.getRegParam()
     scores, top = F.col("scores"), F.array_max("scores")

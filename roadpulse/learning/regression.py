@@ -51,7 +51,7 @@ def _factor(examples: pa.Table) -> pa.Table:
     features = pc.list_flatten(examples["features"]).to_numpy().reshape(n, -1)
     rows = np.column_stack([np.ones(n), features, examples["mean_speed"].to_numpy()])
     summary = {"n": [n], "width": [rows.shape[1]], "factor": [np.linalg.qr(rows, "r").ravel()]}
-    return pa.table({"target_id": examples["target_id"][:1], "side": examples["side"][:1], **summary})
+    return pa.table({name: examples[name][:1] for name in ("target_id", "side")} | summary)
 
 
 def _solve(factors: pa.Table, penalty: float) -> pa.Table:

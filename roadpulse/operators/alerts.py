@@ -85,10 +85,11 @@ def silences(spans: DataFrame) -> DataFrame:
     """Past and lasting silences. A lasting one is measured up to the network's latest message."""
     latest = spans.agg(F.max("silent_from")).scalar()
     length = clock.seconds_between("silent_from", F.coalesce("resumed_at", latest))
-    return spans.withColumn("silent_seconds", length).where(F.col("silent_seconds") > SILENCE_SECONDS)
+    measured = spans.withColumn("silent_seconds", length)
+    return measured.where(F.col("silent_seconds") > SILENCE_SECONDS)
 
 
 def _mark(at: Column, heard_until: Column, span_end: Column | None = None) -> Column:
-    return F.struct(
-        at.alias("at"), heard_until.alias("heard_until"), F.lit(span_end).cast("long").alias("span_end")
-    )
+    """A point on a monitor's timeline; ``span_end`` is set where a quiet span starts."""
+    end = F.lit(span_end).cast("long")
+    return F.struct(at.alias("at"), heard_until.alias("heard_until"), end.alias("span_end"))

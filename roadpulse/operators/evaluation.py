@@ -9,7 +9,7 @@ from roadpulse.functions.speeds import speed_class
 from roadpulse.operators.frames import Strips
 from roadpulse.operators.ordered import range_chunks, row_count, with_running
 from roadpulse.operators.registry import MODEL_COLUMNS, current_entries
-from roadpulse.operators.scoring import score_as_served, score_history
+from roadpulse.operators.scoring import score_as_served, score_history, score_versions
 from roadpulse.settings import DAY, MIN_ACCURACY, MINUTE, N_CLASSES
 
 
@@ -77,6 +77,16 @@ def precision_and_recall(scored: DataFrame) -> DataFrame:
     )
 
 
+def calibration(scored: DataFrame, n_bands: int = 10) -> DataFrame:
+    """Per band of the predicted class's probability: the mean claim and the accuracy reached."""
+    band = F.least(F.floor(F.col("probability") * n_bands), F.lit(n_bands - 1))
+    return scored.groupBy(band.cast("int").alias("probability_band")).agg(
+        F.count("*").alias("n_scored"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg((F.col("label") == F.col("prediction")).cast("double")).alias("accuracy"),
+    )
+
+
 def backtest(registry: DataFrame, saved: DataFrame, cells: DataFrame) -> DataFrame:
     """Per registered target and day: the accuracy of the models that served it at the time."""
     strips = Strips.of(cells).stored()
@@ -88,7 +98,8 @@ def backtest(registry: DataFrame, saved: DataFrame, cells: DataFrame) -> DataFra
     )
     served = score_as_served(registry, saved, strips)
     counts = hits(served.withColumn("cell_date", clock.utc_date("label_ts")), *key)
-    return with_accuracy(n_cells.join(counts, key, "left")).withColumnRenamed("n_scored", "n_served")
+    days = with_accuracy(n_cells.join(counts, key, "left"))
+    return days.withColumnRenamed("n_scored", "n_served")
 
 
 def rank_versions(
@@ -96,7 +107,7 @@ def rank_versions(
 ) -> DataFrame:
     """Rank each target's sound models by their hits on the cells whose ``label_ts`` is counted."""
     models = saved.where(is_sound())
-    scored = score_history(models.select("target_id", "model_path", *MODEL_COLUMNS), cells)
+    scored = score_versions(models.select("target_id", "model_path", *MODEL_COLUMNS), cells)
     current = current_entries(registry).select("target_id", "model_path", F.lit(1).alias("current"))
     versions = with_accuracy(
         models.select("model_path", "target_id", "as_of")

@@ -68,7 +68,9 @@ def best_predictors(
         .where(F.col("monitor_id") != F.col("target_id"))
         .distinct()
     )
-    ranking = Window.partitionBy("target_id").orderBy(F.round("correlation", 6).desc(), "monitor_id")
+    # Comparing six decimals keeps the order of summation from deciding a tie.
+    strength = F.round("correlation", 6)
+    ranking = Window.partitionBy("target_id").orderBy(strength.desc(), "monitor_id")
     return (
         _per_pair_and_lag(candidates, cells, 1, *_correlation())
         .where((F.col("n_pairs") >= min_pairs) & F.col("correlation").isNotNull())

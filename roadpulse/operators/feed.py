@@ -34,9 +34,8 @@ def field_counts(messages: DataFrame) -> DataFrame:
     """Per top-level JSON key: how many messages hold it, how many as null, and since when."""
     fields = F.map_entries(wire.json_object(F.col("payload"), "map<string, string>"))
     usual = F.map_entries(F.str_to_map(F.lit("monitor_id:,speed:")))
-    parsed = computed_once(
-        messages, entries=F.when(wire.is_plain(F.col("payload")), usual).otherwise(F.reverse(fields))
-    )
+    plain = wire.is_plain(F.col("payload"))
+    parsed = computed_once(messages, entries=F.when(plain, usual).otherwise(F.reverse(fields)))
     entries, keys = F.col("entries"), F.col("entries.key")
     # A repeated key counts by its last value, which comes first in the reversed entries.
     standing = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(

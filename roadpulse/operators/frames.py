@@ -76,9 +76,13 @@ class Strips:
         """The same strips, computed once for a plan that reads them in several ways."""
         return replace(self, rows=materialize(self.rows))
 
+    def as_own(self) -> DataFrame:
+        """The rows as ``target_id``, ``block`` and ``own``."""
+        return self.rows.toDF("target_id", "block", "own")
+
     def of_targets(self, owners: DataFrame) -> DataFrame:
         """Each row of ``owners`` once per ``block`` of its target, whose strip is ``own``."""
-        return owners.join(self.rows.toDF("target_id", "block", "own"), "target_id")
+        return owners.join(self.as_own(), "target_id")
 
     def beside(self, requests: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
         """Add the ``strip`` of each row's ``monitor_id`` and ``block``; null if there is none."""
@@ -173,6 +177,26 @@ def examples_between(
     return examples.where(F.col("label_ts") >= clock.instant(first))
 
 
+def explain_slots(
+    examples: DataFrame, lists: DataFrame, spec: FrameSpec = FrameSpec()
+) -> DataFrame:
+    """One row per example and ``slot``, naming the cell behind it; its speed is null in a gap."""
+    slot, width = F.col("slot"), F.size("input_ids")
+    steps_back = spec.lags - F.floor(slot / width)
+    return (
+        examples.join(lists, "target_id")
+        .select("*", F.posexplode("features").alias("slot", "speed"))
+        .select(
+            "target_id",
+            "label_ts",
+            slot,
+            F.col("input_ids")[slot % width].alias("monitor_id"),
+            clock.shifted("label_ts", -steps_back * spec.step).alias("minute_ts"),
+            F.nullif("speed", F.lit(spec.missing)).alias("speed"),
+        )
+    )
+
+
 def missing_slots(features: Column, spec: FrameSpec = FrameSpec()) -> Column:
     """How many features are the filler."""
     return F.size(features) - F.size(F.array_remove(features, spec.missing))

@@ -20,7 +20,7 @@ from roadpulse.session import materialize, task_count
 EDGES_PER_TASK = 1_000_000
 
 
-def contract(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+def collapse(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
     """Per ``node``, its ``ancestors``: the nodes that it was merged into, the last one first.
 
     ``ancestors[0]`` is thus shared by exactly the nodes of one component. In each pass, every
@@ -49,8 +49,8 @@ def contract(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFram
 
 
 def components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
-    """``contract``, plus each node's ``component_id`` (its first node) and ``component_size``."""
-    nodes = contract(edges, edges_per_task).withColumn("top", F.col("ancestors")[0])
+    """``collapse``, plus each node's ``component_id`` (its first node) and ``component_size``."""
+    nodes = collapse(edges, edges_per_task).withColumn("top", F.col("ancestors")[0])
     summary = nodes.groupBy("top").agg(
         F.min("node").alias("component_id"), F.count("*").alias("component_size")
     )
@@ -132,7 +132,7 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _regions(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Edges with a ``region``. Only components too large for one task span several."""
     edges = materialize(_undirected(edges))
-    lineage = contract(edges, edges_per_task).withColumnRenamed("node", "a")
+    lineage = collapse(edges, edges_per_task).withColumnRenamed("node", "a")
     placed = salted_join(edges, lineage, ["a"], spread_by=["b"])
     placed = materialize(placed.withColumn("top", F.col("ancestors")[0]))
     sized = salted_join(placed, placed.groupBy("top").count(), ["top"], spread_by=["a", "b"])

@@ -45,7 +45,7 @@ def whole_jams(relations: DataFrame, cells: DataFrame) -> DataFrame:
     runs = materialize(
         jam_runs(cells).select(node, "monitor_id", "first_minute", "last_minute", "n_minutes")
     )
-    lineage = graph.contract(_touching_episodes(relations, runs))
+    lineage = graph.collapse(_touching_episodes(relations, runs))
     origin = F.min(F.struct("first_minute", "monitor_id"))
     return (
         runs.join(lineage, "node", "left")

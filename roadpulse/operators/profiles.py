@@ -24,7 +24,8 @@ def daily_profiles(cells: DataFrame) -> DataFrame:
             F.avg(is_jammed(mean_speed()).cast("double")).alias("jammed_share"),
         )
     )
-    return profiles.select("monitor_id", quarter_start.alias("quarter_start"), *profiles.columns[2:])
+    named = profiles.withColumn("quarter", quarter_start)
+    return named.withColumnRenamed("quarter", "quarter_start")
 
 
 def slowdowns(cells: DataFrame, ratio: float = 0.5) -> DataFrame:

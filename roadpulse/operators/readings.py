@@ -3,11 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.functions import clock
-from roadpulse.functions.speeds import mean_speed
+from roadpulse.functions import clock, wire
+from roadpulse.functions.speeds import mean_speed, speed_class
+from roadpulse.session import materialize
 from roadpulse.settings import DAY, HOUR, MINUTE
 
 ROLLUP_GRAINS = {"5min": 5 * MINUTE, "hour": HOUR, "day": DAY}
+# In km/h. Monitors report faults as 255, 999 or the largest integer.
+MAX_PLAUSIBLE_SPEED = 250
 
 
 def valid_readings(readings: DataFrame) -> DataFrame:
@@ -72,3 +75,35 @@ def hourly_percentiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
     )
     percentiles = [F.col("speeds")[i].alias(name) for i, name in enumerate(["p15", "p50", "p85"])]
     return sketched.select("monitor_id", "hour_start", "vehicle_count", *percentiles)
+
+
+def fault_impact(readings: DataFrame, max_speed: int = MAX_PLAUSIBLE_SPEED) -> DataFrame:
+    """Per monitor with speeds above ``max_speed``: how many, and the minutes that they spoil.
+
+    A minute is misclassed if it would have another speed class, or none, without them.
+    """
+    faulty = F.col("speed") > max_speed
+    minutes = readings.groupBy("monitor_id", clock.period_index("ts", MINUTE)).agg(
+        F.count("*").alias("n_readings"),
+        F.count_if(faulty).alias("n_faults"),
+        speed_class(F.avg("speed")).alias("reported"),
+        speed_class(F.avg(F.when(~faulty, F.col("speed")))).alias("plausible"),
+    )
+    monitors = minutes.groupBy("monitor_id").agg(
+        F.sum("n_readings").alias("n_readings"),
+        F.sum("n_faults").alias("n_faults"),
+        F.count("*").alias("n_minutes"),
+        F.count_if(~F.col("reported").eqNullSafe(F.col("plausible"))).alias("n_misclassed"),
+    )
+    return monitors.where(F.col("n_faults") > 0)
+
+
+def id_variants(readings: DataFrame) -> DataFrame:
+    """Ids whose only number, in standard form, is the id of another monitor with readings."""
+    counts = readings.groupBy("monitor_id").agg(F.count("*").alias("n_readings"))
+    in_ascii = F.translate("monitor_id", "０１２３４５６７８９", "0123456789")
+    number = F.regexp_extract(in_ascii, r"\A[^0-9]*+([0-9]++)[^0-9]*+\z", 1).try_cast("long")
+    guessed = materialize(counts.withColumn("likely_id", wire.zero_padded(number, wire.ID_DIGITS)))
+    standard = F.col("monitor_id") == F.col("likely_id")
+    known = guessed.where(standard).select("likely_id", F.col("n_readings").alias("n_likely"))
+    return guessed.where(~standard).join(known, "likely_id").select(*guessed.columns, "n_likely")

@@ -4,7 +4,7 @@ The newest entry stands, even if an older model was better. If its model is miss
 target has none; older entries do not step in.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
@@ -52,6 +52,28 @@ def unserved_targets(registry: DataFrame, saved: DataFrame) -> DataFrame:
     )
 
 
+def changed_inputs(models: DataFrame, lists: DataFrame) -> DataFrame:
+    """Models whose inputs differ from their target's list, with the monitors added and dropped.
+
+    If there are neither, only the order or the repeats have changed.
+    """
+    today = lists.withColumnRenamed("input_ids", "listed_ids")
+
+    def only_in(these: str, those: str) -> Column:
+        return F.sort_array(F.array_compact(F.array_except(these, those)))
+
+    return (
+        models.join(today, "target_id")
+        .where(F.col("input_ids") != F.col("listed_ids"))
+        .select(
+            "target_id",
+            "model_path",
+            only_in("listed_ids", "input_ids").alias("added_ids"),
+            only_in("input_ids", "listed_ids").alias("dropped_ids"),
+        )
+    )
+
+
 def audit(registry: DataFrame, saved: DataFrame) -> DataFrame:
     """The ``status`` of every path that is saved or registered."""
     entries = registry.groupBy("model_path").agg(F.count("*").alias("n_entries"))
@@ -134,14 +156,15 @@ def serving_stretches(registry: DataFrame, blocks: DataFrame, block_minutes: int
 def gate(evaluations: DataFrame, min_accuracy: float = MIN_ACCURACY) -> DataFrame:
     """Whether each evaluation is accepted, under which name, or else how many failed in a row."""
     accepted = passes_gate(F.col("accuracy"), min_accuracy).alias("accepted")
-    judged = evaluations.select("eval_id", "target_id", "as_of", accepted).distinct()
+    runs = evaluations.select("eval_id", "target_id", "as_of", accepted).distinct()
     key, chunk, order = ["target_id"], F.col("chunk"), ["as_of", "eval_id"]
-    numbered = with_running(range_chunks(judged, key + order), key, chunk, order, {"n": row_count()})
+    chunked = range_chunks(runs, key + order)
+    numbered = with_running(chunked, key, chunk, order, {"n": row_count()})
     passed_at = F.when(F.col("accepted"), F.col("n"))
     traced = with_running(numbered, key, chunk, order, {"last_passed": (F.max, passed_at)})
     name = model_name(F.col("target_id"), F.col("as_of"))
     return traced.select(
-        *judged.columns,
+        *runs.columns,
         F.when(F.col("accepted"), name).alias("model_name"),
         (F.col("n") - F.coalesce(passed_at, "last_passed", F.lit(-1))).alias("failures_in_a_row"),
     )
@@ -175,7 +198,7 @@ def with_entry_ids(entries: DataFrame, registry: DataFrame) -> DataFrame:
     lane = F.pmod(F.hash("target_id", "as_of"), F.lit(_ID_LANES))
     number = F.row_number().over(Window.partitionBy(lane).orderBy("target_id", "as_of"))
     highest = registry.agg(F.coalesce(F.max("entry_id"), F.lit(0))).scalar()
-    return entries.withColumn("entry_id", highest + 1 + lane + (number.cast("long") - 1) * _ID_LANES)
+    return entries.withColumn("entry_id", highest + number.cast("long") * _ID_LANES - lane)
 
 
 def _soundness(saved: DataFrame) -> DataFrame:

@@ -48,8 +48,8 @@ def listings(lists: DataFrame) -> DataFrame:
 
 def members(lists: DataFrame) -> DataFrame:
     """One row per ``target_id`` and distinct non-null ``monitor_id`` in its list."""
-    entries = lists.select("target_id", F.explode(F.array_distinct("input_ids")).alias("monitor_id"))
-    return entries.where(F.col("monitor_id").isNotNull())
+    entry = F.explode(F.array_distinct("input_ids")).alias("monitor_id")
+    return lists.select("target_id", entry).where(F.col("monitor_id").isNotNull())
 
 
 def of_targets(rows: DataFrame, lists: DataFrame) -> DataFrame:
@@ -81,9 +81,10 @@ def standard_lists(cells: DataFrame, reach: int = 2) -> DataFrame:
     monitors = cells.select("monitor_id").distinct()
     number = F.col("monitor_id").try_cast("long")
     around = F.sequence(F.greatest(number - reach, F.lit(0)), number + reach)
+    standard = F.col("monitor_id").rlike(_STANDARD_ID)
     listed = monitors.select(
         F.col("monitor_id").alias("target_id"),
-        F.posexplode(F.when(F.col("monitor_id").rlike(_STANDARD_ID), around)).alias("pos", "number"),
+        F.posexplode(F.when(standard, around)).alias("pos", "number"),
     ).withColumn("monitor_id", wire.zero_padded(F.col("number"), wire.ID_DIGITS))
     return listed.join(monitors.withColumn("seen", F.lit(True)), "monitor_id", "left").select(
         "target_id", "pos", "monitor_id", F.col("seen").isNotNull().alias("has_cells")

@@ -22,6 +22,7 @@ from roadpulse.operators.cells import CELL_COLUMNS, between
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import BLOCK_STEPS, Strips, hubs_of
 from roadpulse.operators.registry import serving_stretches, with_models
+from roadpulse.operators.skew import salted_join
 from roadpulse.session import materialize
 from roadpulse.settings import MINUTE, N_CLASSES, FrameSpec
 
@@ -33,10 +34,16 @@ _BLOCKS_AT_ONCE = 128
 
 
 def score_history(models: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per model and cell of its target: the true ``label``, ``prediction`` and ``probability``."""
+    """Per cell of a target: the true ``label``, its model's ``prediction`` and ``probability``."""
     strips = Strips.of(cells)
-    key = ["target_id", "model_path"]
-    return _scored_cells(strips, strips.of_targets(models), key, hubs_of(models))
+    return _scored_cells(strips, strips.of_targets(models), ["target_id"], hubs_of(models))
+
+
+def score_versions(models: DataFrame, cells: DataFrame) -> DataFrame:
+    """``score_history`` for targets with any number of models each."""
+    strips = Strips.of(cells)
+    blocks = salted_join(models, strips.as_own(), ["target_id"], spread_by=["model_path"])
+    return _scored_cells(strips, blocks, ["model_path"], hubs_of(models))
 
 
 def score_as_served(registry: DataFrame, saved: DataFrame, strips: Strips) -> DataFrame:

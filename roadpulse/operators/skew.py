@@ -45,6 +45,8 @@ def salted_join(
     key = on[0]
     salts = F.broadcast(hot_keys(many, key) if hot is None else hot)
     n_salts = F.coalesce("n_salts", F.lit(1))
-    spread = many.join(salts, key, "left").withColumn("salt", F.pmod(F.hash(*spread_by), n_salts))
+    # Null keys match nothing, so they can go anywhere.
+    salt = F.pmod(F.hash(*spread_by), F.when(F.col(key).isNull(), SHARES).otherwise(n_salts))
+    spread = many.join(salts, key, "left").withColumn("salt", salt)
     copied = one.join(salts, key, "left").withColumn("salt", numbers(0, n_salts - 1))
     return spread.drop("n_salts").join(copied.drop("n_salts"), [*on, "salt"], how).drop("salt")

@@ -13,7 +13,7 @@ LINES_PER_CHUNK = 10_000
 def parse_logs(logs: DataFrame) -> DataFrame:
     """Every whole example line, typed, with its block's number and accuracy."""
     line = F.col("line")
-    lines = logs.select("log_id", "line_no", F.regexp_replace("line_text", r"\r\z", "").alias("line"))
+    lines = logs.withColumn("line", F.regexp_replace("line_text", r"\r\z", ""))
     accuracy = F.nanvl(line.try_cast("double"), F.lit(None))
     result = F.when(example_lines.is_result(line), F.struct("line_no", accuracy.alias("accuracy")))
     in_blocks = with_running(

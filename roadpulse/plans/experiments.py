@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
-from roadpulse.learning import classifiers, jam_warning, large_classifier, regression
+from roadpulse.learning import classifiers, jam_warning, regression
+from roadpulse.learning.large_classifier import FIT, evaluate_large, fit_large, labelled_vectors
 from roadpulse.operators import frames, splits
 from roadpulse.plans.training import save_classifiers
 from roadpulse.session import materialize
@@ -37,7 +38,7 @@ def tune_on_last_day(
     now: datetime,
     specs: Sequence[FitSpec] = TUNING_GRID,
 ) -> DataFrame:
-    """Fit every setting per target, judge it on the last day, and save the ``chosen`` one."""
+    """Fit every setting per target, test it on the last day, and save the ``chosen`` one."""
     examples = splits.split_off_last_day(frames.build_examples(lists, cells), now)
     fits = classifiers.fit_groups(materialize(examples.drop("mean_speed")), ["target_id"], specs)
     fits = materialize(classifiers.choose_best(fits))
@@ -56,7 +57,7 @@ def replay_hourly_training(
 def fit_speed_models(
     lists: DataFrame, cells: DataFrame, warehouse: Warehouse, now: datetime
 ) -> DataFrame:
-    """Fit and save a regression of each target's speed, and judge it on the last day."""
+    """Fit and save a regression of each target's speed, and test it on the last day."""
     examples = splits.split_off_last_day(frames.build_examples(lists, cells), now)
     fits = materialize(regression.fit_speeds(examples))
     models = fits.join(lists, "target_id").withColumn("as_of", clock.instant(now))
@@ -73,11 +74,11 @@ def fit_pooled(
     """
     standard = lists.where(F.size("input_ids") == STANDARD_LIST_SIZE)
     examples = splits.split_by_hash(frames.build_examples(standard, cells))
-    examples = materialize(large_classifier.labelled_vectors(examples.select("label", "features", "side")))
-    if any(examples.where(F.col("side") == side).isEmpty() for side in (splits.TRAIN, splits.TEST)):
-        return no_rows(cells.sparkSession, f"n_train long, n_test long, {large_classifier.FIT}")
-    large_classifier.fit_large(examples, spec).save(model_dir)
-    return large_classifier.judge_large(LogisticRegressionModel.load(model_dir), examples)
+    vectors = materialize(labelled_vectors(examples.select("label", "features", "side")))
+    if any(vectors.where(F.col("side") == side).isEmpty() for side in (splits.TRAIN, splits.TEST)):
+        return no_rows(cells.sparkSession, f"n_train long, n_test long, {FIT}")
+    fit_large(vectors, spec).save(model_dir)
+    return evaluate_large(LogisticRegressionModel.load(model_dir), vectors)
 
 
 def fit_jam_warning(lists: DataFrame, cells: DataFrame, model_dir: str, now: datetime) -> DataFrame:

@@ -61,7 +61,7 @@ def train_and_register(
         warehouse.spark,
         lambda: _store_run(layouts.SKIPPED_TARGETS, skipped, warehouse, as_of),
         lambda: _store_run(layouts.EVALUATIONS, fits, warehouse, as_of),
-        lambda: _register_saved(save_classifiers(passed, lists, warehouse, as_of), passed, warehouse),
+        lambda: _save_and_register(passed, lists, warehouse, as_of),
     )
 
     name = model_name(F.col("target_id"), F.col("as_of"))
@@ -102,7 +102,10 @@ def register_evaluations(
     table.upsert(registry.with_entry_ids(runs, stored))
 
 
-def _register_saved(saved: DataFrame, passed: DataFrame, warehouse: Warehouse) -> None:
+def _save_and_register(
+    passed: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime
+) -> None:
+    saved = save_classifiers(passed, lists, warehouse, as_of)
     table = warehouse.table(layouts.REGISTRY)
     stored = table.read()
     entry = ["target_id", "as_of", "model_path", "accuracy"]

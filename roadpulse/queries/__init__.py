@@ -1,7 +1,7 @@
 """Every job and report as a function of ``(spark, data_dir)`` that returns a DataFrame.
 
-Those that store something do so in a new warehouse under ``spark.checkpoint.dir``. Most have a plain
-SQL definition of the same name in ``sql/``, which the tests run on DuckDB.
+Those that store something do so in a new warehouse under ``spark.checkpoint.dir``. Most have a
+plain SQL definition of the same name in ``sql/``, which the tests run on DuckDB.
 """
 
 import inspect

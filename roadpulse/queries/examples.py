@@ -16,6 +16,11 @@ def validate_targets(spark: SparkSession, data_dir: str) -> DataFrame:
     return relations.check_targets(data["model_targets"], data["monitor_relations"], data.cells())
 
 
+def select_targets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The targets that can be modelled, each with its input monitors in feature order."""
+    return Inputs(spark, data_dir).lists()
+
+
 def default_relations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The standard list of every numbered monitor: itself and two ids on either side."""
     return relations.standard_lists(Inputs(spark, data_dir).cells())
@@ -39,6 +44,11 @@ def training_examples(
     return examples.select(*frames.EXAMPLE_COLUMNS)
 
 
+def align_lags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour's examples slot by slot, each with the monitor and minute it is from."""
+    return frames.explain_slots(training_examples(spark, data_dir), Inputs(spark, data_dir).lists())
+
+
 def history_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the examples of the whole history as a feature table."""
     data = Inputs(spark, data_dir)
@@ -76,7 +86,7 @@ def split_examples(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def chronological_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each example's side when the newest are held out, so that no test frame saw a training label."""
+    """Each example's side when the newest are held out and no test frame holds a training label."""
     data = Inputs(spark, data_dir)
     return splits.split_by_time(splits.target_labels(data.lists(), data.cells()))
 

@@ -17,6 +17,12 @@ def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return topic.read(spark).select("sent_at", "payload")
 
 
+def decode_json(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whatever can be read from each message, valid or not, to trace faults to their monitor."""
+    inspected = messages.inspect_messages(read_dataset(spark, data_dir, "speed_messages"))
+    return inspected.select("message_id", "monitor_id", "speed", "reason")
+
+
 def decode_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid message as a typed reading, timed by its sender where possible."""
     valid = messages.valid_messages(read_dataset(spark, data_dir, "speed_messages"))

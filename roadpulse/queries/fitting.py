@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.learning import clustering
-from roadpulse.operators import profiles
+from roadpulse.operators import profiles, registry
 from roadpulse.plans import chain, experiments, training
 from roadpulse.queries.inputs import Inputs
-from roadpulse.session import new_folder
+from roadpulse.session import new_folder, together
 from roadpulse.settings import TrainingSpec
+from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 
 _SIZES = ("n_train", "n_test")
@@ -18,8 +19,17 @@ def train_target_models(
     spark: SparkSession, data_dir: str, spec: TrainingSpec = TrainingSpec()
 ) -> DataFrame:
     """Fit a classifier per target on the last hour; save and register those that pass the gate."""
-    fits = _train(Inputs(spark, data_dir), Warehouse.scratch(spark, "training"), spec)
-    return fits.select("target_id", "as_of", *_SIZES, "weights", "accuracy", "accepted", "model_name")
+    fits, _ = _train(spark, data_dir, spec)
+    return fits.select(
+        "target_id", "as_of", *_SIZES, "weights", "accuracy", "accepted", "model_name"
+    )
+
+
+def register_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each target points after a training run: at its new model, or still at its old one."""
+    _, warehouse = _train(spark, data_dir)
+    current = registry.current_entries(warehouse.table(layouts.REGISTRY).read())
+    return current.select("target_id", "as_of", "model_path", "accuracy")
 
 
 def messages_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +40,7 @@ def messages_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_target_classifiers(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
-    """A regularized classifier per target, fitted on its history and judged on the last day."""
+    """A regularized classifier per target, fitted on its history and tested on the last day."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "classifiers")
     specs = [experiments.penalized(penalty)]
     fits = experiments.tune_on_last_day(data.lists(), data.cells(), warehouse, data.now(), specs)
@@ -79,9 +89,13 @@ def cluster_monitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clustering.cluster_profiles(profiles.class_profiles(Inputs(spark, data_dir).cells()))
 
 
-def _train(data: Inputs, warehouse: Warehouse, spec: TrainingSpec) -> DataFrame:
-    training.adopt_registry(data["model_registry"], warehouse)
-    now = data.now()
+def _train(
+    spark: SparkSession, data_dir: str, spec: TrainingSpec = TrainingSpec()
+) -> tuple[DataFrame, Warehouse]:
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "training")
+    now, _ = together(
+        spark, data.now, lambda: training.adopt_registry(data["model_registry"], warehouse)
+    )
     recent = data.cells(since=spec.first_cell(now))
     targets, related = data["model_targets"], data["monitor_relations"]
-    return training.train_and_register(recent, targets, related, warehouse, now, spec)
+    return training.train_and_register(recent, targets, related, warehouse, now, spec), warehouse

@@ -7,11 +7,29 @@ from roadpulse.operators.frames import EXAMPLE_COLUMNS
 from roadpulse.plans import intake, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.session import together
+from roadpulse.settings import DAY
 from roadpulse.sources import layouts
+from roadpulse.sources.datasets import dataset_path, stream_files
 from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.streaming import collector, followers, speeds, watch
-from roadpulse.streaming.runner import DRAIN, wait_for
+from roadpulse.streaming.runner import DRAIN, Pace, wait_for
+
+
+def read_message_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subscribe to the topic and record every raw message, for later replays."""
+    warehouse = Warehouse.scratch(spark, "messages")
+    wait_for(collector.record_messages(Inputs(spark, data_dir).topic(), warehouse, DRAIN))
+    return warehouse.table(layouts.MESSAGES).read()
+
+
+def publish_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow the readings as a stream and publish each as it arrives; read the messages back."""
+    warehouse = Warehouse.scratch(spark, "live-publish")
+    topic = FolderTopic(warehouse.path("topic"))
+    incoming = stream_files(spark, dataset_path(data_dir, "speed_readings"), "speed_readings")
+    wait_for(speeds.publish(incoming, topic, warehouse, DRAIN))
+    return topic.read(spark).select("sent_at", "payload")
 
 
 def ingest_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,14 +42,13 @@ def ingest_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resume_speed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """A restart drill: the series from a collector that is stopped halfway and started anew."""
-    recorded = Inputs(spark, data_dir)["speed_messages"]
-    warehouse = Warehouse.scratch(spark, "resume")
-    topic = FolderTopic(warehouse.path("topic"))
-    arrival = F.unix_micros("received_at")
-    halfway = recorded.agg(F.percentile_approx(arrival, 0.5, 100)).first()[0]
-    for delivery in (arrival <= halfway, arrival > halfway):
-        recorded.where(delivery).write.mode("append").parquet(topic.path)
-        wait_for(collector.collect_series(topic, warehouse, DRAIN))
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "resume")
+    topic = _in_several_files(data.topic(), warehouse)
+    if half := len(topic.read(spark).inputFiles()) // 2:
+        throttled = FolderTopic(topic.path, {"maxFilesPerTrigger": str(half)})
+        first_run = collector.collect_series(throttled, warehouse, Pace(interval=DAY))
+        wait_for(first_run, until=lambda stream: stream.lastProgress is not None)
+    wait_for(collector.collect_series(topic, warehouse, DRAIN))
     return warehouse.table(layouts.SERIES).read()
 
 
@@ -123,3 +140,13 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     origins = warehouse.table(layouts.MODELS).read().select("model_path", refreshed)
     forecasts = warehouse.table(layouts.FORECASTS).read()
     return forecasts.join(origins, "model_path").select(*forecasts.columns, "refreshed")
+
+
+def _in_several_files(topic: FolderTopic, warehouse: Warehouse) -> FolderTopic:
+    """A batch takes whole files, so a recording in a single one is first copied in parts."""
+    recorded = topic.read(warehouse.spark)
+    if len(recorded.inputFiles()) > 1:
+        return topic
+    copy = FolderTopic(warehouse.path("topic"))
+    recorded.write.option("maxRecordsPerFile", recorded.count() // 8 + 1).parquet(copy.path)
+    return copy

@@ -36,8 +36,19 @@ def score_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("target_id", "label_ts", "label", "prediction", "probability")
 
 
+def accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each target's whole history that its current model predicts exactly."""
+    scored = _scored_history(Inputs(spark, data_dir))
+    return evaluation.with_accuracy(evaluation.hits(scored, "target_id"))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the current models are right as often as their probabilities claim."""
+    return evaluation.calibration(_scored_history(Inputs(spark, data_dir)))
+
+
 def evaluate_current_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Record each current model's accuracy since its training, and flag those due for retraining."""
+    """Record each current model's accuracy since its training, and flag those to retrain."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "metrics")
     entries, saved = data["model_registry"], data["saved_models"]
     recorded = serving.record_accuracy(data.cells(), entries, saved, warehouse, datetime.now(UTC))
@@ -101,5 +112,11 @@ def audit_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.audit(data["model_registry"], data["saved_models"])
 
 
+def outdated_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serving models that were trained on another list than their target has today."""
+    data = Inputs(spark, data_dir)
+    return registry.changed_inputs(data.models(), data.lists())
+
+
 def _scored_history(data: Inputs) -> DataFrame:
     return scoring.score_history(data.models(), data.cells())

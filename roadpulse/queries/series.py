@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions import clock
-from roadpulse.operators import cells, gaps, readings, windows
+from roadpulse.operators import cells, gaps, readings, relations, windows
 from roadpulse.plans import intake
 from roadpulse.queries.inputs import Inputs
 from roadpulse.sources import layouts
@@ -36,12 +36,31 @@ def migrate_packed_store(spark: SparkSession, data_dir: str) -> DataFrame:
     return cells.with_mean_and_class(dated)
 
 
+def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Today's cells of the monitors that feed a target, read from the stored series' last day."""
+    data = Inputs(spark, data_dir)
+    series = intake.store_cells(data.cells(), Warehouse.scratch(spark, "series"))
+    today = series.read_day((series.latest_time() or clock.EPOCH).date())
+    feeding = relations.members(data.lists()).select("monitor_id").distinct()
+    return today.join(feeding, "monitor_id", "left_semi").select(*cells.CELL_COLUMNS)
+
+
+def pack_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The archive's snapshots in key-value form, ready to be loaded into such a store."""
+    return cells.pack_cells(windows.snapshot_series(Inputs(spark, data_dir).readings()))
+
+
 def quarantine_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the dump's malformed rows with the reason why each is no cell."""
     packed = Inputs(spark, data_dir)["packed_cells"]
     return intake.quarantine_cells(packed, Warehouse.scratch(spark, "quarantine")).read()
 
 
+def nonempty_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The uploaded windows that still hold a vehicle after all corrections."""
+    return windows.standing_windows(Inputs(spark, data_dir)["window_totals"])
+
+
 def upsert_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge uploaded window totals into the stored series, and tell what became of each cell."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "uploads")
@@ -66,6 +85,16 @@ def snapshot_bias(spark: SparkSession, data_dir: str) -> DataFrame:
     return windows.compare_snapshots(Inputs(spark, data_dir).readings())
 
 
+def sensor_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monitors that report fault codes as speeds, and how much of their series that falsifies."""
+    return readings.fault_impact(Inputs(spark, data_dir).readings())
+
+
+def misspelt_monitor_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids that look like another spelling of a numbered monitor, whose readings thus go astray."""
+    return readings.id_variants(Inputs(spark, data_dir).readings())
+
+
 def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outages: holes in one monitor's series while the rest of the network went on reporting."""
     return gaps.outages(Inputs(spark, data_dir).cells())

@@ -1,5 +1,6 @@
 WITH recent AS (
-    SELECT * FROM predictions WHERE label_ts > (SELECT max(minute_ts) FROM cells) - INTERVAL 24 HOUR),
+    SELECT * FROM predictions
+    WHERE label_ts > (SELECT max(minute_ts) FROM cells) - INTERVAL 24 HOUR),
 counts AS (
     SELECT model_path, target_id, as_of, count(label) AS n_scored,
            count(*) FILTER (label = prediction) AS n_correct

@@ -5,5 +5,6 @@ WITH steps AS (
     WINDOW w AS (PARTITION BY monitor_id ORDER BY minute_ts))
 SELECT monitor_id, minute_ts, mean_speed, false AS is_filled FROM cells
 UNION ALL
-SELECT monitor_id, minute_ts + to_minutes(k), mean_speed + (next_speed - mean_speed) * k / span, true
+SELECT monitor_id, minute_ts + to_minutes(k),
+       mean_speed + (next_speed - mean_speed) * k / span, true
 FROM (SELECT *, unnest(range(1, span)) AS k FROM steps WHERE span <= 4)

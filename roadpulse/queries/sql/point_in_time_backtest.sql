@@ -5,6 +5,7 @@ WITH in_force AS (
     QUALIFY row_number() OVER (
         PARTITION BY monitor_id, minute_ts ORDER BY as_of DESC, entry_id DESC) = 1)
 SELECT target_id, cell_date, count(*) AS n_cells, count(label) AS n_served,
-       count(*) FILTER (label = prediction) AS n_correct, n_correct / nullif(n_served, 0) AS accuracy
+       count(*) FILTER (label = prediction) AS n_correct,
+       n_correct / nullif(n_served, 0) AS accuracy
 FROM in_force LEFT JOIN predictions USING (target_id, label_ts, model_path)
 GROUP BY target_id, cell_date

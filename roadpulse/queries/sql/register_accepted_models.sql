@@ -3,7 +3,8 @@ WITH candidates AS (
     FROM model_registry
     UNION ALL
     SELECT target_id, as_of,
-           '/roads/models/model' || target_id || strftime(as_of AT TIME ZONE 'UTC', '_%Y%m%d%H%M%S'),
+           '/roads/models/model' || target_id
+               || strftime(as_of AT TIME ZONE 'UTC', '_%Y%m%d%H%M%S'),
            accuracy, 'evaluation', eval_id
     FROM model_evaluations
     WHERE accuracy > 0.4 AND NOT isnan(accuracy))

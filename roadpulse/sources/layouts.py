@@ -11,6 +11,9 @@ _TARGET_RUN = ("target_id", "as_of")
 
 # Speeds
 
+MESSAGES = Layout(
+    "messages", SCHEMAS["speed_messages"], ("message_id",), "received_at", hourly=True
+)
 READINGS = Layout(
     "readings",
     f"{SCHEMAS['speed_readings']}, identity binary",

@@ -26,6 +26,11 @@ def arrivals(topic: Topic, warehouse: Warehouse) -> DataFrame:
     return valid.withColumn("ts", F.col("received_at"))
 
 
+def record_messages(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
+    """Keep every raw message, so that it can be replayed after the topic has expired it."""
+    return [into_table(topic.subscribe(warehouse.spark), layouts.MESSAGES, warehouse, pace)]
+
+
 def collect_series(
     topic: Topic,
     warehouse: Warehouse,
@@ -76,7 +81,7 @@ def _collect(
     invalid = messages.invalid_messages(topic.subscribe(warehouse.spark))
     return [
         follow_totals(tally, store, warehouse, job, pace),
-        into_table(invalid, layouts.INVALID_MESSAGES, warehouse, pace),
+        into_table(invalid, layouts.INVALID_MESSAGES, warehouse, pace, f"{job}_quarantine"),
     ]
 
 

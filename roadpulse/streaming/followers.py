@@ -107,7 +107,7 @@ def hourly_training(
     runs: dict[datetime, Future] = {}
 
     def follow(changed: frozenset[datetime]) -> None:
-        # A minute's first window opens in the minute before, so a cell does not prove that one over.
+        # An hour's first cells appear before it begins; its second minute proves that it has.
         hours = {clock.floor_time(minute - ONE_MINUTE, HOUR) for minute in changed}
         for hour in sorted(hours - runs.keys()):
             as_of = hour - ONE_MINUTE

@@ -20,7 +20,7 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
-_POLL_SECONDS = 0.5
+_POLL_SECONDS = 0.1
 
 
 @dataclass(frozen=True)
@@ -60,18 +60,25 @@ def each_batch(
     return start(rows.writeStream.outputMode("update").foreachBatch(action), warehouse, job, pace)
 
 
-def into_table(rows: DataFrame, layout: Layout, warehouse: Warehouse, pace: Pace) -> StreamingQuery:
-    """Upsert each batch's new or changed rows into a table."""
-    table = warehouse.table(layout)
-    return each_batch(rows, lambda batch, _: table.upsert(batch), warehouse, layout.name, pace)
+def into_table(
+    rows: DataFrame, layout: Layout, warehouse: Warehouse, pace: Pace, job: str | None = None
+) -> StreamingQuery:
+    """Upsert each batch's new or changed rows into a table, which by default names the job."""
+    table, job = warehouse.table(layout), job or layout.name
+    return each_batch(rows, lambda batch, _: table.upsert(batch), warehouse, job, pace)
+
 
+def wait_for(
+    streams: Sequence[StreamingQuery], until: Callable[[StreamingQuery], bool] = lambda _: False
+) -> None:
+    """Wait until each stream has ended or meets ``until``, then stop them all.
 
-def wait_for(streams: Sequence[StreamingQuery]) -> None:
-    """Wait until all streams have ended. If one fails, stop the others and raise its error."""
+    If one fails, the others are stopped and its error is raised.
+    """
     try:
         running = list(streams)
         while running:
-            running = [stream for stream in running if not stream.awaitTermination(_POLL_SECONDS)]
+            running = [s for s in running if not (s.awaitTermination(_POLL_SECONDS) or until(s))]
     finally:
         for stream in streams:
             if stream.isActive:

@@ -42,14 +42,17 @@ def keep_sliding_windows(
     return [follow_totals(tally, store, warehouse, table.layout.name, pace)]
 
 
-def keep_sent_minutes(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
+def keep_sent_minutes(
+    topic: Topic, warehouse: Warehouse, pace: Pace = LIVE
+) -> list[StreamingQuery]:
     """Store whole minutes by the senders' clocks; messages that are not on time go aside."""
     table = warehouse.table(layouts.SENT_MINUTES)
 
     def store(update: Update) -> None:
         table.upsert(update.totals.withColumn("mean_speed", mean_speed()))
 
-    valid, on_time = messages.valid_messages(topic.subscribe(warehouse.spark)), messages.is_on_time()
+    valid = messages.valid_messages(topic.subscribe(warehouse.spark))
+    on_time = messages.is_on_time()
     tally = windows.full_tally(valid.where(on_time).withColumn("ts", messages.event_time()))
     return [
         follow_totals(tally, store, warehouse, table.layout.name, pace),

@@ -7,7 +7,7 @@ also written to a ledger, and a key that comes up again in a later shift is comp
 """
 
 from collections.abc import Callable, Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions import clock
 from roadpulse.operators.windows import MINUTE_KEY, Tally
+from roadpulse.session import together
 from roadpulse.settings import HOUR
 from roadpulse.sources import folders
 from roadpulse.sources.tables import Warehouse
@@ -34,15 +35,18 @@ class Update:
     taken_at: datetime
 
 
-def describe_batch(totals: DataFrame) -> Update | None:
-    """The ``Update`` for rows with ``minute_ts`` and ``taken_at``; none if there are no rows."""
-    seconds, micros = totals.agg(
-        F.collect_set(F.unix_seconds("minute_ts")), F.max(F.unix_micros("taken_at"))
-    ).first()
-    if not seconds:
-        return None
-    taken_at = clock.EPOCH + timedelta(microseconds=micros)
-    return Update(totals, frozenset(map(clock.from_seconds, seconds)), taken_at)
+def process(totals: DataFrame, action: Callable[[Update], None]) -> None:
+    """Compute a batch's rows, with ``minute_ts`` and ``taken_at``, once; hand any to ``action``."""
+    totals.persist()
+    try:
+        seconds, micros = totals.agg(
+            F.collect_set(F.unix_seconds("minute_ts")), F.max(F.unix_micros("taken_at"))
+        ).first()
+        if seconds:
+            taken_at = clock.EPOCH + timedelta(microseconds=micros)
+            action(Update(totals, frozenset(map(clock.from_seconds, seconds)), taken_at))
+    finally:
+        totals.unpersist()
 
 
 def follow_totals(
@@ -52,15 +56,14 @@ def follow_totals(
     ledger = _Ledger(warehouse, warehouse.path("streams", job, "ledger"), tally)
 
     def on_batch(changed: DataFrame, batch_id: int) -> None:
-        changed.persist()
-        try:
-            if update := describe_batch(changed):
-                shift = clock.floor_time(update.taken_at, pace.shift)
-                ledger.record(changed, batch_id)
-                complete = ledger.complete(changed, update.minutes, shift)
-                action(Update(complete, update.minutes, update.taken_at))
-        finally:
-            changed.unpersist()
+        def settle(update: Update) -> None:
+            shift = clock.floor_time(update.taken_at, pace.shift)
+            complete = replace(update, totals=ledger.complete(changed, update.minutes, shift))
+            together(
+                warehouse.spark, lambda: action(complete), lambda: ledger.record(changed, batch_id)
+            )
+
+        process(changed, settle)
 
     # The previous shift is kept too, in case the job restarts on a machine whose clock is behind.
     running = (

@@ -11,26 +11,25 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import mean_speed
 from roadpulse.operators import alerts, windows
-from roadpulse.session import materialize
 from roadpulse.settings import MINUTE
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import Topic
 from roadpulse.streaming.collector import arrivals
 from roadpulse.streaming.runner import LIVE, Pace, each_batch
-from roadpulse.streaming.totals import Update, describe_batch, follow_totals
+from roadpulse.streaming.totals import Update, follow_totals, process
 
 
 def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
     """Store an alert when a monitor's minute mean falls into a jam, and when it flows again.
 
-    A live run waits for a minute to end before judging it; a drain judges the last one too. If a
+    A live run waits for a minute to end before deciding on it; a drain takes the last one too. If a
     straggler changes an earlier minute, the alerts from there on are corrected.
     """
     minutes = warehouse.table(layouts.RECEIVED_MINUTES)
     sent, jammed = warehouse.table(layouts.JAM_ALERTS), warehouse.table(layouts.JAMMED_MONITORS)
 
-    def judge(update: Update) -> None:
+    def decide(update: Update) -> None:
         undecided = update.minutes | {minutes.latest_time(before=update.taken_at)} - {None}
         first = min(undecided)
         ended = F.lit(pace.drain) | (F.col("minute_ts") < clock.instant(max(undecided)))
@@ -43,31 +42,31 @@ def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[St
         jammed.revise(jammed.read(), alerts.jammed_across(at_first, sent.read(since=first)))
 
     tally = windows.full_tally(arrivals(topic, warehouse))
-    return [follow_totals(tally, judge, warehouse, sent.layout.name, pace)]
+    return [follow_totals(tally, decide, warehouse, sent.layout.name, pace)]
 
 
 def watch_silences(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
     """Keep each monitor's quiet spans, from which ``current_silences`` reports at any time."""
     spans = warehouse.table(layouts.QUIET_SPANS)
 
-    def cut(batch: DataFrame, _: int) -> None:
+    def cut(update: Update) -> None:
+        earlier, current = (
+            spans.read(min(update.minutes), before).join(update.totals, "monitor_id", "left_semi")
+            for before in (update.taken_at, None)
+        )
+        spans.revise(current, alerts.split_quiet_spans(earlier, update.totals))
+
+    def on_batch(batch: DataFrame, _: int) -> None:
         minute = clock.period_start("ts", MINUTE).alias("minute_ts")
-        activity = materialize(
-            batch.groupBy("monitor_id", minute, "taken_at").agg(
-                F.min("ts").alias("first"), F.max("ts").alias("last")
-            )
+        activity = batch.groupBy("monitor_id", minute, "taken_at").agg(
+            F.min("ts").alias("first"), F.max("ts").alias("last")
         )
-        if update := describe_batch(activity):
-            earlier, current = (
-                spans.read(min(update.minutes), before).join(activity, "monitor_id", "left_semi")
-                for before in (update.taken_at, None)
-            )
-            spans.revise(current, alerts.split_quiet_spans(earlier, activity))
+        process(activity, cut)
 
     heard = arrivals(topic, warehouse).select(
         "monitor_id", "ts", F.current_timestamp().alias("taken_at")
     )
-    return [each_batch(heard, cut, warehouse, spans.layout.name, pace)]
+    return [each_batch(heard, on_batch, warehouse, spans.layout.name, pace)]
 
 
 def current_silences(warehouse: Warehouse) -> DataFrame:

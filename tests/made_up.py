@@ -142,7 +142,8 @@ def _readings(rng: random.Random) -> list[tuple]:
         for _ in range(1500)
     ]
     rows += [("0001", at(1), 2**31 - 1)] * 3 + [("0002", at(-600), 0)]
-    return rows + [(None, at(), 1), ("", at(), 1), ("1", None, 1), ("1", at(), None), ("1", at(), -1)]
+    rows += [(None, at(), 1), ("", at(), 1), ("1", None, 1), ("1", at(), None), ("1", at(), -1)]
+    return rows
 
 
 def _messages(rng: random.Random) -> list[tuple]:
@@ -188,7 +189,8 @@ def _packed_cells(rng: random.Random) -> list[tuple]:
             count = rng.choice([1, 1, 2, 3])
             speed_sum = rng.choice([8, 15] if slow else [16, 42, 45, 47, 110]) * count
             speed_sum -= rng.randrange(count)
-            rows.append(packed(monitor_id, at(minute), *((1, 3) if number == 8 else (speed_sum, count))))
+            stuck = monitor_id == "0008"
+            rows.append(packed(monitor_id, at(minute), *((1, 3) if stuck else (speed_sum, count))))
     rows += [packed("huge", at(-4 * 1440), 10**15 - 1), packed("lone", at(-1), 0, 10**15 - 1)]
     return rows + rows[::9] + BAD_CELLS + BAD_CELLS[:3]
 
@@ -242,9 +244,10 @@ def _registry(rng: random.Random, saved: list[tuple]) -> list[tuple]:
 
 def _evaluations(rng: random.Random) -> list[tuple]:
     times = [at(-1444), at(3, 0.5), at(-1), at(-5000)]
+    targets = ["0001"] * 8 + ["new", ""] + ODD_IDS
     accuracies = [0.1, 0.4, 0.41, 0.9, None, math.nan]
     rows = [
-        (eval_id, rng.choice(["0001"] * 8 + ["new", ""] + ODD_IDS), rng.choice(times), 30, None, score)
+        (eval_id, rng.choice(targets), rng.choice(times), 30, None, score)
         for eval_id, score in enumerate(rng.choices(accuracies, k=120))
     ]
     return rows + rows[:10]

@@ -24,9 +24,11 @@ def test_from_a_dump_to_forecasts_and_metrics(run, warehouse, periodic_dir, tmp_
 
     topic = f"{periodic_dir}/speed_messages.parquet"
     run(f"collect --topic {topic} --drain --forecast --examples --data {periodic_dir}")
-    assert_rows(warehouse.table(layouts.LIVE_ACCURACY).read().select("accuracy").distinct(), [(1.0,)])
+    live = warehouse.table(layouts.LIVE_ACCURACY).read()
+    assert_rows(live.select("accuracy").distinct(), [(1.0,)])
     run("evaluate")
-    assert_rows(warehouse.table(layouts.MODEL_METRICS).read().select("n_scored", "n_correct"), [(75, 75)])
+    metrics = warehouse.table(layouts.MODEL_METRICS).read()
+    assert_rows(metrics.select("n_scored", "n_correct"), [(75, 75)])
     run(f"examples --data {periodic_dir}")
     assert warehouse.table(layouts.EXAMPLES).read().count() == 126
 

@@ -48,7 +48,8 @@ def test_active_monitor_counts(spark, data_dir):
                count(DISTINCT monitor_id) FILTER (jammed) AS jammed_monitors
         FROM (SELECT *, unnest(['hour', 'day', 'week']) AS grain FROM cells) GROUP BY ALL"""
     expected = keyed(sql_rows(data_dir, exact), "grain", "period_start")
-    found = keyed(spark_rows(traffic.active_monitor_counts(spark, data_dir)), "grain", "period_start")
+    counts = traffic.active_monitor_counts(spark, data_dir)
+    found = keyed(spark_rows(counts), "grain", "period_start")
     assert found.keys() == expected.keys()
     for key, row in found.items():
         assert row["n_cells"] == expected[key]["n_cells"]

@@ -26,7 +26,10 @@ ALL_EXAMPLES = with_terms("SELECT target_id, label_ts, label, features FROM exam
 def test_frames_follow_the_clock_across_gaps_and_midnight(spark):
     absent = {(4, 1), (5, 2)}
     cells = [
-        (f"000{m}", at(k - 2), 10 * m + k, 1) for m in (4, 5) for k in range(5) if (m, k) not in absent
+        (f"000{m}", at(k - 2), 10 * m + k, 1)
+        for m in (4, 5)
+        for k in range(5)
+        if (m, k) not in absent
     ]
     lists = spark.createDataFrame([("0005", ["0004", "0005"])], LISTS)
     built = frames.build_examples(lists, spark.createDataFrame(cells, CELLS))
@@ -91,5 +94,6 @@ def test_only_a_complete_export_replaces_the_previous_one(spark, tmp_path):
     export(1)
     export(2)
     Path(tmp_path, "edition=000003").mkdir()
-    assert_rows(features.read_export(spark, str(tmp_path)).select("line_text"), [("(2.0,[41.5,-1.0])",)])
+    lines = features.read_export(spark, str(tmp_path))
+    assert_rows(lines.select("line_text"), [("(2.0,[41.5,-1.0])",)])
     assert export(4) == features.current_export(spark, str(tmp_path))

@@ -18,7 +18,8 @@ def nearest(edges, sources):
     found, level, hops = {}, {node: node for node in sources if node in neighbours}, 0
     while level:
         found |= {node: (hops, source) for node, source in level.items()}
-        offers = sorted(((s, n) for node, s in level.items() for n in neighbours[node]), reverse=True)
+        offers = [(source, other) for node, source in level.items() for other in neighbours[node]]
+        offers.sort(reverse=True)
         level, hops = {node: source for source, node in offers if node not in found}, hops + 1
     return {node: found.get(node, (None, None)) for node in neighbours}
 

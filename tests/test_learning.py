@@ -59,7 +59,8 @@ def test_train_target_models(spark, data_dir, examples, now):
     assert_unpenalized_fits(fits, sides_by(recent, lambda row: [(row["target_id"], row["side"])]))
     for target_id, fit in fits.items():
         assert fit["as_of"] == now and fit["accepted"] == (fit["accuracy"] > 0.4)
-        assert fit["model_name"] == (f"model{target_id}_{now:%Y%m%d%H%M%S}" if fit["accepted"] else None)
+        name = f"model{target_id}_{now:%Y%m%d%H%M%S}"
+        assert fit["model_name"] == (name if fit["accepted"] else None)
 
 
 def test_walk_forward_retraining(spark, data_dir, examples):
@@ -69,11 +70,13 @@ def test_walk_forward_retraining(spark, data_dir, examples):
         return [((row["target_id"], hour), "test")] + training * (row["label_ts"].minute >= 2)
 
     sides = sides_by(examples, uses)
-    fits = keyed(spark_rows(fitting.walk_forward_retraining(spark, data_dir)), "target_id", "hour_start")
+    rows = spark_rows(fitting.walk_forward_retraining(spark, data_dir))
+    fits = keyed(rows, "target_id", "hour_start")
     assert_unpenalized_fits(fits, sides)
     for key, (train, test) in sides.items():
         commonest = np.bincount(arrays(train)[1]).argmax()
-        assert fits[key]["majority_accuracy"] == pytest.approx(np.mean(arrays(test)[1] == commonest))
+        share = np.mean(arrays(test)[1] == commonest)
+        assert fits[key]["majority_accuracy"] == pytest.approx(share)
 
 
 def test_fit_target_classifiers(spark, data_dir, last_day_sides):
@@ -159,12 +162,14 @@ def test_cluster_monitor_profiles(spark, data_dir):
     for row in rows:
         counts = np.bincount(expected[row["monitor_id"]]["classes"], minlength=11)
         assert row["n_cells"] == counts.sum() and np.allclose(row["profile"], counts / counts.sum())
-    profiles, numbers = np.array([r["profile"] for r in rows]), np.array([r["cluster_no"] for r in rows])
+    profiles = np.array([row["profile"] for row in rows])
+    numbers = np.array([row["cluster_no"] for row in rows])
     assert set(numbers) == set(range(8))
     centres = np.array([profiles[numbers == number].mean(axis=0) for number in range(8)])
     nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
     assert np.allclose([row["distance"] for row in rows], nearest)
-    with overridden(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
+    other_layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with overridden(spark, other_layout):
         assert_rows(fitting.cluster_monitor_profiles(spark, data_dir), [r.values() for r in rows])
 
 
@@ -172,7 +177,7 @@ def test_cluster_monitor_profiles(spark, data_dir):
 def test_few_profiles_still_fill_every_cluster(spark, n_distinct):
     rows = [([0.2**k, 1 - 0.2**k] + [0.0] * 9,) for k in range(n_distinct)] * 2
     clustered = clustering.cluster_profiles(spark.createDataFrame(rows, "profile array<double>"))
-    assert_rows(clustered.select("cluster_no").distinct(), [(k,) for k in range(min(n_distinct, 8))])
+    assert {row.cluster_no for row in clustered.collect()} == set(range(min(n_distinct, 8)))
     assert clustered.select("profile", "cluster_no").distinct().count() == n_distinct
 
 
@@ -181,10 +186,12 @@ def test_groups_too_large_for_a_task_reach_the_same_optimum(spark, odd_dir):
     lists = data.lists().where(F.col("target_id").isin("0003", "0007"))
     examples = materialize(splits.split_by_hash(frames.build_examples(lists, data.cells())))
     specs = [FitSpec(True, 0.1, max_iterations=300, tolerance=1e-5)]
-    in_tasks, mixed = (
-        keyed(spark_rows(classifiers.fit_groups(examples, ["target_id"], specs, limit)), "target_id")
-        for limit in (10_000, 1000)
-    )
+
+    def fit(max_group_values):
+        fits = classifiers.fit_groups(examples, ["target_id"], specs, max_group_values)
+        return keyed(spark_rows(fits), "target_id")
+
+    in_tasks, mixed = fit(10_000), fit(1000)
     assert mixed["0007"] == in_tasks["0007"]
     assert mixed["0003"]["weights"] != in_tasks["0003"]["weights"]
     for name in ("n_train", "n_test", "train_objective", "majority_accuracy"):
@@ -213,5 +220,5 @@ def test_recursive_forecast(spark, data_dir, now):
         for target_id, model in serving.items():
             frame = [speed(id_, ahead - back) for back in (3, 2, 1) for id_ in model["input_ids"]]
             forecasts[target_id, ahead] = int(predict(model, np.array([frame]))[0])
-    expected = [(id_, ahead, now + ahead * MINUTE, band) for (id_, ahead), band in forecasts.items()]
+    expected = [(id_, k, now + k * MINUTE, band) for (id_, k), band in forecasts.items()]
     assert_rows(models.recursive_forecast(spark, data_dir), expected)

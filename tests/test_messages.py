@@ -73,7 +73,8 @@ def test_decoding_agrees_with_a_strict_parser_on_mangled_payloads(spark):
             cut = rng.choice([0, len(text) - 1, len(text), rng.randrange(len(text))])
             text = text[:cut] + rng.choice(pieces) + text[cut + rng.randint(0, 1) :]
         payloads.append(text)
-    assert dict(zip(payloads, decoded(spark, payloads))) == {p: decode_in_python(p) for p in payloads}
+    for text, outcome in zip(payloads, decoded(spark, payloads), strict=True):
+        assert outcome == decode_in_python(text), text
 
 
 def test_a_repeated_field_counts_once_by_its_last_value(spark):
@@ -112,7 +113,8 @@ def test_every_reading_is_published_intact_or_set_aside(spark, odd_dir, warehous
 def test_kafka_records_are_keyless_and_carry_the_send_time(spark):
     topic = open_topic("kafka://one:9092,two:9092/speeds?maxOffsetsPerTrigger=10")
     assert topic == KafkaTopic("one:9092,two:9092", "speeds", {"maxOffsetsPerTrigger": "10"})
-    sent = spark.createDataFrame([(at(0, 0.5), "é"), (None, "b")], "sent_at timestamp, payload string")
+    rows = [(at(0, 0.5), "é"), (None, "b")]
+    sent = spark.createDataFrame(rows, "sent_at timestamp, payload string")
     records = topic.records(sent)
     assert records.columns == ["value", "headers"]
     broker_fields = {"partition": F.ascii("value"), "offset": F.lit(7), "timestamp": F.lit(at(1))}

@@ -104,7 +104,7 @@ def test_forecasting_again_replaces_that_minute(spark, odd_dir, warehouse):
     assert len(unserved) + len(second) == entries.select("target_id").distinct().count()
 
 
-def test_the_chain_goes_on_from_its_last_finished_stage(spark, periodic_dir, warehouse, monkeypatch):
+def test_the_chain_resumes_after_its_finished_stages(spark, periodic_dir, warehouse, monkeypatch):
     data = Inputs(spark, periodic_dir)
     arguments = data.topic(), data["model_targets"], data["monitor_relations"], warehouse
     with monkeypatch.context() as patch, pytest.raises(Stopped):

@@ -40,7 +40,8 @@ def test_a_snapshot_is_the_last_window_that_ends_in_its_minute(spark):
 def test_every_reading_lies_in_as_many_windows_as_overlap(spark, spec):
     totals = windows.sliding_windows(readings_of(spark, PASSES), spec)
     overlap = spec.length // spec.slide
-    assert_rows(totals.agg(F.sum("speed_sum"), F.sum("vehicle_count")), [(150 * overlap, 5 * overlap)])
+    overall = totals.agg(F.sum("speed_sum"), F.sum("vehicle_count"))
+    assert_rows(overall, [(150 * overlap, 5 * overlap)])
 
 
 @pytest.mark.parametrize("length, slide", [(14, 7), (25, 10), (5, 10), (20, 0)])

@@ -235,7 +235,7 @@ def test_a_replay_switches_models_on_each_full_hour(spark, periodic_dir):
         (at(minute), path % ("00" if minute < 120 else "01"), 4 * (minute % 4 < 2), True)
         for minute in range(62, 127)
     ]
-    assert_rows(forecasts.select("forecast_ts", "model_path", "predicted_class", "refreshed"), expected)
+    assert_rows(forecasts.drop("target_id", "congested", "n_missing"), expected)
 
 
 def test_a_running_stream_picks_up_a_model_trained_beside_it(spark, periodic_dir, warehouse, feed):

@@ -95,7 +95,8 @@ def test_a_stream_compacts_its_undated_rows(warehouse, rows, monkeypatch):
 
 def test_the_shared_folder_is_the_one_the_session_names(spark, tmp_path):
     session.shared_folder(spark)
-    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///a/"}, sparkContext=spark.sparkContext)
+    settings = {"spark.checkpoint.dir": "hdfs:///a/"}
+    named = SimpleNamespace(conf=settings, sparkContext=spark.sparkContext)
     assert session.new_folder(named, "job").startswith("hdfs:///a/job-")
 
 
