@@ -15,8 +15,8 @@ from roadpulse.session import build_session
 from roadpulse.settings import MIN_ACCURACY, MINUTE, FitSpec, FrameSpec, TrainingSpec, WindowSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import read_files, stream_files
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import open_topic
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming import collector, followers, speeds, watch
 from roadpulse.streaming.runner import Pace, wait_for
 

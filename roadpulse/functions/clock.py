@@ -1,5 +1,6 @@
 """UTC time arithmetic on epoch seconds, so that the session's time zone never matters."""
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -32,6 +33,12 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_seconds(F.lit(to_seconds(moment)))
 
 
+def is_one_of(ts: str, moments: Iterable[datetime]) -> Column:
+    """Whether a column holds one of some times. As SQL text, a long list costs one JVM call."""
+    listed = ", ".join(f"timestamp_seconds({to_seconds(moment)})" for moment in sorted(moments))
+    return F.expr(f"{ts} IN ({listed})")
+
+
 def period_index(ts: Column | str, length: int) -> Column:
     """The number of the epoch-aligned period that holds ``ts``."""
     return F.floor(F.unix_seconds(ts) / length)

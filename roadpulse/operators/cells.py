@@ -22,13 +22,12 @@ def unpack_cells(packed: DataFrame, since: datetime | None = None) -> DataFrame:
     """The cells of a key-value dump, optionally from the minute ``since`` on."""
     if since is not None:
         packed = packed.where(_packed_since(since))
-    midnight = F.unix_date("key_date").cast("long") * DAY
     return (
         _parsed(packed)
         .where(_fault().isNull())
         .select(
             packing.key_monitor(F.col("hash_key")).alias("monitor_id"),
-            F.timestamp_seconds(midnight + F.col("field_seconds")).alias("minute_ts"),
+            _minute().alias("minute_ts"),
             packing.value_sum(F.col("hash_value")).alias("speed_sum"),
             "vehicle_count",
         )
@@ -54,6 +53,11 @@ def pack_cells(cells: DataFrame) -> DataFrame:
     )
 
 
+def with_packed_minute(packed: DataFrame) -> DataFrame:
+    """Rows in key-value form with the ``minute_ts`` that their key and field name, if any."""
+    return _parsed(packed).select(*PACKED_COLUMNS, _minute().alias("minute_ts"))
+
+
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """Each cell once."""
     return cells.select(*CELL_COLUMNS).distinct()
@@ -112,6 +116,10 @@ def _parsed(packed: DataFrame) -> DataFrame:
     )
 
 
+def _minute() -> Column:
+    return F.timestamp_seconds(F.unix_date("key_date").cast("long") * DAY + F.col("field_seconds"))
+
+
 def _fault() -> Column:
     return (
         F.when(F.col("key_date").isNull(), "bad_key")

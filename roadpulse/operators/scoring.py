@@ -23,7 +23,7 @@ from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import BLOCK_STEPS, Strips, hubs_of
 from roadpulse.operators.registry import serving_stretches, with_models
 from roadpulse.operators.skew import salted_join
-from roadpulse.session import materialize
+from roadpulse.session import materialize, together
 from roadpulse.settings import MINUTE, N_CLASSES, FrameSpec
 
 ONE_MINUTE = timedelta(seconds=MINUTE)
@@ -55,14 +55,20 @@ def score_as_served(registry: DataFrame, saved: DataFrame, strips: Strips) -> Da
     return scored.where(_in_stretch())
 
 
-def forecast(models: DataFrame, cells: DataFrame, minutes: Collection[datetime]) -> DataFrame:
+def forecast(
+    models: DataFrame,
+    cells: DataFrame,
+    minutes: Collection[datetime],
+    hubs: DataFrame | None = None,
+) -> DataFrame:
     """Each model's forecast for each of ``minutes``, from the cells before that minute.
 
-    ``fresh`` tells whether any of the model's inputs has a cell in the minute just before.
+    ``fresh`` tells whether any of the model's inputs has a cell in the minute just before. A caller
+    that forecasts again and again can work out ``hubs_of(models)`` once.
     """
     strips = _strips_for(cells, minutes)
     blocks = models.withColumn("block", _blocks_holding(minutes, strips))
-    predicted = _predicted(strips, blocks, ["target_id"], hubs_of(models))
+    predicted = _predicted(strips, blocks, ["target_id"], hubs_of(models) if hubs is None else hubs)
     return _forecasts(_each_minute(predicted, strips, minutes))
 
 
@@ -94,10 +100,14 @@ def forecast_ahead(
         .withColumn("ahead", numbers(1, horizon))
         .withColumn("minute_ts", clock.shifted("minute_ts", F.col("ahead") * MINUTE))
     )
-    known = materialize(measured.unionByName(held.select(*CELL_COLUMNS)))
+    known, hubs = together(
+        cells.sparkSession,
+        lambda: materialize(measured.unionByName(held.select(*CELL_COLUMNS))),
+        lambda: materialize(hubs_of(models)),
+    )
     steps = []
     for ahead in range(1, horizon + 1):
-        step = materialize(forecast(models, known, [now + ahead * ONE_MINUTE]))
+        step = materialize(forecast(models, known, [now + ahead * ONE_MINUTE], hubs))
         speed = class_midpoint(F.col("predicted_class"))
         known = known.union(step.select("target_id", "forecast_ts", speed, F.lit(1)))
         steps.append(step.withColumn("minutes_ahead", F.lit(ahead)))
@@ -120,7 +130,7 @@ def _each_minute(predicted: DataFrame, strips: Strips, minutes: Collection[datet
     return (
         predicted.select("*", F.posexplode_outer("outcomes").alias("offset", "outcome"))
         .withColumn("forecast_ts", strips.step_start())
-        .where(F.unix_seconds("forecast_ts").isin(*map(clock.to_seconds, minutes)))
+        .where(clock.is_one_of("forecast_ts", minutes))
     )
 
 

@@ -11,8 +11,8 @@ from roadpulse.operators.scoring import ONE_MINUTE
 from roadpulse.plans import serving, training
 from roadpulse.settings import FrameSpec, TrainingSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import Topic
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming import collector
 from roadpulse.streaming.runner import DRAIN, wait_for
 

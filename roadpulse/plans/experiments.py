@@ -16,7 +16,8 @@ from roadpulse.plans.training import save_classifiers
 from roadpulse.session import materialize
 from roadpulse.settings import FitSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse, no_rows
+from roadpulse.sources.tables import no_rows
+from roadpulse.sources.warehouse import Warehouse
 
 STANDARD_LIST_SIZE = 5
 

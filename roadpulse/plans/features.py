@@ -7,7 +7,8 @@ from roadpulse.functions import example_lines
 from roadpulse.operators.columns import computed_once
 from roadpulse.operators.frames import missing_slots
 from roadpulse.sources import folders, layouts
-from roadpulse.sources.tables import Table, Warehouse
+from roadpulse.sources.tables import Table
+from roadpulse.sources.warehouse import Warehouse
 
 _EDITION = "edition="
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from roadpulse.operators import cells, messages, readings, windows
 from roadpulse.session import materialize, together
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Table, Warehouse
+from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import Topic
+from roadpulse.sources.warehouse import Warehouse
 
 
 def publish(archive: DataFrame, topic: Topic, warehouse: Warehouse) -> None:

@@ -9,7 +9,7 @@ from roadpulse.operators import evaluation, registry, scoring
 from roadpulse.session import together
 from roadpulse.settings import MIN_ACCURACY, MINUTE
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 
 
 def stored_models(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:

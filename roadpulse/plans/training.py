@@ -12,7 +12,8 @@ from roadpulse.operators import frames, registry, relations, splits
 from roadpulse.session import materialize, together
 from roadpulse.settings import MIN_ACCURACY, MINUTE, TrainingSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Layout, Table, Warehouse
+from roadpulse.sources.tables import Layout, Table
+from roadpulse.sources.warehouse import Warehouse
 
 
 def adopt_registry(entries: DataFrame, warehouse: Warehouse) -> Table:

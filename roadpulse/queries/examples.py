@@ -7,7 +7,7 @@ from roadpulse.operators import feature_stats, frames, relations, splits, traini
 from roadpulse.plans import features
 from roadpulse.queries.inputs import Inputs
 from roadpulse.settings import DAY, MINUTE, FrameSpec, TrainingSpec
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 
 
 def validate_targets(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from roadpulse.operators import feed, messages
 from roadpulse.plans import intake
 from roadpulse.sources.datasets import read_dataset
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import FolderTopic
+from roadpulse.sources.warehouse import Warehouse
 
 
 def publish_readings(spark: SparkSession, data_dir: str) -> DataFrame:

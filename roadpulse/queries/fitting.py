@@ -10,7 +10,7 @@ from roadpulse.queries.inputs import Inputs
 from roadpulse.session import new_folder, together
 from roadpulse.settings import TrainingSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 
 _SIZES = ("n_train", "n_test")
 

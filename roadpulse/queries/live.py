@@ -10,8 +10,8 @@ from roadpulse.session import together
 from roadpulse.settings import DAY
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import dataset_path, stream_files
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import FolderTopic
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming import collector, followers, speeds, watch
 from roadpulse.streaming.runner import DRAIN, Pace, wait_for
 
@@ -37,7 +37,7 @@ def ingest_speed_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "ingest")
     collector.adopt_packed_store(data["packed_cells"], warehouse)
     wait_for(collector.collect_packed(data.topic(), warehouse, DRAIN))
-    return warehouse.table(layouts.PACKED_STORE).read().drop("key_day")
+    return warehouse.table(layouts.PACKED_STORE).read().drop("minute_ts")
 
 
 def resume_speed_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

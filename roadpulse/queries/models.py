@@ -10,7 +10,7 @@ from roadpulse.operators import evaluation, registry, scoring
 from roadpulse.plans import serving, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.settings import FrameSpec
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 
 
 def forecast_next_minute(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from roadpulse.operators import cells, gaps, readings, relations, windows
 from roadpulse.plans import intake
 from roadpulse.queries.inputs import Inputs
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 
 
 def sliding_speed_windows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,9 +30,10 @@ SERIES = Layout(
 )
 PACKED_STORE = Layout(
     "packed_store",
-    f"{SCHEMAS['packed_cells']}, origin string, key_day timestamp",
+    f"{SCHEMAS['packed_cells']}, origin string, minute_ts timestamp",
     ("hash_key", "hash_field"),
-    "key_day",
+    "minute_ts",
+    hourly=True,
 )
 SLIDING_WINDOWS = Layout(
     "sliding_windows",

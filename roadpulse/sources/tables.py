@@ -1,13 +1,13 @@
 """Parquet tables with upserts, in which no file is ever changed or removed.
 
-Every write adds folders ``<table>/period=<day or hour>/write=<time>-<kind>``. A reader takes each
+Every write adds folders ``<table>/period=<yyyyMMdd[HH]>/write=<time>-<kind>``. A reader takes each
 period from its last ``whole`` write on and lets the newest row of a key win. Readers are thus never
 disturbed by a writer, and writing the same rows twice changes nothing that they see.
 """
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,12 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.functions import clock
-from roadpulse.session import materialize, new_folder
+from roadpulse.session import materialize
+from roadpulse.settings import DAY, HOUR
 from roadpulse.sources import folders
 
 PATCH, WHOLE = "patch", "whole"
-# The period of rows without a time. It sorts after every date.
-UNDATED = "undated"
+# The period of rows without a time. It comes after every date.
+UNDATED = 9_999_999_999
 # Time moves a stream on to new periods, but not out of the undated one, so it compacts that itself.
 PATCHES_PER_COMPACTION = 50
 
@@ -39,15 +40,15 @@ class Layout:
         """The period of each row."""
         if self.time_column is None:
             return F.lit(UNDATED)
-        name = clock.utc_date(self.time_column).cast("string")
+        day = clock.utc_date(self.time_column)
+        number = F.year(day).cast("long") * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
         if self.hourly:
-            name = F.concat(name, F.lit("T"), clock.hour_digits(self.time_column))
-        return F.coalesce(name, F.lit(UNDATED))
+            number = number * 100 + F.floor(clock.seconds_into(self.time_column, DAY) / HOUR)
+        return F.coalesce(number, F.lit(UNDATED))
 
-    def period_of(self, moment: datetime) -> str:
+    def period_of(self, moment: datetime) -> int:
         """The period that holds ``moment``."""
-        utc = moment.astimezone(UTC)
-        return utc.date().isoformat() + (f"T{utc:%H}" if self.hourly else "")
+        return int(moment.astimezone(UTC).strftime("%Y%m%d%H" if self.hourly else "%Y%m%d"))
 
 
 class Table:
@@ -71,13 +72,14 @@ class Table:
 
     def read_day(self, day: date) -> DataFrame:
         """The current rows of one UTC day."""
-        return self._read(period for period in self.periods() if period.startswith(str(day)))
+        hours = (datetime.combine(day, time(hour), UTC) for hour in range(24))
+        return self._read(map(self.layout.period_of, hours))
 
     def read_at(self, times: Iterable[datetime]) -> DataFrame:
         """The current rows at exactly these times; only their periods are listed."""
-        wanted = sorted(set(times))
-        rows = self._read(sorted({self.layout.period_of(moment) for moment in wanted}))
-        return rows.where(F.col(self.layout.time_column).isin(*map(clock.instant, wanted)))
+        wanted = sorted(times)
+        rows = self._read(map(self.layout.period_of, wanted))
+        return rows.where(clock.is_one_of(self.layout.time_column, wanted))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the periods in which ``rows`` fall."""
@@ -85,17 +87,17 @@ class Table:
 
     def latest_time(self, before: datetime | None = None) -> datetime | None:
         """The newest time of any row, from the last period that has one."""
+        newest = F.max(F.unix_seconds(self.layout.time_column))
         for period in reversed(self.periods()):
-            newest = self._read([period], before).agg(F.max(self.layout.time_column).alias("ts"))
-            seconds = newest.select(F.unix_seconds("ts")).first()[0]
+            seconds = self._read([period], before).agg(newest).first()[0]
             if seconds is not None:
                 return clock.from_seconds(seconds)
         return None
 
-    def periods(self) -> list[str]:
+    def periods(self) -> list[int]:
         """The periods that have been written, oldest first."""
-        names = folders.children(self.spark, self.path)
-        return [name.removeprefix("period=") for name in names if name.startswith("period=")]
+        names = (name.partition("=") for name in folders.children(self.spark, self.path))
+        return sorted(int(number) for column, _, number in names if column == "period")
 
     def upsert(self, rows: DataFrame) -> None:
         """Insert or replace rows by key without reading anything: the write of a micro-batch."""
@@ -107,15 +109,14 @@ class Table:
         if self.periods():
             rows = materialize(rows)
             rows = rows.subtract(self.read_around(rows))
-        self._write(rows, PATCH, rebalance=True)
+        self._write(self._rebalanced(rows), PATCH)
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows ``old`` into ``new`` by writing only their differences."""
         old, new = (self._conformed(rows).select(F.struct("*")) for rows in (old, new))
-        same_key = [F.col(f"old.{k}").eqNullSafe(F.col(f"new.{k}")) for k in self.layout.key]
         differences = (
             old.toDF("old")
-            .join(new.toDF("new"), same_key, "full")
+            .join(new.toDF("new"), self._same_key(), "full")
             .where(~F.col("old").eqNullSafe(F.col("new")))
             .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("removed"))
         )
@@ -123,27 +124,24 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the periods in which ``rows`` fall; without a time column, the whole table."""
-        write = self._write(self._conformed(rows), WHOLE, rebalance=True)
+        write = self._write(self._rebalanced(self._conformed(rows)), WHOLE)
         if self.layout.time_column is None:
             folders.make_folder(self.spark, f"{self.path}/period={UNDATED}/write={write}")
 
-    def compact(self, before: datetime, periods: Iterable[str] | None = None) -> None:
+    def compact(self, before: datetime, periods: Iterable[int] | None = None) -> None:
         """Fold each period's writes from ``before`` a time into one, which reads without a shuffle.
 
         Those writes must have finished. Later ones stay in force, so a stream may keep running.
         """
         layered = [p for p in periods or self.periods() if len(self._live_folders(p, before)) > 1]
         if layered:
-            last_moment = before - timedelta(microseconds=1)
-            self._write(self._read(layered, before), WHOLE, rebalance=True, at=last_moment)
+            rows = self._rebalanced(self._read(layered, before))
+            self._write(rows, WHOLE, at=before - timedelta(microseconds=1))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
-        superseded = []
-        for period in self.periods():
-            written = self._folders(period)
-            superseded += written[: _last_whole(written)]
-        return superseded
+        by_period = map(self._folders, self.periods())
+        return [folder for written in by_period for folder in written[: _last_whole(written)]]
 
     @cached_property
     def _schema(self) -> StructType:
@@ -152,34 +150,52 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
 
-    def _folders(self, period: str) -> list[str]:
+    def _same_key(self) -> list[Column]:
+        return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.layout.key]
+
+    def _folders(self, period: int) -> list[str]:
         parent = f"{self.path}/period={period}"
-        return [f"{parent}/{name}" for name in folders.children(self.spark, parent)]
+        names = folders.children(self.spark, parent)
+        return [f"{parent}/{name}" for name in names if name.startswith("write=")]
 
-    def _live_folders(self, period: str, before: datetime | None = None) -> list[str]:
+    def _live_folders(self, period: int, before: datetime | None) -> list[str]:
         written = self._folders(period)
         if before is not None:
-            limit = f"{self.path}/period={period}/write={_stamp(before)}"
-            written = [folder for folder in written if folder < limit]
+            written = [folder for folder in written if folder.rpartition("=")[2] < _stamp(before)]
         return written[_last_whole(written) :]
 
-    def _read(self, periods: Iterable[str], before: datetime | None = None) -> DataFrame:
-        single, layered = [], []
-        for period in periods:
+    def _read(self, periods: Iterable[int], before: datetime | None = None) -> DataFrame:
+        """A period's first write is usually its bulk, so only the later ones are grouped by key."""
+        unpatched, patched, patches = [], [], []
+        for period in sorted(set(periods)):
             live = self._live_folders(period, before)
-            (layered if len(live) > 1 else single).extend(live)
-        rows = self._scan(single).drop("write")
-        if layered:
-            written_at = F.substring_index("write", "-", 1).cast("long")
-            values = [name for name in rows.columns if name not in self.layout.key]
-            newest = (F.max_by(name, written_at).alias(name) for name in values)
-            rows = rows.unionByName(self._scan(layered).groupBy(*self.layout.key).agg(*newest))
-        return rows.where(~F.coalesce("removed", F.lit(False))).drop("removed")
+            (patched if len(live) > 1 else unpatched).extend(live[:1])
+            patches += live[1:]
+        rows = self._scan(unpatched)
+        if patches:
+            new = self._scan(patches)
+            old = self._scan(patched).alias("old")
+            untouched = old.join(new.alias("new"), self._same_key(), "left_anti")
+            standing = new if len(patches) == len(patched) else self._newest_by_key(new)
+            rows = rows.unionByName(untouched).unionByName(standing)
+        return rows.where(~F.coalesce("removed", F.lit(False))).select(*self._schema.names)
+
+    def _newest_by_key(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in rows.columns if name not in self.layout.key]
+        return rows.groupBy(*self.layout.key).agg(*(F.max_by(v, "write").alias(v) for v in values))
 
     def _scan(self, paths: list[str]) -> DataFrame:
-        schema = f"{self.layout.schema}, removed boolean, period string, write string"
+        schema = f"{self.layout.schema}, removed boolean, period long, write string"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return (reader.parquet(*paths) if paths else no_rows(self.spark, schema)).drop("period")
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
+        return rows.withColumn("write", F.substring_index("write", "-", 1).cast("long"))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """Gather each period into few files, while splitting a large one over many tasks."""
+        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
+        if not (adaptive and self.layout.time_column):
+            return rows
+        return rows.withColumn("period", self.layout.period_column()).hint("rebalance", "period")
 
     def _patch(self, rows: DataFrame) -> None:
         self._write(rows, PATCH)
@@ -187,15 +203,9 @@ class Table:
         if self._n_patches % PATCHES_PER_COMPACTION == 0:
             self.compact(datetime.now(UTC), [UNDATED])
 
-    def _write(
-        self, rows: DataFrame, kind: str, rebalance: bool = False, at: datetime | None = None
-    ) -> str:
+    def _write(self, rows: DataFrame, kind: str, at: datetime | None = None) -> str:
         write = f"{_stamp(at or datetime.now(UTC))}-{kind}"
         placed = rows.withColumns({"period": self.layout.period_column(), "write": F.lit(write)})
-        adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        if rebalance and adaptive and self.layout.time_column:
-            # Gathers each period into few files, and splits a large one over many tasks.
-            placed = placed.hint("rebalance", "period")
         # The folders are new, so this mode replaces nothing. Unlike appending, it stages the files
         # in a place of their own and then moves each folder in whole.
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
@@ -203,42 +213,10 @@ class Table:
         return write
 
 
-@dataclass(frozen=True)
-class Warehouse:
-    """A folder with the tables, exports and stream checkpoints of one deployment."""
-
-    spark: SparkSession
-    root: str
-
-    @classmethod
-    def scratch(cls, spark: SparkSession, purpose: str) -> "Warehouse":
-        """A new, empty warehouse in the session's shared folder."""
-        return cls(spark, new_folder(spark, purpose))
-
-    def path(self, *parts: str) -> str:
-        """A path inside the warehouse."""
-        return "/".join([str(self.root).rstrip("/"), *parts])
-
-    def table(self, layout: Layout) -> Table:
-        """The table with this layout, whether or not it has been written yet."""
-        return Table(self.spark, self.path(layout.name), layout)
-
-    def is_done(self, stage: str, as_of: datetime) -> bool:
-        """Whether a stage has been finished for this time."""
-        return folders.exists(self.spark, self._marker(stage, as_of))
-
-    def mark_done(self, stage: str, as_of: datetime) -> None:
-        """Record that a stage is finished for this time."""
-        folders.make_folder(self.spark, self._marker(stage, as_of))
-
-    def _marker(self, stage: str, as_of: datetime) -> str:
-        return self.path("done", stage, f"{as_of.astimezone(UTC):%Y%m%d%H%M%S}")
-
-
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    columns = (F.lit(None).cast(f.dataType).alias(f.name) for f in StructType.fromDDL(schema))
-    return spark.range(1).where(F.lit(False)).select(*columns)
+    nothing = spark.range(1).where(F.lit(False))
+    return nothing.select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
 def _stamp(moment: datetime) -> str:

@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions import packing
 from roadpulse.operators import cells, messages, windows
-from roadpulse.settings import DAY, WindowSpec
+from roadpulse.settings import WindowSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import Topic
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import LIVE, Pace, into_table
 from roadpulse.streaming.totals import Update, follow_totals
 
@@ -86,5 +85,4 @@ def _collect(
 
 
 def _for_packed_store(packed: DataFrame, origin: str) -> DataFrame:
-    day = F.unix_date(packing.real_date(packing.key_digits(F.col("hash_key")))).cast("long")
-    return packed.withColumns({"origin": F.lit(origin), "key_day": F.timestamp_seconds(day * DAY)})
+    return cells.with_packed_minute(packed).withColumn("origin", F.lit(origin))

@@ -20,7 +20,7 @@ from roadpulse.plans.training import train_from_series
 from roadpulse.session import materialize
 from roadpulse.settings import HOUR, LAGS, MIN_ACCURACY, MINUTE, QUARTER_HOUR, TrainingSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.collector import Follower
 
 
@@ -34,7 +34,7 @@ def examples(lists: DataFrame, warehouse: Warehouse) -> Follower:
         cells = series.read_at(_moved(labelled, -LAGS, 0))
         block_steps = min(len(labelled), frames.BLOCK_STEPS)
         built = frames.build_examples(lists, cells, block_steps=block_steps)
-        complete = built.where(F.col("label_ts").isin(*map(clock.instant, labelled)))
+        complete = built.where(clock.is_one_of("label_ts", labelled))
         table.upsert(complete.withColumn("n_missing", frames.missing_slots(F.col("features"))))
 
     return follow

@@ -8,7 +8,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.session import overridden, task_count
 from roadpulse.settings import HOUR
-from roadpulse.sources.tables import Layout, Warehouse
+from roadpulse.sources.tables import Layout
+from roadpulse.sources.warehouse import Warehouse
 
 # Used unless the session sets them. State is kept on disk and only its changes are uploaded; no
 # job waits for a watermark to emit, so batches without input would have nothing to do.

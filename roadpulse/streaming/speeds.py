@@ -8,8 +8,8 @@ from roadpulse.functions.speeds import mean_speed
 from roadpulse.operators import messages, readings, windows
 from roadpulse.settings import WindowSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Warehouse
 from roadpulse.sources.topics import Topic
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.collector import arrivals
 from roadpulse.streaming.runner import LIVE, Pace, each_batch, into_table, start
 from roadpulse.streaming.totals import Update, follow_totals

@@ -19,7 +19,7 @@ from roadpulse.operators.windows import MINUTE_KEY, Tally
 from roadpulse.session import together
 from roadpulse.settings import HOUR
 from roadpulse.sources import folders
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import Pace, each_batch
 
 
@@ -107,7 +107,7 @@ class _Ledger:
         reader = self.warehouse.spark.read.schema(schema).option("basePath", self.path)
         counted = (
             reader.parquet(*paths)
-            .where(F.col("minute_ts").isin(*map(clock.instant, minutes)))
+            .where(clock.is_one_of("minute_ts", minutes))
             .join(changed, key, "left_semi")
             .groupBy("shift", *key)
             .agg(*(F.max_by(term, "batch_id").alias(term) for term in terms))

@@ -3,7 +3,7 @@ import os
 import pytest
 
 from roadpulse.session import build_session
-from roadpulse.sources.tables import Warehouse
+from roadpulse.sources.warehouse import Warehouse
 from tests import made_up
 
 pytest.register_assert_rewrite("tests.compare")

@@ -34,7 +34,7 @@ def test_from_a_dump_to_forecasts_and_metrics(run, warehouse, periodic_dir, tmp_
 
     capsys.readouterr()
     run("compact series --settled-minutes 0")
-    assert capsys.readouterr().out.count("period=2024-03-04T01/") == 2
+    assert capsys.readouterr().out.count("period=2024030401/") == 2
     run(f"show series --day 2024-03-04 --output {tmp_path}/day")
     assert warehouse.spark.read.parquet(f"{tmp_path}/day").count() == 5 * 126
 

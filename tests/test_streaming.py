@@ -96,7 +96,7 @@ JOBS = {
     "packed": (
         collect_into_dump,
         layouts.PACKED_STORE,
-        {"ingest_speed_stream": lambda w: w.table(layouts.PACKED_STORE).read().drop("key_day")},
+        {"ingest_speed_stream": lambda w: w.table(layouts.PACKED_STORE).read().drop("minute_ts")},
     ),
     "sliding": (
         alone(speeds.keep_sliding_windows),

@@ -34,7 +34,7 @@ def test_a_day_is_read_from_its_own_files(warehouse, rows):
     table.merge(rows(("a", at(-1), 1), ("a", at(), 2), ("a", at(1), 3)))
     for part in (table.read_day(at().date()), table.read(since=at()), table.read_at([at(), at(1)])):
         assert_rows(part.select("value"), [(2,), (3,)])
-        assert all("period=2024-03-04/" in name for name in part.inputFiles())
+        assert all("period=20240304/" in name for name in part.inputFiles())
         assert "Exchange" not in plan_of(part)
 
 
