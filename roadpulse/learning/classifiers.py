@@ -8,19 +8,19 @@ ones. So small groups are fitted side by side inside tasks, and only large ones
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import ArrayType, StructType
 
 from roadpulse.learning import arrays, softmax
-from roadpulse.learning.large_classifier import FIT, fit_large, evaluate_large, labelled_vectors
+from roadpulse.learning.large_classifier import FIT, evaluate_large, fit_large, labelled_vectors
 from roadpulse.operators.splits import TEST, TRAIN
-from roadpulse.session import materialize, spread
+from roadpulse.session import materialize, spread, together
 from roadpulse.settings import N_CLASSES, FitSpec
 
 # The most feature values that one task holds for a group: 32 MB, or half a year of minutes.
@@ -32,16 +32,13 @@ _VALUES_AT_ONCE = 60_000
 _PADDING = 32
 
 
-def fit_groups(
-    examples: DataFrame,
-    key: Sequence[str],
-    specs: Sequence[FitSpec],
-    max_group_values: int = MAX_GROUP_VALUES,
+def fit_targets(
+    examples: DataFrame, specs: Sequence[FitSpec], max_group_values: int = MAX_GROUP_VALUES
 ) -> DataFrame:
-    """Fit groups of any size. ``examples`` is read more than once, so it should be stored."""
+    """Fit targets of any size. ``examples`` is read more than once, so it should be stored."""
     training, testing = F.col("side") == TRAIN, F.col("side") == TEST
     large = (
-        examples.groupBy(*key)
+        examples.groupBy("target_id")
         .agg(
             F.sum(F.size("features")).alias("n_values"),
             (F.bool_or(training) & F.bool_or(testing)).alias("trainable"),
@@ -49,14 +46,17 @@ def fit_groups(
         .where(F.col("n_values") > max_group_values)
     )
     large_groups = large.collect()
-    small = examples.join(large, list(key), "left_anti") if large_groups else examples
-    fits = [fit_small_groups(small, key, specs)]
-    for group in (group for group in large_groups if group.trainable):
-        values = [F.lit(group[name]).alias(name) for name in key]
-        rows = examples.where(reduce(Column.__and__, map(Column.__eq__, map(F.col, key), values)))
-        vectors = materialize(labelled_vectors(rows))
-        fits += [evaluate_large(fit_large(vectors, s), vectors).select(*values, "*") for s in specs]
-    return reduce(DataFrame.unionByName, fits)
+    if not large_groups:
+        return fit_small_groups(examples, ["target_id"], specs)
+
+    def fit_alone(target_id: str) -> DataFrame:
+        vectors = materialize(labelled_vectors(examples.where(F.col("target_id") == target_id)))
+        fits = (evaluate_large(fit_large(vectors, spec), vectors) for spec in specs)
+        return reduce(DataFrame.union, fits).withColumn("target_id", F.lit(target_id))
+
+    small = fit_small_groups(examples.join(large, "target_id", "left_anti"), ["target_id"], specs)
+    alone = (partial(fit_alone, group.target_id) for group in large_groups if group.trainable)
+    return reduce(DataFrame.unionByName, together(examples.sparkSession, *alone), small)
 
 
 def fit_small_groups(

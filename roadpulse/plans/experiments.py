@@ -41,9 +41,9 @@ def tune_on_last_day(
 ) -> DataFrame:
     """Fit every setting per target, test it on the last day, and save the ``chosen`` one."""
     examples = splits.split_off_last_day(frames.build_examples(lists, cells), now)
-    fits = classifiers.fit_groups(materialize(examples.drop("mean_speed")), ["target_id"], specs)
+    fits = classifiers.fit_targets(materialize(examples.drop("mean_speed")), specs)
     fits = materialize(classifiers.choose_best(fits))
-    save_classifiers(fits.where("chosen"), lists, warehouse, now)
+    save_classifiers(fits.where("chosen"), lists, warehouse.table(layouts.CANDIDATE_MODELS), now)
     return fits
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.functions.models import is_sound, model_name, model_path, passes_gate
-from roadpulse.learning.classifiers import fit_groups
+from roadpulse.learning.classifiers import fit_targets
 from roadpulse.operators import frames, registry, relations, splits
 from roadpulse.session import materialize, together
 from roadpulse.settings import MIN_ACCURACY, MINUTE, TrainingSpec
@@ -44,16 +44,14 @@ def train_and_register(
     models read back from storage are registered, so a stopped run is finished by running it again.
     """
     as_of = clock.floor_time(as_of, MINUTE)
-    run = {"as_of": clock.instant(as_of)}
     checked = relations.target_lists(targets, related)
     lists = relations.usable_lists(targets, related)
 
     built = frames.examples_between(lists, cells, spec.first_label(as_of), as_of)
     examples = _store_run(layouts.RUN_EXAMPLES, splits.split(built, spec), warehouse, as_of)
     accepted = passes_gate(F.col("accuracy"), spec.min_accuracy)
-    fits = materialize(
-        fit_groups(examples, ["target_id"], [spec.fit]).withColumns({**run, "accepted": accepted})
-    )
+    verdict = {"as_of": clock.instant(as_of), "accepted": accepted}
+    fits = materialize(fit_targets(examples, [spec.fit]).withColumns(verdict))
 
     reason = F.when(F.col("status") == "ok", "too_few_examples").otherwise(F.col("status"))
     skipped = checked.join(fits, "target_id", "left_anti").withColumn("reason", reason)
@@ -83,11 +81,8 @@ def train_from_series(
         warehouse.mark_done("training", as_of)
 
 
-def save_classifiers(
-    fits: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime
-) -> DataFrame:
+def save_classifiers(fits: DataFrame, lists: DataFrame, table: Table, as_of: datetime) -> DataFrame:
     """Save one fit per target with its settings and input order; return that time's models."""
-    table = warehouse.table(layouts.MODELS)
     versions = fits.join(lists, "target_id").withColumn("as_of", clock.instant(as_of))
     table.merge(versions.withColumn("model_path", model_path(F.col("target_id"), F.col("as_of"))))
     return table.read_at([as_of])
@@ -106,7 +101,7 @@ def register_evaluations(
 def _save_and_register(
     passed: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime
 ) -> None:
-    saved = save_classifiers(passed, lists, warehouse, as_of)
+    saved = save_classifiers(passed, lists, warehouse.table(layouts.MODELS), as_of)
     table = warehouse.table(layouts.REGISTRY)
     stored = table.read()
     entry = ["target_id", "as_of", "model_path", "accuracy"]

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+MAX_CONCURRENT_ACTIONS = 16
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
@@ -77,7 +79,7 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
 
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
 

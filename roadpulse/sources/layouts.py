@@ -1,5 +1,7 @@
 """The tables of a warehouse."""
 
+from dataclasses import replace
+
 from roadpulse.sources.datasets import SCHEMAS
 from roadpulse.sources.tables import Layout
 
@@ -133,6 +135,7 @@ MODELS = Layout(
     ("model_path",),
     "as_of",
 )
+CANDIDATE_MODELS = replace(MODELS, name="candidate_models")
 REGISTRY = Layout("registry", f"{SCHEMAS['model_registry']}, eval_id long", ("entry_id",))
 SPEED_MODELS = Layout(
     "speed_models",

@@ -1,6 +1,6 @@
 """Parquet tables with upserts, in which no file is ever changed or removed.
 
-Every write adds folders ``<table>/period=<yyyyMMdd[HH]>/write=<time>-<kind>``. A reader takes each
+Every write adds folders ``<table>/period=<yyyyMMdd[HH]>/write=<time>_<kind>``. A reader takes each
 period from its last ``whole`` write on and lets the newest row of a key win. Readers are thus never
 disturbed by a writer, and writing the same rows twice changes nothing that they see.
 """
@@ -9,6 +9,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, time, timedelta
 from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,10 @@ PATCHES_PER_COMPACTION = 50
 
 @dataclass(frozen=True)
 class Layout:
-    """A table's name, columns and key, and the timestamp column that decides a row's period."""
+    """A table's name, columns and key, and the timestamp column that decides a row's period.
+
+    All versions of a key must fall in the same period.
+    """
 
     name: str
     schema: str
@@ -51,6 +55,25 @@ class Layout:
         return int(moment.astimezone(UTC).strftime("%Y%m%d%H" if self.hourly else "%Y%m%d"))
 
 
+class _Write(NamedTuple):
+    """A folder's name: when it was written and, if known, the epoch second of its newest row."""
+
+    micros: int
+    kind: str
+    newest: int | None = None
+
+    @classmethod
+    def of(cls, folder: str) -> "_Write":
+        micros, kind, *newest = folder.rpartition("=")[2].split("_")
+        return cls(int(micros), kind, *map(int, newest))
+
+    def __str__(self) -> str:
+        return "_".join(str(part) for part in self if part is not None)
+
+    def reaches(self, moment: datetime | None) -> bool:
+        return moment is None or self.newest is None or self.newest >= clock.to_seconds(moment)
+
+
 class Table:
     """One stored table. The rows of a single write must have distinct keys."""
 
@@ -68,7 +91,7 @@ class Table:
         periods = [period for period in self.periods() if period >= self.layout.period_of(since)]
         row_time = F.col(self.layout.time_column)
         recent = row_time.isNull() | (row_time >= clock.instant(since))
-        return self._read(periods, before).where(recent)
+        return self._read(periods, before, since).where(recent)
 
     def read_day(self, day: date) -> DataFrame:
         """The current rows of one UTC day."""
@@ -78,7 +101,7 @@ class Table:
     def read_at(self, times: Iterable[datetime]) -> DataFrame:
         """The current rows at exactly these times; only their periods are listed."""
         wanted = sorted(times)
-        rows = self._read(map(self.layout.period_of, wanted))
+        rows = self._read(map(self.layout.period_of, wanted), since=wanted[0])
         return rows.where(clock.is_one_of(self.layout.time_column, wanted))
 
     def read_around(self, rows: DataFrame) -> DataFrame:
@@ -99,9 +122,12 @@ class Table:
         names = (name.partition("=") for name in folders.children(self.spark, self.path))
         return sorted(int(number) for column, _, number in names if column == "period")
 
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key without reading anything: the write of a micro-batch."""
-        self._patch(self._conformed(rows))
+    def upsert(self, rows: DataFrame, newest: datetime | None = None) -> None:
+        """Insert or replace rows by key without reading anything: the write of a micro-batch.
+
+        If told that no row is later than ``newest``, readers of later times skip this write.
+        """
+        self._patch(self._conformed(rows), newest)
 
     def merge(self, rows: DataFrame) -> None:
         """Insert or replace rows by key, leaving out those that are stored already."""
@@ -109,7 +135,7 @@ class Table:
         if self.periods():
             rows = materialize(rows)
             rows = rows.subtract(self.read_around(rows))
-        self._write(self._rebalanced(rows), PATCH)
+        self._write(self._rebalanced(rows), _Write(_micros(), PATCH))
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows ``old`` into ``new`` by writing only their differences."""
@@ -124,7 +150,8 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Replace the periods in which ``rows`` fall; without a time column, the whole table."""
-        write = self._write(self._rebalanced(self._conformed(rows)), WHOLE)
+        write = _Write(_micros(), WHOLE)
+        self._write(self._rebalanced(self._conformed(rows)), write)
         if self.layout.time_column is None:
             folders.make_folder(self.spark, f"{self.path}/period={UNDATED}/write={write}")
 
@@ -136,7 +163,7 @@ class Table:
         layered = [p for p in periods or self.periods() if len(self._live_folders(p, before)) > 1]
         if layered:
             rows = self._rebalanced(self._read(layered, before))
-            self._write(rows, WHOLE, at=before - timedelta(microseconds=1))
+            self._write(rows, _Write(_micros(before) - 1, WHOLE))
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
@@ -156,19 +183,21 @@ class Table:
     def _folders(self, period: int) -> list[str]:
         parent = f"{self.path}/period={period}"
         names = folders.children(self.spark, parent)
-        return [f"{parent}/{name}" for name in names if name.startswith("write=")]
+        return sorted((f"{parent}/{n}" for n in names if n.startswith("write=")), key=_Write.of)
 
     def _live_folders(self, period: int, before: datetime | None) -> list[str]:
         written = self._folders(period)
         if before is not None:
-            written = [folder for folder in written if folder.rpartition("=")[2] < _stamp(before)]
+            written = [folder for folder in written if _Write.of(folder).micros < _micros(before)]
         return written[_last_whole(written) :]
 
-    def _read(self, periods: Iterable[int], before: datetime | None = None) -> DataFrame:
+    def _read(
+        self, periods: Iterable[int], before: datetime | None = None, since: datetime | None = None
+    ) -> DataFrame:
         """A period's first write is usually its bulk, so only the later ones are grouped by key."""
         unpatched, patched, patches = [], [], []
         for period in sorted(set(periods)):
-            live = self._live_folders(period, before)
+            live = [f for f in self._live_folders(period, before) if _Write.of(f).reaches(since)]
             (patched if len(live) > 1 else unpatched).extend(live[:1])
             patches += live[1:]
         rows = self._scan(unpatched)
@@ -188,7 +217,7 @@ class Table:
         schema = f"{self.layout.schema}, removed boolean, period long, write string"
         reader = self.spark.read.schema(schema).option("basePath", self.path)
         rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
-        return rows.withColumn("write", F.substring_index("write", "-", 1).cast("long"))
+        return rows.withColumn("write", F.substring_index("write", "_", 1).cast("long"))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather each period into few files, while splitting a large one over many tasks."""
@@ -197,20 +226,19 @@ class Table:
             return rows
         return rows.withColumn("period", self.layout.period_column()).hint("rebalance", "period")
 
-    def _patch(self, rows: DataFrame) -> None:
-        self._write(rows, PATCH)
+    def _patch(self, rows: DataFrame, newest: datetime | None = None) -> None:
+        self._write(rows, _Write(_micros(), PATCH, newest and clock.to_seconds(newest)))
         self._n_patches += 1
         if self._n_patches % PATCHES_PER_COMPACTION == 0:
             self.compact(datetime.now(UTC), [UNDATED])
 
-    def _write(self, rows: DataFrame, kind: str, at: datetime | None = None) -> str:
-        write = f"{_stamp(at or datetime.now(UTC))}-{kind}"
-        placed = rows.withColumns({"period": self.layout.period_column(), "write": F.lit(write)})
+    def _write(self, rows: DataFrame, write: _Write) -> None:
+        period = self.layout.period_column()
+        placed = rows.withColumns({"period": period, "write": F.lit(str(write))})
         # The folders are new, so this mode replaces nothing. Unlike appending, it stages the files
         # in a place of their own and then moves each folder in whole.
         writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         writer.partitionBy("period", "write").parquet(self.path)
-        return write
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
@@ -219,8 +247,8 @@ def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     return nothing.select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
 
 
-def _stamp(moment: datetime) -> str:
-    return f"{(moment - clock.EPOCH) // timedelta(microseconds=1):017d}"
+def _micros(moment: datetime | None = None) -> int:
+    return ((moment or datetime.now(UTC)) - clock.EPOCH) // timedelta(microseconds=1)
 
 
 def _last_whole(written: list[str]) -> int:

@@ -41,7 +41,7 @@ def collect_series(
     series = warehouse.table(layouts.SERIES)
 
     def store(update: Update) -> None:
-        series.upsert(windows.last_windows(update.totals, spec))
+        series.upsert(windows.last_windows(update.totals, spec), max(update.minutes))
         for follow in followers:
             follow(update.minutes)
 

@@ -43,12 +43,13 @@ def examples(lists: DataFrame, warehouse: Warehouse) -> Follower:
 def forecasts(models: DataFrame, warehouse: Warehouse) -> Follower:
     """Forecast with fixed ``models``, for each minute after one in which an input reported."""
     models = materialize(models)
+    hubs = materialize(frames.hubs_of(models))
     series, table = warehouse.table(layouts.SERIES), warehouse.table(layouts.FORECASTS)
 
     def follow(changed: frozenset[datetime]) -> None:
         coming = _moved(changed, 1, LAGS)
         cells = series.read_at(_moved(coming, -LAGS, -1))
-        table.upsert(scoring.forecast(models, cells, coming).where("fresh"))
+        table.upsert(scoring.forecast(models, cells, coming, hubs).where("fresh"), max(coming))
 
     return follow
 
@@ -61,7 +62,8 @@ def registered_forecasts(warehouse: Warehouse) -> Follower:
         coming = _moved(changed, 1, LAGS)
         cells = series.read_at(_moved(coming, -LAGS, -1))
         entries, saved = serving.stored_models(warehouse)
-        table.upsert(scoring.forecast_as_served(entries, saved, cells, coming).where("fresh"))
+        issued = scoring.forecast_as_served(entries, saved, cells, coming)
+        table.upsert(issued.where("fresh"), max(coming))
 
     return follow
 

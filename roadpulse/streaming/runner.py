@@ -1,5 +1,6 @@
 """Starting streams and waiting for them."""
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -22,6 +23,8 @@ _STREAM_DEFAULTS = {
     "spark.sql.streaming.noDataMicroBatches.enabled": "false",
 }
 _POLL_SECONDS = 0.1
+# A stream copies the session's settings as it starts, so streams must start one at a time.
+_STARTING = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -46,7 +49,7 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, pace: Pace)
     else:
         writer = writer.trigger(processingTime=f"{round(pace.interval * 1000)} milliseconds")
     writer = writer.option("checkpointLocation", warehouse.path("streams", job, "checkpoint"))
-    with overridden(warehouse.spark, _stream_settings(warehouse.spark)):
+    with _STARTING, overridden(warehouse.spark, _stream_settings(warehouse.spark)):
         return writer.start()
 
 

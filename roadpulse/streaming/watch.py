@@ -33,7 +33,7 @@ def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[St
         undecided = update.minutes | {minutes.latest_time(before=update.taken_at)} - {None}
         first = min(undecided)
         ended = F.lit(pace.drain) | (F.col("minute_ts") < clock.instant(max(undecided)))
-        minutes.upsert(update.totals.withColumn("mean_speed", mean_speed()))
+        minutes.upsert(update.totals.withColumn("mean_speed", mean_speed()), max(update.minutes))
         at_first = alerts.jammed_across(
             jammed.read(before=update.taken_at), sent.read(since=first, before=update.taken_at)
         )

@@ -1,8 +1,6 @@
 """Comparing Spark results with expected rows and with DuckDB's."""
 
-import io
 import math
-from contextlib import redirect_stdout
 from operator import itemgetter
 from pathlib import Path
 
@@ -42,9 +40,8 @@ def keyed(rows: list[dict], *key: str) -> dict:
 
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
-    with redirect_stdout(io.StringIO()) as text:
-        result.explain("formatted")
-    return text.getvalue()
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")
 
 
 def files_under(folder: str) -> set[Path]:

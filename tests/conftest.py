@@ -12,9 +12,10 @@ pytest.register_assert_rewrite("tests.compare")
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        "local[4]",
+        "local[*]",
         {
-            "spark.sql.shuffle.partitions": "4",
+            "spark.default.parallelism": "3",
+            "spark.sql.shuffle.partitions": "3",
             # A zone with a half-hour offset and summer time shows up any use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "4g",

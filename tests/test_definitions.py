@@ -1,22 +1,44 @@
 """Every query against its SQL definition, and on tables without rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from roadpulse.queries import catalog
 from roadpulse.queries.definitions import defined_queries, definition
 from tests.compare import assert_matches_sql, plan_of
 
+CASES = [
+    *((tables, name) for tables in ("sample_dir", "odd_dir") for name in defined_queries()),
+    *(("empty_dir", name) for name in catalog()),
+]
+
 
-@pytest.mark.parametrize("name", defined_queries())
-def test_query_matches_its_definition(spark, data_dir, name):
+def check(spark, data_dir, name):
     result = catalog()[name](spark, data_dir)
-    assert_matches_sql(result, definition(name), data_dir)
+    if name in defined_queries():
+        assert_matches_sql(result, definition(name), data_dir)
+    else:
+        assert result.collect() == []
     plan = plan_of(result)
     for slow_operator in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
         assert slow_operator not in plan
 
 
-@pytest.mark.parametrize("name", catalog())
-def test_query_copes_with_empty_tables(spark, empty_dir, name):
-    rows = catalog()[name](spark, empty_dir).collect()
-    assert len(rows) == (121 if name == "confusion_matrix" else 0)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """The selected cases, run a few at a time, since one small query leaves most cores idle."""
+    selected = [i.callspec.params for i in request.session.items if i.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (case["tables"], case["name"]): pool.submit(
+            check, spark, request.getfixturevalue(case["tables"]), case["name"]
+        )
+        for case in selected
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables, name", CASES)
+def test_query(checks, tables, name):
+    checks[tables, name].result()

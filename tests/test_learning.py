@@ -168,7 +168,7 @@ def test_cluster_monitor_profiles(spark, data_dir):
     centres = np.array([profiles[numbers == number].mean(axis=0) for number in range(8)])
     nearest = np.linalg.norm(profiles[:, None] - centres, axis=2).min(axis=1)
     assert np.allclose([row["distance"] for row in rows], nearest)
-    other_layout = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    other_layout = {"spark.sql.shuffle.partitions": "5", "spark.sql.adaptive.enabled": "false"}
     with overridden(spark, other_layout):
         assert_rows(fitting.cluster_monitor_profiles(spark, data_dir), [r.values() for r in rows])
 
@@ -188,7 +188,7 @@ def test_groups_too_large_for_a_task_reach_the_same_optimum(spark, odd_dir):
     specs = [FitSpec(True, 0.1, max_iterations=300, tolerance=1e-5)]
 
     def fit(max_group_values):
-        fits = classifiers.fit_groups(examples, ["target_id"], specs, max_group_values)
+        fits = classifiers.fit_targets(examples, specs, max_group_values)
         return keyed(spark_rows(fits), "target_id")
 
     in_tasks, mixed = fit(10_000), fit(1000)
@@ -203,7 +203,7 @@ def test_chosen_models_are_saved_with_their_settings_and_inputs(spark, odd_dir,
     fits = experiments.tune_on_last_day(data.lists(), data.cells(), warehouse, data.now())
     columns = ["target_id", "input_ids", "weights", "intercepts", "fit_intercept", "penalty"]
     chosen = fits.where("chosen").join(data.lists(), "target_id").select(*columns)
-    assert_rows(warehouse.table(layouts.MODELS).read().select(*columns), chosen.collect())
+    assert_rows(warehouse.table(layouts.CANDIDATE_MODELS).read().select(*columns), chosen.collect())
 
 
 def test_recursive_forecast(spark, data_dir, now):

@@ -38,6 +38,15 @@ def test_a_day_is_read_from_its_own_files(warehouse, rows):
         assert "Exchange" not in plan_of(part)
 
 
+def test_reading_recent_times_skips_writes_that_end_earlier(warehouse, rows):
+    table = warehouse.table(DATED)
+    for minute, value in [(1, 1), (5, 2), (2, 3), (5, 4)]:
+        table.upsert(rows(("a", at(minute), value)), newest=at(minute))
+    for recent in (table.read(since=at(5)), table.read_at([at(5)])):
+        assert_rows(recent, [("a", at(5), 4)])
+        assert len(recent.inputFiles()) == 2
+
+
 def test_replace_covers_whole_days_and_no_others(warehouse, rows):
     table = warehouse.table(DATED)
     table.replace(rows(("a", at(-1), 1), ("a", at(), 2)))
