@@ -32,6 +32,7 @@ STREAMS = {
     "jam-alerts": watch.watch_jams,
     "silences": watch.watch_silences,
 }
+ALERTS = {"jam-alerts": watch.current_jam_alerts, "silences": watch.current_silences}
 
 
 def publish(args: Arguments, warehouse: Warehouse) -> None:
@@ -162,9 +163,9 @@ def show(args: Arguments, warehouse: Warehouse) -> None:
     _deliver(table.read_day(args.day) if args.day else table.read(), args)
 
 
-def silences(args: Arguments, warehouse: Warehouse) -> None:
-    """Print or export the silences that the stream of that name has found."""
-    _deliver(watch.current_silences(warehouse), args)
+def alerts(args: Arguments, warehouse: Warehouse) -> None:
+    """Print or export what an alerting stream has found, up to its very last message."""
+    _deliver(ALERTS[args.job](warehouse), args)
 
 
 def query(args: Arguments, warehouse: Warehouse) -> None:
@@ -211,7 +212,7 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(compact, _warehouse, _table)
     sub.add_argument("--settled-minutes", type=int, default=60, help="longer than any write takes")
     command(show, _warehouse, _table, _output).add_argument("--day", type=date.fromisoformat)
-    command(silences, _warehouse, _output)
+    command(alerts, _warehouse, _output).add_argument("job", choices=ALERTS)
     command(query, _data, _output).add_argument("name", choices=queries.catalog(), metavar="name")
     return parser
 

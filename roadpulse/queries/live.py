@@ -84,7 +84,7 @@ def stream_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a monitor falls into a jam, and another when traffic flows again."""
     warehouse = Warehouse.scratch(spark, "jam-alerts")
     wait_for(watch.watch_jams(Inputs(spark, data_dir).topic(), warehouse, DRAIN))
-    return warehouse.table(layouts.JAM_ALERTS).read()
+    return watch.current_jam_alerts(warehouse)
 
 
 def stream_silent_monitors(spark: SparkSession, data_dir: str) -> DataFrame:

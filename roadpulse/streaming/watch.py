@@ -23,8 +23,8 @@ from roadpulse.streaming.totals import Update, follow_totals, process
 def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
     """Store an alert when a monitor's minute mean falls into a jam, and when it flows again.
 
-    A live run waits for a minute to end before deciding on it; a drain takes the last one too. If a
-    straggler changes an earlier minute, the alerts from there on are corrected.
+    A minute is decided only once a later one has begun, so no alert rests on its first vehicles.
+    If a straggler changes a decided minute, the alerts from there on are corrected.
     """
     minutes = warehouse.table(layouts.RECEIVED_MINUTES)
     sent, jammed = warehouse.table(layouts.JAM_ALERTS), warehouse.table(layouts.JAMMED_MONITORS)
@@ -32,7 +32,7 @@ def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[St
     def decide(update: Update) -> None:
         undecided = update.minutes | {minutes.latest_time(before=update.taken_at)} - {None}
         first = min(undecided)
-        ended = F.lit(pace.drain) | (F.col("minute_ts") < clock.instant(max(undecided)))
+        ended = F.col("minute_ts") < clock.instant(max(undecided))
         minutes.upsert(update.totals.withColumn("mean_speed", mean_speed()), max(update.minutes))
         at_first = alerts.jammed_across(
             jammed.read(before=update.taken_at), sent.read(since=first, before=update.taken_at)
@@ -45,6 +45,14 @@ def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[St
     return [follow_totals(tally, decide, warehouse, sent.layout.name, pace)]
 
 
+def current_jam_alerts(warehouse: Warehouse) -> DataFrame:
+    """The stored alerts, and those that the newest minute gives as it stands."""
+    minutes = warehouse.table(layouts.RECEIVED_MINUTES)
+    newest = minutes.read(since=minutes.latest_time())
+    pending = alerts.jam_changes(newest, warehouse.table(layouts.JAMMED_MONITORS).read())
+    return warehouse.table(layouts.JAM_ALERTS).read().unionByName(pending)
+
+
 def watch_silences(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
     """Keep each monitor's quiet spans, from which ``current_silences`` reports at any time."""
     spans = warehouse.table(layouts.QUIET_SPANS)

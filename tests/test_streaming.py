@@ -121,7 +121,7 @@ JOBS = {
     "jams": (
         alone(watch.watch_jams),
         layouts.JAM_ALERTS,
-        {"stream_jam_alerts": table(layouts.JAM_ALERTS)},
+        {"stream_jam_alerts": watch.current_jam_alerts},
     ),
     "silences": (
         alone(watch.watch_silences),
