@@ -68,25 +68,26 @@ def nearest_sources(
     regions = _regions(edges, edges_per_task)
     ends = regions.select("region", F.explode(F.array("a", "b")).alias("node"))
     nodes = materialize(ends.groupBy("node").agg(F.collect_set("region").alias("regions")))
-    news = sources.select("node", F.lit(0).alias("hops"), F.col("node").alias("source")).distinct()
-    best, found = None, F.struct("hops", "source", "known")
-    while best is None or not news.isEmpty():
+    borders = nodes.where(F.size("regions") > 1)
+
+    def search(news: DataFrame, known: DataFrame | None = None) -> DataFrame:
         offers = news.join(nodes, "node").withColumn("region", F.explode("regions")).drop("regions")
-        active = regions if best is None else regions.join(offers, "region", "left_semi")
+        active = regions if known is None else regions.join(offers, "region", "left_semi")
         reached = (
             active.toDF(*active.columns)
             .groupBy("region")
             .cogroup(offers.groupBy("region"))
             .applyInArrow(_search_region, "node string, hops long, source string")
-            .withColumn("known", F.lit(False))
+            .withColumn("is_new", F.lit(True))
         )
-        if best is not None:
-            # Sorting first on a tie keeps an unchanged distance from counting as news.
-            reached = reached.unionByName(best.withColumn("known", F.lit(None)))
-        closest = reached.groupBy("node").agg(F.min(found).alias("found"))
-        best = materialize(closest.select("node", "found.*"))
-        borders = nodes.where(F.size("regions") > 1)
-        news = best.dropna(subset="known").drop("known").join(borders, "node", "left_semi")
+        if known is not None:
+            reached = reached.unionByName(known.withColumn("is_new", F.lit(False)))
+        closest = F.min(F.struct("hops", "source", "is_new")).alias("closest")
+        return materialize(reached.groupBy("node").agg(closest).select("node", "closest.*"))
+
+    best = search(sources.distinct().withColumns({"hops": F.lit(0), "source": F.col("node")}))
+    while not (news := best.where("is_new").join(borders, "node", "left_semi")).isEmpty():
+        best = search(news, best)
     return nodes.join(best, "node", "left").select("node", F.col("hops").cast("int"), "source")
 
 
@@ -111,6 +112,7 @@ def _merge_within_partitions(edges: DataFrame, n_tasks: int, seed: int) -> DataF
 
 
 def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Union-find on one partition. A node is at ``home`` where its outgoing edges are."""
     batches = list(batches)
     if not batches:
         return
@@ -144,6 +146,7 @@ def _regions(edges: DataFrame, edges_per_task: int) -> DataFrame:
 
 
 def _search_region(edges: pa.Table, offers: pa.Table) -> pa.Table:
+    """Dijkstra's search of one region, from nodes that are offered at known distances."""
     neighbours = defaultdict(list)
     for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
         neighbours[a].append(b)

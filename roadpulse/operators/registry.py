@@ -4,6 +4,8 @@ The newest entry stands, even if an older model was better. If its model is miss
 target has none; older entries do not step in.
 """
 
+from datetime import datetime
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,12 @@ def current_entries(registry: DataFrame) -> DataFrame:
     return newest_entries(registry, "target_id")
 
 
+def entries_from(registry: DataFrame, first: datetime) -> DataFrame:
+    """The entries that stand at the time ``first`` or later."""
+    earlier = F.col("as_of") < clock.instant(first)
+    return current_entries(registry.where(earlier)).unionByName(registry.where(~earlier))
+
+
 def with_models(pointers: DataFrame, saved: DataFrame) -> DataFrame:
     """The rows whose ``model_path`` is a sound model, with that model and its ``trained_at``."""
     sound = saved.where(is_sound()).select(

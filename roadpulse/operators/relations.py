@@ -36,7 +36,7 @@ def usable_lists(targets: DataFrame, relations: DataFrame) -> DataFrame:
     """The lists of the targets that are in their own list exactly once."""
     return (
         relations.where(_times_in_own_list() == 1)
-        .join(targets, "target_id", "left_semi")
+        .join(targets.select("target_id").distinct(), "target_id", "left_semi")
         .select("target_id", F.col("related_ids").alias("input_ids"))
     )
 

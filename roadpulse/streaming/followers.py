@@ -7,13 +7,14 @@ series. It holds no state of its own, so restarts and stragglers need no special
 from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import mean_speed, speed_class
-from roadpulse.operators import evaluation, frames, scoring
+from roadpulse.operators import evaluation, frames, registry, scoring
 from roadpulse.operators.scoring import ONE_MINUTE
 from roadpulse.plans import serving
 from roadpulse.plans.training import train_from_series
@@ -55,13 +56,25 @@ def forecasts(models: DataFrame, warehouse: Warehouse) -> Follower:
 
 
 def registered_forecasts(warehouse: Warehouse) -> Follower:
-    """Forecast with whichever model the warehouse's registry names for each minute."""
+    """Forecast with whichever model the warehouse's registry names for each minute.
+
+    The models in service are picked out of all past versions only when the registry or the hour
+    changes, not in every batch.
+    """
     series, table = warehouse.table(layouts.SERIES), warehouse.table(layouts.FORECASTS)
 
+    @lru_cache(maxsize=2)
+    def in_service(first: datetime, _registry_files: frozenset[str]) -> tuple[DataFrame, DataFrame]:
+        entries, saved = serving.stored_models(warehouse)
+        entries = materialize(registry.entries_from(entries, first))
+        named = entries.select("model_path").distinct()
+        return entries, materialize(saved.join(named, "model_path", "left_semi"))
+
     def follow(changed: frozenset[datetime]) -> None:
         coming = _moved(changed, 1, LAGS)
         cells = series.read_at(_moved(coming, -LAGS, -1))
-        entries, saved = serving.stored_models(warehouse)
+        registry_files = frozenset(warehouse.table(layouts.REGISTRY).read().inputFiles())
+        entries, saved = in_service(clock.floor_time(min(coming), HOUR), registry_files)
         issued = scoring.forecast_as_served(entries, saved, cells, coming)
         table.upsert(issued.where("fresh"), max(coming))
 
