@@ -26,7 +26,7 @@ from roadpulse.settings import N_CLASSES, FitSpec
 # The most feature values that one task holds for a group: 32 MB, or half a year of minutes.
 MAX_GROUP_VALUES = 4_000_000
 # Feature values fitted in one NumPy call; the working arrays then stay within the CPU's cache.
-_VALUES_AT_ONCE = 60_000
+_VALUES_AT_ONCE = 100_000
 # Groups are padded to a multiple of this many examples. As that depends on no other group, a model
 # is the same under any partitioning.
 _PADDING = 32

@@ -13,13 +13,15 @@ from roadpulse.functions import clock
 from roadpulse.functions.speeds import is_jammed
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import Strips, hubs_of
-from roadpulse.settings import DAY, FLOW_SPEED, MINUTE
+from roadpulse.session import materialize
+from roadpulse.settings import DAY, FLOW_SPEED, JAM_SPEED, MINUTE
 
 HORIZON = 5
 RECENT_MINUTES = 3
 
-_SPEEDS = [f"own_{back}" for back in range(RECENT_MINUTES)] + ["slowest_before", "slowest_after"]
-FEATURES = [f"{speed}_{view}" for speed in _SPEEDS for view in ("jammed", "slowness", "absent")]
+# The features are speeds, each reduced to a level: 0 if absent, else 1 plus the bounds it exceeds.
+FEATURES = [f"own_{back}" for back in range(RECENT_MINUTES)] + ["slowest_before", "slowest_after"]
+LEVEL_BOUNDS = (JAM_SPEED, FLOW_SPEED, 50, 80)
 
 
 def situations(lists: DataFrame, cells: DataFrame) -> DataFrame:
@@ -41,7 +43,6 @@ def situations(lists: DataFrame, cells: DataFrame) -> DataFrame:
     )
     recent = [strips.earlier("own", HORIZON + back) for back in range(RECENT_MINUTES)]
     around = [strips.earlier(side, HORIZON) for side in ("before", "after")]
-    views = [view for speed in recent + around for view in _views(speed)]
     coming = F.least(*(strips.earlier("own", back) for back in range(HORIZON)))
     return (
         sides.withColumn("offset", numbers(0, strips.block_steps - 1))
@@ -50,7 +51,7 @@ def situations(lists: DataFrame, cells: DataFrame) -> DataFrame:
             "target_id",
             clock.shifted(strips.step_start(), -HORIZON * MINUTE).alias("minute_ts"),
             F.coalesce(is_jammed(coming), F.lit(False)).alias("jam_follows"),
-            *(view.alias(name) for view, name in zip(views, FEATURES)),
+            *(_level(speed).alias(name) for speed, name in zip(recent + around, FEATURES)),
         )
     )
 
@@ -66,17 +67,24 @@ def settled_in_last_day(now: datetime) -> Column:
 
 
 def fit_warning(training: DataFrame) -> PipelineModel:
-    """Fit the warning. With no history to learn from, it expects the present to go on."""
-    if training.isEmpty():
-        rule = "SELECT *, own_0_jammed AS jam_probability FROM __THIS__"
+    """Fit the warning. Unless the history has both outcomes, it expects the present to go on.
+
+    Equal situations are counted first. As there are only a few thousand different ones, the
+    history is read once however many iterations the fit takes.
+    """
+    label = F.col("jam_follows").cast("double").alias("label")
+    counted = materialize(training.groupBy(*FEATURES, label).count())
+    if counted.select("label").distinct().count() < 2:
+        rule = "SELECT *, double(own_0 = 1) AS jam_probability FROM __THIS__"
         return PipelineModel([SQLTransformer(statement=rule)])
+    levels = [(name, level) for name in FEATURES for level in range(len(LEVEL_BOUNDS) + 1)]
+    flags = ", ".join(f"double({name} = {level}) AS {name}_is_{level}" for name, level in levels)
     stages = [
-        VectorAssembler(inputCols=FEATURES, outputCol="features"),
-        LogisticRegression(family="binomial", regParam=1e-4, maxIter=25),
+        SQLTransformer(statement=f"SELECT *, {flags} FROM __THIS__"),
+        VectorAssembler(inputCols=[f"{n}_is_{level}" for n, level in levels], outputCol="features"),
+        LogisticRegression(family="binomial", weightCol="count", regParam=1e-3, maxIter=25),
     ]
-    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-    labelled = training.withColumn("label", F.col("jam_follows").cast("double"))
-    return Pipeline(stages=stages).fit(labelled.withMetadata("label", classes))
+    return Pipeline(stages=stages).fit(counted)
 
 
 def warn(model: PipelineModel, rows: DataFrame) -> DataFrame:
@@ -96,10 +104,8 @@ def _slowest(strips: Column) -> Column:
     return F.aggregate(strips, F.array().cast("array<double>"), lower)
 
 
-def _views(speed: Column) -> list[Column]:
-    jammed = F.coalesce(is_jammed(speed).cast("double"), F.lit(0.0))
-    slowness = F.coalesce(F.exp(-speed / FLOW_SPEED), F.lit(0.0))
-    return [jammed, slowness, speed.isNull().cast("double")]
+def _level(speed: Column) -> Column:
+    return F.coalesce(1 + sum((speed > bound).cast("int") for bound in LEVEL_BOUNDS), F.lit(0))
 
 
 def _age(now: datetime) -> Column:

@@ -15,6 +15,7 @@ FIT = (
     "fit_intercept boolean, penalty double, weights array<array<double>>, "
     "intercepts array<double>, train_objective double, accuracy double, majority_accuracy double"
 )
+_CERTAIN_SCORE = 50.0
 
 
 def labelled_vectors(examples: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
@@ -42,9 +43,11 @@ def fit_large(vectors: DataFrame, spec: FitSpec = FitSpec()) -> LogisticRegressi
 def evaluate_large(model: LogisticRegressionModel, vectors: DataFrame) -> DataFrame:
     """One row with ``n_train``, ``n_test`` and the columns of ``FIT``, from one pass."""
     weights, penalty = model.coefficientMatrix.toArray(), model.getRegParam()
+    # If all training labels are equal, that class has an infinite intercept and no loss.
+    intercepts = np.nan_to_num(model.interceptVector.toArray(), posinf=_CERTAIN_SCORE)
     scores, top = F.col("scores"), F.array_max("scores")
     total = sum(F.exp(scores[band] - top) for band in range(model.numClasses))
-    loss = top + F.log(total) - scores[F.col("label").cast("int")]
+    loss = F.nanvl(top + F.log(total) - scores[F.col("label").cast("int")], F.lit(0.0))
     training, testing = F.col("side") == TRAIN, F.col("side") == TEST
     per_label = (
         model.transform(vectors)
@@ -65,7 +68,7 @@ def evaluate_large(model: LogisticRegressionModel, vectors: DataFrame) -> DataFr
         F.lit(model.getFitIntercept()).alias("fit_intercept"),
         F.lit(penalty).alias("penalty"),
         F.lit(weights.tolist()).alias("weights"),
-        F.lit(model.interceptVector.toArray().tolist()).alias("intercepts"),
+        F.lit(intercepts.tolist()).alias("intercepts"),
         (F.sum("loss") / F.sum("n_train") + shrinkage).alias("train_objective"),
         (F.sum("n_correct") / F.sum("n_test")).alias("accuracy"),
         (majority_hits / F.sum("n_test")).alias("majority_accuracy"),

@@ -12,9 +12,17 @@ import numpy as np
 
 from roadpulse.settings import FitSpec
 
+# A speed above this comes from a fault code, and would dwarf the rest of its slot in the fast fit.
+# Such models are fitted again by Newton's method, whose cost is cubic in the number of slots.
+_OUTLIER = 2000
+_NEWTON_SLOTS = 200
+_NEWTON_STEPS = 100
+
 _REMEMBERED_STEPS = 10
 _SUFFICIENT_DECREASE = 1e-4
 _TYPICAL_CLASS_VARIANCE = 0.1
+# Far lower scores would give subnormal probabilities, on which processors are very slow.
+_NEGLIGIBLE_SCORE = -30
 
 
 def class_scores(weights: np.ndarray, intercepts: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -38,33 +46,72 @@ def fit(
     features: np.ndarray, labels: np.ndarray, n_classes: int, spec: FitSpec
 ) -> tuple[np.ndarray, np.ndarray]:
     """The weights and intercepts of each model. Padding has zero features and the label -1."""
-    real = (labels >= 0)[:, None, :]
-    share = real / real.sum(axis=2, keepdims=True)
-    design = np.concatenate([features, real * float(spec.fit_intercept)], axis=1)
+    real = labels >= 0
+    design = np.concatenate([features, real[:, None] * float(spec.fit_intercept)], axis=1)
+    is_label = labels[:, None, :] == np.arange(n_classes)[:, None]
     penalty = np.diag([spec.penalty] * features.shape[1] + [0.0])
+    model = _quasi_newton(design, is_label, penalty, spec).astype("float64")
+    for m in np.flatnonzero((design.max(axis=(1, 2)) > _OUTLIER) & (len(penalty) <= _NEWTON_SLOTS)):
+        model[m] = _newton(design[m][:, real[m]], is_label[m][:, real[m]], penalty, spec)
+    return model[:, :, :-1], model[:, :, -1] * spec.fit_intercept
+
+
+def _quasi_newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec):
+    """Fit all models at once."""
+    share = is_label.sum(axis=1, keepdims=True) / is_label.sum(axis=(1, 2), keepdims=True)
     basis = _preconditioner((design * share) @ design.mT, penalty)
-    design, penalty = basis.mT @ design, basis.mT @ penalty @ basis
+    # The problem is now well scaled, so single precision is enough, and it halves the work.
+    scaled = basis.mT @ design, basis.mT @ penalty @ basis, share, is_label
+    design, penalty, share, is_label = (array.astype("float32") for array in scaled)
     weighted = np.ascontiguousarray((design * share).mT)
-    observed = (labels[:, None, :] == np.arange(n_classes)[:, None]) @ weighted
+    observed = is_label @ weighted
 
     def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         weights = point.reshape(observed.shape)
         scores = weights @ design
-        top = scores.max(axis=1, keepdims=True)
-        scores -= top
-        np.exp(scores, out=scores)
+        scores -= scores.max(axis=1, keepdims=True)
+        of_label = np.einsum("mce,mce->me", scores, is_label)[:, None]
+        np.exp(np.maximum(scores, _NEGLIGIBLE_SCORE, out=scores), out=scores)
         total = scores.sum(axis=1, keepdims=True)
         scores *= 1 / total
         shrinkage = weights @ penalty
-        value = ((top + np.log(total)) * share).sum(axis=(1, 2))
-        value += (weights * (shrinkage / 2 - observed)).sum(axis=(1, 2))
+        value = ((np.log(total) - of_label) * share).sum(axis=(1, 2))
+        value += (weights * shrinkage).sum(axis=(1, 2)) / 2
         return value, (scores @ weighted - observed + shrinkage).reshape(point.shape)
 
-    best = _minimize(objective, np.zeros((len(labels), observed[0].size)), spec)
-    # Single precision is finer than the fit, and makes classes that the data cannot tell apart
-    # exactly equal, so that the lowest of them wins wherever the model is scored.
-    model = (best.reshape(observed.shape) @ basis.mT).astype("float32").astype("float64")
-    return model[:, :, :-1], model[:, :, -1] * spec.fit_intercept
+    best = _minimize(objective, np.zeros((len(design), observed[0].size), "float32"), spec)
+    # Rounding makes classes that the data cannot tell apart exactly equal, so that the lowest of
+    # them wins wherever the model is scored.
+    return (best.reshape(observed.shape) @ basis.mT).astype("float32")
+
+
+def _newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec):
+    """Fit one model with its exact curvature, to which the scale of a feature does not matter."""
+    n_classes, n = is_label.shape
+    same_class = np.kron(np.eye(n_classes), np.ones(penalty.shape))
+    ridge = np.tile(np.diag(penalty), n_classes)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        scores = point.reshape(n_classes, -1) @ design
+        scores -= scores.max(axis=0)
+        logs = scores - np.logaddexp.reduce(scores)
+        return ridge @ point**2 / 2 - logs[is_label].mean(), np.exp(logs)
+
+    point = np.zeros(len(ridge))
+    for _ in range(min(spec.max_iterations, _NEWTON_STEPS)):
+        value, chances = objective(point)
+        gradient = ((chances - is_label) @ design.T).ravel() / n + ridge * point
+        spread = (chances[:, None] * design).reshape(-1, n)
+        own = np.tile(spread @ design.T, n_classes) * same_class / n
+        hessian = own - spread @ spread.T / n + np.diag(ridge + 1e-14 * np.diag(own) + 1e-9)
+        move = np.linalg.solve(hessian, -gradient)
+        # Until an outlier is fitted, it hides the gains to be had in proportion to its size.
+        if -gradient @ move < spec.tolerance / design.max():
+            break
+        while objective(point + move)[0] > value + 1e-12:
+            move /= 2
+        point += move
+    return point.reshape(n_classes, -1)
 
 
 def _preconditioner(moments: np.ndarray, penalty: np.ndarray) -> np.ndarray:
@@ -93,7 +140,7 @@ def _minimize(
     """
     value, gradient = objective(point)
     history, values = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=_REMEMBERED_STEPS)
-    scale, step = np.ones((2, len(point)))
+    scale, step = np.ones((2, len(point)), point.dtype)
     for _ in range(spec.max_iterations):
         move = -step[:, None] * _inverse_curvature_times(gradient, history, scale)
         new_value, new_gradient = objective(point + move)

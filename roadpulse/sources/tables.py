@@ -52,6 +52,8 @@ class Layout:
 
     def period_of(self, moment: datetime) -> int:
         """The period that holds ``moment``."""
+        if self.time_column is None:
+            raise ValueError(f"the table {self.name} is not divided by time")
         return int(moment.astimezone(UTC).strftime("%Y%m%d%H" if self.hourly else "%Y%m%d"))
 
 

@@ -59,7 +59,7 @@ def lowest_objective(rows, fit_intercept, penalty):
         outer = (chances[:, :, None] * x[:, None, :]).reshape(len(y), -1)
         hessian = (np.tile(outer.T @ x, 11) * same_class - outer.T @ outer) / len(y)
         step = np.linalg.solve(hessian + np.diag(ridge + 1e-8), gradient)
-        if step @ gradient < 1e-5:
+        if step @ gradient < 1e-3 / x.max():
             return value(flat)
         while value(flat - step) > value(flat):
             step /= 2

@@ -198,6 +198,35 @@ def test_groups_too_large_for_a_task_reach_the_same_optimum(spark, odd_dir):
         assert mixed["0003"][name] == pytest.approx(in_tasks["0003"][name], abs=0.005)
 
 
+@pytest.mark.parametrize("max_group_values", [1, 10_000])
+def test_a_target_with_a_single_class_gets_a_finite_model(spark, odd_dir, max_group_values):
+    data = Inputs(spark, odd_dir)
+    stuck = frames.build_examples(data.lists().where("target_id = '0008'"), data.cells())
+    examples, specs = materialize(splits.split_by_hash(stuck)), [experiments.penalized(0.01)]
+    (fit,) = spark_rows(classifiers.fit_targets(examples, specs, max_group_values))
+    assert np.isfinite(fit["weights"]).all() and np.isfinite(fit["intercepts"]).all()
+    assert fit["accuracy"] == 1 and 0 <= fit["train_objective"] < 0.001
+
+
+def test_a_fault_code_among_the_features_does_not_spoil_the_fit(spark, odd_dir):
+    data = Inputs(spark, odd_dir)
+    faulty = F.when(F.col("minute_ts") == F.lit(at(-1440)), 10**6).otherwise(F.col("speed_sum"))
+    cells = data.cells().withColumn("speed_sum", faulty)
+    examples = frames.build_examples(data.lists().where("target_id = '0007'"), cells)
+    examples = materialize(splits.split_by_time(examples))
+    (fit,) = spark_rows(classifiers.fit_targets(examples, [experiments.penalized(0.01)]))
+    train = spark_rows(examples.where("side = 'train'"))
+    assert fit["train_objective"] == pytest.approx(objective(fit, train, 0.01))
+    assert fit["train_objective"] == pytest.approx(lowest_objective(train, True, 0.01), abs=0.005)
+
+
+def test_a_road_without_jams_gets_no_warnings(spark, odd_dir, tmp_path):
+    data = Inputs(spark, odd_dir)
+    flowing = data.cells().where("speed_sum > 15 * vehicle_count")
+    warnings = experiments.fit_jam_warning(data.lists(), flowing, f"{tmp_path}/model", data.now())
+    assert_rows(warnings.select("jam_follows", "jam_probability").distinct(), [(False, 0.0)])
+
+
 def test_chosen_models_are_saved_with_their_settings_and_inputs(spark, odd_dir, warehouse):
     data = Inputs(spark, odd_dir)
     fits = experiments.tune_on_last_day(data.lists(), data.cells(), warehouse, data.now())

@@ -16,7 +16,7 @@ from roadpulse.queries.inputs import Inputs
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import FolderTopic
-from roadpulse.streaming import collector, followers, speeds, watch
+from roadpulse.streaming import collector, followers, speeds, totals, watch
 from roadpulse.streaming.runner import DRAIN, Pace, wait_for
 from tests import made_up
 from tests.compare import assert_matches_sql, assert_rows, files_under
@@ -173,6 +173,19 @@ def test_open_windows_are_kept_in_the_checkpoint_within_a_shift(warehouse, feed)
     assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
 
 
+def test_a_batch_whose_cached_rows_are_lost_is_not_counted_twice(warehouse, feed, monkeypatch):
+    process = totals.process
+
+    def lose_cache_midway(rows, action):
+        process(rows, lambda update: (rows.unpersist(blocking=True), action(update)))
+
+    monkeypatch.setattr(totals, "process", lose_cache_midway)
+    feed.send(("a", at(0, 31), 10))
+    feed.send(("a", at(0, 32), 20))
+    wait_for(collector.collect_series(feed.topic, warehouse, DRAIN))
+    assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
+
+
 def test_state_is_evicted_yet_a_straggler_still_counts(warehouse, feed):
     (stream,) = speeds.keep_sliding_windows(feed.topic, warehouse, Pace(interval=0.1, shift=1))
     try:

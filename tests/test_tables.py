@@ -61,6 +61,11 @@ def test_replacing_an_undated_table_with_nothing_empties_it(warehouse, rows):
     assert table.read().isEmpty()
 
 
+def test_an_undated_table_has_no_days(warehouse):
+    with pytest.raises(ValueError, match="not divided by time"):
+        warehouse.table(UNDATED).read_day(at().date())
+
+
 def test_revise_writes_only_the_differences(spark, warehouse, rows):
     table = warehouse.table(DATED)
     table.upsert(rows(("kept", at(), 1), ("changed", at(), 2), ("gone", at(-1), 3)))
