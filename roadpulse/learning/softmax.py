@@ -103,8 +103,10 @@ def _newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec:
         gradient = ((chances - is_label) @ design.T).ravel() / n + ridge * point
         spread = (chances[:, None] * design).reshape(-1, n)
         own = np.tile(spread @ design.T, n_classes) * same_class / n
-        hessian = own - spread @ spread.T / n + np.diag(ridge + 1e-14 * np.diag(own) + 1e-9)
-        move = np.linalg.solve(hessian, -gradient)
+        scale = (np.diag(own) + ridge + 1e-9) ** -0.5
+        hessian = (own - spread @ spread.T / n + np.diag(ridge + 1e-9)) * np.outer(scale, scale)
+        bends, axes = np.linalg.eigh(hessian)
+        move = -scale * (axes @ (scale * gradient @ axes / np.maximum(bends, 1e-13)))
         # Until an outlier is fitted, it hides the gains to be had in proportion to its size.
         if -gradient @ move < spec.tolerance / design.max():
             break
