@@ -13,7 +13,8 @@ import numpy as np
 from roadpulse.settings import FitSpec
 
 # A speed above this comes from a fault code, and would dwarf the rest of its slot in the fast fit.
-# Such models are fitted again by Newton's method, whose cost is cubic in the number of slots.
+# Where a penalty gives such a model a definite optimum, Newton's method goes on to find it, at a
+# cost that is cubic in the number of slots.
 _OUTLIER = 2000
 _NEWTON_SLOTS = 200
 _NEWTON_STEPS = 100
@@ -51,12 +52,15 @@ def fit(
     is_label = labels[:, None, :] == np.arange(n_classes)[:, None]
     penalty = np.diag([spec.penalty] * features.shape[1] + [0.0])
     model = _quasi_newton(design, is_label, penalty, spec).astype("float64")
-    for m in np.flatnonzero((design.max(axis=(1, 2)) > _OUTLIER) & (len(penalty) <= _NEWTON_SLOTS)):
-        model[m] = _newton(design[m][:, real[m]], is_label[m][:, real[m]], penalty, spec)
+    if spec.penalty and features.shape[1] <= _NEWTON_SLOTS:
+        for m in np.flatnonzero(features.max(axis=(1, 2)) > _OUTLIER):
+            model[m] = _newton(design[m][:, real[m]], is_label[m][:, real[m]], penalty, spec)
     return model[:, :, :-1], model[:, :, -1] * spec.fit_intercept
 
 
-def _quasi_newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec):
+def _quasi_newton(
+    design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec
+) -> np.ndarray:
     """Fit all models at once."""
     share = is_label.sum(axis=1, keepdims=True) / is_label.sum(axis=(1, 2), keepdims=True)
     basis = _preconditioner((design * share) @ design.mT, penalty)
@@ -85,7 +89,9 @@ def _quasi_newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray,
     return (best.reshape(observed.shape) @ basis.mT).astype("float32")
 
 
-def _newton(design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec):
+def _newton(
+    design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec
+) -> np.ndarray:
     """Fit one model with its exact curvature, to which the scale of a feature does not matter."""
     n_classes, n = is_label.shape
     same_class = np.kron(np.eye(n_classes), np.ones(penalty.shape))

@@ -11,6 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 MAX_CONCURRENT_ACTIONS = 16
 
+# Settings that are fixed once a session has started.
+STATIC_SETTINGS = {
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+# Settings that apply unless the cluster or the caller has made them.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
@@ -18,11 +25,8 @@ SESSION_DEFAULTS = {
     # The inputs compress so well that a few megabytes of Parquet are seconds of parsing.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Micro-batches and iterations repeat their plans; these let them reuse the compiled code.
-    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Micro-batches and iterations repeat their plans, and can then reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -33,7 +37,10 @@ def build_session(
     builder = SparkSession.builder.appName("roadpulse")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SESSION_DEFAULTS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STATIC_SETTINGS, **(settings or {})}).getOrCreate()
+    for name, default in SESSION_DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, default))
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:
