@@ -87,6 +87,17 @@ def test_the_newest_accepted_run_wins_and_is_appended_once(spark, warehouse):
     assert_rows(registry.current_entries(entries).select("target_id", "accuracy"), [("0015", 0.5)])
 
 
+def test_register_model(spark, odd_dir):
+    pointers = "SELECT target_id, as_of, model_path, accuracy FROM current_entries"
+    expected = {row["target_id"]: tuple(row.values()) for row in sql_rows(odd_dir, pointers)}
+    accepted = spark_rows(fitting.train_target_models(spark, odd_dir).where("accepted"))
+    assert accepted
+    for fit in accepted:
+        path = f"/roads/models/{fit['model_name']}"
+        expected[fit["target_id"]] = (fit["target_id"], fit["as_of"], path, fit["accuracy"])
+    assert_rows(fitting.register_model(spark, odd_dir), expected.values())
+
+
 def test_forecasting_again_replaces_that_minute(spark, odd_dir, warehouse):
     data = Inputs(spark, odd_dir)
     entries, saved = data["model_registry"], data["saved_models"]

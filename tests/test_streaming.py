@@ -2,8 +2,10 @@
 
 import random
 import time
+from datetime import timedelta
 from pathlib import Path
 
+import numpy as np
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
@@ -18,8 +20,8 @@ from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.streaming import collector, followers, speeds, totals, watch
 from roadpulse.streaming.runner import DRAIN, Pace, wait_for
-from tests import made_up
-from tests.compare import assert_matches_sql, assert_rows, files_under
+from tests import by_hand, made_up
+from tests.compare import assert_matches_sql, assert_rows, files_under, keyed, spark_rows, sql_rows
 from tests.made_up import at, payload
 
 # Shifts this short end between batches, so totals must be completed from the ledger.
@@ -251,6 +253,31 @@ def test_a_replay_switches_models_on_each_full_hour(spark, periodic_dir):
     assert_rows(forecasts.drop("target_id", "congested", "n_missing"), expected)
 
 
+def test_adopted_models_serve_until_a_newer_one_is_trained(spark, odd_dir):
+    cells = {}
+    for source in ("cells", "message_cells"):
+        cells |= keyed(sql_rows(odd_dir, f"SELECT * FROM {source}"), "monitor_id", "minute_ts")
+    sound = keyed(sql_rows(odd_dir, "SELECT * FROM sound_models"), "model_path")
+    entries = sql_rows(odd_dir, "SELECT * FROM model_registry ORDER BY as_of, entry_id")
+    forecasts = spark_rows(live.stream_model_refresh(spark, odd_dir))
+    assert {row["refreshed"] for row in forecasts} == {True, False}
+    for (target_id, minute), row in keyed(forecasts, "target_id", "forecast_ts").items():
+        past = [e for e in entries if e["target_id"] == target_id and e["as_of"] < minute]
+        if row["refreshed"]:
+            trained_at = row["model_path"][-14:]
+            assert trained_at < f"{minute:%Y%m%d%H%M%S}"
+            assert all(f"{entry['as_of']:%Y%m%d%H%M%S}" <= trained_at for entry in past)
+            continue
+        model = sound[past[-1]["model_path"]]
+        frame = [
+            cells.get((monitor_id, minute - timedelta(minutes=back)), {}).get("mean_speed", -1)
+            for back in (3, 2, 1)
+            for monitor_id in model["input_ids"]
+        ]
+        assert row["model_path"] == model["model_path"]
+        assert row["predicted_class"] == by_hand.predict(model, np.array([frame]))[0]
+
+
 def test_a_running_stream_picks_up_a_model_trained_beside_it(spark, periodic_dir, warehouse, feed):
     data = Inputs(spark, periodic_dir)
     following = [
