@@ -32,17 +32,18 @@ def health_by_minute(messages: DataFrame) -> DataFrame:
 
 def field_counts(messages: DataFrame) -> DataFrame:
     """Per top-level JSON key: how many messages hold it, how many as null, and since when."""
-    fields = F.map_entries(wire.json_object(F.col("payload"), "map<string, string>"))
-    usual = F.map_entries(F.str_to_map(F.lit("monitor_id:,speed:")))
-    plain = wire.is_plain(F.col("payload"))
-    parsed = computed_once(messages, entries=F.when(plain, usual).otherwise(F.reverse(fields)))
-    entries, keys = F.col("entries"), F.col("entries.key")
-    # A repeated key counts by its last value, which comes first in the reversed entries.
-    standing = F.when(F.size(F.array_distinct(keys)) == F.size(keys), entries).otherwise(
-        F.filter(entries, lambda entry, i: F.array_position(keys, entry["key"]) == i + 1)
+    payload, keys = F.col("payload"), F.map_keys("fields")
+    usual = F.str_to_map(F.lit("monitor_id:,speed:"))
+    fields = F.when(wire.is_plain(payload), usual).otherwise(
+        wire.json_object(payload, "map<string, string>")
     )
+    # A parsed map keeps every occurrence of a repeated key, of which the last one counts.
+    is_last = F.array_position(F.reverse(keys), F.col("key")) == F.size(keys) - F.col("pos")
     return (
-        parsed.select("received_at", F.inline(standing))
+        computed_once(messages, fields=fields)
+        .withColumn("no_repeats", F.size(F.array_distinct(keys)) == F.size(keys))
+        .select("*", F.posexplode("fields"))
+        .where(F.col("no_repeats") | is_last)
         .groupBy(F.col("key").alias("field_name"))
         .agg(
             F.count("*").alias("n_messages"),
