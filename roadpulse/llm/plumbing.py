@@ -42,9 +42,16 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
 
 
 def unboxed(rows: DataFrame, *results: str) -> DataFrame:
-    """The fields of ``row``, then the columns ``results``, which replace fields of their names."""
-    names = [name for name in rows.schema["row"].dataType.names if name.lower() not in results]
-    return rows.select(*(F.col("row")[name].alias(name) for name in names), *results)
+    """The fields of ``row`` with the columns ``results``, which replace fields of their names."""
+    fields = {name.lower(): F.col("row")[name].alias(name) for name in rows.select("row.*").columns}
+    return rows.select(*(fields | {name: F.col(name) for name in results}).values())
+
+
+def spare_name(rows: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``rows`` has it."""
+    while name in map(str.lower, rows.columns):
+        name += "_"
+    return name
 
 
 def literal_map(entries: dict) -> Column:

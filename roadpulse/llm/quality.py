@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.plumbing import WORD, boxed, unboxed
+from roadpulse.llm.plumbing import WORD, boxed, spare_name, unboxed
 from roadpulse.operators.columns import computed_once
 from roadpulse.operators.skew import salted_join
 from roadpulse.session import materialize
@@ -49,21 +49,20 @@ def check_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
     words inside three-word runs that occur more than once. A null text has no words and is too
     short. Every row stays, repeated ones too; input columns with the added names are replaced.
     """
-    text = F.coalesce(F.col("row.text").cast("string"), F.lit(""))
-    rows = computed_once(
-        boxed(docs),
-        words=F.regexp_extract_all(text, F.lit(WORD), 0),
-        lines=F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
-    )
-    rows = computed_once(rows, triples=_sorted_triples(F.col("words")))
+    text = F.coalesce(F.col("text").cast("string"), F.lit(""))
+    words, lines, triples = (spare_name(docs, name) for name in ("words", "lines", "triples"))
+    split = {
+        words: F.regexp_extract_all(text, F.lit(WORD), 0),
+        lines: F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD)),
+    }
     rows = computed_once(
-        rows,
-        n_words=F.size("words").cast("long"),
-        word_chars=F.length(F.array_join("words", "")).cast("long"),
+        docs.drop(*SIGNALS).withColumns(split).withColumn(triples, _sorted_triples(F.col(words))),
+        n_words=F.size(words).cast("long"),
+        word_chars=F.length(F.array_join(words, "")).cast("long"),
         n_symbols=F.regexp_count(text, F.lit(SYMBOL)).cast("long"),
-        n_dup_lines=(F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"),
-        n_repeat_words=_repeated_words(F.col("triples")).cast("long"),
-    )
+        n_dup_lines=(F.size(lines) - F.size(F.array_distinct(lines))).cast("long"),
+        n_repeat_words=_repeated_words(F.col(triples)).cast("long"),
+    ).drop(words, lines, triples)
     n_words, (shortest, longest) = F.col("n_words"), rules.mean_word_chars
     failures = {
         "too_short": n_words < rules.min_words,
@@ -76,7 +75,7 @@ def check_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> Da
         "failed_rules": F.array_compact(F.array(*(F.when(f, n) for n, f in failures.items()))),
         "base_failed": failures["too_short"] | failures["repetitive"],
     }
-    return unboxed(rows.withColumns(verdicts), *SIGNALS, *verdicts)
+    return rows.withColumns(verdicts)
 
 
 def host_verdicts(

@@ -1,17 +1,31 @@
 """The corpus operators as functions of ``(spark, data_dir)``, each over a whole input table."""
 
 import hashlib
+import logging
 from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.llm import bpe, language, near_duplicates, quality, repeats
+from roadpulse.llm import bpe, language, mixing, near_duplicates, neighbours, pii, quality, repeats
 from roadpulse.llm.arrays import list_offsets
 from roadpulse.llm.plumbing import in_slices
 from roadpulse.sources.datasets import dataset_path
 
+# Spark hides the values of settings with "secret" in their name from its logs.
+SURROGATE_KEY_SETTING = "spark.roadpulse.surrogate.secret"
+QUERY_STRIDE = 50
+
+
+def surrogate_key(spark: SparkSession) -> bytes:
+    """The session's key for surrogates. Without one, the empty key serves for trial runs."""
+    key = spark.conf.get(SURROGATE_KEY_SETTING, "")
+    if not key:
+        message = "%s is not set: anyone can test guesses against these surrogates"
+        logging.getLogger(__name__).warning(message, SURROGATE_KEY_SETTING)
+    return key.encode()
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
     """Read a corpus table from a data folder."""
@@ -30,6 +44,19 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mixed_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The documents drawn for a mix that evens out sources, languages and topics."""
+    drawn = mixing.mix(mixing.with_tokens_and_topic(read_table(spark, data_dir)))
+    return drawn.select("doc_id", *mixing.DIMENSIONS, "n_tokens", "probability")
+
+
+def personal_data_replaced(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text with surrogates for its personal data, and where they stand."""
+    docs = read_table(spark, data_dir).select("doc_id", "text")
+    rewritten = pii.replace_personal_data(docs, surrogate_key(spark))
+    return rewritten.select("doc_id", "text", F.size("replaced").alias("n_replaced"), "replaced")
+
+
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when passages of 50 bytes from earlier documents are cut out."""
     return repeats.remove_repeats(read_table(spark, data_dir)).select(
@@ -55,6 +82,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *quality.SIGNALS, *verdicts)
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every fiftieth id, the five nearest of all other embeddings."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    queries = embeddings.where(F.col("vec_id") % QUERY_STRIDE == 0)
+    return neighbours.search(neighbours.build_index(embeddings), queries)
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's language, by a model that has not seen the ``held_out`` quarter."""
     fold = F.crc32(F.col("doc_id").cast("string")) % 4
