@@ -18,7 +18,10 @@ def spark():
             "spark.sql.shuffle.partitions": "3",
             # A zone with a half-hour offset and summer time shows up any use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
-            "spark.driver.memory": "4g",
+            "spark.driver.memory": "3g",
+            # Tiny jobs run fastest with a small young heap and the quick compiler alone.
+            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn192m -XX:TieredStopAtLevel=1 "
+            "-XX:ReservedCodeCacheSize=256m",
             "spark.ui.showConsoleProgress": "false",
         },
     )
