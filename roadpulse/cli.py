@@ -2,18 +2,20 @@
 
 import argparse
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse import queries
 from roadpulse.functions import clock
-from roadpulse.operators import cells, frames
-from roadpulse.plans import chain, features, intake, serving, training
+from roadpulse.operators import frames, registry
+from roadpulse.operators.cells import between
+from roadpulse.plans import chain, experiments, features, intake, serving, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.session import build_session
 from roadpulse.settings import MIN_ACCURACY, MINUTE, FitSpec, FrameSpec, TrainingSpec, WindowSpec
 from roadpulse.sources import layouts
+from roadpulse.sources.cell_stores import CellStore, Dump, PackedStore, Series
 from roadpulse.sources.datasets import read_files, stream_files
 from roadpulse.sources.topics import open_topic
 from roadpulse.sources.warehouse import Warehouse
@@ -32,7 +34,6 @@ STREAMS = {
     "jam-alerts": watch.watch_jams,
     "silences": watch.watch_silences,
 }
-ALERTS = {"jam-alerts": watch.current_jam_alerts, "silences": watch.current_silences}
 
 
 def publish(args: Arguments, warehouse: Warehouse) -> None:
@@ -52,12 +53,14 @@ def collect(args: Arguments, warehouse: Warehouse) -> None:
         raise SystemExit("--examples and --retrain need --data")
     if args.examples:
         following.append(followers.examples(data.lists(), warehouse))
+    steps = [followers.registered_forecasts(warehouse, scored=True)] if args.forecast else []
     if args.retrain:
         targets, related = data["model_targets"], data["monitor_relations"]
-        spec = _training_spec(args)
-        following.append(followers.hourly_training(targets, related, warehouse, spec, args.drain))
-    if args.forecast:
-        following += [followers.registered_forecasts(warehouse), followers.accuracy(warehouse)]
+        retraining = followers.HourlyTraining(targets, related, warehouse, _training_spec(args))
+        # A drain has no later batch that could pick up the new models, so it waits for them.
+        pause = [lambda _: retraining.wait()] if args.drain else []
+        steps = [retraining, *pause, *steps]
+    following.append(followers.in_turn(*steps))
     topic, windows = open_topic(args.topic), WindowSpec(args.window, args.slide)
     wait_for(collector.collect_series(topic, warehouse, _pace(args), following, windows))
 
@@ -90,6 +93,18 @@ def uploads(args: Arguments, warehouse: Warehouse) -> None:
     intake.apply_uploads(totals, warehouse).groupBy("outcome").count().show()
 
 
+def correct_clocks(args: Arguments, warehouse: Warehouse) -> None:
+    """Estimate the monitors' clock errors, and store recorded messages with corrected times."""
+    intake.correct_clocks(read_files(warehouse.spark, args.source, "speed_messages"), warehouse)
+
+
+def relocate(args: Arguments, warehouse: Warehouse) -> None:
+    """Copy existing saved models to a folder, and take over their registry with the new paths."""
+    data = Inputs(warehouse.spark, args.data)
+    entries, saved = data["model_registry"], data["saved_models"]
+    training.relocate_models(entries, saved, args.model_folder, warehouse)
+
+
 def adopt(args: Arguments, warehouse: Warehouse) -> None:
     """Take over existing saved models and their registry."""
     data = Inputs(warehouse.spark, args.data)
@@ -100,7 +115,7 @@ def adopt(args: Arguments, warehouse: Warehouse) -> None:
 def examples(args: Arguments, warehouse: Warehouse) -> None:
     """Build the examples of the whole series, into the feature table or as text."""
     lists = Inputs(warehouse.spark, args.data).lists()
-    built = frames.build_examples(lists, _cells(args, warehouse))
+    built = frames.build_examples(lists, _cell_store(args, warehouse).cells())
     if args.export:
         print(features.export_lines(built, args.export))
     else:
@@ -111,7 +126,7 @@ def train(args: Arguments, warehouse: Warehouse) -> None:
     """Fit a model per target; save and register those that pass the accuracy gate."""
     data = Inputs(warehouse.spark, args.data)
     spec, now = _training_spec(args), _now(args, warehouse)
-    recent = _cells(args, warehouse, spec.first_cell(now))
+    recent = _cell_store(args, warehouse).cells(spec.first_cell(now))
     targets, related = data["model_targets"], data["monitor_relations"]
     fits = training.train_and_register(recent, targets, related, warehouse, now, spec)
     fits.groupBy("accepted").count().show()
@@ -124,20 +139,26 @@ def register(args: Arguments, warehouse: Warehouse) -> None:
 
 
 def forecast(args: Arguments, warehouse: Warehouse) -> None:
-    """Forecast the coming minute with the registered models."""
-    now = _now(args, warehouse)
-    recent = _cells(args, warehouse, now - FrameSpec().reach)
-    entries, saved = serving.stored_models(warehouse)
-    forecasts = serving.forecast_next_minute(recent, entries, saved, warehouse, now)
-    forecasts.groupBy("congested").count().show()
+    """Forecast the coming minute, or whatever step each registered model was trained for."""
+    store, now = _cell_store(args, warehouse), _now(args, warehouse)
+    serving.forecast_next_step(store, warehouse, now).groupBy("congested").count().show()
+
+
+def fallback(args: Arguments, warehouse: Warehouse) -> None:
+    """Fit the pooled classifier, and forecast every usable target from its best source."""
+    lists, now = Inputs(warehouse.spark, args.data).lists(), _now(args, warehouse)
+    cells = between(_cell_store(args, warehouse).cells(), None, now)
+    models = registry.current_models(*serving.stored_models(warehouse))
+    pooled = experiments.fit_pooled(lists, cells, warehouse, now)
+    forecasts = serving.forecast_with_fallback(cells, lists, models, pooled, warehouse, now)
+    forecasts.groupBy("source").count().show()
 
 
 def evaluate(args: Arguments, warehouse: Warehouse) -> None:
     """Record the accuracy of each registered model since it was trained."""
     entries, saved = serving.stored_models(warehouse)
-    results = serving.record_accuracy(
-        _cells(args, warehouse), entries, saved, warehouse, datetime.now(UTC), args.min_accuracy
-    )
+    cells, now = _cell_store(args, warehouse).cells(), datetime.now(UTC)
+    results = serving.record_accuracy(cells, entries, saved, warehouse, now, args.min_accuracy)
     results.groupBy("needs_retraining").count().show()
 
 
@@ -150,24 +171,25 @@ def run_all(args: Arguments, warehouse: Warehouse) -> None:
 
 
 def compact(args: Arguments, warehouse: Warehouse) -> None:
-    """Fold a table's settled writes together, and print the folders that may now be expired."""
+    """Fold all of a table's writes together now, and print the folders that may be expired."""
     table = warehouse.table(layouts.BY_NAME[args.table])
-    table.compact(datetime.now(UTC) - timedelta(minutes=args.settled_minutes))
+    table.fold()
     for folder in table.superseded_folders():
         print(folder)
 
 
+def expire(args: Arguments, warehouse: Warehouse) -> None:
+    """Move old minute cells into the hourly archive, and print the folders that may be expired."""
+    for folder in intake.expire_cells(warehouse, args.days_to_keep):
+        print(folder)
+
+
 def show(args: Arguments, warehouse: Warehouse) -> None:
     """Print or export the current rows of a table."""
     table = warehouse.table(layouts.BY_NAME[args.table])
     _deliver(table.read_day(args.day) if args.day else table.read(), args)
 
 
-def alerts(args: Arguments, warehouse: Warehouse) -> None:
-    """Print or export what an alerting stream has found, up to its very last message."""
-    _deliver(ALERTS[args.job](warehouse), args)
-
-
 def query(args: Arguments, warehouse: Warehouse) -> None:
     """Print or export the result of a query on a folder of input tables."""
     _deliver(queries.catalog()[args.name](warehouse.spark, args.data), args)
@@ -202,17 +224,20 @@ def build_parser() -> argparse.ArgumentParser:
     sub = command(migrate, _warehouse, _source)
     sub.add_argument("--keep-packed", action="store_true", help="start the key-value table instead")
     command(uploads, _warehouse, _source)
+    command(correct_clocks, _warehouse, _source)
     command(adopt, _warehouse, _data)
-    command(examples, _warehouse, _data, _dump).add_argument("--export", help="folder for text")
-    command(train, _warehouse, _data, _dump, _as_of, _training)
+    sub = command(relocate, _warehouse, _data)
+    sub.add_argument("--model-folder", required=True, help="folder to copy the models to")
+    command(examples, _warehouse, _data, _store).add_argument("--export", help="folder for text")
+    command(train, _warehouse, _data, _store, _as_of, _training, _frame)
     command(register, _warehouse, _source, _gate)
-    command(forecast, _warehouse, _dump, _as_of)
-    command(evaluate, _warehouse, _dump, _gate)
+    command(forecast, _warehouse, _store, _as_of)
+    command(fallback, _warehouse, _data, _store, _as_of)
+    command(evaluate, _warehouse, _store, _gate)
     command(run_all, _warehouse, _topic, _data, _training)
-    sub = command(compact, _warehouse, _table)
-    sub.add_argument("--settled-minutes", type=int, default=60, help="longer than any write takes")
+    command(compact, _warehouse, _table)
+    command(expire, _warehouse).add_argument("--days-to-keep", type=int, default=2)
     command(show, _warehouse, _table, _output).add_argument("--day", type=date.fromisoformat)
-    command(alerts, _warehouse, _output).add_argument("job", choices=ALERTS)
     command(query, _data, _output).add_argument("name", choices=queries.catalog(), metavar="name")
     return parser
 
@@ -248,8 +273,18 @@ def _output(sub: argparse.ArgumentParser) -> None:
     sub.add_argument("--output", help="new folder to write all rows to, as Parquet")
 
 
-def _dump(sub: argparse.ArgumentParser) -> None:
-    sub.add_argument("--dump", help="read cells from this key-value dump instead of the series")
+def _store(sub: argparse.ArgumentParser) -> None:
+    instead = sub.add_mutually_exclusive_group()
+    instead.add_argument("--dump", help="read cells from this key-value dump, not from the series")
+    instead.add_argument("--packed", action="store_true", help="read the collector's packed store")
+
+
+def _frame(sub: argparse.ArgumentParser) -> None:
+    sub.add_argument("--step-minutes", type=int, default=FrameSpec.step // MINUTE)
+    sub.add_argument("--lags", type=int, default=FrameSpec.lags, help="steps in a frame")
+    sub.add_argument("--missing", type=float, default=FrameSpec.missing, help="filler for gaps")
+    sub.add_argument("--class-width", type=int, default=FrameSpec.class_width, help="in km/h")
+    sub.add_argument("--classes", type=int, default=FrameSpec.n_classes)
 
 
 def _as_of(sub: argparse.ArgumentParser) -> None:
@@ -268,6 +303,8 @@ def _gate(sub: argparse.ArgumentParser) -> None:
 def _training(sub: argparse.ArgumentParser) -> None:
     _gate(sub)
     sub.add_argument("--lookback-minutes", type=int, default=TrainingSpec.lookback // MINUTE)
+    sub.add_argument("--whole-history", action="store_true", help="ignore the lookback")
+    sub.add_argument("--model-folder", help="save models here as files, not in the warehouse")
     sub.add_argument("--chronological", action="store_true", help="hold out the newest examples")
     sub.add_argument("--fit-intercept", action="store_true")
     sub.add_argument("--penalty", type=float, default=FitSpec.penalty)
@@ -283,28 +320,31 @@ def _pace(args: Arguments) -> Pace:
 
 
 def _training_spec(args: Arguments) -> TrainingSpec:
+    frame = FrameSpec()
+    if "lags" in args:
+        step = args.step_minutes * MINUTE
+        frame = FrameSpec(step, args.lags, args.missing, args.class_width, args.classes)
     return TrainingSpec(
-        lookback=args.lookback_minutes * MINUTE,
+        lookback=None if args.whole_history else args.lookback_minutes * MINUTE,
+        frame=frame,
+        model_folder=args.model_folder,
         chronological=args.chronological,
         min_accuracy=args.min_accuracy,
         fit=FitSpec(args.fit_intercept, args.penalty),
     )
 
 
-def _cells(args: Arguments, warehouse: Warehouse, since: datetime | None = None) -> DataFrame:
+def _cell_store(args: Arguments, warehouse: Warehouse) -> CellStore:
     if args.dump:
-        return cells.unpack_cells(read_files(warehouse.spark, args.dump, "packed_cells"), since)
-    return warehouse.table(layouts.SERIES).read(since)
+        return Dump(read_files(warehouse.spark, args.dump, "packed_cells"))
+    return PackedStore(warehouse) if args.packed else Series(warehouse)
 
 
 def _now(args: Arguments, warehouse: Warehouse) -> datetime:
-    if args.as_of:
-        return args.as_of
-    if args.dump:
-        return cells.latest_packed_minute(read_files(warehouse.spark, args.dump, "packed_cells"))
-    if newest := warehouse.table(layouts.SERIES).latest_time():
-        return newest
-    raise SystemExit("the series is empty: run collect, backfill or migrate first")
+    now = args.as_of or _cell_store(args, warehouse).now()
+    if now == clock.EPOCH:
+        raise SystemExit("the series is empty: run collect, backfill or migrate first")
+    return now
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:

@@ -1,6 +1,7 @@
 """UTC time arithmetic on epoch seconds, so that the session's time zone never matters."""
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column
@@ -13,6 +14,51 @@ WEEK = 7 * DAY
 FIRST_MONDAY = 4 * DAY
 
 
+@dataclass(frozen=True)
+class Span:
+    """Some ``stretches`` of time, each from its first through its last epoch second."""
+
+    stretches: tuple[tuple[int, int], ...]
+
+    @classmethod
+    def of(cls, stretches: Iterable[tuple[int, int]]) -> "Span":
+        """The span of at least one stretch."""
+        return cls(tuple(sorted(map(tuple, stretches))))
+
+    @classmethod
+    def at(cls, moment: datetime) -> "Span":
+        """A single second."""
+        return cls.of([(to_seconds(moment), to_seconds(moment))])
+
+    @property
+    def first(self) -> datetime:
+        """The earliest time."""
+        return from_seconds(self.stretches[0][0])
+
+    @property
+    def last(self) -> datetime:
+        """The latest time."""
+        return from_seconds(max(last for _, last in self.stretches))
+
+    def hours(self) -> list[datetime]:
+        """The starts of the clock hours that the stretches touch."""
+        touched = {n for a, b in self.stretches for n in range(a // HOUR, b // HOUR + 1)}
+        return [from_seconds(number * HOUR) for number in sorted(touched)]
+
+    def widened(self, before: int = 0, after: int = 0) -> "Span":
+        """Every stretch begun some seconds earlier and ended some later."""
+        return Span.of((first - before, last + after) for first, last in self.stretches)
+
+    def aligned(self, length: int) -> "Span":
+        """Every stretch widened to whole periods of ``length`` seconds."""
+        return Span.of((a - a % length, b - b % length + length - 1) for a, b in self.stretches)
+
+    def bounds(self, ts: str) -> Column:
+        """Whether a column lies between the first and the last second, as a scan can test it."""
+        first, end = to_seconds(self.first), to_seconds(self.last) + 1
+        return F.expr(f"{ts} >= timestamp_seconds({first}) AND {ts} < timestamp_seconds({end})")
+
+
 def to_seconds(moment: datetime) -> int:
     """Epoch seconds of a zone-aware time."""
     return (moment - EPOCH) // timedelta(seconds=1)
@@ -33,12 +79,6 @@ def instant(moment: datetime) -> Column:
     return F.timestamp_seconds(F.lit(to_seconds(moment)))
 
 
-def is_one_of(ts: str, moments: Iterable[datetime]) -> Column:
-    """Whether a column holds one of some times. As SQL text, a long list costs one JVM call."""
-    listed = ", ".join(f"timestamp_seconds({to_seconds(moment)})" for moment in sorted(moments))
-    return F.expr(f"{ts} IN ({listed})")
-
-
 def period_index(ts: Column | str, length: int) -> Column:
     """The number of the epoch-aligned period that holds ``ts``."""
     return F.floor(F.unix_seconds(ts) / length)

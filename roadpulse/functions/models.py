@@ -1,13 +1,17 @@
 """Names, checks and the accuracy gate of saved classifiers, and the repeatable split."""
 
+from dataclasses import astuple
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.settings import MIN_ACCURACY, FrameSpec, TrainingSpec
 
-# The folder part of the path by which the registry knows a model.
+# The folder part of the path by which the registry knows a model that is kept as a table row.
 MODEL_FOLDER = "/roads/models"
+# How a model records the ``FrameSpec`` that it was trained with. Null stands for the default.
+FRAME_TYPE = "struct<step: int, lags: int, missing: double, class_width: int, n_classes: int>"
 
 
 def model_name(target_id: Column, as_of: Column) -> Column:
@@ -20,6 +24,11 @@ def model_path(target_id: Column, as_of: Column, folder: str = MODEL_FOLDER) ->
     return F.concat(F.lit(f"{folder}/"), model_name(target_id, as_of))
 
 
+def frame_record(spec: FrameSpec) -> Column:
+    """Frame settings as they are saved with a model."""
+    return F.struct(*map(F.lit, astuple(spec))).cast(FRAME_TYPE)
+
+
 def passes_gate(accuracy: Column, min_accuracy: float = MIN_ACCURACY) -> Column:
     """Whether accuracy is a number strictly above the gate. Spark ranks NaN above any number."""
     return accuracy.isNotNull() & ~F.isnan(accuracy) & (accuracy > min_accuracy)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roadpulse.settings import CLASS_WIDTH, JAM_SPEED, LAST_CONGESTED_CLASS, N_CLASSES
+from roadpulse.settings import CLASS_WIDTH, JAM_SPEED, N_CLASSES
 
 
 def mean_speed() -> Column:
@@ -37,6 +37,6 @@ def is_jammed(speed: Column) -> Column:
     return speed <= JAM_SPEED
 
 
-def is_congested(band: Column) -> Column:
+def is_congested(band: Column, width: int = CLASS_WIDTH) -> Column:
     """Whether a speed class is slow enough to hold jams."""
-    return band <= LAST_CONGESTED_CLASS
+    return band * width <= JAM_SPEED

@@ -24,12 +24,9 @@ class Ragged:
     def __getitem__(self, row: int) -> np.ndarray:
         return self.values[self.ends[row] - self.sizes[row] : self.ends[row]]
 
-    def stack(self, rows: np.ndarray, width: int | None = None, fill: int = 0) -> np.ndarray:
-        """The lists of ``rows`` as a matrix, filled up to ``width``."""
-        matrix = np.full((len(rows), width or self.sizes[rows].max()), fill, self.values.dtype)
-        for line, row in zip(matrix, rows):
-            line[: self.sizes[row]] = self[row]
-        return matrix
+    def stack(self, rows: np.ndarray) -> np.ndarray:
+        """The equally long lists of ``rows`` as a matrix."""
+        return np.stack([self[row] for row in rows])
 
 
 def alike(shapes: np.ndarray, at_once: Callable[[np.ndarray], int]) -> Iterator[np.ndarray]:

@@ -1,91 +1,86 @@
 """Speed-class models: one multinomial logistic regression per group of examples.
 
 The examples have ``label_ts``, ``label``, ``features`` and ``side``. Each group with both sides
-filled gives one row per setting: its key, ``n_train``, ``n_test`` and the columns of ``FIT``.
+filled gives one row per setting: its key and the columns of ``FIT``.
 
-``pyspark.ml`` runs a Spark job per iteration, which suits one large model but not a million small
-ones. So small groups are fitted side by side inside tasks, and only large ones are left to it.
+A group is cut into *chunks* of bounded size, and each Newton step adds up their sums. All groups
+and settings take a step in the same Spark job. A group of one chunk has nothing to add up, so it
+takes the very same steps without leaving its task.
 """
 
-from collections.abc import Sequence
+import pickle
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from roadpulse.learning import arrays, softmax
-from roadpulse.learning.large_classifier import FIT, evaluate_large, fit_large, labelled_vectors
+from roadpulse.operators.columns import numbers
+from roadpulse.operators.skew import salted_join
 from roadpulse.operators.splits import TEST, TRAIN
-from roadpulse.session import materialize, spread, together
+from roadpulse.session import materialize, spread
 from roadpulse.settings import N_CLASSES, FitSpec
 
-# The most feature values that one task holds for a group: 32 MB, or half a year of minutes.
-MAX_GROUP_VALUES = 4_000_000
-# Feature values fitted in one NumPy call; the working arrays then stay within the CPU's cache.
-_VALUES_AT_ONCE = 100_000
-# Groups are padded to a multiple of this many examples. As that depends on no other group, a model
-# is the same under any partitioning.
-_PADDING = 32
+# A fitted setting. The objective is the mean log loss on the training side plus the penalty;
+# both accuracies are on the test side, the second that of the commonest training label.
+FIT = (
+    "n_train long, n_test long, fit_intercept boolean, penalty double, "
+    "weights array<array<double>>, intercepts array<double>, train_objective double, "
+    "accuracy double, majority_accuracy double"
+)
+# Feature values in a chunk: 4 MB, or three weeks of a standard target's minutes.
+CHUNK_VALUES = 500_000
+# Sums are added up in a tree, this many in each node.
+_FAN_IN = 64
 
 
-def fit_targets(
-    examples: DataFrame, specs: Sequence[FitSpec], max_group_values: int = MAX_GROUP_VALUES
+def fit_groups(
+    examples: DataFrame,
+    key: str,
+    specs: Sequence[FitSpec],
+    n_classes: int = N_CLASSES,
+    chunk_values: int = CHUNK_VALUES,
 ) -> DataFrame:
-    """Fit targets of any size. ``examples`` is read more than once, so it should be stored."""
-    training, testing = F.col("side") == TRAIN, F.col("side") == TEST
-    large = (
-        examples.groupBy("target_id")
+    """Fit groups of any size. ``examples`` is read more than once, so it should be stored.
+
+    ``chunk_values`` changes a model no more than the order of a sum does.
+    """
+    training, n_slots = F.col("side") == TRAIN, F.size("features")
+    divided = materialize(
+        examples.groupBy(key)
         .agg(
-            F.sum(F.size("features")).alias("n_values"),
-            (F.bool_or(training) & F.bool_or(testing)).alias("trainable"),
+            F.ceil(F.sum(n_slots) / chunk_values).alias("n_chunks"),
+            F.max(n_slots).alias("n_slots"),
+            F.collect_set(F.when(training, F.col("label"))).alias("labels"),
+            (F.bool_or(training) & F.bool_or(F.col("side") == TEST)).alias("trainable"),
         )
-        .where(F.col("n_values") > max_group_values)
+        .where(F.col("n_chunks") > 1)
     )
-    large_groups = large.collect()
-    if not large_groups:
-        return fit_small_groups(examples, ["target_id"], specs)
-
-    def fit_alone(target_id: str) -> DataFrame:
-        vectors = materialize(labelled_vectors(examples.where(F.col("target_id") == target_id)))
-        fits = (evaluate_large(fit_large(vectors, spec), vectors) for spec in specs)
-        return reduce(DataFrame.union, fits).withColumn("target_id", F.lit(target_id))
-
-    small = fit_small_groups(examples.join(large, "target_id", "left_anti"), ["target_id"], specs)
-    alone = (partial(fit_alone, group.target_id) for group in large_groups if group.trainable)
-    return reduce(DataFrame.unionByName, together(examples.sparkSession, *alone), small)
+    if divided.isEmpty():
+        return fit_single_chunks(examples, [key], specs, n_classes)
+    undivided = fit_single_chunks(examples.join(divided, key, "left_anti"), [key], specs, n_classes)
+    return undivided.union(_fit_across(examples, divided.where("trainable"), key, specs, n_classes))
 
 
-def fit_small_groups(
-    examples: DataFrame, key: Sequence[str], specs: Sequence[FitSpec]
+def fit_single_chunks(
+    examples: DataFrame, key: Sequence[str], specs: Sequence[FitSpec], n_classes: int = N_CLASSES
 ) -> DataFrame:
     """Fit groups that are known to be small, such as a target's examples of one hour."""
-    fits_type = ArrayType(StructType.fromDDL(FIT))
-    arrow_type = to_arrow_type(fits_type)
-
-    @F.arrow_udf(fits_type)
-    def fit(x: pa.Array, y: pa.Array, test_x: pa.Array, test_y: pa.Array) -> pa.Array:
-        columns = map(arrays.Ragged.of, (x, y, test_x, test_y))
-        return pa.array(_fit_batch(*columns, specs), arrow_type)
-
-    example = F.struct("label_ts", "label", "features")
-    sides = [
-        F.sort_array(F.collect_list(F.when(F.col("side") == side, example))).alias(side)
-        for side in (TRAIN, TEST)
-    ]
-    train, test = F.col(TRAIN), F.col(TEST)
-    fits = fit(F.flatten(train.features), train.label, F.flatten(test.features), test.label)
-    sizes = [F.size(side).cast("long").alias(f"n_{side}") for side in (TRAIN, TEST)]
-    return (
-        spread(examples, *key)
-        .groupBy(*key)
-        .agg(*sides)
-        .where((F.size(TRAIN) > 0) & (F.size(TEST) > 0))
-        .select(*key, *sizes, F.inline_outer(fits))
-    )
+
+    def fit(row: dict, chunk: _Chunk) -> Iterator[dict]:
+        for spec in specs:
+            model = softmax.fit(chunk.x, chunk.y, n_classes, spec)
+            yield row | chunk.outcome(model).as_fit(model, spec)
+
+    chunks = _chunks(examples, key).where((F.size("y") > 0) & (F.size("test_y") > 0))
+    return _each_chunk(chunks, fit, f"{chunks.select(*key).schema.toDDL()}, {FIT}")
 
 
 def choose_best(fits: DataFrame) -> DataFrame:
@@ -96,41 +91,181 @@ def choose_best(fits: DataFrame) -> DataFrame:
     return fits.withColumn("chosen", F.row_number().over(ranking) == 1)
 
 
-def _fit_batch(
-    x: arrays.Ragged,
-    y: arrays.Ragged,
-    test_x: arrays.Ragged,
-    test_y: arrays.Ragged,
-    specs: Sequence[FitSpec],
-) -> list[list[dict]]:
-    fits = [[] for _ in y.sizes]
-    shapes = np.column_stack([-(-y.sizes // _PADDING) * _PADDING, x.sizes // y.sizes])
-    for rows in arrays.alike(shapes, lambda shape: _VALUES_AT_ONCE // shape.prod()):
-        length, width = shapes[rows[0]]
-        features = x.stack(rows, length * width).reshape(-1, length, width).mT
-        labels = y.stack(rows, length, fill=-1)
-        for spec in specs:
-            for row, *model in zip(rows, *softmax.fit(features, labels, N_CLASSES, spec)):
-                sides = (x[row], y[row]), (test_x[row], test_y[row])
-                fits[row].append(_evaluate(*model, *sides, spec))
-    return fits
-
-
-def _evaluate(
-    weights: np.ndarray, intercepts: np.ndarray, train: tuple, test: tuple, spec: FitSpec
-) -> dict:
-    train_scores, test_scores = (
-        softmax.class_scores(weights[None], intercepts[None], x.reshape(1, len(y), -1).mT)
-        for x, y in (train, test)
+def labelled_vectors(examples: DataFrame, n_classes: int = N_CLASSES) -> DataFrame:
+    """Examples as any ``pyspark.ml`` estimator takes them, classes that never occur included."""
+    classes = {"ml_attr": {"type": "nominal", "num_vals": n_classes}}
+    converted = examples.withColumns(
+        {"label": F.col("label").cast("double"), "features": array_to_vector("features")}
     )
-    labels, test_labels = train[1], test[1]
-    loss = softmax.log_losses(train_scores, labels[None]).mean()
-    return {
-        "fit_intercept": spec.fit_intercept,
-        "penalty": spec.penalty,
-        "weights": list(weights),
-        "intercepts": intercepts,
-        "train_objective": loss + spec.penalty / 2 * np.square(weights).sum(),
-        "accuracy": np.mean(test_scores[0].argmax(axis=0) == test_labels),
-        "majority_accuracy": np.mean(np.bincount(labels).argmax() == test_labels),
-    }
+    return converted.withMetadata("label", classes)
+
+
+class _Outcome(NamedTuple):
+    """How a finished model does on some examples."""
+
+    train_labels: np.ndarray
+    test_labels: np.ndarray
+    loss: float
+    n_correct: int
+
+    def plus(self, other: "_Outcome") -> "_Outcome":
+        return _Outcome(*map(np.add, self, other))
+
+    def as_fit(self, model: tuple[np.ndarray, np.ndarray], spec: FitSpec) -> dict:
+        weights, intercepts = model
+        n_train, n_test = self.train_labels.sum(), self.test_labels.sum()
+        return {
+            "n_train": n_train,
+            "n_test": n_test,
+            "fit_intercept": spec.fit_intercept,
+            "penalty": spec.penalty,
+            "weights": list(weights),
+            "intercepts": intercepts,
+            "train_objective": self.loss / n_train + spec.penalty / 2 * np.square(weights).sum(),
+            "accuracy": self.n_correct / n_test,
+            "majority_accuracy": self.test_labels[self.train_labels.argmax()] / n_test,
+        }
+
+
+class _Chunk(NamedTuple):
+    """Features ``(example, slot)`` and labels of both sides."""
+
+    x: np.ndarray
+    y: np.ndarray
+    test_x: np.ndarray
+    test_y: np.ndarray
+
+    def outcome(self, model: tuple[np.ndarray, np.ndarray]) -> _Outcome:
+        weights, intercepts = model
+        score = partial(softmax.class_scores, weights[None], intercepts[None])
+        return _Outcome(
+            np.bincount(self.y, minlength=len(weights)),
+            np.bincount(self.test_y, minlength=len(weights)),
+            softmax.log_losses(score(self.x.T[None]), self.y[None]).sum(),
+            np.sum(score(self.test_x.T[None])[0].argmax(axis=0) == self.test_y),
+        )
+
+
+def _fit_across(
+    examples: DataFrame, groups: DataFrame, key: str, specs: Sequence[FitSpec], n_classes: int
+) -> DataFrame:
+    """Fit groups of several chunks. The chunks stay where they are; searches and sums travel."""
+    key_type = examples.select(key).schema.toDDL()
+    searching = f"{key_type}, setting int, n_chunks long, search binary"
+
+    def start(group: dict) -> Iterator[dict]:
+        search = softmax.Search.start(group["labels"], n_classes, group["n_slots"])
+        state = {"search": pickle.dumps(vars(search))}
+        return (group | state | {"setting": setting} for setting in range(len(specs)))
+
+    def measure(row: dict, chunk: _Chunk) -> softmax.Sums:
+        return _search_in(row).measure(chunk.x, chunk.y, specs[row["setting"]])
+
+    def step(row: dict, sums: softmax.Sums) -> dict:
+        search = _search_in(row).advanced(sums, specs[row["setting"]])
+        return {"search": pickle.dumps(vars(search)), "finished": search.finished}
+
+    def judge(row: dict, chunk: _Chunk) -> _Outcome:
+        return chunk.outcome(_search_in(row).model())
+
+    def report(row: dict, outcome: _Outcome) -> dict:
+        return outcome.as_fit(_search_in(row).model(), specs[row["setting"]])
+
+    dealt = salted_join(examples, groups.select(key, "n_chunks"), [key], spread_by=["features"])
+    number = F.pmod(F.xxhash64("label_ts", "features"), F.col("n_chunks"))
+    chunks = _chunks(dealt.withColumn("chunk", number), [key, "chunk"]).persist()
+    summed = partial(_summed, chunks, key, groups.agg(F.max("n_chunks")).first()[0] or 1)
+    try:
+        going, finished = _each_row(groups, start, searching), []
+        while not (finished and going.isEmpty()):
+            stepped = summed(going, measure, softmax.Sums, step, f"{searching}, finished boolean")
+            finished.append(stepped.where("finished").drop("finished"))
+            going = stepped.where("NOT finished").drop("finished")
+        ended = reduce(DataFrame.union, finished)
+        return summed(ended, judge, _Outcome, report, f"{key_type}, {FIT}")
+    finally:
+        chunks.unpersist()
+
+
+def _summed(
+    chunks: DataFrame,
+    key: str,
+    most_chunks: int,
+    searches: DataFrame,
+    term: Callable[[dict, _Chunk], tuple],
+    kind: type,
+    conclude: Callable[[dict, tuple], dict],
+    schema: str,
+) -> DataFrame:
+    """For each search, ``conclude`` from the sum of a ``term`` of each chunk of its group."""
+    partial_sums = f"{searches.schema.toDDL()}, chunk long, sum binary"
+
+    def pass_on(_: dict, total: tuple) -> dict:
+        return {"sum": pickle.dumps(tuple(total))}
+
+    def add_up(terms: DataFrame, then: Callable, returns: str) -> DataFrame:
+        result = to_arrow_schema(StructType.fromDDL(returns))
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = None
+            for row in (row for batch in batches for row in batch.to_pylist()):
+                part = kind(*pickle.loads(row["sum"]))
+                total = total.plus(part) if total else part
+            yield pa.RecordBatch.from_pylist([row | then(row, total)], result)
+
+        nodes = terms.withColumn("chunk", F.floor(F.col("chunk") / _FAN_IN))
+        return nodes.groupBy(key, "setting", "chunk").applyInArrow(add, returns)
+
+    def measured(row: dict, chunk: _Chunk) -> list[dict]:
+        return [row | pass_on(row, term(row, chunk))]
+
+    visits = spread(searches.withColumn("chunk", numbers(0, F.col("n_chunks") - 1)), key, "chunk")
+    met = chunks.join(visits.hint("shuffle_hash"), [key, "chunk"])
+    terms = _each_chunk(met, measured, partial_sums)
+    while most_chunks > _FAN_IN:
+        terms, most_chunks = add_up(terms, pass_on, partial_sums), most_chunks / _FAN_IN
+    return materialize(add_up(terms, conclude, schema))
+
+
+def _search_in(row: dict) -> softmax.Search:
+    return softmax.Search(**pickle.loads(row["search"]))
+
+
+def _chunks(examples: DataFrame, key: Sequence[str]) -> DataFrame:
+    """One row per ``key`` with the fields of ``_Chunk``, flat and in an order of their own."""
+
+    def side(name: str) -> Column:
+        example = F.when(F.col("side") == name, F.struct("label_ts", "label", "features"))
+        return F.sort_array(F.collect_list(example)).alias(name)
+
+    train, test = F.col(TRAIN), F.col(TEST)
+    fields = F.flatten(train.features), train.label, F.flatten(test.features), test.label
+    sides = spread(examples, *key).groupBy(*key).agg(side(TRAIN), side(TEST))
+    return sides.select(*key, *fields).toDF(*key, *_Chunk._fields)
+
+
+def _each_chunk(chunks: DataFrame, action: Callable, schema: str) -> DataFrame:
+    """The rows that ``action`` gives for each chunk and the other columns of its row."""
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists, rows = [arrays.Ragged.of(batch[name]) for name in _Chunk._fields], []
+            for number, row in enumerate(batch.drop_columns(_Chunk._fields).to_pylist()):
+                x, y, test_x, test_y = (values[number] for values in lists)
+                shape = -1, (len(x) + len(test_x)) // (len(y) + len(test_y))
+                rows += action(row, _Chunk(x.reshape(shape), y, test_x.reshape(shape), test_y))
+            yield pa.RecordBatch.from_pylist(rows, result)
+
+    return chunks.mapInArrow(run, schema)
+
+
+def _each_row(rows: DataFrame, action: Callable, schema: str) -> DataFrame:
+    result = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            made = [new for row in batch.to_pylist() for new in action(row)]
+            yield pa.RecordBatch.from_pylist(made, result)
+
+    return rows.mapInArrow(run, schema)

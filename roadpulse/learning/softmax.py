@@ -1,33 +1,35 @@
 """The arithmetic of multinomial logistic regression that runs inside Spark tasks.
 
-One target's model is so small that NumPy's call overhead would outweigh its arithmetic, so every
-array has a leading axis of independent models. Features are ``(model, slot, example)``, weights
-``(model, class, slot)``, scores ``(model, class, example)``.
+There is one method, damped Newton steps, to which the scale of a feature does not matter: a fault
+code in the billions only costs more steps. All that it needs from the examples are sums, so they
+may lie in one task or in many.
 """
 
-from collections import deque
-from collections.abc import Callable
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 
 from roadpulse.settings import FitSpec
 
-# A speed above this comes from a fault code, and would dwarf the rest of its slot in the fast fit.
-# Where a penalty gives such a model a definite optimum, Newton's method goes on to find it, at a
-# cost that is cubic in the number of slots.
-_OUTLIER = 2000
-_NEWTON_SLOTS = 200
-_NEWTON_STEPS = 100
-
-_REMEMBERED_STEPS = 10
-_SUFFICIENT_DECREASE = 1e-4
-_TYPICAL_CLASS_VARIANCE = 0.1
-# Far lower scores would give subnormal probabilities, on which processors are very slow.
-_NEGLIGIBLE_SCORE = -30
+# A few dozen examples are usually separable, so without a penalty the path of the search decides
+# the model. Damping that fades slowly keeps that path from following the noise.
+_FIRST_DAMPING = 10.0
+_DAMPING_DECAY = 3.0
+# An intercept is damped as the weight of a constant speed of this many km/h would be.
+_TYPICAL_SPEED = 50.0
+_WALL_SCORE = 30.0
+_ROUNDING = 1e-12
+_LEAST_GAIN = 1e-17
+_WEIGHT_BITS = 32
 
 
 def class_scores(weights: np.ndarray, intercepts: np.ndarray, features: np.ndarray) -> np.ndarray:
-    """The score of every class. Unlike BLAS, ``einsum`` gives equal rows exactly equal scores."""
+    """Scores ``(model, class, example)`` of features ``(model, slot, example)``.
+
+    Unlike BLAS, ``einsum`` gives equal rows exactly equal scores.
+    """
     return np.einsum("mcs,mse->mce", weights, features) + intercepts[:, :, None]
 
 
@@ -43,138 +45,126 @@ def log_losses(scores: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return scores.max(axis=1) - of_label - np.log(top_probability(scores))
 
 
-def fit(
-    features: np.ndarray, labels: np.ndarray, n_classes: int, spec: FitSpec
-) -> tuple[np.ndarray, np.ndarray]:
-    """The weights and intercepts of each model. Padding has zero features and the label -1."""
-    real = labels >= 0
-    design = np.concatenate([features, real[:, None] * float(spec.fit_intercept)], axis=1)
-    is_label = labels[:, None, :] == np.arange(n_classes)[:, None]
-    penalty = np.diag([spec.penalty] * features.shape[1] + [0.0])
-    model = _quasi_newton(design, is_label, penalty, spec).astype("float64")
-    if spec.penalty and features.shape[1] <= _NEWTON_SLOTS:
-        for m in np.flatnonzero(features.max(axis=(1, 2)) > _OUTLIER):
-            model[m] = _newton(design[m][:, real[m]], is_label[m][:, real[m]], penalty, spec)
-    return model[:, :, :-1], model[:, :, -1] * spec.fit_intercept
-
-
-def _quasi_newton(
-    design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec
-) -> np.ndarray:
-    """Fit all models at once."""
-    share = is_label.sum(axis=1, keepdims=True) / is_label.sum(axis=(1, 2), keepdims=True)
-    basis = _preconditioner((design * share) @ design.mT, penalty)
-    # The problem is now well scaled, so single precision is enough, and it halves the work.
-    scaled = basis.mT @ design, basis.mT @ penalty @ basis, share, is_label
-    design, penalty, share, is_label = (array.astype("float32") for array in scaled)
-    weighted = np.ascontiguousarray((design * share).mT)
-    observed = is_label @ weighted
-
-    def objective(point: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        weights = point.reshape(observed.shape)
-        scores = weights @ design
+class Sums(NamedTuple):
+    """The loss of some examples after a move, and its derivatives there.
+
+    ``largest`` is their largest feature, and ``clear`` the share of the move that is free of walls.
+    """
+
+    largest: float
+    clear: float
+    n: int
+    loss: float
+    gradient: np.ndarray
+    hessian: np.ndarray
+
+    def plus(self, other: "Sums") -> "Sums":
+        """The sums over both sets of examples."""
+        extremes = max(self.largest, other.largest), min(self.clear, other.clear)
+        return Sums(*extremes, *map(np.add, self[2:], other[2:]))
+
+
+@dataclass(frozen=True)
+class Search:
+    """Where the fit of one model stands: at ``point``, about to try ``point + move``.
+
+    Classes without an example all end up alike, so they share one row of ``point``; ``row_of``
+    gives each class's row. The last column holds the intercepts.
+    """
+
+    row_of: np.ndarray
+    point: np.ndarray
+    move: np.ndarray
+    value: float = np.inf
+    damping: float = _FIRST_DAMPING
+    n_passes: int = 0
+    finished: bool = False
+
+    @classmethod
+    def start(cls, labels: Sequence[int], n_classes: int, n_slots: int) -> "Search":
+        """The search for a model whose training examples have these labels."""
+        seen = np.unique(labels)
+        row_of = np.full(n_classes, len(seen))
+        row_of[seen] = np.arange(len(seen))
+        zero = np.zeros((row_of.max() + 1, n_slots + 1))
+        return cls(row_of, zero, zero)
+
+    def measure(self, features: np.ndarray, labels: np.ndarray, spec: FitSpec) -> Sums:
+        """The sums of examples ``(example, slot)`` at the point on trial."""
+        (n_rows, width), n = self.point.shape, len(labels)
+        design = np.column_stack([features, np.full(n, float(spec.fit_intercept))])
+        scores, change = design @ self.point.T, design @ self.move.T
+        clear = _share_before_wall(scores, change)
+        scores += change + np.log(np.bincount(self.row_of))
         scores -= scores.max(axis=1, keepdims=True)
-        of_label = np.einsum("mce,mce->me", scores, is_label)[:, None]
-        np.exp(np.maximum(scores, _NEGLIGIBLE_SCORE, out=scores), out=scores)
-        total = scores.sum(axis=1, keepdims=True)
-        scores *= 1 / total
-        shrinkage = weights @ penalty
-        value = ((np.log(total) - of_label) * share).sum(axis=(1, 2))
-        value += (weights * shrinkage).sum(axis=(1, 2)) / 2
-        return value, (scores @ weighted - observed + shrinkage).reshape(point.shape)
-
-    best = _minimize(objective, np.zeros((len(design), observed[0].size), "float32"), spec)
-    # Rounding makes classes that the data cannot tell apart exactly equal, so that the lowest of
-    # them wins wherever the model is scored.
-    return (best.reshape(observed.shape) @ basis.mT).astype("float32")
-
-
-def _newton(
-    design: np.ndarray, is_label: np.ndarray, penalty: np.ndarray, spec: FitSpec
-) -> np.ndarray:
-    """Fit one model with its exact curvature, to which the scale of a feature does not matter."""
-    n_classes, n = is_label.shape
-    same_class = np.kron(np.eye(n_classes), np.ones(penalty.shape))
-    ridge = np.tile(np.diag(penalty), n_classes)
-
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        scores = point.reshape(n_classes, -1) @ design
-        scores -= scores.max(axis=0)
-        logs = scores - np.logaddexp.reduce(scores)
-        return ridge @ point**2 / 2 - logs[is_label].mean(), np.exp(logs)
-
-    point = np.zeros(len(ridge))
-    for _ in range(min(spec.max_iterations, _NEWTON_STEPS)):
-        value, chances = objective(point)
-        gradient = ((chances - is_label) @ design.T).ravel() / n + ridge * point
-        spread = (chances[:, None] * design).reshape(-1, n)
-        own = np.tile(spread @ design.T, n_classes) * same_class / n
-        scale = (np.diag(own) + ridge + 1e-9) ** -0.5
-        hessian = (own - spread @ spread.T / n + np.diag(ridge + 1e-9)) * np.outer(scale, scale)
-        bends, axes = np.linalg.eigh(hessian)
-        move = -scale * (axes @ (scale * gradient @ axes / np.maximum(bends, 1e-13)))
+        chances, own = np.exp(scores), (np.arange(n), self.row_of[labels])
+        totals = chances.sum(axis=1, keepdims=True)
+        chances /= totals
+        # One minus a chance is always taken as the sum of the others, which stays exact near one.
+        spread = (chances[:, :, None] * design[:, None, :]).reshape(n, self.point.size)
+        hessian, rows = -(spread.T @ spread).reshape(n_rows, width, n_rows, width), range(n_rows)
+        hessian[rows, :, rows] = 0
+        hessian[rows, :, rows] = -hessian.sum(axis=2)
+        chances[own] = 0
+        chances[own] = -chances.sum(axis=1)
+        loss = np.log(totals).sum() - scores[own].sum()
+        derivatives = chances.T @ design, hessian.reshape(self.point.size, -1)
+        return Sums(np.abs(design).max(initial=1), clear, n, loss, *derivatives)
+
+    def advanced(self, sums: Sums, spec: FitSpec) -> "Search":
+        """The next state, given the sums of all examples: a new step, or a failed one cut short."""
+        copies, is_weight = np.bincount(self.row_of)[:, None], np.ones(self.point.shape[1])
+        is_weight[-1] = 0
+        trial, ridge = self.point + self.move, spec.penalty * copies * is_weight
+        value = sums.loss / sums.n + (ridge * trial**2).sum() / 2
+        n_passes = self.n_passes + 1
+        spent = n_passes >= spec.max_iterations
+        if not value <= self.value + _ROUNDING:
+            shorter = self.move * (sums.clear if sums.clear < 1 else 0.5)
+            return replace(self, move=shorter, n_passes=n_passes, finished=spent)
+
+        gradient = (sums.gradient / sums.n + ridge * trial).ravel()
+        damping = self.damping * copies * np.maximum(is_weight, _TYPICAL_SPEED**-2)
+        scale = (sums.hessian.diagonal() / sums.n + (ridge + damping).ravel()) ** -0.5
+        system = sums.hessian * (scale / sums.n) * scale[:, None]
+        np.fill_diagonal(system, 1 + _ROUNDING)
+        move = -scale * np.linalg.solve(system, scale * gradient)
         # Until an outlier is fitted, it hides the gains to be had in proportion to its size.
-        if -gradient @ move < spec.tolerance / design.max():
-            break
-        while objective(point + move)[0] > value + 1e-12:
-            move /= 2
-        point += move
-    return point.reshape(n_classes, -1)
+        negligible = max(spec.tolerance / sums.largest, _LEAST_GAIN)
+        settled = -gradient @ move < negligible or value < spec.tolerance
+        faded = max(self.damping / _DAMPING_DECAY, _ROUNDING)
+        move = move.reshape(trial.shape)
+        return Search(self.row_of, trial, move, value, faded, n_passes, bool(spent or settled))
 
+    def model(self) -> tuple[np.ndarray, np.ndarray]:
+        """The weights and intercepts of all classes.
 
-def _preconditioner(moments: np.ndarray, penalty: np.ndarray) -> np.ndarray:
-    """Coordinates in which the objective is about equally curved in all directions.
+        They are rounded, so that classes which tie on a frame are either exactly equal or apart
+        by more than the order of a sum can change. The same class then wins wherever it is scored.
+        """
+        fractions, exponents = np.frexp(self.point[self.row_of])
+        rounded = np.ldexp(np.round(np.ldexp(fractions, _WEIGHT_BITS)), exponents - _WEIGHT_BITS)
+        return rounded[:, :-1], rounded[:, -1]
 
-    Without a penalty, weak directions are hardly stretched. A few dozen examples are usually
-    separable, so the path of the search decides the model, and it should not follow the noise.
-    """
-    curvature = _TYPICAL_CLASS_VARIANCE * moments + penalty
-    diagonal = np.diagonal(curvature, axis1=1, axis2=2)
-    scale = np.where(diagonal > 0, diagonal, np.inf)[:, :, None] ** -0.5
-    values, vectors = np.linalg.eigh(scale * curvature * scale.mT)
-    damping = 1e-3 if penalty.any() else 3.0
-    return scale * vectors / np.sqrt(values + damping)[:, None, :]
-
-
-def _minimize(
-    objective: Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]],
-    point: np.ndarray,
-    spec: FitSpec,
-) -> np.ndarray:
-    """L-BFGS on every row of ``point`` at once.
-
-    A row whose step fails tries a shorter one, and a row stops once its remembered steps have on
-    average gained less than the tolerance.
+
+def _share_before_wall(scores: np.ndarray, change: np.ndarray) -> float:
+    """How much of a move can be made until a class from far behind closes in on the leader.
+
+    Such a class adds no curvature, so a Newton step runs into it blindly, and with an outlier it
+    acts like a wall. The search stops just short, where the next step will feel it.
     """
-    value, gradient = objective(point)
-    history, values = deque(maxlen=_REMEMBERED_STEPS), deque([np.inf], maxlen=_REMEMBERED_STEPS)
-    scale, step = np.ones((2, len(point)), point.dtype)
-    for _ in range(spec.max_iterations):
-        move = -step[:, None] * _inverse_curvature_times(gradient, history, scale)
-        new_value, new_gradient = objective(point + move)
-        accepted = new_value <= value + _SUFFICIENT_DECREASE * np.vecdot(move, gradient)
-        change = new_gradient - gradient
-        bend = np.vecdot(move, change)
-        usable = accepted & (bend > 1e-20)
-        history.append((move, change, np.divide(1, bend, out=np.zeros_like(bend), where=usable)))
-        np.divide(bend, np.vecdot(change, change), out=scale, where=usable)
-        point = np.where(accepted[:, None], point + move, point)
-        gradient = np.where(accepted[:, None], new_gradient, gradient)
-        value = np.where(accepted, new_value, value)
-        settled = (step == 0) | (values[0] - value <= _REMEMBERED_STEPS * spec.tolerance)
-        values.append(value)
-        step = np.where(settled, 0, np.where(accepted, 1, step / 4))
-        if not step.any():
-            break
-    return point
-
-
-def _inverse_curvature_times(gradient: np.ndarray, history: deque, scale: np.ndarray) -> np.ndarray:
-    direction, amounts = gradient.copy(), []
-    for move, change, weight in reversed(history):
-        amounts.append(weight * np.vecdot(move, direction))
-        direction -= amounts[-1][:, None] * change
-    direction *= scale[:, None]
-    for move, change, weight in history:
-        direction += (amounts.pop() - weight * np.vecdot(change, direction))[:, None] * move
-    return direction
+    leader = np.arange(len(scores)), scores.argmax(axis=1)
+    gaps, gains = scores[leader][:, None] - scores, change - change[leader][:, None]
+    overtakes = gains > np.maximum(gaps, _WALL_SCORE)
+    room = gaps[overtakes] - np.log(gains[overtakes])
+    return (room / gains[overtakes])[room > 1].min(initial=1)
+
+
+def fit(
+    features: np.ndarray, labels: np.ndarray, n_classes: int, spec: FitSpec
+) -> tuple[np.ndarray, np.ndarray]:
+    """The whole search, on examples that are all at hand."""
+    search = Search.start(labels, n_classes, features.shape[1])
+    while not search.finished:
+        search = search.advanced(search.measure(features, labels, spec), spec)
+    return search.model()

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock, packing
-from roadpulse.functions.speeds import mean_speed, speed_class
+from roadpulse.functions.speeds import is_jammed, mean_speed, speed_class
 from roadpulse.operators.columns import computed_once
 from roadpulse.settings import DAY, HOUR, MINUTE
 
@@ -46,11 +46,16 @@ def malformed_cells(packed: DataFrame) -> DataFrame:
 
 def pack_cells(cells: DataFrame) -> DataFrame:
     """Cells in key-value form."""
-    return cells.select(
-        packing.pack_key(F.col("monitor_id"), F.col("minute_ts")).alias("hash_key"),
-        clock.minute_digits("minute_ts").alias("hash_field"),
-        packing.pack_value(F.col("speed_sum"), F.col("vehicle_count")).alias("hash_value"),
-    )
+    return cells.withColumns(packed_columns()).select(*PACKED_COLUMNS)
+
+
+def packed_columns() -> dict[str, Column]:
+    """The key, field and value of a cell."""
+    return {
+        "hash_key": packing.pack_key(F.col("monitor_id"), F.col("minute_ts")),
+        "hash_field": clock.minute_digits("minute_ts"),
+        "hash_value": packing.pack_value(F.col("speed_sum"), F.col("vehicle_count")),
+    }
 
 
 def with_packed_minute(packed: DataFrame) -> DataFrame:
@@ -81,9 +86,30 @@ def hourly_counts(cells: DataFrame, *by: Column) -> DataFrame:
     )
 
 
-def between(cells: DataFrame, first: datetime, last: datetime) -> DataFrame:
-    """The cells from the minute ``first`` through the minute ``last``."""
-    return cells.where(F.col("minute_ts").between(clock.instant(first), clock.instant(last)))
+def hourly_totals(cells: DataFrame) -> DataFrame:
+    """Distinct cells summed per monitor and ``hour_start``, with a ``fingerprint`` of each hour."""
+    return cells.groupBy("monitor_id", clock.period_start("minute_ts", HOUR).alias("hour_start")).agg(
+        *_totals(),
+        F.count("*").alias("n_cells"),
+        F.count_if(is_jammed(mean_speed())).alias("n_jammed"),
+        F.bit_xor(F.xxhash64(*CELL_COLUMNS)).alias("fingerprint"),
+    )
+
+
+def in_steps(cells: DataFrame, step: int) -> DataFrame:
+    """Minute cells summed into steps of whole minutes, each named by its first as ``minute_ts``."""
+    if step % MINUTE:
+        raise ValueError(f"minute cells cannot be cut into steps of {step} s")
+    if step == MINUTE:
+        return cells
+    start = clock.period_start("minute_ts", step).alias("minute_ts")
+    return distinct_cells(cells).groupBy("monitor_id", start).agg(*_totals())
+
+
+def between(cells: DataFrame, first: datetime | None, last: datetime) -> DataFrame:
+    """The cells from the minute ``first``, if one is given, through the minute ``last``."""
+    cells = cells.where(F.col("minute_ts") <= clock.instant(last))
+    return cells.where(F.col("minute_ts") >= clock.instant(first)) if first else cells
 
 
 def latest_minute(cells: DataFrame) -> datetime:
@@ -99,6 +125,10 @@ def latest_packed_minute(packed: DataFrame) -> datetime:
     return latest if latest != clock.EPOCH else latest_minute(unpack_cells(packed))
 
 
+def _totals() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("speed_sum", "vehicle_count")]
+
+
 def _packed_since(since: datetime) -> Column:
     """Keys and fields sort by time, so plain comparisons let the scan skip older rows."""
     moment = since.astimezone(UTC)

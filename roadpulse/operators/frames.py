@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import mean_speed, speed_class
-from roadpulse.operators.cells import between
+from roadpulse.operators.cells import between, in_steps
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.skew import hot_keys, salted_join
 from roadpulse.session import materialize, spread
@@ -81,8 +81,9 @@ class Strips:
         return self.rows.toDF("target_id", "block", "own")
 
     def of_targets(self, owners: DataFrame) -> DataFrame:
-        """Each row of ``owners`` once per ``block`` of its target, whose strip is ``own``."""
-        return owners.join(self.as_own(), "target_id")
+        """Each row of ``owners`` with its target's strip as ``own``, for its ``block`` or all."""
+        key = [name for name in ("target_id", "block") if name in owners.columns]
+        return owners.join(self.as_own(), key)
 
     def beside(self, requests: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
         """Add the ``strip`` of each row's ``monitor_id`` and ``block``; null if there is none."""
@@ -141,14 +142,17 @@ def build_examples(
     cells: DataFrame,
     spec: FrameSpec = FrameSpec(),
     block_steps: int = BLOCK_STEPS,
+    hubs: DataFrame | None = None,
 ) -> DataFrame:
     """One example per cell of a target: its class as ``label`` and its frame as ``features``.
 
-    ``mean_speed`` is the speed behind the label.
+    ``mean_speed`` is the speed behind the label. If ``lists`` has a column ``block``, only those
+    blocks are built. A caller that builds again and again can work out ``hubs_of(lists)`` once.
     """
     strips = Strips.of(cells, spec.lags, spec.step, block_steps)
-    owners = lists.select("target_id", "input_ids")
-    blocks = strips.gathered(strips.of_targets(owners), ["target_id"], hubs_of(lists))
+    owners = lists.select(*(c for c in ("target_id", "block", "input_ids") if c in lists.columns))
+    hubs = hubs_of(lists) if hubs is None else hubs
+    blocks = strips.gathered(strips.of_targets(owners), ["target_id"], hubs)
     width = F.col("width")
 
     def speeds_at(place: Column) -> Column:
@@ -168,13 +172,14 @@ def build_examples(
 def examples_between(
     lists: DataFrame,
     cells: DataFrame,
-    first: datetime,
+    first: datetime | None,
     last: datetime,
     spec: FrameSpec = FrameSpec(),
 ) -> DataFrame:
-    """The examples labelled from ``first`` through ``last``, reading only the cells they need."""
-    examples = build_examples(lists, between(cells, first - spec.reach, last), spec)
-    return examples.where(F.col("label_ts") >= clock.instant(first))
+    """The examples labelled from ``first`` through ``last``, from the minute cells they need."""
+    needed = in_steps(between(cells, first and first - spec.reach, last), spec.step)
+    examples = build_examples(lists, needed, spec)
+    return examples.where(F.col("label_ts") >= clock.instant(first)) if first else examples
 
 
 def explain_slots(

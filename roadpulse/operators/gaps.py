@@ -7,6 +7,7 @@ from roadpulse.functions import clock
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import Strips
 from roadpulse.operators.ordered import row_count, with_running
+from roadpulse.operators.skew import hot_keys, salted_join
 from roadpulse.session import materialize
 from roadpulse.settings import DAY, MINUTE
 
@@ -27,20 +28,18 @@ def outages(cells: DataFrame, min_live_minutes: int = 3) -> DataFrame:
     numbered = with_running(live.distinct(), ["all"], F.col("day"), ["minute"], {"n": row_count()})
     live_numbers = materialize(numbered.select("minute", "n"))
     last_seen, back = F.col("last_seen"), F.col("back")
-    return (
-        _successive_minutes(days)
-        .where(back - last_seen > max(min_live_minutes, 1))
-        .join(live_numbers.toDF("last_seen", "n_at_start"), "last_seen")
-        .join(live_numbers.toDF("back", "n_at_end"), "back")
-        .select(
-            "monitor_id",
-            F.timestamp_seconds((last_seen + 1) * MINUTE).alias("gap_start"),
-            F.timestamp_seconds((back - 1) * MINUTE).alias("gap_end"),
-            (back - last_seen - 1).alias("missing_minutes"),
-            (F.col("n_at_end") - F.col("n_at_start") - 1).alias("live_minutes"),
-        )
-        .where(F.col("live_minutes") >= min_live_minutes)
-    )
+    gaps = materialize(_successive_minutes(days).where(back - last_seen > max(min_live_minutes, 1)))
+    # When the whole network pauses, every monitor's gap has the same two ends.
+    for end, hot in [(end, hot_keys(gaps, end)) for end in ("last_seen", "back")]:
+        numbers_at = live_numbers.toDF(end, f"n_at_{end}")
+        gaps = salted_join(gaps, numbers_at, [end], spread_by=["monitor_id"], hot=hot)
+    return gaps.select(
+        "monitor_id",
+        F.timestamp_seconds((last_seen + 1) * MINUTE).alias("gap_start"),
+        F.timestamp_seconds((back - 1) * MINUTE).alias("gap_end"),
+        (back - last_seen - 1).alias("missing_minutes"),
+        (F.col("n_at_back") - F.col("n_at_last_seen") - 1).alias("live_minutes"),
+    ).where(F.col("live_minutes") >= min_live_minutes)
 
 
 def interpolate(cells: DataFrame, max_gap: int = 3) -> DataFrame:

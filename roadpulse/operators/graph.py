@@ -4,13 +4,12 @@ Roads are long chains, on which passing labels one link per Spark job would take
 Both algorithms here settle all they can inside each partition and shuffle only what crosses one.
 """
 
-import heapq
 import math
-from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -132,34 +131,40 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _regions(edges: DataFrame, edges_per_task: int) -> DataFrame:
-    """Edges with a ``region``. Only components too large for one task span several."""
+    """Edges with a ``region``: even cuts of one order, whatever the sizes of the components."""
     edges = materialize(_undirected(edges))
     lineage = collapse(edges, edges_per_task).withColumnRenamed("node", "a")
-    placed = salted_join(edges, lineage, ["a"], spread_by=["b"])
-    placed = materialize(placed.withColumn("top", F.col("ancestors")[0]))
-    sized = salted_join(placed, placed.groupBy("top").count(), ["top"], spread_by=["a", "b"])
-    # Nodes with the same ancestors lie close together, whatever their ids.
-    within = F.when(F.col("count") > edges_per_task, F.struct("ancestors", "a", "b"))
+    placed = materialize(salted_join(edges, lineage, ["a"], spread_by=["b"]))
     n_regions = max(task_count(edges.sparkSession), math.ceil(edges.count() / edges_per_task))
-    ranged = sized.repartitionByRange(n_regions, "top", within)
+    # Nodes with the same ancestors lie close together, whatever their ids.
+    ranged = placed.repartitionByRange(n_regions, "ancestors", "a", "b")
     return materialize(ranged.select(F.spark_partition_id().alias("region"), "a", "b"))
 
 
 def _search_region(edges: pa.Table, offers: pa.Table) -> pa.Table:
-    """Dijkstra's search of one region, from nodes that are offered at known distances."""
-    neighbours = defaultdict(list)
-    for a, b in zip(edges["a"].to_pylist(), edges["b"].to_pylist()):
-        neighbours[a].append(b)
-        neighbours[b].append(a)
-    queue = sorted(zip(*(offers[name].to_pylist() for name in ("hops", "source", "node"))))
-    reached = {}
-    while queue:
-        hops, source, node = heapq.heappop(queue)
-        if node not in reached:
-            reached[node] = {"node": node, "hops": hops, "source": source}
-            for neighbour in neighbours[node]:
-                if neighbour not in reached:
-                    heapq.heappush(queue, (hops + 1, source, neighbour))
-    text = edges.schema.field("a").type
-    schema = pa.schema({"node": text, "hops": pa.int64(), "source": text})
-    return pa.Table.from_pylist(list(reached.values()), schema)
+    """Spread out through one region, a whole frontier at a time, from nodes at known distances.
+
+    A node's label holds its hops above the rank of its source, so the least label is the answer.
+    """
+    nodes = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).unique()
+    sources = offers["source"].unique().sort()
+    a, b, frontier = (
+        pc.index_in(ids, nodes).to_numpy() for ids in (edges["a"], edges["b"], offers["node"])
+    )
+    tails = np.concatenate([a, b])
+    heads = np.concatenate([b, a])[np.argsort(tails)]
+    degrees = np.bincount(tails, minlength=len(nodes))
+    list_ends, hop, unreached = np.cumsum(degrees), max(len(sources), 1), np.iinfo("int64").max
+    labels = np.full(len(nodes), unreached)
+    ranks = pc.index_in(offers["source"], sources).to_numpy()
+    np.minimum.at(labels, frontier, offers["hops"].to_numpy().astype("int64") * hop + ranks)
+    while len(frontier):
+        sizes = degrees[frontier]
+        places = np.repeat(list_ends[frontier] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
+        neighbours, proposed = heads[places], np.repeat(labels[frontier] + hop, sizes)
+        closer = proposed < labels[neighbours]
+        np.minimum.at(labels, neighbours[closer], proposed[closer])
+        frontier = np.unique(neighbours[closer])
+    reached = labels < unreached
+    hops, ranks = np.divmod(labels[reached], hop)
+    return pa.table({"node": nodes.filter(reached), "hops": hops, "source": sources.take(ranks)})

@@ -5,7 +5,7 @@ A DataFrame of *models* has ``target_id``, ``model_path``, ``input_ids``, ``weig
 is not limited by what can be broadcast. A model always reads its own ``input_ids``.
 """
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 from functools import reduce
 
@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import class_midpoint, is_congested, speed_class
 from roadpulse.learning import arrays, softmax
-from roadpulse.operators.cells import CELL_COLUMNS, between
+from roadpulse.operators.cells import CELL_COLUMNS, between, in_steps
 from roadpulse.operators.columns import numbers
 from roadpulse.operators.frames import BLOCK_STEPS, Strips, hubs_of
 from roadpulse.operators.registry import serving_stretches, with_models
 from roadpulse.operators.skew import salted_join
 from roadpulse.session import materialize, together
-from roadpulse.settings import MINUTE, N_CLASSES, FrameSpec
+from roadpulse.settings import MINUTE, FrameSpec
 
 ONE_MINUTE = timedelta(seconds=MINUTE)
 
@@ -55,33 +55,77 @@ def score_as_served(registry: DataFrame, saved: DataFrame, strips: Strips) -> Da
     return scored.where(_in_stretch())
 
 
+def outage_impact(models: DataFrame, cells: DataFrame) -> DataFrame:
+    """Per model and input monitor: its hits over all history, and those had the monitor been silent.
+
+    A block's frames are gathered once and scored for every input in the same task.
+    """
+    strips, counts = Strips.of(cells), ("n_scored", "n_correct", "n_correct_without", "n_changed")
+    length = strips.length
+
+    @F.arrow_udf("array<array<long>>")
+    def count(*columns: pa.Array) -> pa.Array:
+        return _count_outages(*map(arrays.Ragged.of, columns), length)
+
+    listed = F.col("input_ids")
+    first_places = F.transform(listed, lambda id_: F.coalesce(F.array_position(listed, id_), F.lit(0)))
+    own = F.slice("own", strips.lead + 1, strips.block_steps)
+    labels = F.transform(own, lambda speed: F.coalesce(speed_class(speed), F.lit(-1)))
+    tallies = count(*_model_columns(FrameSpec()), first_places, labels).alias("tallies")
+    totals = (
+        strips.gathered(strips.of_targets(models), ["target_id"], hubs_of(models))
+        .select("target_id", listed, tallies)
+        .select("target_id", listed, F.explode_outer("tallies").alias("tally"))
+        .groupBy("target_id", listed[F.col("tally")[0].cast("int") - 1].alias("monitor_id"))
+        .agg(*(F.sum(F.col("tally")[n]).alias(name) for n, name in enumerate(counts, 1)))
+    )
+    inputs = F.explode(F.array_distinct(F.array_compact(listed))).alias("monitor_id")
+    drop = F.try_divide(F.col("n_correct") - F.col("n_correct_without"), "n_scored")
+    every = models.select("target_id", inputs).join(totals, ["target_id", "monitor_id"], "left")
+    return every.fillna(0).withColumn("accuracy_drop", drop)
+
+
 def forecast(
     models: DataFrame,
     cells: DataFrame,
-    minutes: Collection[datetime],
+    start: datetime,
     hubs: DataFrame | None = None,
+    spec: FrameSpec = FrameSpec(),
 ) -> DataFrame:
-    """Each model's forecast for each of ``minutes``, from the cells before that minute.
+    """Each model's forecast for the step that begins at ``start``, from the minute cells before.
 
-    ``fresh`` tells whether any of the model's inputs has a cell in the minute just before. A caller
-    that forecasts again and again can work out ``hubs_of(models)`` once.
+    A caller that forecasts again and again can work out ``hubs_of(models)`` once.
     """
-    strips = _strips_for(cells, minutes)
-    blocks = models.withColumn("block", _blocks_holding(minutes, strips))
-    predicted = _predicted(strips, blocks, ["target_id"], hubs_of(models) if hubs is None else hubs)
-    return _forecasts(_each_minute(predicted, strips, minutes))
+    steps = in_steps(between(cells, start - spec.reach, start - ONE_MINUTE), spec.step)
+    blocks = models.withColumn("block", F.lit(clock.to_seconds(start) // spec.step).cast("long"))
+    strips = Strips.of(steps, spec.lags, spec.step, block_steps=1)
+    return forecast_blocks(blocks, strips, hubs_of(models) if hubs is None else hubs, spec)
 
 
-def forecast_as_served(
-    registry: DataFrame, saved: DataFrame, cells: DataFrame, minutes: Collection[datetime]
+def forecast_blocks(
+    blocks: DataFrame, strips: Strips, hubs: DataFrame, spec: FrameSpec = FrameSpec()
 ) -> DataFrame:
-    """``forecast`` with the model that is registered for each of ``minutes``."""
-    strips = _strips_for(cells, minutes)
-    targets = registry.select("target_id").distinct()
-    blocks = targets.withColumn("block", _blocks_holding(minutes, strips))
-    stretches = with_models(serving_stretches(registry, blocks, strips.block_steps), saved)
-    predicted = _predicted(strips, stretches, ["target_id", "first_offset"], hubs_of(saved))
-    return _forecasts(_each_minute(predicted, strips, minutes).where(_in_stretch()))
+    """The forecasts of models for the steps of their ``block``.
+
+    Rows with a ``first_offset`` and an ``end_offset`` cover only that stretch. ``fresh`` tells
+    whether any of the model's inputs has a cell in the step just before.
+    """
+    if "first_offset" not in blocks.columns:
+        blocks = blocks.withColumns({"first_offset": F.lit(0), "end_offset": F.lit(strips.block_steps)})
+    return (
+        _predicted(strips, blocks, ["target_id", "first_offset"], hubs, spec)
+        .select("*", F.posexplode_outer("outcomes").alias("offset", "outcome"))
+        .where(_in_stretch())
+        .select(
+            "target_id",
+            strips.step_start().alias("forecast_ts"),
+            "model_path",
+            F.col("outcome.prediction").alias("predicted_class"),
+            is_congested(F.col("outcome.prediction"), spec.class_width).alias("congested"),
+            "outcome.n_missing",
+            "outcome.fresh",
+        )
+    )
 
 
 def forecast_ahead(
@@ -107,7 +151,7 @@ def forecast_ahead(
     )
     steps = []
     for ahead in range(1, horizon + 1):
-        step = materialize(forecast(models, known, [now + ahead * ONE_MINUTE], hubs))
+        step = materialize(forecast(models, known, now + ahead * ONE_MINUTE, hubs))
         speed = class_midpoint(F.col("predicted_class"))
         known = known.union(step.select("target_id", "forecast_ts", speed, F.lit(1)))
         steps.append(step.withColumn("minutes_ahead", F.lit(ahead)))
@@ -116,36 +160,6 @@ def forecast_ahead(
     )
 
 
-def _strips_for(cells: DataFrame, minutes: Collection[datetime]) -> Strips:
-    needed = between(cells, min(minutes) - FrameSpec().reach, max(minutes) - ONE_MINUTE)
-    return Strips.of(needed, block_steps=min(len(minutes), BLOCK_STEPS))
-
-
-def _blocks_holding(minutes: Collection[datetime], strips: Strips) -> Column:
-    blocks = {clock.to_seconds(minute) // (MINUTE * strips.block_steps) for minute in minutes}
-    return F.explode(F.lit(sorted(blocks)).cast("array<long>"))
-
-
-def _each_minute(predicted: DataFrame, strips: Strips, minutes: Collection[datetime]) -> DataFrame:
-    return (
-        predicted.select("*", F.posexplode_outer("outcomes").alias("offset", "outcome"))
-        .withColumn("forecast_ts", strips.step_start())
-        .where(clock.is_one_of("forecast_ts", minutes))
-    )
-
-
-def _forecasts(rows: DataFrame) -> DataFrame:
-    return rows.select(
-        "target_id",
-        "forecast_ts",
-        "model_path",
-        F.col("outcome.prediction").alias("predicted_class"),
-        is_congested(F.col("outcome.prediction")).alias("congested"),
-        "outcome.n_missing",
-        "outcome.fresh",
-    )
-
-
 def _in_stretch() -> Column:
     return (F.col("offset") >= F.col("first_offset")) & (F.col("offset") < F.col("end_offset"))
 
@@ -165,22 +179,65 @@ def _scored_cells(
     return scored.drop("own", "outcomes", "minute_ts")
 
 
-def _predicted(strips: Strips, blocks: DataFrame, key: Sequence[str], hubs: DataFrame) -> DataFrame:
+def _predicted(
+    strips: Strips,
+    blocks: DataFrame,
+    key: Sequence[str],
+    hubs: DataFrame,
+    spec: FrameSpec = FrameSpec(),
+) -> DataFrame:
     """Swap the model of each of ``blocks`` for its ``outcomes``, one per step of the block."""
-    spec, length = FrameSpec(), strips.length
+    length = strips.length
 
     @F.arrow_udf(_OUTCOMES)
     def predict(inputs: pa.Array, weights: pa.Array, intercepts: pa.Array) -> pa.Array:
         return _predict_blocks(inputs, weights, intercepts, spec, length)
 
-    intercepts = F.coalesce("intercepts", F.array_repeat(F.lit(0.0), N_CLASSES))
     return (
         strips.gathered(blocks, key, hubs)
-        .withColumn("outcomes", predict(F.flatten("inputs"), F.flatten("weights"), intercepts))
+        .withColumn("outcomes", predict(*_model_columns(spec)))
         .drop("input_ids", "inputs", "weights", "intercepts")
     )
 
 
+def _model_columns(spec: FrameSpec) -> list[Column]:
+    intercepts = F.coalesce("intercepts", F.array_repeat(F.lit(0.0), spec.n_classes))
+    return [F.flatten("inputs"), F.flatten("weights"), intercepts]
+
+
+def _frames(speeds: np.ndarray, lags: int) -> np.ndarray:
+    """Strips ``(block, input, place)`` as frames ``(block, slot, step)``."""
+    steps = speeds.shape[2] - lags
+    lagged = sliding_window_view(speeds, steps, axis=2)[:, :, :lags]
+    return lagged.transpose(0, 2, 1, 3).reshape(len(speeds), -1, steps)
+
+
+def _count_outages(
+    inputs: arrays.Ragged,
+    weights: arrays.Ragged,
+    intercepts: arrays.Ragged,
+    first_places: arrays.Ragged,
+    labels: arrays.Ragged,
+    length: int,
+) -> pa.Array:
+    """Per block and distinct input: its first place in the list, from 1, and the four counts."""
+    spec, tallies = FrameSpec(), []
+    for row in range(len(inputs.sizes)):
+        scored, places = labels[row] >= 0, np.setdiff1d(first_places[row], 0)
+        frames = _frames(inputs[row].reshape(1, -1, length), spec.lags)[:, :, scored]
+        silenced = np.tile(first_places[row], spec.lags) == np.append(-1, places)[:, None]
+        variants = np.where(silenced[:, :, None] | np.isnan(frames), spec.missing, frames)
+        model = weights[row].reshape(1, spec.n_classes, -1), intercepts[row][None]
+        (real, *without), truth = softmax.class_scores(*model, variants).argmax(1), labels[row][scored]
+        tallies.append(
+            [
+                [place, len(truth), np.sum(real == truth), np.sum(other == truth), np.sum(other != real)]
+                for place, other in zip(places, without)
+            ]
+        )
+    return pa.array(tallies, pa.list_(pa.list_(pa.int64())))
+
+
 def _predict_blocks(
     inputs: pa.Array, weights: pa.Array, intercepts: pa.Array, spec: FrameSpec, length: int
 ) -> pa.Array:
@@ -191,8 +248,7 @@ def _predict_blocks(
     out = {name: np.empty((len(inputs.sizes), steps), kind) for name, kind in types.items()}
     for rows in arrays.alike(inputs.sizes[:, None], lambda _: _BLOCKS_AT_ONCE):
         speeds = inputs.stack(rows).reshape(len(rows), -1, length)
-        lagged = sliding_window_view(speeds, steps, axis=2)[:, :, : spec.lags]
-        frames = lagged.transpose(0, 2, 1, 3).reshape(len(rows), -1, steps)
+        frames = _frames(speeds, spec.lags)
         absent = np.isnan(frames)
         scores = softmax.class_scores(
             weights.stack(rows).reshape(len(rows), spec.n_classes, -1),

@@ -26,7 +26,7 @@ def target_labels(lists: DataFrame, cells: DataFrame) -> DataFrame:
 
 def split(examples: DataFrame, spec: TrainingSpec = TrainingSpec()) -> DataFrame:
     """Add ``side`` by the method that ``spec`` names."""
-    return split_by_time(examples, spec) if spec.chronological else split_by_hash(examples, spec)
+    return (split_by_time if spec.chronological else split_by_hash)(examples, spec)
 
 
 def split_by_hash(examples: DataFrame, spec: TrainingSpec = TrainingSpec()) -> DataFrame:
@@ -34,9 +34,7 @@ def split_by_hash(examples: DataFrame, spec: TrainingSpec = TrainingSpec()) -> D
     return examples.withColumn("side", _side(trains(F.col("target_id"), F.col("label_ts"), spec)))
 
 
-def split_by_time(
-    examples: DataFrame, spec: TrainingSpec = TrainingSpec(), frame: FrameSpec = FrameSpec()
-) -> DataFrame:
+def split_by_time(examples: DataFrame, spec: TrainingSpec = TrainingSpec()) -> DataFrame:
     """Train on each target's earliest examples and test on its latest.
 
     Examples whose frames still hold a training label are on neither side but in the ``gap``.
@@ -60,7 +58,7 @@ def split_by_time(
         .select("target_id", F.col("label_ts").alias("cut"))
     )
     since_cut = clock.seconds_between("cut", "label_ts")
-    side = F.when(since_cut <= 0, TRAIN).when(since_cut <= frame.reach.total_seconds(), GAP)
+    side = F.when(since_cut <= 0, TRAIN).when(since_cut <= spec.frame.reach.total_seconds(), GAP)
     return dated.join(cuts, "target_id", "left").select(
         *examples.columns, side.otherwise(TEST).alias("side")
     )

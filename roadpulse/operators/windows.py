@@ -110,6 +110,11 @@ def compare_snapshots(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> D
     )
 
 
+def usable_uploads(uploads: DataFrame) -> DataFrame:
+    """Uploaded window totals that can be used, each once."""
+    return uploads.where(_upload_fault().isNull()).distinct()
+
+
 def unusable_uploads(uploads: DataFrame) -> DataFrame:
     """Uploaded window totals that cannot be used, each once and with its ``reason``."""
     return uploads.withColumn("reason", _upload_fault()).dropna(subset="reason").distinct()

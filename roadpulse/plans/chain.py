@@ -1,4 +1,4 @@
-"""From raw messages to the next minute's forecast in one resumable job."""
+"""Jobs that run all the way from messages or cells to a forecast."""
 
 from datetime import datetime
 
@@ -9,8 +9,9 @@ from roadpulse.functions import clock
 from roadpulse.operators import relations
 from roadpulse.operators.scoring import ONE_MINUTE
 from roadpulse.plans import serving, training
-from roadpulse.settings import FrameSpec, TrainingSpec
+from roadpulse.settings import TrainingSpec
 from roadpulse.sources import layouts
+from roadpulse.sources.cell_stores import CellStore, Series
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming import collector
@@ -30,22 +31,36 @@ def collect_train_forecast(
     they were finished for the same newest minute. Returns one summary row per usable target.
     """
     wait_for(collector.collect_series(topic, warehouse, DRAIN))
-    series = warehouse.table(layouts.SERIES)
-    now = series.latest_time() or clock.EPOCH
+    series = Series(warehouse)
+    now = series.now()
     training.train_from_series(targets, related, warehouse, now, spec)
     if not warehouse.is_done("forecast", now):
-        entries, saved = serving.stored_models(warehouse)
-        recent = series.read(since=now - FrameSpec().reach)
-        serving.forecast_next_minute(recent, entries, saved, warehouse, now)
+        serving.forecast_next_step(series, warehouse, now)
         warehouse.mark_done("forecast", now)
     return _summary(relations.usable_lists(targets, related), warehouse, now)
 
 
+def train_and_forecast(
+    store: CellStore, targets: DataFrame, related: DataFrame, warehouse: Warehouse, spec: TrainingSpec
+) -> DataFrame:
+    """Train on a store's newest cells, then forecast with the models that the registry names.
+
+    Returns the run's fits, each with ``forecast_ts`` and, if it was accepted, ``predicted_class``.
+    """
+    now = store.now()
+    recent = store.cells(spec.first_cell(now))
+    fits = training.train_and_register(recent, targets, related, warehouse, now, spec)
+    forecasts = serving.forecast_next_step(store, warehouse, now)
+    predictions = forecasts.select("target_id", F.lit(True).alias("accepted"), "predicted_class")
+    start = clock.shifted(clock.period_start("as_of", spec.frame.step), spec.frame.step)
+    return fits.join(predictions, ["target_id", "accepted"], "left").withColumn("forecast_ts", start)
+
+
 def _summary(lists: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
     minute = now + ONE_MINUTE
-    examples = warehouse.table(layouts.RUN_EXAMPLES).read_at([now])
-    fits = warehouse.table(layouts.EVALUATIONS).read_at([now])
-    forecasts = warehouse.table(layouts.FORECASTS).read_at([minute])
+    examples = warehouse.table(layouts.RUN_EXAMPLES).read_at(now)
+    fits = warehouse.table(layouts.EVALUATIONS).read_at(now)
+    forecasts = warehouse.table(layouts.FORECASTS).read_at(minute)
     return (
         lists.join(examples.groupBy("target_id").count(), "target_id", "left")
         .join(fits, "target_id", "left")

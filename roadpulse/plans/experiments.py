@@ -4,27 +4,26 @@ from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.learning import classifiers, jam_warning, regression
-from roadpulse.learning.large_classifier import FIT, evaluate_large, fit_large, labelled_vectors
 from roadpulse.operators import frames, splits
-from roadpulse.plans.training import save_classifiers
+from roadpulse.plans.training import save_classifiers, store_run
 from roadpulse.session import materialize
 from roadpulse.settings import FitSpec
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import no_rows
 from roadpulse.sources.warehouse import Warehouse
 
 STANDARD_LIST_SIZE = 5
+# Clean examples need about ten passes, and each fault code among them a few more.
+_UNTIL_CONVERGED = 1000
 
 
 def penalized(penalty: float, fit_intercept: bool = True) -> FitSpec:
-    """A regularized setting, given enough iterations to come within about 0.01 of its optimum."""
-    return FitSpec(fit_intercept, penalty, max_iterations=1000, tolerance=1e-4)
+    """A regularized setting, fitted until it converges."""
+    return FitSpec(fit_intercept, penalty, _UNTIL_CONVERGED, tolerance=1e-3)
 
 
 TUNING_GRID = tuple(
@@ -41,7 +40,7 @@ def tune_on_last_day(
 ) -> DataFrame:
     """Fit every setting per target, test it on the last day, and save the ``chosen`` one."""
     examples = splits.split_off_last_day(frames.build_examples(lists, cells), now)
-    fits = classifiers.fit_targets(materialize(examples.drop("mean_speed")), specs)
+    fits = classifiers.fit_groups(materialize(examples.drop("mean_speed")), "target_id", specs)
     fits = materialize(classifiers.choose_best(fits))
     save_classifiers(fits.where("chosen"), lists, warehouse.table(layouts.CANDIDATE_MODELS), now)
     return fits
@@ -52,7 +51,7 @@ def replay_hourly_training(
 ) -> DataFrame:
     """Per target and full hour: a model fitted on the hour before and tested on the hour after."""
     examples = splits.split_by_hour(frames.build_examples(lists, cells))
-    return classifiers.fit_small_groups(examples, ["target_id", "hour_start"], [spec])
+    return classifiers.fit_single_chunks(examples, ["target_id", "hour_start"], [spec])
 
 
 def fit_speed_models(
@@ -66,20 +65,17 @@ def fit_speed_models(
     return fits
 
 
-def fit_pooled(
-    lists: DataFrame, cells: DataFrame, model_dir: str, spec: FitSpec = FitSpec(tolerance=1e-3)
-) -> DataFrame:
-    """Fit one classifier for all targets with a standard list, and save it in a new folder.
+def fit_pooled(lists: DataFrame, cells: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """Fit one classifier to convergence for all targets with a standard list, and save it.
 
-    Returns the reloaded model's results as one row, or no row if a side is empty.
+    Returns the saved model and its results as one row, or no row if a side is empty.
     """
     standard = lists.where(F.size("input_ids") == STANDARD_LIST_SIZE)
     examples = splits.split_by_hash(frames.build_examples(standard, cells))
-    vectors = materialize(labelled_vectors(examples.select("label", "features", "side")))
-    if any(vectors.where(F.col("side") == side).isEmpty() for side in (splits.TRAIN, splits.TEST)):
-        return no_rows(cells.sparkSession, f"n_train long, n_test long, {FIT}")
-    fit_large(vectors, spec).save(model_dir)
-    return evaluate_large(LogisticRegressionModel.load(model_dir), vectors)
+    pool = materialize(examples.select(F.lit(0).alias("pool"), "label_ts", "label", "features", "side"))
+    fit = classifiers.fit_groups(pool, "pool", [FitSpec(max_iterations=_UNTIL_CONVERGED)])
+    named = fit.withColumnRenamed("train_objective", "train_loss")
+    return store_run(layouts.POOLED_MODELS, named, warehouse, now)
 
 
 def fit_jam_warning(lists: DataFrame, cells: DataFrame, model_dir: str, now: datetime) -> DataFrame:

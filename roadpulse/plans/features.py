@@ -1,5 +1,7 @@
 """Jobs that store examples, as a feature table or as text for other tools."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,7 +12,7 @@ from roadpulse.sources import folders, layouts
 from roadpulse.sources.tables import Table
 from roadpulse.sources.warehouse import Warehouse
 
-_EDITION = "edition="
+_CURRENT = "current"
 
 
 def store_examples(examples: DataFrame, warehouse: Warehouse) -> Table:
@@ -21,30 +23,26 @@ def store_examples(examples: DataFrame, warehouse: Warehouse) -> Table:
 
 
 def export_lines(examples: DataFrame, folder: str) -> str:
-    """Write a new edition of the text export and return its path.
+    """Replace the text export in ``<folder>/current``, and return that path.
 
     A line holds the URL-encoded target id, the label's time in epoch seconds and the example,
-    separated by tabs. The edition replaces the previous one at the moment it is complete.
+    separated by tabs. The new export is moved in once it is complete. The previous one is kept in
+    ``_previous``, which tools that read the whole folder skip.
     """
-    number = max(_editions(examples.sparkSession, folder), default=0) + 1
+    spark, current = examples.sparkSession, f"{folder}/{_CURRENT}"
     line = example_lines.format_example(F.col("label"), F.col("features"))
     traceable = F.concat_ws("\t", F.url_encode("target_id"), F.unix_seconds("label_ts"), line)
-    path = _edition_path(folder, number)
-    examples.select(traceable).write.text(path)
-    return path
-
-
-def current_export(spark: SparkSession, folder: str) -> str:
-    """The path of the newest complete edition."""
-    for number in sorted(_editions(spark, folder), reverse=True):
-        if folders.exists(spark, f"{_edition_path(folder, number)}/_SUCCESS"):
-            return _edition_path(folder, number)
-    raise FileNotFoundError(f"no complete export in {folder}")
+    with folders.staging(spark, folder) as staged:
+        examples.select(traceable).write.text(f"{staged}/lines")
+        if folders.exists(spark, current):
+            folders.move(spark, current, f"{folder}/_previous/{datetime.now(UTC):%Y%m%dT%H%M%S%f}")
+        folders.move(spark, f"{staged}/lines", current)
+    return current
 
 
 def read_export(spark: SparkSession, folder: str) -> DataFrame:
     """The current export's lines, with the label and features parsed from them."""
-    lines = spark.read.text(current_export(spark, folder))
+    lines = spark.read.text(f"{folder}/{_CURRENT}")
     parts = F.col("parts")
     return computed_once(lines, parts=F.split("value", "\t")).select(
         F.url_decode(parts[0]).alias("target_id"),
@@ -53,12 +51,3 @@ def read_export(spark: SparkSession, folder: str) -> DataFrame:
         example_lines.line_label(parts[2]).cast("int").alias("label"),
         example_lines.line_features(parts[2]).alias("features"),
     )
-
-
-def _editions(spark: SparkSession, folder: str) -> list[int]:
-    names = folders.children(spark, folder)
-    return [int(name.removeprefix(_EDITION)) for name in names if name.startswith(_EDITION)]
-
-
-def _edition_path(folder: str, number: int) -> str:
-    return f"{folder}/{_EDITION}{number:06d}"

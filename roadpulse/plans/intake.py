@@ -1,21 +1,24 @@
 """Jobs that bring readings, dumps and uploads into the warehouse, or send readings out."""
 
-from pyspark.sql import DataFrame
+from datetime import timedelta
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.operators import cells, messages, readings, windows
+from roadpulse.functions import clock
+from roadpulse.operators import cells, clock_skew, messages, readings, windows
 from roadpulse.session import materialize, together
+from roadpulse.settings import DAY, MINUTE
 from roadpulse.sources import layouts
-from roadpulse.sources.tables import Table
+from roadpulse.sources.tables import Layout, Table
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 
 
 def publish(archive: DataFrame, topic: Topic, warehouse: Warehouse) -> None:
     """Send every valid reading to a topic, and set the others aside."""
-    sink, options = topic.sink()
-    records = topic.records(messages.encode_readings(readings.valid_readings(archive)))
-    send = records.write.format(sink).options(**options).mode("append").save
+    send = partial(topic.send, messages.encode_readings(readings.valid_readings(archive)))
     together(warehouse.spark, send, lambda: quarantine_readings(archive, warehouse))
 
 
@@ -71,18 +74,77 @@ def store_cells(unpacked: DataFrame, warehouse: Warehouse) -> Table:
 def apply_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Put each minute's last uploaded window in the series. Only the hours concerned are read.
 
-    Returns the key of each of those cells and its ``outcome``: ``inserted`` or ``replaced``.
+    Every upload is kept, and so is the cell that a minute had before its first. However uploads
+    are split over calls, the series is thus the same, also when a correction empties a window.
+    Returns the key of each uploaded cell and its ``outcome``: ``inserted`` or ``replaced``.
     """
-    series, aside = warehouse.table(layouts.SERIES), warehouse.table(layouts.UNUSABLE_UPLOADS)
-    snapshots, _ = together(
+    key, usable = windows.MINUTE_KEY, windows.usable_uploads(uploads)
+    series, kept, displaced, aside = map(
+        warehouse.table,
+        (layouts.SERIES, layouts.UPLOADED_WINDOWS, layouts.DISPLACED_CELLS, layouts.UNUSABLE_UPLOADS),
+    )
+    minute = clock.period_start("window_end", MINUTE).alias("minute_ts")
+    touched, *_ = together(
         warehouse.spark,
-        lambda: materialize(windows.uploaded_snapshots(uploads)),
+        lambda: materialize(usable.select("monitor_id", minute).distinct()),
+        lambda: kept.merge(usable),
         lambda: aside.merge(windows.unusable_uploads(uploads)),
     )
-    replaced = series.read_around(snapshots).select(*windows.MINUTE_KEY, F.lit("replaced"))
-    series.upsert(snapshots)
-    return (
-        snapshots.select(*windows.MINUTE_KEY)
-        .join(replaced.toDF(*windows.MINUTE_KEY, "outcome"), windows.MINUTE_KEY, "left")
-        .fillna({"outcome": "inserted"})
+    hours = touched.agg(F.collect_set(series.layout.period_column())).first()[0]
+
+    def at_touched(rows: DataFrame) -> DataFrame:
+        return rows.join(touched, key, "left_semi")
+
+    before = at_touched(series.read_periods(hours))
+    snapshots = materialize(at_touched(windows.uploaded_snapshots(kept.read_periods(hours))))
+    first_time = snapshots.select(*key).join(displaced.read_periods(hours), key, "left_anti")
+    displaced.upsert(first_time.join(before, key, "left"))
+    originals = at_touched(displaced.read_periods(hours))
+    restored = originals.join(snapshots, key, "left_anti").dropna(subset="vehicle_count")
+    series.revise(before.join(originals, key, "left_semi"), snapshots.unionByName(restored))
+    replaced = before.select(*key, F.lit("replaced").alias("outcome"))
+    return snapshots.select(*key).join(replaced, key, "left").fillna({"outcome": "inserted"})
+
+
+def correct_clocks(received: DataFrame, warehouse: Warehouse) -> Table:
+    """Store each monitor's clock error, and its messages as readings with that error taken out.
+
+    Messages that are still off then go to a side table. Returns the table of clock errors.
+    """
+    corrected, errors = materialize(clock_skew.correct(received)), warehouse.table(layouts.CLOCK_ERRORS)
+
+    def file_under(layout: Layout, belongs: Column) -> None:
+        table = warehouse.table(layout)
+        earlier = table.read_around(corrected).join(corrected, list(layout.key), "left_semi")
+        table.revise(earlier, corrected.where(belongs))
+
+    together(
+        warehouse.spark,
+        lambda: errors.merge(clock_skew.summary(corrected)),
+        lambda: file_under(layouts.CORRECTED_READINGS, ~F.col("off_after")),
+        lambda: file_under(layouts.UNCORRECTED_MESSAGES, F.col("off_after")),
     )
+    return errors
+
+
+def expire_cells(warehouse: Warehouse, days_to_keep: int = 2) -> list[str]:
+    """Move the series' cells before its last days into the hourly archive.
+
+    An archived hour remembers the cells that were last added to it, so a run that stopped before
+    removing them does not add them twice. Returns the folders that no reader needs any more.
+    """
+    if days_to_keep < 1:
+        raise ValueError("at least the newest day must be kept")
+    series, archive = warehouse.table(layouts.SERIES), warehouse.table(layouts.HOURLY_ARCHIVE)
+    today = clock.floor_time(series.latest_time() or clock.EPOCH, DAY)
+    first_kept = series.layout.period_of(today - timedelta(days=days_to_keep - 1))
+    if expired := [p for p in series.periods() if p < first_kept and series.has_files(p)]:
+        hours = materialize(cells.hourly_totals(series.read_periods(expired)))
+        days = {period // 100 for period in expired}
+        key, counts = list(archive.layout.key), ("speed_sum", "vehicle_count", "n_cells", "n_jammed")
+        stored = archive.read_periods(days, notes=True).select(*key, F.struct("*").alias("old"))
+        new = hours.join(stored, key, "left").where("NOT old.last_added <=> fingerprint")
+        sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in counts}
+        archive.upsert(new.withColumns({**sums, "last_added": F.col("fingerprint")}))
+        series.replace(series.read_periods([]), expired)
+    return series.superseded_folders()

@@ -1,20 +1,47 @@
 """Jobs that use the registered models: forecasting, and keeping score."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
-from roadpulse.operators import evaluation, registry, scoring
-from roadpulse.session import together
-from roadpulse.settings import MIN_ACCURACY, MINUTE
-from roadpulse.sources import layouts
+from roadpulse.functions.models import frame_record, is_sound
+from roadpulse.functions.speeds import is_congested, mean_speed, speed_class
+from roadpulse.operators import evaluation, registry, relations, scoring
+from roadpulse.session import materialize, together
+from roadpulse.settings import LAGS, MIN_ACCURACY, MINUTE, FrameSpec
+from roadpulse.sources import layouts, model_files
+from roadpulse.sources.cell_stores import CellStore
+from roadpulse.sources.tables import no_rows
 from roadpulse.sources.warehouse import Warehouse
 
 
 def stored_models(warehouse: Warehouse) -> tuple[DataFrame, DataFrame]:
-    """The registry and the saved models. Read in this order, no entry is ahead of its model."""
-    return warehouse.table(layouts.REGISTRY).read(), warehouse.table(layouts.MODELS).read()
+    """The registry, and the saved models that have the standard frame.
+
+    Read in this order, no entry is ahead of its model.
+    """
+    entries = warehouse.table(layouts.REGISTRY).read()
+    return entries, standard_models(entries, warehouse)
+
+
+def standard_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Those of ``named_models`` that have the standard frame, as the minute-by-minute jobs need."""
+    return named_models(entries, warehouse).where(F.col("frame") == frame_record(FrameSpec()))
+
+
+def named_models(entries: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """The models that registry entries name, each with its ``frame``.
+
+    A path with a scheme is a file; any other is the key of a row in the warehouse.
+    """
+    paths = entries.groupBy("model_path").agg(F.min("as_of").alias("as_of"))
+    files = model_files.load_models(paths.where(F.col("model_path").rlike(r"^[\w+.-]+:/")))
+    rows = warehouse.table(layouts.MODELS).read().join(entries, "model_path", "left_semi")
+    both = rows.select(*files.columns).union(files.where(F.col("input_ids").isNotNull()))
+    return both.withColumn("frame", F.coalesce("frame", frame_record(FrameSpec())))
 
 
 def forecast_next_minute(
@@ -24,15 +51,69 @@ def forecast_next_minute(
 
     They replace that minute's earlier rows. Targets left without a model are listed in a table.
     """
-    minute = clock.floor_time(now, MINUTE) + scoring.ONE_MINUTE
-    forecasts = scoring.forecast(registry.current_models(entries, saved), cells, [minute])
-    table, unserved = warehouse.table(layouts.FORECASTS), warehouse.table(layouts.UNSERVED_TARGETS)
-    together(
-        warehouse.spark,
-        lambda: table.revise(table.read_at([minute]), forecasts),
-        lambda: unserved.replace(registry.unserved_targets(entries, saved)),
+    minute = _next_step(now, MINUTE)
+    forecasts = scoring.forecast(registry.current_models(entries, saved), cells, minute)
+    return _store_forecasts(forecasts, {minute}, registry.unserved_targets(entries, saved), warehouse)
+
+
+def forecast_next_step(store: CellStore, warehouse: Warehouse, now: datetime) -> DataFrame:
+    """``forecast_next_minute`` for the warehouse's own registry and models of any frame.
+
+    Each model forecasts the first of its own steps after ``now``, by the settings saved with it.
+    """
+    entries = registry.current_entries(warehouse.table(layouts.REGISTRY).read())
+    loaded = named_models(entries, warehouse).drop("as_of")
+    models = materialize(entries.select("target_id", "model_path").join(loaded, "model_path", "left"))
+    forecasts, starts, sound = [no_rows(warehouse.spark, layouts.FORECASTS.schema)], set(), F.lit(False)
+    for settings in models.agg(F.collect_set("frame")).first()[0]:
+        spec = FrameSpec(*settings)
+        start, usable = _next_step(now, spec.step), (F.col("frame") == frame_record(spec)) & is_sound(spec)
+        cells = store.cells(start - spec.reach).where(F.col("minute_ts") <= clock.instant(now))
+        forecasts.append(scoring.forecast(models.where(usable), cells, start, spec=spec).drop("fresh"))
+        starts, sound = starts | {start}, sound | usable
+    reason = F.when(F.col("frame").isNull(), "missing").otherwise("unsound")
+    unserved = models.where(~sound.eqNullSafe(True)).withColumn("reason", reason)
+    starts = starts or {_next_step(now, MINUTE)}
+    return _store_forecasts(reduce(DataFrame.union, forecasts), starts, unserved, warehouse)
+
+
+def forecast_with_fallback(
+    cells: DataFrame,
+    lists: DataFrame,
+    models: DataFrame,
+    pooled: DataFrame,
+    warehouse: Warehouse,
+    now: datetime,
+) -> DataFrame:
+    """Store and return a forecast for each of ``lists``, from the best ``source`` that it has.
+
+    That is its own ``model``, else the one row of ``pooled`` if that fits its list, else the
+    ``persistence`` of its latest class, else ``none``. They replace that minute's earlier rows.
+    """
+    minute = _next_step(now, MINUTE)
+    own = models.select("target_id", *registry.MODEL_COLUMNS, F.lit("model").alias("model_path"))
+    weights = pooled.select("weights").scalar()
+    shared = (
+        lists.join(own, "target_id", "left_anti")
+        .select("target_id", "input_ids", weights.alias("weights"), F.lit(None), F.lit("pooled"))
+        .where(F.size("input_ids") * LAGS == F.size(F.col("weights")[0]))
+    )
+    served = materialize(own.join(lists, "target_id", "left_semi").union(shared))
+    modelled = scoring.forecast(served, cells, minute)
+    others = lists.join(served, "target_id", "left_anti")
+    latest = F.max_by(speed_class(mean_speed()), "minute_ts").alias("latest")
+    past = cells.where(F.col("minute_ts") < clock.instant(minute))
+    last_seen = relations.of_targets(past, others).groupBy("target_id").agg(latest)
+    source = F.when(F.col("latest").isNull(), "none").otherwise("persistence")
+    forecasts = (
+        modelled.select("target_id", F.col("model_path").alias("source"), "predicted_class")
+        .union(others.join(last_seen, "target_id", "left").select("target_id", source, "latest"))
+        .withColumn("forecast_ts", clock.instant(minute))
+        .withColumn("congested", is_congested(F.col("predicted_class")))
     )
-    return table.read_at([minute])
+    table = warehouse.table(layouts.FALLBACK_FORECASTS)
+    table.revise(table.read_at(minute), forecasts)
+    return table.read_at(minute)
 
 
 def record_accuracy(
@@ -48,4 +129,24 @@ def record_accuracy(
     results = evaluation.accuracy_since_training(models, cells, min_accuracy)
     table = warehouse.table(layouts.MODEL_METRICS)
     table.upsert(results.withColumn("measured_at", clock.instant(measured_at)))
-    return table.read_at([measured_at])
+    return table.read_at(measured_at)
+
+
+def _next_step(now: datetime, step: int) -> datetime:
+    return clock.floor_time(now, step) + timedelta(seconds=step)
+
+
+def _store_forecasts(
+    forecasts: DataFrame, starts: set[datetime], unserved: DataFrame, warehouse: Warehouse
+) -> DataFrame:
+    table = warehouse.table(layouts.FORECASTS)
+
+    def stored() -> DataFrame:
+        return reduce(DataFrame.union, map(table.read_at, starts))
+
+    together(
+        warehouse.spark,
+        lambda: table.revise(stored(), forecasts),
+        lambda: warehouse.table(layouts.UNSERVED_TARGETS).replace(unserved),
+    )
+    return stored()

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
-from roadpulse.functions.models import is_sound, model_name, model_path, passes_gate
-from roadpulse.learning.classifiers import fit_targets
+from roadpulse.functions.models import frame_record, is_sound, model_name, model_path, passes_gate
+from roadpulse.learning.classifiers import fit_groups
 from roadpulse.operators import frames, registry, relations, splits
 from roadpulse.session import materialize, together
-from roadpulse.settings import MIN_ACCURACY, MINUTE, TrainingSpec
-from roadpulse.sources import layouts
+from roadpulse.settings import MIN_ACCURACY, MINUTE, FrameSpec, TrainingSpec
+from roadpulse.sources import layouts, model_files
 from roadpulse.sources.tables import Layout, Table
 from roadpulse.sources.warehouse import Warehouse
 
@@ -19,14 +19,14 @@ from roadpulse.sources.warehouse import Warehouse
 def adopt_registry(entries: DataFrame, warehouse: Warehouse) -> Table:
     """Start the warehouse's registry as a copy of existing entries, unless it has one."""
     table = warehouse.table(layouts.REGISTRY)
-    if not table.periods():
+    if table.is_new():
         table.replace(entries.withColumn("eval_id", F.lit(None)))
     return table
 
 
 def adopt_models(saved: DataFrame, warehouse: Warehouse) -> None:
     """Copy existing saved models, whose settings are unknown, into the warehouse."""
-    unknown = dict.fromkeys(["fit_intercept", "penalty"], F.lit(None))
+    unknown = dict.fromkeys(["fit_intercept", "penalty", "frame"], F.lit(None))
     warehouse.table(layouts.MODELS).merge(saved.withColumns(unknown))
 
 
@@ -47,20 +47,21 @@ def train_and_register(
     checked = relations.target_lists(targets, related)
     lists = relations.usable_lists(targets, related)
 
-    built = frames.examples_between(lists, cells, spec.first_label(as_of), as_of)
-    examples = _store_run(layouts.RUN_EXAMPLES, splits.split(built, spec), warehouse, as_of)
+    built = frames.examples_between(lists, cells, spec.first_label(as_of), as_of, spec.frame)
+    examples = store_run(layouts.RUN_EXAMPLES, splits.split(built, spec), warehouse, as_of)
     accepted = passes_gate(F.col("accuracy"), spec.min_accuracy)
     verdict = {"as_of": clock.instant(as_of), "accepted": accepted}
-    fits = materialize(fit_targets(examples, [spec.fit]).withColumns(verdict))
+    fits = fit_groups(examples, "target_id", [spec.fit], spec.frame.n_classes)
+    fits = materialize(fits.withColumns(verdict))
 
     reason = F.when(F.col("status") == "ok", "too_few_examples").otherwise(F.col("status"))
     skipped = checked.join(fits, "target_id", "left_anti").withColumn("reason", reason)
     passed = fits.where("accepted")
     together(
         warehouse.spark,
-        lambda: _store_run(layouts.SKIPPED_TARGETS, skipped, warehouse, as_of),
-        lambda: _store_run(layouts.EVALUATIONS, fits, warehouse, as_of),
-        lambda: _save_and_register(passed, lists, warehouse, as_of),
+        lambda: store_run(layouts.SKIPPED_TARGETS, skipped, warehouse, as_of),
+        lambda: store_run(layouts.EVALUATIONS, fits, warehouse, as_of),
+        lambda: _save_and_register(passed, lists, warehouse, as_of, spec),
     )
 
     name = model_name(F.col("target_id"), F.col("as_of"))
@@ -81,11 +82,33 @@ def train_from_series(
         warehouse.mark_done("training", as_of)
 
 
-def save_classifiers(fits: DataFrame, lists: DataFrame, table: Table, as_of: datetime) -> DataFrame:
+def save_classifiers(
+    fits: DataFrame, lists: DataFrame, table: Table, as_of: datetime, frame: FrameSpec = FrameSpec()
+) -> DataFrame:
     """Save one fit per target with its settings and input order; return that time's models."""
-    versions = fits.join(lists, "target_id").withColumn("as_of", clock.instant(as_of))
-    table.merge(versions.withColumn("model_path", model_path(F.col("target_id"), F.col("as_of"))))
-    return table.read_at([as_of])
+    table.merge(_versions(fits, lists, as_of, frame), clock.Span.at(as_of))
+    return table.read_at(as_of)
+
+
+def relocate_models(entries: DataFrame, saved: DataFrame, folder: str, warehouse: Warehouse) -> Table:
+    """Copy every sound model to ``folder``, then store the registry with their new paths.
+
+    Entries of missing or unsound models keep their paths. A stopped run can simply be repeated.
+    """
+    files = model_files.save_models(saved.where(is_sound()), folder)
+    repointed = entries.join(files.select("model_path", "file_path"), "model_path", "left")
+    if "eval_id" not in entries.columns:
+        repointed = repointed.withColumn("eval_id", F.lit(None))
+    table = warehouse.table(layouts.REGISTRY)
+    table.merge(repointed.withColumn("model_path", F.coalesce("file_path", "model_path")))
+    return table
+
+
+def store_run(layout: Layout, rows: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
+    """Make ``rows`` a table's rows for the time ``as_of``, and read them back."""
+    table, dated = warehouse.table(layout), rows.withColumn("as_of", clock.instant(as_of))
+    table.revise(table.read_at(as_of), dated)
+    return table.read_at(as_of)
 
 
 def register_evaluations(
@@ -99,14 +122,19 @@ def register_evaluations(
 
 
 def _save_and_register(
-    passed: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime
+    passed: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime, spec: TrainingSpec
 ) -> None:
-    saved = save_classifiers(passed, lists, warehouse.table(layouts.MODELS), as_of)
+    if spec.model_folder:
+        files = model_files.save_models(_versions(passed, lists, as_of, spec.frame), spec.model_folder)
+        paths = files.select("target_id", "as_of", F.col("file_path").alias("model_path"))
+        saved = model_files.load_models(paths)
+    else:
+        saved = save_classifiers(passed, lists, warehouse.table(layouts.MODELS), as_of, spec.frame)
     table = warehouse.table(layouts.REGISTRY)
     stored = table.read()
     entry = ["target_id", "as_of", "model_path", "accuracy"]
     new = (
-        saved.where(is_sound())
+        saved.where(is_sound(spec.frame))
         .join(passed.select("target_id", "accuracy"), "target_id")
         .join(stored, entry, "left_anti")
         .select(*entry, F.lit(None).cast("long").alias("eval_id"))
@@ -114,7 +142,8 @@ def _save_and_register(
     table.upsert(registry.with_entry_ids(new, stored))
 
 
-def _store_run(layout: Layout, rows: DataFrame, warehouse: Warehouse, as_of: datetime) -> DataFrame:
-    table = warehouse.table(layout)
-    table.revise(table.read_at([as_of]), rows.withColumn("as_of", clock.instant(as_of)))
-    return table.read_at([as_of])
+def _versions(fits: DataFrame, lists: DataFrame, as_of: datetime, frame: FrameSpec) -> DataFrame:
+    moment = clock.instant(as_of)
+    path = model_path(F.col("target_id"), moment)
+    named = {"as_of": moment, "model_path": path, "frame": frame_record(frame)}
+    return fits.join(lists, "target_id").withColumns(named)

@@ -1,8 +1,10 @@
 """Targets, their related monitors, and the examples that models learn from."""
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from roadpulse.functions import clock
+from roadpulse.learning import classifiers
 from roadpulse.operators import feature_stats, frames, relations, splits, training_logs, windows
 from roadpulse.plans import features
 from roadpulse.queries.inputs import Inputs
@@ -44,6 +46,12 @@ def training_examples(
     return examples.select(*frames.EXAMPLE_COLUMNS)
 
 
+def labelled_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The last hour's examples in the types of ``pyspark.ml``, with each vector shown as a list."""
+    vectors = classifiers.labelled_vectors(training_examples(spark, data_dir))
+    return vectors.withColumn("features", vector_to_array("features"))
+
+
 def align_lags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The last hour's examples slot by slot, each with the monitor and minute it is from."""
     return frames.explain_slots(training_examples(spark, data_dir), Inputs(spark, data_dir).lists())

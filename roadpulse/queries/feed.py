@@ -54,3 +54,9 @@ def arrival_delay_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def busiest_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monitors that each send at least half a percent of the feed."""
     return feed.dominant_monitors(read_dataset(spark, data_dir, "speed_messages"))
+
+
+def monitor_clock_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each monitor's clock error, and how many of its messages are on time once it is removed."""
+    received = read_dataset(spark, data_dir, "unsynced_messages")
+    return intake.correct_clocks(received, Warehouse.scratch(spark, "clocks")).read()

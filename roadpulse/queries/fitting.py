@@ -8,9 +8,12 @@ from roadpulse.operators import profiles, registry
 from roadpulse.plans import chain, experiments, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.session import new_folder, together
-from roadpulse.settings import TrainingSpec
+from roadpulse.settings import HOUR, MINUTE, FrameSpec, TrainingSpec
 from roadpulse.sources import layouts
+from roadpulse.sources.cell_stores import PackedStore
 from roadpulse.sources.warehouse import Warehouse
+from roadpulse.streaming import collector
+from roadpulse.streaming.runner import DRAIN, wait_for
 
 _SIZES = ("n_train", "n_test")
 
@@ -39,6 +42,27 @@ def messages_to_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return chain.collect_train_forecast(data.topic(), targets, related, warehouse)
 
 
+def train_from_collected_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Collect into the key-value store, train on its last two hours, save to a folder, forecast."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "collected")
+    collector.adopt_packed_store(data["packed_cells"], warehouse)
+    wait_for(collector.collect_packed(data.topic(), warehouse, DRAIN))
+    spec = TrainingSpec(lookback=2 * HOUR, model_folder=new_folder(spark, "models"))
+    targets, related = data["model_targets"], data["monitor_relations"]
+    fits = chain.train_and_forecast(PackedStore(warehouse), targets, related, warehouse, spec)
+    return fits.select("target_id", "as_of", *_SIZES, "weights", "accuracy", "predicted_class")
+
+
+def custom_frame_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and forecast in five-minute steps, six deep, with six classes of 20 km/h."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "custom-frame")
+    frame = FrameSpec(step=5 * MINUTE, lags=6, missing=-5.0, class_width=20, n_classes=6)
+    spec = TrainingSpec(lookback=None, frame=frame, model_folder=new_folder(spark, "models"))
+    targets, related = data["model_targets"], data["monitor_relations"]
+    fits = chain.train_and_forecast(data, targets, related, warehouse, spec)
+    return fits.select("target_id", "forecast_ts", *_SIZES, "weights", "accuracy", "predicted_class")
+
+
 def fit_target_classifiers(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:
     """A regularized classifier per target, fitted on its history and tested on the last day."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "classifiers")
@@ -66,9 +90,18 @@ def walk_forward_retraining(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fit_pooled_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """One classifier shared by all targets, as a fallback for those without an accepted model."""
-    data = Inputs(spark, data_dir)
-    fit = experiments.fit_pooled(data.lists(), data.cells(), new_folder(spark, "pooled-model"))
-    return fit.select(*_SIZES, "weights", F.col("train_objective").alias("train_loss"), "accuracy")
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "pooled")
+    return experiments.fit_pooled(data.lists(), data.cells(), warehouse, data.now()).drop("as_of")
+
+
+def forecast_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A forecast for every usable target: by its own model, the pooled one, or its last class."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "fallback")
+    lists, cells, now = data.lists(), data.cells(), data.now()
+    pooled = experiments.fit_pooled(lists, cells, warehouse, now)
+    forecasts = serving.forecast_with_fallback(cells, lists, data.models(), pooled, warehouse, now)
+    weights = F.when(F.col("source") == "pooled", pooled.select("weights").scalar())
+    return forecasts.withColumn("pooled_weights", weights)
 
 
 def fit_speed_regression(spark: SparkSession, data_dir: str) -> DataFrame:

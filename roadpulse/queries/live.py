@@ -1,14 +1,17 @@
 """The streaming jobs, each drained over the recorded messages into a new warehouse."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roadpulse.functions import clock
 from roadpulse.operators.frames import EXAMPLE_COLUMNS
 from roadpulse.plans import intake, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.session import together
-from roadpulse.settings import DAY
-from roadpulse.sources import layouts
+from roadpulse.settings import DAY, HOUR, MINUTE
+from roadpulse.sources import folders, layouts
 from roadpulse.sources.datasets import dataset_path, stream_files
 from roadpulse.sources.topics import FolderTopic
 from roadpulse.sources.warehouse import Warehouse
@@ -84,14 +87,14 @@ def stream_jam_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """An alert whenever a monitor falls into a jam, and another when traffic flows again."""
     warehouse = Warehouse.scratch(spark, "jam-alerts")
     wait_for(watch.watch_jams(Inputs(spark, data_dir).topic(), warehouse, DRAIN))
-    return watch.current_jam_alerts(warehouse)
+    return warehouse.table(layouts.JAM_ALERTS).read()
 
 
 def stream_silent_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The times when a monitor was, or still is, silent for longer than a whole frame."""
     warehouse = Warehouse.scratch(spark, "silences")
     wait_for(watch.watch_silences(Inputs(spark, data_dir).topic(), warehouse, DRAIN))
-    return watch.current_silences(warehouse)
+    return warehouse.table(layouts.SILENCES).read()
 
 
 def stream_training_examples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +116,7 @@ def stream_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live forecasts matched with what followed, flagging models that sink to the gate."""
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "live-accuracy")
-    following = [followers.forecasts(data.models(), warehouse), followers.accuracy(warehouse)]
+    following = [followers.forecasts(data.models(), warehouse, scored=True)]
     wait_for(collector.collect_series(data.topic(), warehouse, DRAIN, following))
     return warehouse.table(layouts.LIVE_ACCURACY).read()
 
@@ -121,6 +124,8 @@ def stream_forecast_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Collect, retrain hourly and forecast in one job that picks up new models as it runs.
 
+    The recording is played into a running stream in order of arrival. Training starts beside the
+    stream two minutes into each hour, and the replay lets it finish, as real time would.
     ``refreshed`` marks the forecasts of models that the job trained itself.
     """
     data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "refresh")
@@ -130,18 +135,33 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: training.adopt_models(data["saved_models"], warehouse),
         lambda: training.adopt_registry(data["model_registry"], warehouse),
     )
-    targets, related = data["model_targets"], data["monitor_relations"]
-    following = [
-        followers.hourly_training(targets, related, warehouse, wait=True),
-        followers.registered_forecasts(warehouse),
-    ]
-    wait_for(collector.collect_series(data.topic(), warehouse, DRAIN, following))
+    retraining = followers.HourlyTraining(data["model_targets"], data["monitor_relations"], warehouse)
+    following = [followers.in_turn(followers.registered_forecasts(warehouse), retraining)]
+    recorded, topic = data["speed_messages"], FolderTopic(warehouse.path("topic"))
+    folders.make_folder(spark, topic.path)
+    (stream,) = collector.collect_series(topic, warehouse, Pace(interval=0.1), following)
+    try:
+        for first, end in pairwise(_pauses(recorded)):
+            topic.deliver(recorded.where(clock.Span.of([(first, end - 1)]).bounds("received_at")))
+            stream.processAllAvailable()
+            retraining.wait()
+    finally:
+        stream.stop()
     refreshed = F.col("penalty").isNotNull().alias("refreshed")
     origins = warehouse.table(layouts.MODELS).read().select("model_path", refreshed)
     forecasts = warehouse.table(layouts.FORECASTS).read()
     return forecasts.join(origins, "model_path").select(*forecasts.columns, "refreshed")
 
 
+def _pauses(recorded: DataFrame) -> list[int]:
+    """Epoch seconds that bound a recording and cut it two minutes into each of its hours."""
+    second = F.unix_seconds("received_at")
+    hours = recorded.groupBy(F.floor(second / HOUR)).agg(F.min(second), F.max(second))
+    spans = sorted(hours.collect())
+    cuts = {first + 2 * MINUTE for _, first, _ in spans}
+    return sorted({spans[0][1], *cuts, spans[-1][2] + 1}) if spans else []
+
+
 def _in_several_files(topic: FolderTopic, warehouse: Warehouse) -> FolderTopic:
     """A batch takes whole files, so a recording in a single one is first copied in parts."""
     recorded = topic.read(warehouse.spark)

@@ -9,7 +9,9 @@ from roadpulse.functions import clock
 from roadpulse.operators import evaluation, registry, scoring
 from roadpulse.plans import serving, training
 from roadpulse.queries.inputs import Inputs
+from roadpulse.session import new_folder
 from roadpulse.settings import FrameSpec
+from roadpulse.sources import model_files
 from roadpulse.sources.warehouse import Warehouse
 
 
@@ -118,5 +120,32 @@ def outdated_model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.changed_inputs(data.models(), data.lists())
 
 
+def monitor_outage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much accuracy each current model would lose if one of its input monitors fell silent."""
+    data = Inputs(spark, data_dir)
+    return scoring.outage_impact(data.models(), data.cells())
+
+
+def relocate_model_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copy the sound models to a new folder, and show what each registry entry then loads."""
+    data, warehouse = Inputs(spark, data_dir), Warehouse.scratch(spark, "relocation")
+    entries, saved = data["model_registry"], data["saved_models"]
+    repointed = training.relocate_models(entries, saved, new_folder(spark, "models"), warehouse)
+    old = entries.select("entry_id", F.col("model_path").alias("old_path"))
+    paths, moved = repointed.read().join(old, "entry_id"), F.col("model_path") != F.col("old_path")
+    loaded = model_files.load_models(paths.where(moved).select("model_path").distinct())
+    left_behind = saved.select(F.col("model_path").alias("old_path"), F.lit("unsound").alias("why"))
+    return (
+        paths.join(loaded, "model_path", "left")
+        .join(left_behind, "old_path", "left")
+        .select(
+            *("entry_id", "target_id", "as_of", "old_path"),
+            F.coalesce(F.when(moved, "moved"), "why", F.lit("missing")).alias("status"),
+            F.when(moved, F.substring_index("model_path", "/", -1)).alias("new_name"),
+            *registry.MODEL_COLUMNS,
+        )
+    )
+
+
 def _scored_history(data: Inputs) -> DataFrame:
     return scoring.score_history(data.models(), data.cells())

@@ -1,11 +1,14 @@
 """Speed series: building them from readings, dumps and uploads, and finding their holes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
+from roadpulse.functions.speeds import is_jammed, mean_speed
 from roadpulse.operators import cells, gaps, readings, relations, windows
 from roadpulse.plans import intake
 from roadpulse.queries.inputs import Inputs
+from roadpulse.settings import DAY
 from roadpulse.sources import layouts
 from roadpulse.sources.warehouse import Warehouse
 
@@ -39,8 +42,9 @@ def migrate_packed_store(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's cells of the monitors that feed a target, read from the stored series' last day."""
     data = Inputs(spark, data_dir)
-    series = intake.store_cells(data.cells(), Warehouse.scratch(spark, "series"))
-    today = series.read_day((series.latest_time() or clock.EPOCH).date())
+    midnight = clock.floor_time(data.now(), DAY)
+    series = intake.store_cells(data.cells(since=midnight), Warehouse.scratch(spark, "series"))
+    today = series.read_day(midnight.date())
     feeding = relations.members(data.lists()).select("monitor_id").distinct()
     return today.join(feeding, "monitor_id", "left_semi").select(*cells.CELL_COLUMNS)
 
@@ -70,6 +74,21 @@ def upsert_window_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     return merged.fillna({"outcome": "kept"}).select(*cells.CELL_COLUMNS, "window_end", "outcome")
 
 
+def expire_old_cells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep two days of minute cells and archive the rest by the hour; show both afterwards."""
+    warehouse = Warehouse.scratch(spark, "expiry")
+    series = intake.store_cells(Inputs(spark, data_dir).cells(), warehouse)
+    intake.expire_cells(warehouse)
+
+    def at_grain(rows: DataFrame, start: str, grain: str) -> DataFrame:
+        period = F.col(start).alias("period_start"), F.lit(grain).alias("grain")
+        return rows.select("monitor_id", *period, "speed_sum", "vehicle_count", "n_cells", "n_jammed")
+
+    single = {"n_cells": F.lit(1), "n_jammed": is_jammed(mean_speed()).cast("long")}
+    hours = at_grain(warehouse.table(layouts.HOURLY_ARCHIVE).read(), "hour_start", "hour")
+    return hours.union(at_grain(series.read().withColumns(single), "minute_ts", "minute"))
+
+
 def speed_rollups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monitor's volume and speed per five minutes, hour and day."""
     return readings.rollups(Inputs(spark, data_dir).readings())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roadpulse.operators import congestion, network, profiles
+from roadpulse.operators import clearance, congestion, network, profiles
 from roadpulse.queries.inputs import Inputs
 
 
@@ -11,6 +11,12 @@ def congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return congestion.episodes(Inputs(spark, data_dir).cells())
 
 
+def forecast_jam_clearance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon each present jam is likely to clear, going by how long earlier jams lasted."""
+    data = Inputs(spark, data_dir)
+    return clearance.forecast_clearance(data.cells(), data.now())
+
+
 def most_congested_monitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day's ten worst bottlenecks, by minutes in a jam."""
     return congestion.worst_bottlenecks(Inputs(spark, data_dir).cells())

@@ -15,7 +15,6 @@ FLOW_SPEED = 30
 # Speed classes are 10 km/h bands; the last one takes everything from 100 km/h up.
 CLASS_WIDTH = 10
 N_CLASSES = 11
-LAST_CONGESTED_CLASS = 1
 
 # A forecast looks at this many minutes before the one it is for.
 LAGS = 3
@@ -70,19 +69,29 @@ class FitSpec:
 
 @dataclass(frozen=True)
 class TrainingSpec:
-    """A training run: how far back it looks, how it splits and what it accepts."""
+    """A training run: how far back it looks, how it splits, what it accepts and where it saves.
 
-    lookback: int = HOUR
+    Without a ``lookback`` it takes the whole history. Without a ``model_folder`` the models are
+    kept as rows of the warehouse.
+    """
+
+    lookback: int | None = HOUR
     train_percent: int = 60
     seed: int = 11
     chronological: bool = False
     min_accuracy: float = MIN_ACCURACY
     fit: FitSpec = FitSpec()
-
-    def first_cell(self, as_of: datetime) -> datetime:
-        """The earliest minute that the run reads."""
-        return as_of - timedelta(seconds=self.lookback)
-
-    def first_label(self, as_of: datetime) -> datetime:
-        """The earliest label minute whose whole frame lies within the lookback."""
-        return self.first_cell(as_of) + FrameSpec().reach
+    frame: FrameSpec = FrameSpec()
+    model_folder: str | None = None
+
+    def first_cell(self, as_of: datetime) -> datetime | None:
+        """The start of the earliest step that the run reads, if there is a limit."""
+        if self.lookback is None:
+            return None
+        into_step = (int(as_of.timestamp()) - self.lookback) % self.frame.step
+        return as_of - timedelta(seconds=self.lookback + into_step)
+
+    def first_label(self, as_of: datetime) -> datetime | None:
+        """The earliest label whose whole frame lies within the lookback, if there is a limit."""
+        first = self.first_cell(as_of)
+        return first and first + self.frame.reach

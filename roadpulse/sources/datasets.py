@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+_MESSAGE = "message_id long, sent_at timestamp, received_at timestamp, payload string"
 SCHEMAS = {
     "speed_readings": "monitor_id string, ts timestamp, speed int",
-    "speed_messages": "message_id long, sent_at timestamp, received_at timestamp, payload string",
+    "speed_messages": _MESSAGE,
+    "unsynced_messages": _MESSAGE,
     "window_totals": (
         "write_seq long, monitor_id string, window_end timestamp, speed_sum long, "
         "vehicle_count long"
@@ -37,9 +39,9 @@ def read_dataset(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return read_files(spark, dataset_path(data_dir, name), name)
 
 
-def read_files(spark: SparkSession, path: str, name: str) -> DataFrame:
+def read_files(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:
     """Read Parquet files that have the schema of the input table ``name``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(path)
+    return spark.read.schema(SCHEMAS[name]).options(**options).parquet(path)
 
 
 def stream_files(spark: SparkSession, path: str, name: str, **options: str) -> DataFrame:

@@ -1,4 +1,9 @@
-"""Folder listings and markers on whichever file system Spark is configured for."""
+"""Folder listings, markers and moves on whichever file system Spark is configured for."""
+
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import cache
 
 from pyspark.sql import SparkSession
 
@@ -14,7 +19,17 @@ def children(spark: SparkSession, path: str) -> list[str]:
     file_system, location = _locate(spark, path)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, any number of names costs one call.
+    statuses = file_system.listStatus(location)
+    paths = _java_class(spark._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    listed = _java_class(spark._jvm, "scala.Predef").genericWrapArray(paths).mkString("\0")
+    return sorted(child.rpartition("/")[2] for child in listed.split("\0") if child)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from its root, so that it means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
@@ -23,6 +38,37 @@ def make_folder(spark: SparkSession, path: str) -> None:
     file_system.mkdirs(location)
 
 
+def make_marker(spark: SparkSession, path: str) -> bool:
+    """Create an empty file, and tell whether it is new."""
+    file_system, location = _locate(spark, path)
+    return file_system.createNewFile(location)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder a name that is not in use."""
+    file_system, location = _locate(spark, target)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(_locate(spark, source)[1], location):
+        raise OSError(f"cannot move {source} to {target}")
+
+
+@contextmanager
+def staging(spark: SparkSession, parent: str) -> Iterator[str]:
+    """A new folder that readers of ``parent`` ignore. It goes, with whatever is left in it."""
+    path = f"{parent}/_staging-{uuid.uuid4().hex}"
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    try:
+        yield path
+    finally:
+        file_system.delete(location, True)
+
+
 def _locate(spark: SparkSession, path: str):
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java_class(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+@cache
+def _java_class(jvm, name: str):
+    return getattr(jvm, name)

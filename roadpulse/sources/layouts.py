@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 
+from roadpulse.functions.models import FRAME_TYPE
 from roadpulse.sources.datasets import SCHEMAS
 from roadpulse.sources.tables import Layout
 
@@ -10,12 +11,14 @@ _EXAMPLE = "target_id string, label_ts timestamp, label int, features array<doub
 _MONITOR_MINUTE = ("monitor_id", "minute_ts")
 _TARGET_LABEL = ("target_id", "label_ts")
 _TARGET_RUN = ("target_id", "as_of")
+# Ids that a folder topic draws at random are distinct only together with their time.
+_MESSAGE = ("message_id", "received_at")
+# The micro-batch that last changed a row.
+_BATCH = "stream_id string, batch_id long"
 
 # Speeds
 
-MESSAGES = Layout(
-    "messages", SCHEMAS["speed_messages"], ("message_id",), "received_at", hourly=True
-)
+MESSAGES = Layout("messages", SCHEMAS["speed_messages"], _MESSAGE, "received_at", hourly=True)
 READINGS = Layout(
     "readings",
     f"{SCHEMAS['speed_readings']}, identity binary",
@@ -29,6 +32,14 @@ SERIES = Layout(
     _MONITOR_MINUTE,
     "minute_ts",
     hourly=True,
+    notes=_BATCH,
+)
+HOURLY_ARCHIVE = Layout(
+    "hourly_archive",
+    f"monitor_id string, hour_start timestamp, {_TOTALS}, n_cells long, n_jammed long",
+    ("monitor_id", "hour_start"),
+    "hour_start",
+    notes="last_added long",
 )
 PACKED_STORE = Layout(
     "packed_store",
@@ -36,6 +47,7 @@ PACKED_STORE = Layout(
     ("hash_key", "hash_field"),
     "minute_ts",
     hourly=True,
+    notes=f"window_end timestamp, {_TOTALS}, {_BATCH}",
 )
 SLIDING_WINDOWS = Layout(
     "sliding_windows",
@@ -44,6 +56,7 @@ SLIDING_WINDOWS = Layout(
     ("monitor_id", "window_start"),
     "window_start",
     hourly=True,
+    notes=_BATCH,
 )
 SENT_MINUTES = Layout(
     "sent_minutes",
@@ -51,12 +64,28 @@ SENT_MINUTES = Layout(
     _MONITOR_MINUTE,
     "minute_ts",
     hourly=True,
+    notes=_BATCH,
+)
+RECEIVED_MINUTES = replace(SENT_MINUTES, name="received_minutes")
+UPLOADED_WINDOWS = Layout(
+    "uploaded_windows",
+    SCHEMAS["window_totals"],
+    ("monitor_id", "window_end", "write_seq"),
+    "window_end",
+    hourly=True,
 )
-RECEIVED_MINUTES = Layout(
-    "received_minutes",
-    "monitor_id string, minute_ts timestamp, mean_speed double",
-    _MONITOR_MINUTE,
-    "minute_ts",
+DISPLACED_CELLS = replace(SERIES, name="displaced_cells", notes="")
+CLOCK_ERRORS = Layout(
+    "clock_errors",
+    "monitor_id string, n_messages long, skew_seconds double, n_off_before long, "
+    "n_off_after long, n_recovered long",
+    ("monitor_id",),
+)
+CORRECTED_READINGS = Layout(
+    "corrected_readings",
+    f"message_id long, received_at timestamp, {SCHEMAS['speed_readings']}",
+    _MESSAGE,
+    "received_at",
     hourly=True,
 )
 LATEST_SPEEDS = Layout(
@@ -75,7 +104,12 @@ JAM_ALERTS = Layout(
     "minute_ts",
     hourly=True,
 )
-JAMMED_MONITORS = Layout("jammed_monitors", "monitor_id string", ("monitor_id",))
+JAM_STATES = Layout(
+    "jam_states",
+    "monitor_id string, jammed boolean, open_minute timestamp, start timestamp, "
+    f"jammed_at_start boolean, {_BATCH}",
+    ("monitor_id",),
+)
 QUIET_SPANS = Layout(
     "quiet_spans",
     "monitor_id string, silent_from timestamp, resumed_at timestamp",
@@ -83,6 +117,9 @@ QUIET_SPANS = Layout(
     "resumed_at",
     hourly=True,
 )
+SILENCES = replace(
+    QUIET_SPANS, name="silences", schema=f"{QUIET_SPANS.schema}, silent_seconds double"
+)
 
 # Rows set aside
 
@@ -94,12 +131,11 @@ INVALID_READINGS = Layout(
 INVALID_MESSAGES = Layout(
     "invalid_messages",
     "message_id long, received_at timestamp, payload string, reason string",
-    ("message_id",),
+    _MESSAGE,
     "received_at",
 )
-UNTIMELY_MESSAGES = Layout(
-    "untimely_messages", SCHEMAS["speed_messages"], ("message_id",), "received_at"
-)
+UNTIMELY_MESSAGES = Layout("untimely_messages", SCHEMAS["speed_messages"], _MESSAGE, "received_at")
+UNCORRECTED_MESSAGES = replace(UNTIMELY_MESSAGES, name="uncorrected_messages")
 MALFORMED_CELLS = Layout(
     "malformed_cells",
     f"{SCHEMAS['packed_cells']}, reason string, n_copies long",
@@ -111,7 +147,7 @@ UNUSABLE_UPLOADS = Layout(
 
 # Training
 
-EXAMPLES = Layout("examples", f"{_EXAMPLE}, n_missing int", _TARGET_LABEL, "label_ts")
+EXAMPLES = Layout("examples", f"{_EXAMPLE}, n_missing int", _TARGET_LABEL, "label_ts", hourly=True)
 RUN_EXAMPLES = Layout(
     "run_examples",
     f"as_of timestamp, {_EXAMPLE}, side string",
@@ -131,11 +167,18 @@ EVALUATIONS = Layout(
 )
 MODELS = Layout(
     "models",
-    f"{SCHEMAS['saved_models']}, fit_intercept boolean, penalty double",
+    f"{SCHEMAS['saved_models']}, fit_intercept boolean, penalty double, frame {FRAME_TYPE}",
     ("model_path",),
     "as_of",
 )
 CANDIDATE_MODELS = replace(MODELS, name="candidate_models")
+POOLED_MODELS = Layout(
+    "pooled_models",
+    "as_of timestamp, n_train long, n_test long, weights array<array<double>>, "
+    "train_loss double, accuracy double",
+    ("as_of",),
+    "as_of",
+)
 REGISTRY = Layout("registry", f"{SCHEMAS['model_registry']}, eval_id long", ("entry_id",))
 SPEED_MODELS = Layout(
     "speed_models",
@@ -155,6 +198,14 @@ FORECASTS = Layout(
     "forecast_ts",
     hourly=True,
 )
+FALLBACK_FORECASTS = Layout(
+    "fallback_forecasts",
+    "target_id string, forecast_ts timestamp, source string, predicted_class int, "
+    "congested boolean",
+    ("target_id", "forecast_ts"),
+    "forecast_ts",
+    hourly=True,
+)
 UNSERVED_TARGETS = Layout(
     "unserved_targets", "target_id string, model_path string, reason string", ("target_id",)
 )
@@ -171,6 +222,7 @@ LIVE_ACCURACY = Layout(
     "degraded boolean",
     ("target_id", "period_start"),
     "period_start",
+    hourly=True,
 )
 
 BY_NAME = {value.name: value for value in list(globals().values()) if isinstance(value, Layout)}

@@ -1,21 +1,21 @@
-"""Parquet tables with upserts, in which no file is ever changed or removed.
+"""Parquet tables with upserts: writes append, and the latest version of a key wins.
 
-Every write adds folders ``<table>/period=<yyyyMMdd[HH]>/write=<time>_<kind>``. A reader takes each
-period from its last ``whole`` write on and lets the newest row of a key win. Readers are thus never
-disturbed by a writer, and writing the same rows twice changes nothing that they see.
+A write takes the table's next sequence number and adds ``period=<yyyyMMdd[HH]>/write_no=<n>`` to
+each period that it touches. It counts only once its marker, written last, is in ``_commits``. A
+``whole`` write hides the earlier ones of its periods, which is also how those are folded together.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
-from datetime import UTC, date, datetime, time, timedelta
+from datetime import UTC, date, datetime, time
 from functools import cached_property
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roadpulse.functions import clock
+from roadpulse.functions.clock import Span
 from roadpulse.session import materialize
 from roadpulse.settings import DAY, HOUR
 from roadpulse.sources import folders
@@ -23,15 +23,16 @@ from roadpulse.sources import folders
 PATCH, WHOLE = "patch", "whole"
 # The period of rows without a time. It comes after every date.
 UNDATED = 9_999_999_999
-# Time moves a stream on to new periods, but not out of the undated one, so it compacts that itself.
-PATCHES_PER_COMPACTION = 50
+# A period is folded when it has this many writes, and when this many have passed it by.
+WRITES_PER_FOLD = 16
 
 
 @dataclass(frozen=True)
 class Layout:
     """A table's name, columns and key, and the timestamp column that decides a row's period.
 
-    All versions of a key must fall in the same period.
+    All versions of a key must fall in the same period. ``notes`` are further columns that only
+    the table's own job needs; they are null unless written, and read only when asked for.
     """
 
     name: str
@@ -39,6 +40,7 @@ class Layout:
     key: tuple[str, ...]
     time_column: str | None = None
     hourly: bool = False
+    notes: str = ""
 
     def period_column(self) -> Column:
         """The period of each row."""
@@ -57,201 +59,244 @@ class Layout:
         return int(moment.astimezone(UTC).strftime("%Y%m%d%H" if self.hourly else "%Y%m%d"))
 
 
-class _Write(NamedTuple):
-    """A folder's name: when it was written and, if known, the epoch second of its newest row."""
-
-    micros: int
-    kind: str
-    newest: int | None = None
-
-    @classmethod
-    def of(cls, folder: str) -> "_Write":
-        micros, kind, *newest = folder.rpartition("=")[2].split("_")
-        return cls(int(micros), kind, *map(int, newest))
-
-    def __str__(self) -> str:
-        return "_".join(str(part) for part in self if part is not None)
-
-    def reaches(self, moment: datetime | None) -> bool:
-        return moment is None or self.newest is None or self.newest >= clock.to_seconds(moment)
-
-
 class Table:
     """One stored table. The rows of a single write must have distinct keys."""
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark, self.path, self.layout = spark, path, layout
-        self._n_patches = 0
-
-    def read(self, since: datetime | None = None, before: datetime | None = None) -> DataFrame:
-        """The current rows, or those that were current just ``before`` a time of writing.
+        self._committed: dict[int, str] = {}
+        self._last_patched: dict[int, int] = {}
+        self._last_seen = 0
 
-        With ``since``, only undated rows and rows from that time on are read.
-        """
+    def read(self, since: datetime | None = None) -> DataFrame:
+        """The current rows; with ``since``, only undated ones and those from that time on."""
         if since is None:
-            return self._read(self.periods(), before)
+            return self.read_periods(self.periods())
         periods = [period for period in self.periods() if period >= self.layout.period_of(since)]
         row_time = F.col(self.layout.time_column)
-        recent = row_time.isNull() | (row_time >= clock.instant(since))
-        return self._read(periods, before, since).where(recent)
+        return self.read_periods(periods, row_time.isNull() | (row_time >= clock.instant(since)))
 
     def read_day(self, day: date) -> DataFrame:
         """The current rows of one UTC day."""
         hours = (datetime.combine(day, time(hour), UTC) for hour in range(24))
-        return self._read(map(self.layout.period_of, hours))
+        return self.read_periods(map(self.layout.period_of, hours))
+
+    def read_at(self, moment: datetime) -> DataFrame:
+        """The current rows at exactly this time."""
+        return self.read_span(Span.at(moment))
 
-    def read_at(self, times: Iterable[datetime]) -> DataFrame:
-        """The current rows at exactly these times; only their periods are listed."""
-        wanted = sorted(times)
-        rows = self._read(map(self.layout.period_of, wanted), since=wanted[0])
-        return rows.where(clock.is_one_of(self.layout.time_column, wanted))
+    def read_span(self, span: Span, notes: bool = False) -> DataFrame:
+        """The current rows within the bounds of a span, from the periods that it touches."""
+        periods = map(self.layout.period_of, span.hours())
+        return self.read_periods(periods, span.bounds(self.layout.time_column), notes)
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The current rows of the periods in which ``rows`` fall."""
-        return self._read(rows.agg(F.collect_set(self.layout.period_column())).first()[0])
+        touched = self.periods() and rows.agg(F.collect_set(self._period)).first()[0]
+        return self.read_periods(touched)
 
-    def latest_time(self, before: datetime | None = None) -> datetime | None:
+    def read_periods(
+        self, periods: Iterable[int], in_time: Column | None = None, notes: bool = False
+    ) -> DataFrame:
+        """The current rows of some periods. Only those with several writes are shuffled."""
+        plain, layered = [], []
+        for period in sorted(set(periods)):
+            live = [self._folder(period, number) for number in self._live_writes(period)]
+            (layered if len(live) > 1 else plain).extend(live)
+        parts = [self._scan(plain, in_time)] if plain or not layered else []
+        if layered:
+            values = [name for name in self._stored.names if name not in self.layout.key]
+            latest = (F.expr(f"max_by({name}, write_no) AS {name}") for name in values)
+            parts.append(self._scan(layered, in_time).groupBy(*self.layout.key).agg(*latest))
+        names = self._stored.names[:-1] if notes else self._visible
+        parts = [part.where("removed IS NOT TRUE").selectExpr(*names) for part in parts]
+        return parts[0].union(parts[1]) if parts[1:] else parts[0]
+
+    def latest_time(self) -> datetime | None:
         """The newest time of any row, from the last period that has one."""
         newest = F.max(F.unix_seconds(self.layout.time_column))
         for period in reversed(self.periods()):
-            seconds = self._read([period], before).agg(newest).first()[0]
+            seconds = self.read_periods([period]).agg(newest).first()[0]
             if seconds is not None:
                 return clock.from_seconds(seconds)
         return None
 
     def periods(self) -> list[int]:
-        """The periods that have been written, oldest first."""
-        names = (name.partition("=") for name in folders.children(self.spark, self.path))
-        return sorted(int(number) for column, _, number in names if column == "period")
+        """The periods that have a folder, oldest first."""
+        return self._numbered(self.path, "period=")
 
-    def upsert(self, rows: DataFrame, newest: datetime | None = None) -> None:
-        """Insert or replace rows by key without reading anything: the write of a micro-batch.
+    def is_new(self) -> bool:
+        """Whether no write has been finished yet."""
+        return not any(map(self._live_writes, self.periods()))
 
-        If told that no row is later than ``newest``, readers of later times skip this write.
-        """
-        self._patch(self._conformed(rows), newest)
+    def has_files(self, period: int) -> bool:
+        """Whether reading a period would open any file."""
+        live = (self._folder(period, number) for number in self._live_writes(period))
+        return any(folders.children(self.spark, folder) for folder in live)
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert or replace rows by key without reading anything."""
+        self._patch(self._conformed(rows))
 
-    def merge(self, rows: DataFrame) -> None:
-        """Insert or replace rows by key, leaving out those that are stored already."""
-        rows = self._conformed(rows)
+    def merge(self, rows: DataFrame, span: Span | None = None) -> None:
+        """Insert or replace rows by key, leaving out those that are stored already.
+
+        A ``span`` that holds all the rows saves a pass over them.
+        """
+        rows = self._conformed(rows).select(*self._visible)
         if self.periods():
-            rows = materialize(rows)
-            rows = rows.subtract(self.read_around(rows))
-        self._write(self._rebalanced(rows), _Write(_micros(), PATCH))
+            rows = rows if span else materialize(rows)
+            rows = rows.subtract(self.read_span(span) if span else self.read_around(rows))
+        self._patch(rows if span else self._rebalanced(rows))
 
     def revise(self, old: DataFrame, new: DataFrame) -> None:
         """Turn the stored rows ``old`` into ``new`` by writing only their differences."""
-        old, new = (self._conformed(rows).select(F.struct("*")) for rows in (old, new))
+        old, new = (self._conformed(rows).select(F.struct(*self._visible)) for rows in (old, new))
+        same_key = F.expr(" AND ".join(f"old.{name} <=> new.{name}" for name in self.layout.key))
         differences = (
             old.toDF("old")
-            .join(new.toDF("new"), self._same_key(), "full")
-            .where(~F.col("old").eqNullSafe(F.col("new")))
-            .select(F.coalesce("new", "old").alias("row"), F.col("new").isNull().alias("removed"))
+            .join(new.toDF("new"), same_key, "full")
+            .where("NOT old <=> new")
+            .selectExpr("coalesce(new, old) AS row", "new IS NULL AS removed")
         )
         self._patch(differences.select("row.*", "removed"))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Replace the periods in which ``rows`` fall; without a time column, the whole table."""
-        write = _Write(_micros(), WHOLE)
-        self._write(self._rebalanced(self._conformed(rows)), write)
-        if self.layout.time_column is None:
-            folders.make_folder(self.spark, f"{self.path}/period={UNDATED}/write={write}")
+    def replace(self, rows: DataFrame, periods: Iterable[int] = ()) -> None:
+        """Replace ``periods`` and the days in which ``rows`` fall; without a time column, all."""
+        per_day = 100 if self.layout.hourly else 1
 
-    def compact(self, before: datetime, periods: Iterable[int] | None = None) -> None:
-        """Fold each period's writes from ``before`` a time into one, which reads without a shuffle.
+        def covered(written: list[int]) -> list[int]:
+            days = {period // per_day for period in written} if self.layout.time_column else {UNDATED}
+            return [*periods, *(period for period in self.periods() if period // per_day in days)]
 
-        Those writes must have finished. Later ones stay in force, so a stream may keep running.
-        """
-        layered = [p for p in periods or self.periods() if len(self._live_folders(p, before)) > 1]
-        if layered:
-            rows = self._rebalanced(self._read(layered, before))
-            self._write(rows, _Write(_micros(before) - 1, WHOLE))
+        self._write(self._rebalanced(self._conformed(rows)), WHOLE, covered)
+
+    def fold(self, periods: Iterable[int] | None = None) -> None:
+        """Rewrite periods that have several writes as one, unless another write comes between."""
+        next_number = self._last_number() + 1
+        wanted = self.periods() if periods is None else periods
+        if layered := [period for period in wanted if len(self._live_writes(period)) > 1]:
+            rows = self._rebalanced(self.read_periods(layered, notes=True))
+            self._write(rows, WHOLE, lambda _: layered, next_number)
 
     def superseded_folders(self) -> list[str]:
         """Folders that no new reader will open, for the storage's retention policy to expire."""
-        by_period = map(self._folders, self.periods())
-        return [folder for written in by_period for folder in written[: _last_whole(written)]]
+        return [
+            self._folder(period, number)
+            for period in self.periods()
+            for first_live in self._live_writes(period)[:1]
+            for number in self._writes(period)
+            if number < first_live
+        ]
 
     @cached_property
-    def _schema(self) -> StructType:
-        return StructType.fromDDL(self.layout.schema)
-
-    def _conformed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(field.name).cast(field.dataType) for field in self._schema))
+    def _visible(self) -> list[str]:
+        return StructType.fromDDL(self.layout.schema).names
 
-    def _same_key(self) -> list[Column]:
-        return [F.col(f"old.{name}").eqNullSafe(F.col(f"new.{name}")) for name in self.layout.key]
-
-    def _folders(self, period: int) -> list[str]:
-        parent = f"{self.path}/period={period}"
-        names = folders.children(self.spark, parent)
-        return sorted((f"{parent}/{n}" for n in names if n.startswith("write=")), key=_Write.of)
+    @cached_property
+    def _stored(self) -> StructType:
+        parts = self.layout.schema, self.layout.notes, "removed boolean"
+        return StructType.fromDDL(", ".join(filter(None, parts)))
 
-    def _live_folders(self, period: int, before: datetime | None) -> list[str]:
-        written = self._folders(period)
-        if before is not None:
-            written = [folder for folder in written if _Write.of(folder).micros < _micros(before)]
-        return written[_last_whole(written) :]
+    @cached_property
+    def _period(self) -> Column:
+        return self.layout.period_column()
 
-    def _read(
-        self, periods: Iterable[int], before: datetime | None = None, since: datetime | None = None
-    ) -> DataFrame:
-        """A period's first write is usually its bulk, so only the later ones are grouped by key."""
-        unpatched, patched, patches = [], [], []
-        for period in sorted(set(periods)):
-            live = [f for f in self._live_folders(period, before) if _Write.of(f).reaches(since)]
-            (patched if len(live) > 1 else unpatched).extend(live[:1])
-            patches += live[1:]
-        rows = self._scan(unpatched)
-        if patches:
-            new = self._scan(patches)
-            old = self._scan(patched).alias("old")
-            untouched = old.join(new.alias("new"), self._same_key(), "left_anti")
-            standing = new if len(patches) == len(patched) else self._newest_by_key(new)
-            rows = rows.unionByName(untouched).unionByName(standing)
-        return rows.where(~F.coalesce("removed", F.lit(False))).select(*self._schema.names)
-
-    def _newest_by_key(self, rows: DataFrame) -> DataFrame:
-        values = [name for name in rows.columns if name not in self.layout.key]
-        return rows.groupBy(*self.layout.key).agg(*(F.max_by(v, "write").alias(v) for v in values))
-
-    def _scan(self, paths: list[str]) -> DataFrame:
-        schema = f"{self.layout.schema}, removed boolean, period long, write string"
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema)
-        return rows.withColumn("write", F.substring_index("write", "_", 1).cast("long"))
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        wanted = {*self._visible, *rows.columns} - {"removed"}
+        types = {field.name: field.dataType.simpleString() for field in self._stored}
+        return rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in types.items() if n in wanted))
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather each period into few files, while splitting a large one over many tasks."""
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        if not (adaptive and self.layout.time_column):
-            return rows
-        return rows.withColumn("period", self.layout.period_column()).hint("rebalance", "period")
-
-    def _patch(self, rows: DataFrame, newest: datetime | None = None) -> None:
-        self._write(rows, _Write(_micros(), PATCH, newest and clock.to_seconds(newest)))
-        self._n_patches += 1
-        if self._n_patches % PATCHES_PER_COMPACTION == 0:
-            self.compact(datetime.now(UTC), [UNDATED])
+        return rows.withColumn("period", self._period).hint("rebalance", "period") if adaptive else rows
 
-    def _write(self, rows: DataFrame, write: _Write) -> None:
-        period = self.layout.period_column()
-        placed = rows.withColumns({"period": period, "write": F.lit(str(write))})
-        # The folders are new, so this mode replaces nothing. Unlike appending, it stages the files
-        # in a place of their own and then moves each folder in whole.
-        writer = placed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy("period", "write").parquet(self.path)
+    def _scan(self, paths: list[str], in_time: Column | None) -> DataFrame:
+        schema = StructType([*self._stored]).add("period", "long").add("write_no", "long")
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        rows = reader.parquet(*paths) if paths else no_rows(self.spark, schema.toDDL())
+        return rows if in_time is None else rows.where(in_time)
+
+    def _patch(self, rows: DataFrame) -> None:
+        touched = self._write(rows, PATCH)
+        self._last_patched |= dict.fromkeys(touched, self._last_seen)
+        closed = [p for p, n in self._last_patched.items() if n <= self._last_seen - WRITES_PER_FOLD]
+        piled_up = [period for period in touched if len(self._live_writes(period)) > WRITES_PER_FOLD]
+        if due := closed + piled_up:
+            self.fold(due)
+            self._last_patched = {p: n for p, n in self._last_patched.items() if p not in due}
+
+    def _write(
+        self,
+        rows: DataFrame,
+        kind: str,
+        covered: Callable[[list[int]], list[int]] = lambda _: [],
+        number: int | None = None,
+    ) -> list[int]:
+        """Commit rows under the next free number, or only under ``number``; return their periods.
+
+        ``covered`` names, given those, further periods that get a folder even without rows.
+        """
+        with folders.staging(self.spark, self.path) as staged:
+            rows.withColumn("period", self._period).write.partitionBy("period").parquet(f"{staged}/w")
+            periods = self._numbered(f"{staged}/w", "period=")
+            emptied = covered(periods)
+            if not (periods or emptied) or (number and not self._mark(number, "claimed")):
+                return []
+            while not number:
+                free = self._last_number() + 1
+                number = free if self._mark(free, "claimed") else None
+            for period in periods:
+                folders.move(self.spark, f"{staged}/w/period={period}", self._folder(period, number))
+        for period in emptied:
+            folders.make_folder(self.spark, self._folder(period, number))
+        self._mark(number, kind)
+        self._last_seen = number
+        return periods
+
+    def _last_number(self) -> int:
+        """Numbers are claimed without gaps, so doubling strides find the last in few looks."""
+        stride = 1
+        while stride:
+            if folders.exists(self.spark, self._marker(self._last_seen + stride, "claimed")):
+                self._last_seen, stride = self._last_seen + stride, stride * 2
+            else:
+                stride //= 2
+        return self._last_seen
+
+    def _live_writes(self, period: int) -> list[int]:
+        """The committed writes of a period from its last whole one on."""
+        live = []
+        for number in reversed(self._writes(period)):
+            for kind in (PATCH, WHOLE):
+                unknown = number not in self._committed
+                if unknown and folders.exists(self.spark, self._marker(number, kind)):
+                    self._committed[number] = kind
+            if number in self._committed:
+                live.insert(0, number)
+                if self._committed[number] == WHOLE:
+                    break
+        return live
+
+    def _writes(self, period: int) -> list[int]:
+        return self._numbered(f"{self.path}/period={period}", "write_no=")
+
+    def _numbered(self, folder: str, prefix: str) -> list[int]:
+        names = folders.children(self.spark, folder)
+        return sorted(int(name.removeprefix(prefix)) for name in names if name.startswith(prefix))
+
+    def _folder(self, period: int, number: int) -> str:
+        return f"{self.path}/period={period}/write_no={number}"
+
+    def _marker(self, number: int, state: str) -> str:
+        return f"{self.path}/_commits/{number // 10_000}/{number}.{state}"
+
+    def _mark(self, number: int, state: str) -> bool:
+        return folders.make_marker(self.spark, self._marker(number, state))
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
     nothing = spark.range(1).where(F.lit(False))
     return nothing.select(F.lit(None).cast(f"struct<{schema}>").alias("row")).select("row.*")
-
-
-def _micros(moment: datetime | None = None) -> int:
-    return ((moment or datetime.now(UTC)) - clock.EPOCH) // timedelta(microseconds=1)
-
-
-def _last_whole(written: list[str]) -> int:
-    return max((i for i, folder in enumerate(written) if folder.endswith(WHOLE)), default=0)

@@ -4,6 +4,7 @@ Both are read as ``message_id``, ``sent_at``, ``received_at`` and ``payload``, a
 ``sent_at`` and ``payload`` for publishing.
 """
 
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
@@ -12,11 +13,12 @@ from urllib.parse import parse_qsl, urlsplit
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roadpulse.sources import datasets
+from roadpulse.sources import datasets, folders
 
 # A Kafka message id holds the partition above this many bits of offset.
 _OFFSET_BITS = 47
 _SENT_AT_HEADER = "sent_at_micros"
+_NESTED = {"recursiveFileLookup": "true"}
 
 
 class Topic(ABC):
@@ -27,17 +29,13 @@ class Topic(ABC):
         """The messages as a streaming DataFrame."""
 
     @abstractmethod
-    def records(self, messages: DataFrame) -> DataFrame:
-        """Outgoing messages in the columns that the sink takes."""
-
-    @abstractmethod
-    def sink(self) -> tuple[str, dict[str, str]]:
-        """The format and options with which ``records`` are written."""
+    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+        """Publish messages. Where the topic allows, a ``delivery`` of a used name is skipped."""
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
-    """Parquet files of messages. ``options`` go to the file source.
+    """Parquet files of messages, in any subfolders. ``options`` go to the file source.
 
     A folder has no broker to stamp arrivals, so a published message counts as received when sent.
     """
@@ -46,22 +44,24 @@ class FolderTopic(Topic):
     options: Mapping[str, str] = field(default_factory=lambda: {"maxBytesPerTrigger": str(2**36)})
 
     def subscribe(self, spark: SparkSession) -> DataFrame:
-        return datasets.stream_files(spark, self.path, "speed_messages", **self.options)
+        return datasets.stream_files(spark, self.path, "speed_messages", **_NESTED, **self.options)
 
-    def records(self, messages: DataFrame) -> DataFrame:
-        return messages.select(
-            F.xxhash64(F.uuid()).alias("message_id"),
-            "sent_at",
-            F.col("sent_at").alias("received_at"),
-            "payload",
-        )
+    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
+        message_id, arrival = F.xxhash64(F.uuid()), F.col("sent_at")
+        self.deliver(messages.withColumns({"message_id": message_id, "received_at": arrival}), delivery)
 
-    def sink(self) -> tuple[str, dict[str, str]]:
-        return "parquet", {"path": self.path}
+    def deliver(self, received: DataFrame, delivery: str | None = None) -> None:
+        """Add messages that have ids and arrival times, as one subfolder that appears whole."""
+        spark, target = received.sparkSession, f"{self.path}/delivery={delivery or uuid.uuid4()}"
+        if not folders.exists(spark, target):
+            with folders.staging(spark, self.path) as staged:
+                columns = "message_id", "sent_at", "received_at", "payload"
+                received.select(*columns).write.parquet(f"{staged}/messages")
+                folders.move(spark, f"{staged}/messages", target)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages published so far."""
-        return datasets.read_files(spark, self.path, "speed_messages")
+        return datasets.read_files(spark, self.path, "speed_messages", **_NESTED)
 
 
 @dataclass(frozen=True)
@@ -95,15 +95,16 @@ class KafkaTopic(Topic):
         )
 
     def records(self, messages: DataFrame) -> DataFrame:
+        """Outgoing messages as keyless Kafka records."""
         stamp = F.struct(
             F.lit(_SENT_AT_HEADER).alias("key"),
             F.unix_micros("sent_at").cast("string").cast("binary").alias("value"),
         )
         return messages.select(F.col("payload").alias("value"), F.array(stamp).alias("headers"))
 
-    def sink(self) -> tuple[str, dict[str, str]]:
+    def send(self, messages: DataFrame, delivery: str | None = None) -> None:
         options = {"kafka.bootstrap.servers": self.brokers, "topic": self.name, **self.options}
-        return "kafka", options
+        self.records(messages).write.format("kafka").options(**options).mode("append").save()
 
 
 def open_topic(address: str) -> Topic:

@@ -1,22 +1,34 @@
 """The collector: from the message topic to one snapshot per monitor and minute."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roadpulse.functions.clock import Span
 from roadpulse.operators import cells, messages, windows
-from roadpulse.settings import WindowSpec
+from roadpulse.session import cached, together
+from roadpulse.settings import MINUTE, WindowSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.runner import LIVE, Pace, into_table
-from roadpulse.streaming.totals import Update, follow_totals
+from roadpulse.streaming.totals import Batch, add_totals, follow_readings
 
-# Keeps a table in step with the series: called with the minutes in which a batch changed cells.
-Follower = Callable[[frozenset[datetime]], None]
+
+@dataclass(frozen=True)
+class Changes:
+    """The ``monitor_id`` and ``minute_ts`` of the cells that a batch touched, and their times."""
+
+    keys: DataFrame
+    span: Span
+
+
+# Keeps a table in step with the series. It must bear being called twice with the same changes.
+Follower = Callable[[Changes], None]
 
 
 def arrivals(topic: Topic, warehouse: Warehouse) -> DataFrame:
@@ -37,52 +49,48 @@ def collect_series(
     followers: Sequence[Follower] = (),
     spec: WindowSpec = WindowSpec(),
 ) -> list[StreamingQuery]:
-    """Keep the series table up to date, and after each batch call ``followers`` in turn."""
+    """Keep the series table up to date, and after each batch run ``followers`` side by side."""
     series = warehouse.table(layouts.SERIES)
 
-    def store(update: Update) -> None:
-        series.upsert(windows.last_windows(update.totals, spec), max(update.minutes))
-        for follow in followers:
-            follow(update.minutes)
+    def store(batch: Batch) -> None:
+        with cached(windows.snapshot_series(batch.readings, spec)) as snapshots:
+            changes = Changes(snapshots.select(*windows.MINUTE_KEY), _minutes(batch, spec))
+            add_totals(series, snapshots, batch.id, changes.span)
+            together(warehouse.spark, *(partial(follow, changes) for follow in followers))
 
-    return _collect(topic, store, warehouse, layouts.SERIES.name, pace, spec)
+    return _collect(topic, store, warehouse, layouts.SERIES.name, pace)
 
 
 def adopt_packed_store(packed: DataFrame, warehouse: Warehouse) -> None:
     """Start the key-value table as the distinct rows of a dump, unless it has been started."""
     store = warehouse.table(layouts.PACKED_STORE)
-    if not store.periods():
-        store.replace(_for_packed_store(packed.distinct(), "store"))
+    if store.is_new():
+        store.replace(cells.with_packed_minute(packed.distinct()).withColumn("origin", F.lit("store")))
 
 
 def collect_packed(
     topic: Topic, warehouse: Warehouse, pace: Pace = LIVE, spec: WindowSpec = WindowSpec()
 ) -> list[StreamingQuery]:
     """Keep the cells up to date in key-value form, for consumers that read that."""
-    table = warehouse.table(layouts.PACKED_STORE)
+    table, packed = warehouse.table(layouts.PACKED_STORE), cells.packed_columns()
 
-    def store(update: Update) -> None:
-        packed = cells.pack_cells(windows.last_windows(update.totals, spec))
-        table.upsert(_for_packed_store(packed, "stream"))
+    def store(batch: Batch) -> None:
+        snapshots = windows.snapshot_series(batch.readings, spec).withColumns(packed)
+        derived = {"hash_value": packed["hash_value"], "origin": F.lit("stream")}
+        add_totals(table, snapshots, batch.id, _minutes(batch, spec), **derived)
 
-    return _collect(topic, store, warehouse, layouts.PACKED_STORE.name, pace, spec)
+    return _collect(topic, store, warehouse, layouts.PACKED_STORE.name, pace)
 
 
 def _collect(
-    topic: Topic,
-    store: Callable[[Update], None],
-    warehouse: Warehouse,
-    job: str,
-    pace: Pace,
-    spec: WindowSpec,
+    topic: Topic, store: Callable[[Batch], None], warehouse: Warehouse, job: str, pace: Pace
 ) -> list[StreamingQuery]:
-    tally = windows.window_tally(arrivals(topic, warehouse), spec)
-    invalid = messages.invalid_messages(topic.subscribe(warehouse.spark))
-    return [
-        follow_totals(tally, store, warehouse, job, pace),
-        into_table(invalid, layouts.INVALID_MESSAGES, warehouse, pace, f"{job}_quarantine"),
-    ]
+    inspected = messages.inspect_messages(topic.subscribe(warehouse.spark))
+    timed = inspected.withColumn("ts", F.col("received_at"))
+    quarantine = F.col("reason").isNotNull(), warehouse.table(layouts.INVALID_MESSAGES)
+    return [follow_readings(timed, store, warehouse, job, pace, quarantine)]
 
 
-def _for_packed_store(packed: DataFrame, origin: str) -> DataFrame:
-    return cells.with_packed_minute(packed).withColumn("origin", F.lit(origin))
+def _minutes(batch: Batch, spec: WindowSpec) -> Span:
+    """The minutes in which the windows of a batch's readings end."""
+    return batch.span.widened(after=spec.length).aligned(MINUTE)

@@ -1,10 +1,10 @@
 """Tables that follow the collector's series: examples, forecasts, their accuracy, and models.
 
-Each follower recomputes just the minutes that a batch's cells can have changed, from the stored
-series. It holds no state of its own, so restarts and stragglers need no special care.
+A follower joins the changed cells to the lists that name their monitors, recomputes just those
+targets and minutes from the stored series, and writes the rows that came out differently. It holds
+no state of its own, so restarts and stragglers need no special care.
 """
 
-from collections.abc import Iterable
 from concurrent.futures import Future, ThreadPoolExecutor
 from datetime import datetime
 from functools import lru_cache
@@ -13,126 +13,189 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
+from roadpulse.functions.clock import Span
 from roadpulse.functions.speeds import mean_speed, speed_class
-from roadpulse.operators import evaluation, frames, registry, scoring
-from roadpulse.operators.scoring import ONE_MINUTE
+from roadpulse.operators import evaluation, frames, registry, relations, scoring
+from roadpulse.operators.skew import salted_join
 from roadpulse.plans import serving
 from roadpulse.plans.training import train_from_series
-from roadpulse.session import materialize
+from roadpulse.session import cached, materialize, together
 from roadpulse.settings import HOUR, LAGS, MIN_ACCURACY, MINUTE, QUARTER_HOUR, TrainingSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.collector import Follower
+from roadpulse.streaming.collector import Changes, Follower
+
+# A cell is in the frames of this many seconds after it.
+_REACH = LAGS * MINUTE
+# The minutes in a block when a batch covers only a few, as a live one does.
+_SHORT_BLOCK = 5
 
 
 def examples(lists: DataFrame, warehouse: Warehouse) -> Follower:
     """Keep the feature table up to date."""
-    lists = materialize(lists)
+    readers = _Readers(lists)
     series, table = warehouse.table(layouts.SERIES), warehouse.table(layouts.EXAMPLES)
+    n_missing = frames.missing_slots(F.col("features"))
 
-    def follow(changed: frozenset[datetime]) -> None:
-        labelled = _moved(changed, 0, LAGS)
-        cells = series.read_at(_moved(labelled, -LAGS, 0))
-        block_steps = min(len(labelled), frames.BLOCK_STEPS)
-        built = frames.build_examples(lists, cells, block_steps=block_steps)
-        complete = built.where(clock.is_one_of("label_ts", labelled))
-        table.upsert(complete.withColumn("n_missing", frames.missing_slots(F.col("features"))))
+    def follow(changes: Changes) -> None:
+        span, block_steps = _affected(changes)
+        due = readers.lists.join(readers.due(changes, block_steps), "target_id")
+        cells = series.read_span(span.widened(before=_REACH))
+        built = frames.build_examples(due, cells, block_steps=block_steps, hubs=readers.hubs)
+        table.merge(built.withColumn("n_missing", n_missing), span)
 
     return follow
 
 
-def forecasts(models: DataFrame, warehouse: Warehouse) -> Follower:
-    """Forecast with fixed ``models``, for each minute after one in which an input reported."""
-    models = materialize(models)
-    hubs = materialize(frames.hubs_of(models))
-    series, table = warehouse.table(layouts.SERIES), warehouse.table(layouts.FORECASTS)
+def forecasts(models: DataFrame, warehouse: Warehouse, scored: bool = False) -> Follower:
+    """Forecast with fixed ``models``, for each minute after one in which an input reported.
+
+    With ``scored``, also keep each target's accuracy per quarter hour as the outcomes come in.
+    """
+    readers, forecaster = _Readers(models), _Forecaster(warehouse, scored)
 
-    def follow(changed: frozenset[datetime]) -> None:
-        coming = _moved(changed, 1, LAGS)
-        cells = series.read_at(_moved(coming, -LAGS, -1))
-        table.upsert(scoring.forecast(models, cells, coming, hubs).where("fresh"), max(coming))
+    def follow(changes: Changes) -> None:
+        with cached(readers.due(changes, _affected(changes)[1])) as due:
+            forecaster.issue(readers.lists.join(due, "target_id"), readers.hubs, due, changes)
 
     return follow
 
 
-def registered_forecasts(warehouse: Warehouse) -> Follower:
-    """Forecast with whichever model the warehouse's registry names for each minute.
+def registered_forecasts(warehouse: Warehouse, scored: bool = False) -> Follower:
+    """``forecasts`` with whichever model the warehouse's registry names for each minute.
 
-    The models in service are picked out of all past versions only when the registry or the hour
-    changes, not in every batch.
+    The models in service are loaded only when the registry or the hour changes.
     """
-    series, table = warehouse.table(layouts.SERIES), warehouse.table(layouts.FORECASTS)
+    table, forecaster = warehouse.table(layouts.REGISTRY), _Forecaster(warehouse, scored)
 
     @lru_cache(maxsize=2)
-    def in_service(first: datetime, _registry_files: frozenset[str]) -> tuple[DataFrame, DataFrame]:
-        entries, saved = serving.stored_models(warehouse)
-        entries = materialize(registry.entries_from(entries, first))
-        named = entries.select("model_path").distinct()
-        return entries, materialize(saved.join(named, "model_path", "left_semi"))
-
-    def follow(changed: frozenset[datetime]) -> None:
-        coming = _moved(changed, 1, LAGS)
-        cells = series.read_at(_moved(coming, -LAGS, -1))
-        registry_files = frozenset(warehouse.table(layouts.REGISTRY).read().inputFiles())
-        entries, saved = in_service(clock.floor_time(min(coming), HOUR), registry_files)
-        issued = scoring.forecast_as_served(entries, saved, cells, coming)
-        table.upsert(issued.where("fresh"), max(coming))
+    def in_service(first: datetime, _files: frozenset[str]) -> tuple[DataFrame, _Readers]:
+        entries = materialize(registry.entries_from(table.read(), first))
+        named = entries.select("target_id", "model_path").distinct()
+        saved = serving.standard_models(entries, warehouse)
+        return entries, _Readers(registry.with_models(named, saved))
+
+    def follow(changes: Changes) -> None:
+        hour = clock.floor_time(changes.span.first, HOUR)
+        entries, readers = in_service(hour, frozenset(table.read().inputFiles()))
+        _, block_steps = _affected(changes)
+        with cached(readers.due(changes, block_steps)) as due:
+            served = registry.serving_stretches(entries, due, block_steps)
+            overlap = served.join(due.toDF("target_id", "block", "a", "b"), ["target_id", "block"])
+            stretches = overlap.withColumns(
+                {"first_offset": F.greatest("first_offset", "a"), "end_offset": F.least("end_offset", "b")}
+            ).where("first_offset < end_offset")
+            blocks = stretches.join(readers.lists, ["target_id", "model_path"])
+            forecaster.issue(blocks, readers.hubs, due, changes)
 
     return follow
 
 
-def accuracy(warehouse: Warehouse, min_accuracy: float = MIN_ACCURACY) -> Follower:
-    """Match stored forecasts with the cells that follow, per target and quarter hour.
+class HourlyTraining:
+    """A follower that retrains on each hour that has ended, and registers the models that pass.
 
-    It must come after the follower that forecasts.
+    Training runs beside the stream, and a failure surfaces in a later batch.
     """
-    series, issued = warehouse.table(layouts.SERIES), warehouse.table(layouts.FORECASTS)
-    table = warehouse.table(layouts.LIVE_ACCURACY)
 
-    def follow(changed: frozenset[datetime]) -> None:
-        quarters = {clock.floor_time(minute, QUARTER_HOUR) for minute in _moved(changed, 0, LAGS)}
-        minutes = _moved(quarters, 0, QUARTER_HOUR // MINUTE - 1)
-        outcomes = series.read_at(minutes).select(
-            F.col("monitor_id").alias("target_id"),
-            F.col("minute_ts").alias("forecast_ts"),
-            speed_class(mean_speed()).alias("label"),
-        )
-        predictions = issued.read_at(minutes).withColumnRenamed("predicted_class", "prediction")
-        scored = predictions.join(outcomes, ["target_id", "forecast_ts"])
-        quarter = clock.period_start("forecast_ts", QUARTER_HOUR).alias("period_start")
-        results = evaluation.with_accuracy(evaluation.hits(scored, "target_id", quarter))
-        table.upsert(results.withColumn("degraded", F.col("accuracy") <= min_accuracy))
+    def __init__(
+        self,
+        targets: DataFrame,
+        related: DataFrame,
+        warehouse: Warehouse,
+        spec: TrainingSpec = TrainingSpec(),
+    ):
+        self._train = lambda as_of: train_from_series(targets, related, warehouse, as_of, spec)
+        self._trainer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="hourly-training")
+        self._runs: dict[datetime, Future] = {}
+
+    def __call__(self, changes: Changes) -> None:
+        # An hour's first cells appear before it begins; its second minute proves that it has.
+        for hour in changes.span.widened(MINUTE, -MINUTE).hours():
+            if hour not in self._runs:
+                self._runs[hour] = self._trainer.submit(self._train, hour - scoring.ONE_MINUTE)
+        for hour in [hour for hour, run in self._runs.items() if run.done()]:
+            self._runs.pop(hour).result()
+
+    def wait(self) -> None:
+        """Return once the runs started so far have ended."""
+        for run in list(self._runs.values()):
+            run.result()
+
+
+def in_turn(*followers: Follower) -> Follower:
+    """Run followers one after the other."""
+
+    def follow(changes: Changes) -> None:
+        for follower in followers:
+            follower(changes)
 
     return follow
 
 
-def hourly_training(
-    targets: DataFrame,
-    related: DataFrame,
-    warehouse: Warehouse,
-    spec: TrainingSpec = TrainingSpec(),
-    wait: bool = False,
-) -> Follower:
-    """Retrain on each hour that has ended, and register the models that pass.
+class _Readers:
+    """Stored lists or models, indexed by the monitors that they read."""
 
-    Training runs beside the stream, and a failure surfaces in the next batch. With ``wait`` the
-    batch waits for it instead, which makes a replay repeatable.
-    """
-    trainer = ThreadPoolExecutor(max_workers=1, thread_name_prefix="hourly-training")
-    runs: dict[datetime, Future] = {}
+    def __init__(self, lists: DataFrame):
+        self.lists = materialize(lists)
+        self.members, self.hubs = together(
+            lists.sparkSession,
+            lambda: materialize(relations.members(self.lists)),
+            lambda: materialize(frames.hubs_of(self.lists)),
+        )
 
-    def follow(changed: frozenset[datetime]) -> None:
-        # An hour's first cells appear before it begins; its second minute proves that it has.
-        hours = {clock.floor_time(minute - ONE_MINUTE, HOUR) for minute in changed}
-        for hour in sorted(hours - runs.keys()):
-            as_of = hour - ONE_MINUTE
-            runs[hour] = trainer.submit(train_from_series, targets, related, warehouse, as_of, spec)
-        for hour in [hour for hour, run in runs.items() if wait or run.done()]:
-            runs.pop(hour).result()
+    def due(self, changes: Changes, block_steps: int) -> DataFrame:
+        """Each ``target_id`` and ``block`` that holds a changed cell or a frame with one.
+
+        Those frames lie from ``first_offset`` up to ``end_offset``.
+        """
+        minutes = changes.keys.withColumn("minute", clock.period_index("minute_ts", MINUTE))
+        blocks = f"sequence(floor(minute / {block_steps}), floor((minute + {LAGS}) / {block_steps}))"
+        place = f"minute - block * {block_steps}"
+        touched = (
+            minutes.selectExpr("*", f"explode({blocks}) AS block")
+            .groupBy("monitor_id", "block")
+            .agg(F.expr(f"min({place}) + 1 AS first"), F.expr(f"max({place}) + {LAGS + 1} AS end"))
+        )
+        return (
+            salted_join(self.members, touched, ["monitor_id"], spread_by=["target_id"], hot=self.hubs)
+            .groupBy("target_id", "block")
+            .agg(F.min("first").alias("first_offset"), F.max("end").alias("end_offset"))
+        )
 
-    return follow
+
+class _Forecaster:
+    """The live tables of forecasts and of their accuracy."""
+
+    def __init__(self, warehouse: Warehouse, scored: bool):
+        self.series, self.issued = map(warehouse.table, (layouts.SERIES, layouts.FORECASTS))
+        self.scores = warehouse.table(layouts.LIVE_ACCURACY) if scored else None
+
+    def issue(self, blocks: DataFrame, hubs: DataFrame, due: DataFrame, changes: Changes) -> None:
+        span, block_steps = _affected(changes)
+        cells = self.series.read_span(changes.span.widened(_REACH, _REACH))
+        strips = frames.Strips.of(cells, block_steps=block_steps)
+        self.issued.merge(scoring.forecast_blocks(blocks, strips, hubs).where("fresh"), span)
+        if self.scores:
+            targets = due.select("target_id").union(changes.keys.select("monitor_id"))
+            self._score(targets, span.aligned(QUARTER_HOUR))
+
+    def _score(self, targets: DataFrame, quarters: Span) -> None:
+        outcomes = self.series.read_span(quarters).select(
+            F.col("monitor_id").alias("target_id"),
+            F.col("minute_ts").alias("forecast_ts"),
+            speed_class(mean_speed()).alias("label"),
+        )
+        predictions = self.issued.read_span(quarters).join(targets, "target_id", "left_semi")
+        scored = predictions.withColumnRenamed("predicted_class", "prediction").join(
+            outcomes, ["target_id", "forecast_ts"]
+        )
+        quarter = clock.period_start("forecast_ts", QUARTER_HOUR).alias("period_start")
+        results = evaluation.with_accuracy(evaluation.hits(scored, "target_id", quarter))
+        self.scores.merge(results.withColumn("degraded", F.col("accuracy") <= MIN_ACCURACY), quarters)
 
 
-def _moved(minutes: Iterable[datetime], first: int, last: int) -> set[datetime]:
-    """Each of ``minutes`` moved by every number of minutes from ``first`` through ``last``."""
-    return {minute + k * ONE_MINUTE for minute in minutes for k in range(first, last + 1)}
+def _affected(changes: Changes) -> tuple[Span, int]:
+    """The blocks that changed cells can reach, and the minutes in a block."""
+    longest = max(last - first for first, last in changes.span.stretches)
+    block_steps = _SHORT_BLOCK if longest < QUARTER_HOUR else frames.BLOCK_STEPS
+    return changes.span.widened(after=_REACH).aligned(block_steps * MINUTE), block_steps

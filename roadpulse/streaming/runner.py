@@ -4,11 +4,11 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from roadpulse.session import overridden, task_count
-from roadpulse.settings import HOUR
 from roadpulse.sources.tables import Layout
 from roadpulse.sources.warehouse import Warehouse
 
@@ -29,14 +29,26 @@ _STARTING = threading.Lock()
 
 @dataclass(frozen=True)
 class Pace:
-    """Run a batch every ``interval`` seconds until stopped, or ``drain`` what is there and end.
-
-    State is kept for two ``shift`` lengths, in seconds; a checkpoint must keep its shift length.
-    """
+    """Run a batch every ``interval`` seconds until stopped, or ``drain`` what is there and end."""
 
     drain: bool = False
     interval: float = 5
-    shift: int = HOUR
+
+
+@dataclass(frozen=True)
+class BatchId:
+    """A micro-batch: the id in its ``stream``'s checkpoint and its ``number``, also when replayed."""
+
+    stream: str
+    number: int
+
+    def stamp(self) -> dict[str, Column]:
+        """The columns that mark a row as written by this batch."""
+        return {"stream_id": F.lit(self.stream), "batch_id": F.lit(self.number)}
+
+    def is_stamped(self) -> Column:
+        """Whether a row bears that mark."""
+        return (F.col("stream_id") == self.stream) & (F.col("batch_id") == self.number)
 
 
 LIVE, DRAIN = Pace(), Pace(drain=True)
@@ -55,13 +67,18 @@ def start(writer: DataStreamWriter, warehouse: Warehouse, job: str, pace: Pace)
 
 def each_batch(
     rows: DataFrame,
-    action: Callable[[DataFrame, int], None],
+    action: Callable[[DataFrame, BatchId], None],
     warehouse: Warehouse,
     job: str,
     pace: Pace,
 ) -> StreamingQuery:
     """Hand each batch's new or changed rows to ``action``, which must bear being repeated."""
-    return start(rows.writeStream.outputMode("update").foreachBatch(action), warehouse, job, pace)
+    context = warehouse.spark.sparkContext
+
+    def run(batch: DataFrame, number: int) -> None:
+        action(batch, BatchId(context.getLocalProperty("sql.streaming.queryId"), number))
+
+    return start(rows.writeStream.outputMode("update").foreachBatch(run), warehouse, job, pace)
 
 
 def into_table(

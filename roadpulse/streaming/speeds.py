@@ -6,25 +6,32 @@ from pyspark.sql.streaming import StreamingQuery
 
 from roadpulse.functions.speeds import mean_speed
 from roadpulse.operators import messages, readings, windows
-from roadpulse.settings import WindowSpec
+from roadpulse.session import cached
+from roadpulse.settings import MINUTE, WindowSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.collector import arrivals
-from roadpulse.streaming.runner import LIVE, Pace, each_batch, into_table, start
-from roadpulse.streaming.totals import Update, follow_totals
+from roadpulse.streaming.runner import LIVE, BatchId, Pace, each_batch, into_table, start
+from roadpulse.streaming.totals import Batch, add_totals, follow_readings
 
 
 def publish(
     incoming: DataFrame, topic: Topic, warehouse: Warehouse, pace: Pace = LIVE
 ) -> list[StreamingQuery]:
-    """Send a stream's valid readings to a topic, and set the others aside."""
-    sink, options = topic.sink()
-    records = topic.records(messages.encode_readings(readings.valid_readings(incoming)))
+    """Send a stream's valid readings to a topic, and set the others aside.
+
+    A folder topic gets each batch once; Kafka gets a replayed batch again.
+    """
+    outgoing = messages.encode_readings(readings.valid_readings(incoming))
     invalid = readings.with_fault(incoming).dropna(subset="reason")
     aside = invalid.writeStream.format("parquet").option("path", warehouse.path("unpublished"))
+
+    def send(batch: DataFrame, batch_id: BatchId) -> None:
+        topic.send(batch, delivery=f"{batch_id.stream}-{batch_id.number}")
+
     return [
-        start(records.writeStream.format(sink).options(**options), warehouse, "published", pace),
+        each_batch(outgoing, send, warehouse, "published", pace),
         start(aside, warehouse, "unpublished", pace),
     ]
 
@@ -35,11 +42,11 @@ def keep_sliding_windows(
     """Store every sliding window of every monitor, by the collector's clock."""
     table = warehouse.table(layouts.SLIDING_WINDOWS)
 
-    def store(update: Update) -> None:
-        table.upsert(windows.all_windows(update.totals, spec))
+    def store(batch: Batch) -> None:
+        totals, starts = windows.sliding_windows(batch.readings, spec), batch.span.widened(spec.length)
+        add_totals(table, totals, batch.id, starts, mean_speed=mean_speed())
 
-    tally = windows.window_tally(arrivals(topic, warehouse), spec)
-    return [follow_totals(tally, store, warehouse, table.layout.name, pace)]
+    return [follow_readings(arrivals(topic, warehouse), store, warehouse, table.layout.name, pace)]
 
 
 def keep_sent_minutes(
@@ -48,16 +55,13 @@ def keep_sent_minutes(
     """Store whole minutes by the senders' clocks; messages that are not on time go aside."""
     table = warehouse.table(layouts.SENT_MINUTES)
 
-    def store(update: Update) -> None:
-        table.upsert(update.totals.withColumn("mean_speed", mean_speed()))
+    def store(batch: Batch) -> None:
+        totals, minutes = windows.full_series(batch.readings), batch.span.aligned(MINUTE)
+        add_totals(table, totals, batch.id, minutes, mean_speed=mean_speed())
 
-    valid = messages.valid_messages(topic.subscribe(warehouse.spark))
-    on_time = messages.is_on_time()
-    tally = windows.full_tally(valid.where(on_time).withColumn("ts", messages.event_time()))
-    return [
-        follow_totals(tally, store, warehouse, table.layout.name, pace),
-        into_table(valid.where(~on_time), layouts.UNTIMELY_MESSAGES, warehouse, pace),
-    ]
+    timed = arrivals(topic, warehouse).withColumn("ts", messages.event_time())
+    untimely = ~messages.is_on_time(), warehouse.table(layouts.UNTIMELY_MESSAGES)
+    return [follow_readings(timed, store, warehouse, table.layout.name, pace, untimely)]
 
 
 def keep_latest_speeds(
@@ -83,7 +87,8 @@ def land_readings(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list
     """Store valid messages as readings, counting a message and its resends once.
 
     A resend repeats ``sent_at`` and the exact payload; messages without ``sent_at`` all count.
-    That identity is the table's key, so a resend is known however late it comes, without any state.
+    A batch is held against the stored readings of its own hours, so a resend is never written,
+    however late it comes.
     """
     table = warehouse.table(layouts.READINGS)
     digest = F.unhex(F.sha2("payload", 256)).substr(1, 16)
@@ -92,7 +97,8 @@ def land_readings(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list
         "monitor_id", messages.event_time().alias("ts"), "speed", identity.alias("identity")
     )
 
-    def store(batch: DataFrame, _: int) -> None:
-        table.upsert(batch.distinct())
+    def store(batch: DataFrame, _: BatchId) -> None:
+        with cached(batch.distinct()) as rows:
+            table.upsert(rows.join(table.read_around(rows), list(table.layout.key), "left_anti"))
 
     return [each_batch(landed, store, warehouse, table.layout.name, pace)]

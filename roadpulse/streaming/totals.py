@@ -1,125 +1,79 @@
-"""Streaming totals with bounded state, for which no message is ever too late.
+"""Streaming totals for which no message is ever too late.
 
-A watermark on the messages' own times would bound the state only by dropping stragglers. Here the
-state is keyed by *shift*, the wall-clock hour in which the job takes a message in. No message can
-be late for that, and the watermark evicts each shift soon after it ends. Every shift's totals are
-also written to a ledger, and a key that comes up again in a later shift is completed from there.
+A watermark could bound a stream's state only by dropping stragglers. Here the stored row itself is
+the open total: a batch adds to it and stamps it with its number, by which a batch that is replayed
+from the checkpoint knows to leave it alone. Nothing is kept twice, and no clock is involved.
 """
 
-from collections.abc import Callable, Collection
-from dataclasses import dataclass, replace
-from datetime import datetime, timedelta
+from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roadpulse.functions import clock
-from roadpulse.operators.windows import MINUTE_KEY, Tally
-from roadpulse.session import together
+from roadpulse.functions.clock import Span
+from roadpulse.session import cached, together
 from roadpulse.settings import HOUR
-from roadpulse.sources import folders
+from roadpulse.sources.tables import Table
 from roadpulse.sources.warehouse import Warehouse
-from roadpulse.streaming.runner import Pace, each_batch
+from roadpulse.streaming.runner import BatchId, Pace, each_batch
 
 
 @dataclass(frozen=True)
-class Update:
-    """The complete ``totals`` of the keys that a batch changed, and the ``minutes`` they lie in.
+class Batch:
+    """The ``readings`` of a micro-batch, of which there is at least one, and their times."""
 
-    ``taken_at`` is when the batch was first started; it stays the same if the batch is replayed.
-    """
-
-    totals: DataFrame
-    minutes: frozenset[datetime]
-    taken_at: datetime
-
-
-def process(totals: DataFrame, action: Callable[[Update], None]) -> None:
-    """Compute a batch's rows, with ``minute_ts`` and ``taken_at``, once; hand any to ``action``."""
-    totals.persist()
-    try:
-        seconds, micros = totals.agg(
-            F.collect_set(F.unix_seconds("minute_ts")), F.max(F.unix_micros("taken_at"))
-        ).first()
-        if seconds:
-            taken_at = clock.EPOCH + timedelta(microseconds=micros)
-            action(Update(totals, frozenset(map(clock.from_seconds, seconds)), taken_at))
-    finally:
-        totals.unpersist()
+    id: BatchId
+    readings: DataFrame
+    span: Span
 
 
-def follow_totals(
-    tally: Tally, action: Callable[[Update], None], warehouse: Warehouse, job: str, pace: Pace
+def follow_readings(
+    stream: DataFrame,
+    action: Callable[[Batch], None],
+    warehouse: Warehouse,
+    job: str,
+    pace: Pace,
+    aside: tuple[Column, Table] | None = None,
 ) -> StreamingQuery:
-    """Total a stream, and hand what each batch changed to ``action``."""
-    ledger = _Ledger(warehouse, warehouse.path("streams", job, "ledger"), tally)
-
-    def on_batch(changed: DataFrame, batch_id: int) -> None:
-        def settle(update: Update) -> None:
-            shift = clock.floor_time(update.taken_at, pace.shift)
-            complete = replace(update, totals=ledger.complete(changed, update.minutes, shift))
-            together(
-                warehouse.spark, lambda: action(complete), lambda: ledger.record(changed, batch_id)
-            )
-
-        process(changed, settle)
-
-    # The previous shift is kept too, in case the job restarts on a machine whose clock is behind.
-    running = (
-        tally.rows.withColumn("taken_at", F.current_timestamp())
-        .withColumn("shift", clock.period_start("taken_at", pace.shift))
-        .withWatermark("shift", f"{2 * pace.shift} seconds")
-        .groupBy("shift", *MINUTE_KEY)
-        .agg(*tally.sums(), F.max("taken_at").alias("taken_at"))
-    )
-    return each_batch(running, on_batch, warehouse, job, pace)
-
+    """Hand each batch of ``monitor_id``, ``ts`` and ``speed`` to ``action``, decoded only once.
 
-@dataclass(frozen=True)
-class _Ledger:
-    """Every batch's changed totals, in folders by the hour of their minute and by shift."""
-
-    warehouse: Warehouse
-    path: str
-    tally: Tally
-
-    def record(self, changed: DataFrame, batch_id: int) -> None:
-        entries = changed.select(
-            *MINUTE_KEY,
-            *self.tally.terms,
-            F.lit(batch_id).cast("long").alias("batch_id"),
-            clock.period_index("minute_ts", HOUR).alias("hour"),
-            F.unix_seconds("shift").alias("shift"),
-        )
-        entries.write.mode("append").partitionBy("hour", "shift").parquet(self.path)
-
-    def complete(
-        self, changed: DataFrame, minutes: Collection[datetime], shift: datetime
-    ) -> DataFrame:
-        """Add to ``changed`` what other shifts have counted for the same keys."""
-        key, terms = MINUTE_KEY, list(self.tally.terms)
-        changed = changed.select(*key, *terms)
-        paths = self._other_shifts(minutes, shift)
-        if not paths:
-            return changed
-        schema = f"{changed.schema.toDDL()}, batch_id long, hour long, shift long"
-        reader = self.warehouse.spark.read.schema(schema).option("basePath", self.path)
-        counted = (
-            reader.parquet(*paths)
-            .where(clock.is_one_of("minute_ts", minutes))
-            .join(changed, key, "left_semi")
-            .groupBy("shift", *key)
-            .agg(*(F.max_by(term, "batch_id").alias(term) for term in terms))
-        )
-        both = counted.drop("shift").unionByName(changed)
-        return both.groupBy(*key).agg(*(F.sum(term).alias(term) for term in terms))
-
-    def _other_shifts(self, minutes: Collection[datetime], shift: datetime) -> list[str]:
-        hours = {f"{self.path}/hour={clock.to_seconds(minute) // HOUR}" for minute in minutes}
-        return [
-            f"{hour}/{name}"
-            for hour in sorted(hours)
-            for name in folders.children(self.warehouse.spark, hour)
-            if name != f"shift={clock.to_seconds(shift)}"
-        ]
+    With ``aside``, the rows that meet its condition go to its table instead.
+    """
+    unwanted, table = aside or (F.lit(False), None)
+    whole_row = F.when(unwanted, F.struct(*stream.columns)).alias("aside")
+    narrow = stream.select("monitor_id", "ts", "speed", whole_row)
+    hour = F.expr(f"IF(aside IS NULL, floor(unix_seconds(ts) / {HOUR}), NULL)")
+    bounds = F.min(F.unix_seconds("ts")), F.max(F.unix_seconds("ts"))
+
+    def on_batch(rows: DataFrame, batch_id: BatchId) -> None:
+        with cached(rows):
+            hours, tasks = rows.groupBy(hour).agg(*bounds).collect(), []
+            if stretches := [(first, last) for number, first, last in hours if number is not None]:
+                readings = rows.where("aside IS NULL").drop("aside")
+                tasks.append(lambda: action(Batch(batch_id, readings, Span.of(stretches))))
+            if table and len(stretches) < len(hours):
+                tasks.append(lambda: table.merge(rows.dropna(subset="aside").select("aside.*")))
+            together(warehouse.spark, *tasks)
+
+    return each_batch(narrow, on_batch, warehouse, job, pace)
+
+
+def add_totals(
+    table: Table, totals: DataFrame, batch_id: BatchId, span: Span, **derived: Column
+) -> None:
+    """Add a batch's ``totals``, all within ``span``, to those that its stream has stored.
+
+    A row that something else wrote is replaced. Where rows name a ``window_end``, only totals of
+    the same window add up, and otherwise the later window stands. ``derived`` columns come last.
+    """
+    key = list(table.layout.key)
+    own = table.read_span(span, notes=True).where(F.col("stream_id") == batch_id.stream)
+    rows = totals.join(own.selectExpr(*key, "struct(*) AS old"), key, "left")
+    done, adds = f"old.batch_id >= {batch_id.number}", "old IS NOT NULL"
+    if "window_end" in totals.columns:
+        done, adds = f"{done} OR old.window_end > window_end", "old.window_end = window_end"
+    sums = {n: F.expr(f"{n} + IF({adds}, old.{n}, 0)") for n in ("speed_sum", "vehicle_count")}
+    changed = rows.where(f"({done}) IS NOT TRUE").withColumns(sums)
+    table.upsert(changed.withColumns({**derived, **batch_id.stamp()}))

@@ -1,7 +1,7 @@
 """Live alerts on jams and silent monitors.
 
-Both jobs work from what their tables held before the batch was first started, so a replayed batch
-comes to the same result, and they write only what differs from the tables as they are now.
+Each monitor is worked through from its own earliest change, so a straggler costs only its monitor.
+Both jobs write just what differs from their tables, and a replayed batch comes to the same rows.
 """
 
 from pyspark.sql import DataFrame
@@ -11,72 +11,106 @@ from pyspark.sql.streaming import StreamingQuery
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import mean_speed
 from roadpulse.operators import alerts, windows
+from roadpulse.session import cached
 from roadpulse.settings import MINUTE
 from roadpulse.sources import layouts
+from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.collector import arrivals
-from roadpulse.streaming.runner import LIVE, Pace, each_batch
-from roadpulse.streaming.totals import Update, follow_totals, process
+from roadpulse.streaming.runner import LIVE, Pace, wait_for
+from roadpulse.streaming.totals import Batch, add_totals, follow_readings
 
 
 def watch_jams(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
     """Store an alert when a monitor's minute mean falls into a jam, and when it flows again.
 
-    A minute is decided only once a later one has begun, so no alert rests on its first vehicles.
-    If a straggler changes a decided minute, the alerts from there on are corrected.
+    A minute is decided once a later one has begun, so no alert rests on its first vehicles. A drain
+    is waited for here, and then decides its last minute too. If a straggler changes a decided
+    minute, that monitor's alerts from there on are corrected.
     """
-    minutes = warehouse.table(layouts.RECEIVED_MINUTES)
-    sent, jammed = warehouse.table(layouts.JAM_ALERTS), warehouse.table(layouts.JAMMED_MONITORS)
-
-    def decide(update: Update) -> None:
-        undecided = update.minutes | {minutes.latest_time(before=update.taken_at)} - {None}
-        first = min(undecided)
-        ended = F.col("minute_ts") < clock.instant(max(undecided))
-        minutes.upsert(update.totals.withColumn("mean_speed", mean_speed()), max(update.minutes))
-        at_first = alerts.jammed_across(
-            jammed.read(before=update.taken_at), sent.read(since=first, before=update.taken_at)
-        )
-        changes = alerts.jam_changes(minutes.read(since=first).where(ended), at_first)
-        sent.revise(sent.read(since=first).where(ended), changes)
-        jammed.revise(jammed.read(), alerts.jammed_across(at_first, sent.read(since=first)))
+    jams = _JamWatch(warehouse)
+    job = layouts.JAM_ALERTS.name
+    streams = [follow_readings(arrivals(topic, warehouse), jams.take_in, warehouse, job, pace)]
+    if pace.drain:
+        wait_for(streams)
+        jams.decide_newest_minute()
+    return streams
 
-    tally = windows.full_tally(arrivals(topic, warehouse))
-    return [follow_totals(tally, decide, warehouse, sent.layout.name, pace)]
 
+def watch_silences(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
+    """Store each silence as soon as it is long enough, and close it when the monitor returns."""
+    spans, reported = warehouse.table(layouts.QUIET_SPANS), warehouse.table(layouts.SILENCES)
 
-def current_jam_alerts(warehouse: Warehouse) -> DataFrame:
-    """The stored alerts, and those that the newest minute gives as it stands."""
-    minutes = warehouse.table(layouts.RECEIVED_MINUTES)
-    newest = minutes.read(since=minutes.latest_time())
-    pending = alerts.jam_changes(newest, warehouse.table(layouts.JAMMED_MONITORS).read())
-    return warehouse.table(layouts.JAM_ALERTS).read().unionByName(pending)
+    def take_in(batch: Batch) -> None:
+        heard = batch.readings.groupBy("monitor_id", clock.period_index("ts", MINUTE))
+        with cached(heard.agg(F.min("ts").alias("first"), F.max("ts").alias("last"))) as activity:
+            starts = activity.groupBy("monitor_id").agg(F.min("first").alias("start"))
 
+            def unsettled(table: Table, how: str) -> DataFrame:
+                rows = table.read(since=batch.span.first).join(starts, "monitor_id", how)
+                return rows.where("resumed_at IS NULL OR resumed_at >= start").drop("start")
 
-def watch_silences(topic: Topic, warehouse: Warehouse, pace: Pace = LIVE) -> list[StreamingQuery]:
-    """Keep each monitor's quiet spans, from which ``current_silences`` reports at any time."""
-    spans = warehouse.table(layouts.QUIET_SPANS)
+            before = unsettled(spans, "inner")
+            spans.revise(before, alerts.split_quiet_spans(before, activity))
+            reported.revise(unsettled(reported, "left"), alerts.silences(unsettled(spans, "left")))
 
-    def cut(update: Update) -> None:
-        earlier, current = (
-            spans.read(min(update.minutes), before).join(update.totals, "monitor_id", "left_semi")
-            for before in (update.taken_at, None)
-        )
-        spans.revise(current, alerts.split_quiet_spans(earlier, update.totals))
+    job = layouts.SILENCES.name
+    return [follow_readings(arrivals(topic, warehouse), take_in, warehouse, job, pace)]
 
-    def on_batch(batch: DataFrame, _: int) -> None:
-        minute = clock.period_start("ts", MINUTE).alias("minute_ts")
-        activity = batch.groupBy("monitor_id", minute, "taken_at").agg(
-            F.min("ts").alias("first"), F.max("ts").alias("last")
-        )
-        process(activity, cut)
 
-    heard = arrivals(topic, warehouse).select(
-        "monitor_id", "ts", F.current_timestamp().alias("taken_at")
-    )
-    return [each_batch(heard, on_batch, warehouse, spans.layout.name, pace)]
+class _JamWatch:
+    """Minute means, the alerts sent, and a row of state per monitor.
 
+    The state tells whether the monitor was ``jammed`` before its ``open_minute``, which is not yet
+    decided. It also keeps where its last batch started from, in case that batch is replayed.
+    """
 
-def current_silences(warehouse: Warehouse) -> DataFrame:
-    """The silences so far; ``resumed_at`` is null while one lasts."""
-    return alerts.silences(warehouse.table(layouts.QUIET_SPANS).read())
+    def __init__(self, warehouse: Warehouse):
+        tables = layouts.RECEIVED_MINUTES, layouts.JAM_ALERTS, layouts.JAM_STATES
+        self.minutes, self.sent, self.states = map(warehouse.table, tables)
+
+    def take_in(self, batch: Batch) -> None:
+        totals = windows.full_series(batch.readings)
+        add_totals(self.minutes, totals, batch.id, batch.span.aligned(MINUTE), mean_speed=mean_speed())
+        newest = clock.instant(self.minutes.latest_time())
+        ended, replayed = F.col("minute_ts") < newest, batch.id.is_stamped()
+        ends = {"first_changed": F.min("ts"), "last_changed": F.max("ts")}
+        changed = batch.readings.groupBy("monitor_id").agg(
+            *(clock.period_start(ts, MINUTE).alias(name) for name, ts in ends.items())
+        )
+        start = F.when(replayed, F.col("start")).otherwise(F.least("first_changed", "open_minute"))
+        is_due = F.col("first_changed").isNotNull() | (F.col("open_minute") < newest) | replayed
+        known = changed.join(self.states.read(), "monitor_id", "full")
+        with cached(known.where(is_due).withColumn("start", start)) as due:
+            since = clock.from_seconds(due.agg(F.min(F.unix_seconds("start"))).first()[0])
+
+            def from_start(table: Table) -> DataFrame:
+                bounds = due.select("monitor_id", "start", "open_minute")
+                return table.read(since).join(bounds, "monitor_id").where("minute_ts >= start")
+
+            sent = from_start(self.sent)
+            # Alerts alternate, so the first decided one after the start tells the state before it.
+            decided = sent.where("(minute_ts >= open_minute) IS NOT TRUE").groupBy("monitor_id")
+            earlier = decided.agg((F.min_by("alert", "minute_ts") == "clear").alias("was_jammed"))
+            kept = F.when(replayed, F.col("jammed_at_start"))
+            entry = F.coalesce(kept, "was_jammed", "jammed", F.lit(False))
+            entries = due.join(earlier, "monitor_id", "left").withColumn("jammed_at_start", entry)
+            jammed = entries.where("jammed_at_start").select("monitor_id")
+            with cached(alerts.jam_changes(from_start(self.minutes).where(ended), jammed)) as changes:
+                last = changes.groupBy("monitor_id").agg(F.max_by("alert", "minute_ts").alias("last"))
+                reaches_newest = F.greatest("last_changed", "open_minute") == newest
+                state = {
+                    "jammed": F.coalesce(F.col("last") == "jam", "jammed_at_start"),
+                    "open_minute": F.when(reaches_newest, newest),
+                    **batch.id.stamp(),
+                }
+                self.states.upsert(entries.join(last, "monitor_id", "left").withColumns(state))
+                self.sent.revise(sent.where(ended), changes)
+
+    def decide_newest_minute(self) -> None:
+        """The minute stays open in the state, so later messages for it are still taken in."""
+        if newest := self.minutes.latest_time():
+            jammed = self.states.read().where("jammed").select("monitor_id")
+            changes = alerts.jam_changes(self.minutes.read_at(newest), jammed)
+            self.sent.revise(self.sent.read_at(newest), changes)

@@ -29,9 +29,21 @@ def spark():
     return session
 
 
+def given_tables(name):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample data folders")
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def dirty_sample_dir():
+    """The sample's copy with nulls and repeated rows, or the smallest sample if there is none."""
+    return given_tables("odd" if os.path.isdir(given_tables("odd")) else "sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -129,7 +129,15 @@ def odd_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "model_evaluations": _evaluations(rng),
         "training_logs": _logs(rng),
     }
-    return {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    shuffled = {name: rng.sample(rows, len(rows)) for name, rows in tables.items()}
+    return shuffled | {"unsynced_messages": list(map(_unsynced, shuffled["speed_messages"]))}
+
+
+def _unsynced(message: tuple) -> tuple:
+    number, sent, received, text = message
+    errors = {"0001": 45.000001, "0002": -3600, "0003": 9 * 365 * 86400}
+    ahead = sum(seconds for id_, seconds in errors.items() if f'"{id_}"' in (text or ""))
+    return number, sent and sent + timedelta(seconds=ahead), received, text
 
 
 def _speed(rng: random.Random) -> int:

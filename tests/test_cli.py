@@ -1,5 +1,7 @@
 """The commands, run one after another as an operator would."""
 
+import json
+
 import pytest
 
 from roadpulse import cli
@@ -33,7 +35,7 @@ def test_from_a_dump_to_forecasts_and_metrics(run, warehouse, periodic_dir, tmp_
     assert warehouse.table(layouts.EXAMPLES).read().count() == 126
 
     capsys.readouterr()
-    run("compact series --settled-minutes 0")
+    run("compact series")
     assert capsys.readouterr().out.count("period=2024030401/") == 2
     run(f"show series --day 2024-03-04 --output {tmp_path}/day")
     assert warehouse.spark.read.parquet(f"{tmp_path}/day").count() == 5 * 126
@@ -48,6 +50,17 @@ def test_published_readings_are_collected_as_the_backfill_has_them(run, warehous
     assert warehouse.table(layouts.FORECASTS).read().count() == 1
 
 
+def test_from_the_packed_collector_to_a_six_lag_model_in_a_folder(run, warehouse, periodic_dir, tmp_path):
+    run(f"stream packed-store --topic {periodic_dir}/speed_messages.parquet --drain")
+    run(f"train --packed --data {periodic_dir} --lags 6 --model-folder {tmp_path}/models")
+    file = tmp_path / "models" / "model0005_20240304020500"
+    model = json.loads(file.read_text())
+    assert model["frame"]["lags"] == 6 and len(model["weights"][0]) == 30
+    run("forecast --packed")
+    forecasts = warehouse.table(layouts.FORECASTS).read()
+    assert_rows(forecasts, [("0005", at(126), f"file:{file}", 0, True, 0)])
+
+
 def test_existing_models_serve_straight_from_a_dump(run, warehouse, odd_dir):
     run(f"adopt --data {odd_dir}")
     run(f"forecast --dump {odd_dir}/packed_cells.parquet")

@@ -1,6 +1,7 @@
 """Every query against its SQL definition, and on tables without rows."""
 
 from concurrent.futures import ThreadPoolExecutor
+from itertools import product
 
 import pytest
 
@@ -9,7 +10,7 @@ from roadpulse.queries.definitions import defined_queries, definition
 from tests.compare import assert_matches_sql, plan_of
 
 CASES = [
-    *((tables, name) for tables in ("sample_dir", "odd_dir") for name in defined_queries()),
+    *product(("sample_dir", "dirty_sample_dir", "odd_dir"), defined_queries()),
     *(("empty_dir", name) for name in catalog()),
 ]
 

@@ -87,13 +87,14 @@ def test_exported_lines_read_back_as_the_examples(spark, data_dir):
 
 
 def test_only_a_complete_export_replaces_the_previous_one(spark, tmp_path):
+    rows = spark.createDataFrame([("a", at(), 0, [41.5, -1.0])], EXAMPLES)
+
     def export(label):
-        rows = spark.createDataFrame([("a", at(), label, [41.5, -1.0])], EXAMPLES)
-        return features.export_lines(rows, str(tmp_path))
-
-    export(1)
-    export(2)
-    Path(tmp_path, "edition=000003").mkdir()
-    lines = features.read_export(spark, str(tmp_path))
-    assert_rows(lines.select("line_text"), [("(2.0,[41.5,-1.0])",)])
-    assert export(4) == features.current_export(spark, str(tmp_path))
+        return features.export_lines(rows.withColumn("label", F.lit(label)), str(tmp_path))
+
+    assert export(1) == export(2) == f"{tmp_path}/current"
+    with pytest.raises(Exception, match="made-up failure"):
+        export(F.raise_error("made-up failure").cast("int"))
+    line = f"a\t{int(at().timestamp())}\t(2.0,[41.5,-1.0])"
+    assert "".join(map(Path.read_text, tmp_path.glob("current/part-*"))) == f"{line}\n"
+    assert_rows(spark.read.text(str(tmp_path), recursiveFileLookup=True), [(line,)])

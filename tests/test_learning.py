@@ -181,29 +181,42 @@ def test_few_profiles_still_fill_every_cluster(spark, n_distinct):
     assert clustered.select("profile", "cluster_no").distinct().count() == n_distinct
 
 
-def test_groups_too_large_for_a_task_reach_the_same_optimum(spark, odd_dir):
+def test_the_chunk_size_changes_no_model_beyond_rounding(spark, odd_dir, monkeypatch):
+    monkeypatch.setattr(classifiers, "_FAN_IN", 4)
     data = Inputs(spark, odd_dir)
     lists = data.lists().where(F.col("target_id").isin("0003", "0007"))
     examples = materialize(splits.split_by_hash(frames.build_examples(lists, data.cells())))
-    specs = [FitSpec(True, 0.1, max_iterations=300, tolerance=1e-5)]
-
-    def fit(max_group_values):
-        fits = classifiers.fit_targets(examples, specs, max_group_values)
-        return keyed(spark_rows(fits), "target_id")
-
-    in_tasks, mixed = fit(10_000), fit(1000)
-    assert mixed["0007"] == in_tasks["0007"]
-    assert mixed["0003"]["weights"] != in_tasks["0003"]["weights"]
-    for name in ("n_train", "n_test", "train_objective", "majority_accuracy"):
-        assert mixed["0003"][name] == pytest.approx(in_tasks["0003"][name], abs=0.005)
+    specs = [FitSpec(True, 0.1, max_iterations=8), FitSpec(False, 1.0, tolerance=0.01)]
+    whole, *cut = (
+        keyed(spark_rows(classifiers.fit_groups(examples, "target_id", specs, 11, size)), "target_id", "penalty")
+        for size in (10_000, 1000, 150)
+    )
+    for fits in cut:
+        assert fits.keys() == whole.keys()
+        for key, fit in fits.items():
+            for name in fit.keys() - {"target_id"}:
+                assert np.allclose(fit[name], whole[key][name], rtol=1e-7, atol=1e-9)
+
+
+def test_the_pooled_fit_converges_with_fault_codes_at_several_monitors(spark, warehouse):
+    rng, road = np.random.default_rng(10), [f"{number:04d}" for number in range(9)]
+    level = 55 + 40 * np.sin(np.arange(150) / 9)
+    cells = [[id_, at(m), int(3 * abs(rng.normal(level[m], 9))), 3] for id_ in road for m in range(150)]
+    for faulty in rng.choice(len(cells), 10, replace=False):
+        cells[faulty][2] = 2147483747
+    cells = spark.createDataFrame(cells, "monitor_id string, minute_ts timestamp, speed_sum long, vehicle_count long")
+    lists = spark.createDataFrame([(road[n + 2], road[n : n + 5]) for n in range(5)], ["target_id", "input_ids"])
+    (fit,) = spark_rows(experiments.fit_pooled(lists, cells, warehouse, at(149)))
+    train = spark_rows(splits.split_by_hash(frames.build_examples(lists, cells)).where("side = 'train'"))
+    assert fit["train_loss"] == pytest.approx(objective(fit, train, 0))
+    assert fit["train_loss"] < lowest_objective(train, False, 0) + 0.001
 
 
-@pytest.mark.parametrize("max_group_values", [1, 10_000])
-def test_a_target_with_a_single_class_gets_a_finite_model(spark, odd_dir, max_group_values):
+def test_a_target_with_a_single_class_gets_a_finite_model(spark, odd_dir):
     data = Inputs(spark, odd_dir)
     stuck = frames.build_examples(data.lists().where("target_id = '0008'"), data.cells())
     examples, specs = materialize(splits.split_by_hash(stuck)), [experiments.penalized(0.01)]
-    (fit,) = spark_rows(classifiers.fit_targets(examples, specs, max_group_values))
+    (fit,) = spark_rows(classifiers.fit_groups(examples, "target_id", specs))
     assert np.isfinite(fit["weights"]).all() and np.isfinite(fit["intercepts"]).all()
     assert fit["accuracy"] == 1 and 0 <= fit["train_objective"] < 0.001
 
@@ -214,7 +227,7 @@ def test_a_fault_code_among_the_features_does_not_spoil_the_fit(spark, odd_dir):
     cells = data.cells().withColumn("speed_sum", faulty)
     examples = frames.build_examples(data.lists().where("target_id = '0007'"), cells)
     examples = materialize(splits.split_by_time(examples))
-    (fit,) = spark_rows(classifiers.fit_targets(examples, [experiments.penalized(0.01)]))
+    (fit,) = spark_rows(classifiers.fit_groups(examples, "target_id", [experiments.penalized(0.01)]))
     train = spark_rows(examples.where("side = 'train'"))
     assert fit["train_objective"] == pytest.approx(objective(fit, train, 0.01))
     assert fit["train_objective"] == pytest.approx(lowest_objective(train, True, 0.01), abs=0.005)

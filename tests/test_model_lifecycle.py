@@ -1,17 +1,20 @@
 """Training, registering and forecasting as they meet in a warehouse, through stops and reruns."""
 
+import json
 import math
+from datetime import timedelta
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.operators import evaluation, registry, scoring, splits
+from roadpulse.operators.cells import CELL_COLUMNS
 from roadpulse.plans import chain, serving, training
-from roadpulse.queries import fitting
+from roadpulse.queries import fitting, models
 from roadpulse.queries.inputs import Inputs
 from roadpulse.settings import TrainingSpec
-from roadpulse.sources import layouts
+from roadpulse.sources import layouts, model_files
 from roadpulse.sources.datasets import SCHEMAS
 from tests import by_hand
 from tests.compare import assert_rows, files_under, keyed, spark_rows, sql_rows
@@ -102,8 +105,8 @@ def test_forecasting_again_replaces_that_minute(spark, odd_dir, warehouse):
     data = Inputs(spark, odd_dir)
     entries, saved = data["model_registry"], data["saved_models"]
 
-    def forecast(models, now):
-        return serving.forecast_next_minute(data.cells(), entries, models, warehouse, now).collect()
+    def forecast(stored, now):
+        return serving.forecast_next_minute(data.cells(), entries, stored, warehouse, now).collect()
 
     earlier, first = forecast(saved, at(1)), forecast(saved, at(2))
     lost = first[0].model_path
@@ -119,7 +122,7 @@ def test_the_chain_resumes_after_its_finished_stages(spark, periodic_dir, wareho
     data = Inputs(spark, periodic_dir)
     arguments = data.topic(), data["model_targets"], data["monitor_relations"], warehouse
     with monkeypatch.context() as patch, pytest.raises(Stopped):
-        patch.setattr(serving, "forecast_next_minute", stop)
+        patch.setattr(serving, "forecast_next_step", stop)
         chain.collect_train_forecast(*arguments)
     monkeypatch.setattr(training, "train_and_register", stop)
     summary = chain.collect_train_forecast(*arguments).drop("weights")
@@ -144,3 +147,101 @@ def test_messages_to_forecast(spark, data_dir):
         accepted = (row["accuracy"] or 0) > 0.4
         expected = by_hand.predict(row, np.array([frame]))[0] if accepted else None
         assert row["predicted_class"] == expected
+
+
+def test_each_target_falls_back_to_the_best_source_that_it_has(spark, warehouse):
+    def favouring(band, slot, n_slots):
+        return [[float((c, s) == (band, slot)) for s in range(n_slots)] for c in range(11)]
+
+    lists = [("own", ["own"]), ("five", ["five", *"abcd"]), ("old", ["old"]), ("mute", ["mute"])]
+    lists = spark.createDataFrame(lists, ["target_id", "input_ids"])
+    cells = [("own", at(), 50, 1), ("five", at(), 50, 1), ("old", at(-900), 30, 2), ("old", at(-999), 90, 1)]
+    serving_now = spark.createDataFrame(
+        [(id_, [id_], favouring(7, 2, 3), None) for id_ in ("own", "retired")],
+        "target_id string, input_ids array<string>, weights array<array<double>>, intercepts array<double>",
+    )
+    pooled = spark.createDataFrame([(favouring(3, 10, 15),)], ["weights"])
+    others = [("own", "model", 7, False), ("old", "persistence", 1, True), ("mute", "none", None, None)]
+    for shared, five in [(pooled, ("pooled", 3)), (pooled.limit(0), ("persistence", 5))]:
+        arguments = spark.createDataFrame(cells, CELL_COLUMNS), lists, serving_now, shared, warehouse
+        forecasts = serving.forecast_with_fallback(*arguments, at()).drop("forecast_ts")
+        assert_rows(forecasts, [*others, ("five", *five, False)])
+
+
+def test_forecast_with_fallback(spark, sample_dir):
+    rows = keyed(spark_rows(fitting.forecast_with_fallback(spark, sample_dir)), "target_id")
+    by_model = keyed(spark_rows(models.forecast_next_minute(spark, sample_dir)), "target_id")
+    assert rows.keys() == keyed(sql_rows(sample_dir, "SELECT * FROM usable_targets"), "target_id").keys()
+    assert {"model", "pooled"} <= {row["source"] for row in rows.values()}
+    for target_id, row in rows.items():
+        assert (row["source"] == "model") == (target_id in by_model)
+        assert row["predicted_class"] == by_model.get(target_id, row)["predicted_class"]
+        assert np.shape(row["pooled_weights"]) == ((11, 15) if row["source"] == "pooled" else ())
+
+
+def test_custom_frame_forecast(spark, data_dir):
+    totals = """SELECT monitor_id, time_bucket(INTERVAL 5 MINUTE, minute_ts) AS start,
+                       sum(speed_sum) / sum(vehicle_count) AS mean,
+                       ('0x' || md5(concat_ws('|', 11, monitor_id, epoch(start)::BIGINT))[:8])::BIGINT
+                           % 100 < 60 AS trains
+                FROM cells GROUP BY monitor_id, start"""
+    steps, step = keyed(sql_rows(data_dir, totals), "monitor_id", "start"), timedelta(minutes=5)
+    lists = keyed(sql_rows(data_dir, "SELECT * FROM usable_targets"), "target_id")
+
+    def frame(target_id, start):
+        places = [(id_, start - back * step) for back in range(6, 0, -1) for id_ in lists[target_id]["related_ids"]]
+        return [steps.get(place, {}).get("mean", -5) for place in places]
+
+    examples = [
+        row | {"features": frame(id_, start), "label": int(min(row["mean"] // 20, 5))}
+        for (id_, start), row in steps.items()
+        if id_ in lists
+    ]
+    sides = by_hand.sides_by(examples, lambda row: [(row["monitor_id"], "train" if row["trains"] else "test")])
+    fits = keyed(spark_rows(fitting.custom_frame_forecast(spark, data_dir)), "target_id")
+    coming = max(start for _, start in steps) + step
+    assert fits.keys() == sides.keys() and any(fit["accuracy"] > 0.4 for fit in fits.values())
+    for target_id, (train_side, test_side) in sides.items():
+        fit = fits[target_id]
+        assert (fit["n_train"], fit["n_test"], fit["forecast_ts"]) == (len(train_side), len(test_side), coming)
+        assert fit["accuracy"] == pytest.approx(by_hand.accuracy(fit, test_side))
+        expected = by_hand.predict(fit, np.array([frame(target_id, coming)]))[0]
+        assert fit["predicted_class"] == (expected if fit["accuracy"] > 0.4 else None)
+
+
+def test_train_from_collected_store(spark, periodic_dir):
+    (fit,) = spark_rows(fitting.train_from_collected_store(spark, periodic_dir))
+    assert (fit["as_of"], fit["n_train"] + fit["n_test"]) == (at(125), 118)
+    assert (fit["accuracy"], fit["predicted_class"]) == (1, 0)
+
+
+def test_relocate_model_store(spark, data_dir):
+    saved, sound = (keyed(sql_rows(data_dir, f"SELECT * FROM {name}_models"), "model_path") for name in ("saved", "sound"))
+    expected = []
+    for entry in sql_rows(data_dir, "SELECT entry_id, target_id, as_of, model_path FROM model_registry"):
+        path = entry["model_path"]
+        if path in sound:
+            found = "moved", path.rpartition("/")[2], *(sound[path][c] for c in registry.MODEL_COLUMNS)
+        else:
+            found = "unsound" if path in saved else "missing", *[None] * 4
+        expected.append((*entry.values(), *found))
+    rows = {row["entry_id"]: tuple(row.values()) for row in spark_rows(models.relocate_model_store(spark, data_dir))}
+    assert len(rows) == len(expected)
+    for wanted in expected:
+        got = rows[wanted[0]]
+        assert got[:5] + got[6:] == wanted[:5] + wanted[6:]
+        assert got[5] == wanted[5] or not (wanted[5].isascii() and wanted[5].isidentifier())
+
+
+def test_model_files_get_distinct_names_and_are_never_overwritten(spark, tmp_path):
+    paths = ["/x/modelA_1", "/y/modela_1", "/x/model é_1", "/x/..", "/x/modelB_1"]
+    saved = spark.createDataFrame([(path, [path]) for path in paths], ["model_path", "input_ids"])
+    folder = tmp_path / "new 100% folder"
+    for _ in range(2):
+        files = model_files.save_models(saved, str(folder))
+    assert sorted(json.loads(file.read_text())["input_ids"][0] for file in folder.iterdir()) == sorted(paths)
+    assert (folder / "modelB_1").exists()
+    loaded = model_files.load_models(files.select(F.col("file_path").alias("model_path")))
+    assert sorted(row.input_ids[0] for row in loaded.collect()) == sorted(paths)
+    with pytest.raises(Exception, match="already holds another model"):
+        model_files.save_models(saved.withColumn("input_ids", F.lit(["other"])), str(folder))

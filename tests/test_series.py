@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import speed_class
 from roadpulse.operators import cells, congestion, windows
+from roadpulse.operators.cells import CELL_COLUMNS
 from roadpulse.plans import intake
 from roadpulse.settings import WindowSpec
 from roadpulse.sources import layouts
 from roadpulse.sources.datasets import SCHEMAS, read_dataset
+from roadpulse.sources.warehouse import Warehouse
 from tests.compare import assert_rows, files_under, plan_of, spark_rows
 from tests.made_up import BAD_CELLS, at, packed
 
@@ -122,3 +124,35 @@ def test_uploads_touch_only_their_own_hours_and_can_be_repeated(spark, odd_dir,
     assert_rows(series.read(), [row.values() for row in merged])
     assert older_day and series.read_day(at(-2000).date()).inputFiles() == older_day
     assert not warehouse.table(layouts.UNUSABLE_UPLOADS).read().isEmpty()
+
+
+def test_uploads_give_the_same_series_however_they_are_split_over_calls(spark, tmp_path):
+    stored = [("b", at(0), 7, 1), ("d", at(0), 8, 1)]
+    first = [(1, "a", at(0, 20), 30, 1), (2, "a", at(0, 50), 90, 1), (3, "b", at(0, 10), 5, 1)]
+    first += [(4, "c", at(0, 10), 6, 1), (5, "d", at(0, 10), 1, 1), (6, "d", at(0, 40), 2, 1)]
+    corrections = [(7, "a", at(0, 20), 10, 1), (8, "b", at(0, 10), 0, 0), (9, "c", at(0, 10), 0, 0)]
+    corrections += [(10, "d", at(0, 40), 0, 0)]
+    expected = [("a", at(0), at(0, 50), 90, 1), ("b", at(0), None, 7, 1), ("d", at(0), at(0, 10), 1, 1)]
+    for number, calls in enumerate([[first + corrections], [first, corrections], [corrections, first]]):
+        warehouse = Warehouse(spark, f"{tmp_path}/{number}")
+        series = intake.store_cells(spark.createDataFrame(stored, CELL_COLUMNS), warehouse)
+        for uploads in calls:
+            intake.apply_uploads(spark.createDataFrame(uploads, SCHEMAS["window_totals"]), warehouse)
+        assert_rows(series.read(), expected)
+
+
+def test_expiry_counts_each_cell_once_through_stops_and_stragglers(spark, warehouse, monkeypatch):
+    def store(*rows):
+        return intake.store_cells(spark.createDataFrame(rows, CELL_COLUMNS), warehouse)
+
+    series = store(("a", at(-4320), 10, 1), ("a", at(-2880), 20, 1), ("a", at(-2879), 30, 2), ("a", at(), 1, 1))
+    archive, today = warehouse.table(layouts.HOURLY_ARCHIVE), series.read_day(at().date()).inputFiles()
+    intake.expire_cells(warehouse, days_to_keep=3)
+    with monkeypatch.context() as patch, pytest.raises(AttributeError):
+        patch.delattr(type(series), "replace")
+        intake.expire_cells(warehouse)
+    assert len(intake.expire_cells(warehouse)) == 2 == len(intake.expire_cells(warehouse))
+    store(("a", at(-4319), 50, 1))
+    intake.expire_cells(warehouse)
+    assert_rows(archive.read(), [("a", at(-4320), 60, 2, 2, 1), ("a", at(-2880), 50, 3, 2, 1)])
+    assert series.read().inputFiles() == today

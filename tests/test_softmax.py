@@ -6,6 +6,7 @@ import pytest
 from roadpulse.learning import softmax
 from roadpulse.plans.experiments import penalized
 from roadpulse.settings import FitSpec
+from tests.by_hand import log_loss
 
 VALUES = [[-1], [0], [-1, 50], [49.9, 50, 50.1], [-1, 40, 1e-15], [-1, 40, 45, 2**31 - 1, 1e15]]
 
@@ -13,16 +14,23 @@ VALUES = [[-1], [0], [-1, 50], [49.9, 50, 50.1], [-1, 40, 1e-15], [-1, 40, 45, 2
 @pytest.mark.filterwarnings("error")
 @pytest.mark.parametrize("n_examples", [1, 2, 20])
 @pytest.mark.parametrize("spec", [FitSpec(), penalized(0.01)])
-def test_models_are_finite_useful_and_independent_of_their_batch(spec, n_examples):
+def test_models_are_finite_and_useful(spec, n_examples):
     rng = np.random.default_rng(n_examples)
-    features = np.array([rng.choice(values, (6, n_examples)) for values in VALUES], float)
-    labels = rng.integers(3, 6, (len(VALUES), n_examples))
-    weights, intercepts = softmax.fit(features, labels, 11, spec)
-    losses = softmax.log_losses(softmax.class_scores(weights, intercepts, features), labels)
-    assert np.isfinite(weights).all() and (losses.mean(axis=1) <= np.log(11) + 1e-9).all()
-    for m in range(len(VALUES)):
-        alone, _ = softmax.fit(features[m : m + 1], labels[m : m + 1], 11, spec)
-        assert (alone[0] == weights[m]).all()
+    for values in VALUES:
+        features, labels = rng.choice(np.array(values, float), (n_examples, 6)), rng.integers(3, 6, n_examples)
+        weights, intercepts = softmax.fit(features, labels, 11, spec)
+        assert np.isfinite(weights).all() and (weights[0] == weights[10]).all()
+        assert log_loss(features @ weights.T + intercepts, labels) <= np.log(11) + 1e-9
+
+
+def test_a_list_of_seventy_with_fault_codes_reaches_its_optimum():
+    rng, penalty = np.random.default_rng(70), 0.01
+    features = rng.normal(50, 15, (120, 1)) + rng.normal(0, 4, (120, 3 * 70))
+    labels = np.clip(features[:, -35] + rng.normal(0, 8, 120), 30, 69).astype(int) // 10
+    features[rng.integers(120, size=9), rng.integers(210, size=9)] = 2147483747 / 3
+    weights, intercepts = softmax.fit(features, labels, 11, penalized(penalty))
+    # No objective is below zero, so this is within 0.01 of the optimum whatever that is.
+    assert log_loss(features @ weights.T + intercepts, labels) + penalty / 2 * np.square(weights).sum() < 0.01
 
 
 def test_the_top_probability_survives_huge_scores():

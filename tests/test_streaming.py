@@ -12,20 +12,20 @@ from pyspark.sql import functions as F
 
 from roadpulse.operators import messages
 from roadpulse.operators.frames import EXAMPLE_COLUMNS
+from roadpulse.plans import intake
 from roadpulse.queries import live
 from roadpulse.queries.definitions import definition
 from roadpulse.queries.inputs import Inputs
 from roadpulse.sources import layouts
+from roadpulse.sources.datasets import stream_files
 from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import FolderTopic
-from roadpulse.streaming import collector, followers, speeds, totals, watch
+from roadpulse.streaming import collector, followers, speeds, watch
 from roadpulse.streaming.runner import DRAIN, Pace, wait_for
 from tests import by_hand, made_up
 from tests.compare import assert_matches_sql, assert_rows, files_under, keyed, spark_rows, sql_rows
 from tests.made_up import at, payload
 
-# Shifts this short end between batches, so totals must be completed from the ledger.
-SHORT_SHIFTS = Pace(drain=True, shift=1)
 QUICK = Pace(interval=0.1)
 
 
@@ -67,8 +67,7 @@ def table(layout, *columns):
 def collect_with_followers(topic, warehouse, pace, data):
     following = [
         followers.examples(data.lists(), warehouse),
-        followers.forecasts(data.models(), warehouse),
-        followers.accuracy(warehouse),
+        followers.forecasts(data.models(), warehouse, scored=True),
     ]
     return collector.collect_series(topic, warehouse, pace, following)
 
@@ -123,12 +122,17 @@ JOBS = {
     "jams": (
         alone(watch.watch_jams),
         layouts.JAM_ALERTS,
-        {"stream_jam_alerts": watch.current_jam_alerts},
+        {"stream_jam_alerts": table(layouts.JAM_ALERTS)},
+    ),
+    "jam states": (
+        alone(watch.watch_jams),
+        layouts.JAM_STATES,
+        {"stream_jam_alerts": table(layouts.JAM_ALERTS)},
     ),
     "silences": (
         alone(watch.watch_silences),
         layouts.QUIET_SPANS,
-        {"stream_silent_monitors": watch.current_silences},
+        {"stream_silent_monitors": table(layouts.SILENCES)},
     ),
 }
 
@@ -141,14 +145,15 @@ def test_restarts_stragglers_and_a_crash_change_nothing(
     write = Table._write
 
     def drain():
-        streams = start(feed.topic, warehouse, SHORT_SHIFTS, Inputs(spark, odd_dir))
+        streams = start(feed.topic, warehouse, DRAIN, Inputs(spark, odd_dir))
         wait_for(streams)
         return sum(batch.numInputRows for batch in streams[0].recentProgress)
 
     def write_then_crash(self, *args, **kwargs):
-        write(self, *args, **kwargs)
+        periods = write(self, *args, **kwargs)
         if self.layout == fragile:
             raise OSError("made-up crash after writing")
+        return periods
 
     feed.deliver(deliveries[0])
     drain()
@@ -165,43 +170,105 @@ def test_restarts_stragglers_and_a_crash_change_nothing(
     assert files_under(warehouse.root) == written
 
 
-def test_open_windows_are_kept_in_the_checkpoint_within_a_shift(warehouse, feed):
-    one_long_shift = Pace(drain=True, shift=10**9)
+def test_an_open_window_goes_on_after_a_restart(warehouse, feed):
     for reading in [("a", at(0, 31), 10), ("a", at(0, 32), 20)]:
         feed.send(reading)
-        streams = collector.collect_series(feed.topic, warehouse, one_long_shift)
-        wait_for(streams)
-        assert [batch.numInputRows for batch in streams[0].recentProgress] == [1]
+        (stream,) = collector.collect_series(feed.topic, warehouse, DRAIN)
+        wait_for([stream])
+        assert [batch.numInputRows for batch in stream.recentProgress] == [1]
+    assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
+
+
+def test_a_stream_with_a_new_checkpoint_replaces_the_old_totals(warehouse, feed):
+    feed.send(("a", at(0, 31), 10))
+    feed.send(("a", at(0, 32), 20))
+    for run in range(2):
+        wait_for(collector.collect_series(feed.topic, warehouse, DRAIN))
+        Path(warehouse.path("streams")).rename(warehouse.path(f"streams-{run}"))
     assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
 
 
-def test_a_batch_whose_cached_rows_are_lost_is_not_counted_twice(warehouse, feed, monkeypatch):
-    process = totals.process
+def test_a_batch_whose_cached_rows_are_lost_is_not_counted_twice(spark, warehouse, feed, monkeypatch):
+    add_totals = collector.add_totals
 
-    def lose_cache_midway(rows, action):
-        process(rows, lambda update: (rows.unpersist(blocking=True), action(update)))
+    def lose_cache_first(*arguments):
+        spark.catalog.clearCache()
+        add_totals(*arguments)
 
-    monkeypatch.setattr(totals, "process", lose_cache_midway)
+    monkeypatch.setattr(collector, "add_totals", lose_cache_first)
     feed.send(("a", at(0, 31), 10))
     feed.send(("a", at(0, 32), 20))
     wait_for(collector.collect_series(feed.topic, warehouse, DRAIN))
     assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
 
 
-def test_state_is_evicted_yet_a_straggler_still_counts(warehouse, feed):
-    (stream,) = speeds.keep_sliding_windows(feed.topic, warehouse, Pace(interval=0.1, shift=1))
-    try:
-        for monitor_id, pause in [("a", 3), ("b", 0), ("c", 0), ("a", 0)]:
-            feed.send((monitor_id, at(0, 1), 10))
-            stream.processAllAvailable()
-            time.sleep(pause)
-    finally:
-        stream.stop()
-    assert sum(op.numRowsRemoved for batch in stream.recentProgress for op in batch.stateOperators)
+def test_no_state_builds_up_yet_a_straggler_still_counts(warehouse, feed):
+    for monitor_id, minute in [("a", 0), ("b", 50_000), ("a", 0)]:
+        feed.send((monitor_id, at(minute, 1), 10))
+    (stream,) = speeds.keep_sliding_windows(feed.topic, warehouse, DRAIN)
+    wait_for([stream])
+    assert not any(batch.stateOperators for batch in stream.recentProgress)
     stored = warehouse.table(layouts.SLIDING_WINDOWS).read().where("monitor_id = 'a'")
     assert_rows(stored.select("speed_sum", "vehicle_count"), [(20, 2), (20, 2)])
 
 
+def test_one_message_rewrites_only_the_targets_that_list_its_monitor(spark, odd_dir, warehouse, feed):
+    data = Inputs(spark, odd_dir)
+    feed.deliver(made_up.odd_tables()["speed_messages"])
+    feed.send(("0002", at(3, 49), 5000), ("0002", at(90), 50))
+    wait_for(collect_with_followers(feed.topic, warehouse, DRAIN, data))
+    for layout, owners in [(layouts.EXAMPLES, data.lists()), (layouts.FORECASTS, data.models())]:
+        second_write = spark.read.parquet(warehouse.table(layout).path).where("write_no = 2")
+        rewritten = {row.target_id for row in second_write.collect()}
+        listing = {row.target_id for row in owners.collect() if "0002" in row.input_ids}
+        assert rewritten and rewritten <= listing and len(listing) < owners.count()
+        assert second_write.count() <= 5 * len(listing)
+
+
+def test_a_resend_adds_no_row_on_disk(spark, warehouse, feed):
+    for message_id, arrival in enumerate([at(0), at(500)]):
+        feed.deliver([(message_id, at(0), arrival, payload("a", 50))])
+        wait_for(speeds.land_readings(feed.topic, warehouse, DRAIN))
+    assert spark.read.parquet(warehouse.table(layouts.READINGS).path).count() == 1
+
+
+def test_stream_and_batch_publishing_share_a_folder_and_bear_a_replay(spark, warehouse, tmp_path, monkeypatch):
+    source, topic, send = tmp_path / "readings.parquet", FolderTopic(warehouse.path("topic")), FolderTopic.send
+    made_up.write_file(source, "speed_readings", [("a", at(minute), 50) for minute in range(5)])
+
+    def stream():
+        wait_for(speeds.publish(stream_files(spark, str(source), "speed_readings"), topic, warehouse, DRAIN))
+
+    def send_then_crash(*arguments, **options):
+        send(*arguments, **options)
+        raise OSError("made-up crash after sending")
+
+    intake.publish(spark.read.parquet(str(source)), topic, warehouse)
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(FolderTopic, "send", send_then_crash)
+        stream()
+    stream()
+    intake.publish(spark.read.parquet(str(source)), topic, warehouse)
+    wait_for(collector.record_messages(topic, warehouse, DRAIN))
+    assert topic.read(spark).count() == warehouse.table(layouts.MESSAGES).read().count() == 15
+
+
+def test_a_drain_stores_its_last_alert_once_and_a_straggler_corrects_one_monitor(spark, warehouse, feed):
+    alerts, states = warehouse.table(layouts.JAM_ALERTS), warehouse.table(layouts.JAM_STATES)
+    both = [("a", at(0), "jam", 5.0), ("b", at(0), "jam", 5.0)]
+    steps = [
+        ([("a", at(0, 1), 5), ("b", at(0, 1), 5)], both),
+        ([("a", at(0, 2), 5), ("a", at(1), 9), ("c", at(9), 50)], both),
+        ([("a", at(0, 3), 200)], [("a", at(1), "jam", 9.0), both[1]]),
+    ]
+    for readings, expected in steps:
+        feed.send(*readings)
+        wait_for(watch.watch_jams(feed.topic, warehouse, DRAIN))
+        assert_rows(alerts.read(), expected)
+    assert spark.read.parquet(alerts.path).count() == 2 + 2
+    assert_rows(states.read().where("batch_id = 2").select("monitor_id"), [("a",)])
+
+
 def test_every_valid_message_is_counted_or_set_aside(spark, odd_dir, warehouse):
     data = Inputs(spark, odd_dir)
     wait_for(speeds.keep_sent_minutes(data.topic(), warehouse, DRAIN))
@@ -240,15 +307,15 @@ def test_a_silence_is_reported_while_it_lasts_and_then_closed(warehouse, feed):
     for readings, expected in steps:
         feed.send(*readings)
         wait_for(watch.watch_silences(feed.topic, warehouse, DRAIN))
-        assert_rows(watch.current_silences(warehouse), expected)
+        assert_rows(warehouse.table(layouts.SILENCES).read(), expected)
 
 
-def test_a_replay_switches_models_on_each_full_hour(spark, periodic_dir):
+def test_a_replay_switches_models_between_batches_early_in_each_hour(spark, periodic_dir):
     forecasts = live.stream_model_refresh(spark, periodic_dir)
     path = "/roads/models/model0005_20240304%s5900"
     expected = [
-        (at(minute), path % ("00" if minute < 120 else "01"), 4 * (minute % 4 < 2), True)
-        for minute in range(62, 127)
+        (at(minute), path % ("00" if minute < 123 else "01"), 4 * (minute % 4 < 2), True)
+        for minute in range(64, 127)
     ]
     assert_rows(forecasts.drop("target_id", "congested", "n_missing"), expected)
 
@@ -281,7 +348,7 @@ def test_adopted_models_serve_until_a_newer_one_is_trained(spark, odd_dir):
 def test_a_running_stream_picks_up_a_model_trained_beside_it(spark, periodic_dir, warehouse, feed):
     data = Inputs(spark, periodic_dir)
     following = [
-        followers.hourly_training(data["model_targets"], data["monitor_relations"], warehouse),
+        followers.HourlyTraining(data["model_targets"], data["monitor_relations"], warehouse),
         followers.registered_forecasts(warehouse),
     ]
     recorded = made_up.periodic_tables()["speed_messages"]
@@ -297,6 +364,6 @@ def test_a_running_stream_picks_up_a_model_trained_beside_it(spark, periodic_dir
     finally:
         for stream in streams:
             stream.stop()
-    newest = warehouse.table(layouts.FORECASTS).read_at([at(126)])
+    newest = warehouse.table(layouts.FORECASTS).read_at(at(126))
     expected = [("/roads/models/model0005_20240304015900", 0)]
     assert_rows(newest.select("model_path", "predicted_class"), expected)

@@ -1,12 +1,16 @@
 """Stored tables and the shared folder."""
 
-from datetime import UTC, datetime
+import os
+import time
+from dataclasses import replace
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from roadpulse import session
-from roadpulse.sources import tables
+from roadpulse.functions.clock import Span
+from roadpulse.sources import folders, tables
 from roadpulse.sources.tables import Layout
 from tests.compare import assert_rows, files_under, plan_of
 from tests.made_up import at
@@ -32,24 +36,41 @@ def test_the_newest_write_of_a_key_wins_even_with_nulls(warehouse, rows):
 def test_a_day_is_read_from_its_own_files(warehouse, rows):
     table = warehouse.table(DATED)
     table.merge(rows(("a", at(-1), 1), ("a", at(), 2), ("a", at(1), 3)))
-    for part in (table.read_day(at().date()), table.read(since=at()), table.read_at([at(), at(1)])):
+    both = Span.at(at()).widened(after=60)
+    for part in (table.read_day(at().date()), table.read(since=at()), table.read_span(both)):
         assert_rows(part.select("value"), [(2,), (3,)])
         assert all("period=20240304/" in name for name in part.inputFiles())
         assert "Exchange" not in plan_of(part)
 
 
-def test_reading_recent_times_skips_writes_that_end_earlier(warehouse, rows):
-    table = warehouse.table(DATED)
-    for minute, value in [(1, 1), (5, 2), (2, 3), (5, 4)]:
-        table.upsert(rows(("a", at(minute), value)), newest=at(minute))
-    for recent in (table.read(since=at(5)), table.read_at([at(5)])):
-        assert_rows(recent, [("a", at(5), 4)])
-        assert len(recent.inputFiles()) == 2
+def test_the_order_of_writes_owes_nothing_to_a_clock(warehouse, rows):
+    warehouse.table(DATED).upsert(rows(("a", at(), 10)))
+    for written in Path(warehouse.root).rglob("*"):
+        os.utime(written, (time.time() + 3600,) * 2)
+    warehouse.table(DATED).upsert(rows(("a", at(), 99)))
+    assert_rows(warehouse.table(DATED).read(), [("a", at(), 99)])
+    assert {file.parent.name for file in files_under(warehouse.root)} == {"write_no=1", "write_no=2"}
 
 
-def test_replace_covers_whole_days_and_no_others(warehouse, rows):
-    table = warehouse.table(DATED)
-    table.replace(rows(("a", at(-1), 1), ("a", at(), 2)))
+def test_a_half_finished_write_stays_unseen(warehouse, rows, monkeypatch):
+    table, move = warehouse.table(DATED), folders.move
+    table.upsert(rows(("a", at(-1), 1), ("a", at(), 2)))
+
+    def move_then_crash(*arguments):
+        move(*arguments)
+        raise OSError("made-up crash between two periods")
+
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(folders, "move", move_then_crash)
+        table.replace(rows(("b", at(-1), 3), ("b", at(), 4)))
+    warehouse.table(DATED).upsert(rows(("c", at(-1), 5)))
+    assert_rows(table.read(), [("a", at(-1), 1), ("a", at(), 2), ("c", at(-1), 5)])
+
+
+@pytest.mark.parametrize("hourly", [False, True])
+def test_replace_covers_whole_days_and_no_others(warehouse, rows, hourly):
+    table = warehouse.table(replace(DATED, hourly=hourly))
+    table.replace(rows(("a", at(-1), 1), ("a", at(), 2), ("a", at(90), 2)))
     table.replace(rows(("b", at(5), 3)))
     assert_rows(table.read(), [("a", at(-1), 1), ("b", at(5), 3)])
 
@@ -75,36 +96,40 @@ def test_revise_writes_only_the_differences(spark, warehouse, rows):
     assert spark.read.parquet(table.path).count() == 3 + 3
 
 
-def test_earlier_states_stay_readable_and_no_file_is_removed(warehouse, rows):
+def test_a_reader_is_not_disturbed_and_no_file_is_removed(warehouse, rows):
     table = warehouse.table(DATED)
     table.upsert(rows(("a", at(), 1)))
-    opened, written, moment = table.read(), files_under(table.path), datetime.now(UTC)
+    opened, written = table.read(), files_under(table.path)
     table.replace(rows(("b", at(), 2)))
     assert_rows(opened, [("a", at(), 1)])
-    assert_rows(table.read(before=moment), [("a", at(), 1)])
     assert written < files_under(table.path)
 
 
-def test_compaction_keeps_the_rows_and_later_writes(warehouse, rows):
+def test_folding_keeps_the_rows_and_yields_to_another_writer(warehouse, rows, monkeypatch):
     table = warehouse.table(DATED)
     table.upsert(rows(("a", at(), 1), ("b", at(), 1), ("c", at(), 1)))
     table.revise(table.read(), rows(("a", at(), 2), ("b", at(), 1)))
-    settled = datetime.now(UTC)
-    table.upsert(rows(("b", at(), 3)))
-    for moment, n_superseded in ((settled, 2), (datetime.now(UTC), 4)):
-        table.compact(moment)
-        assert_rows(table.read(), [("a", at(), 2), ("b", at(), 3)])
-        assert len(table.superseded_folders()) == n_superseded
-    assert "Exchange" not in plan_of(table.read())
 
+    def interrupt(folded):
+        warehouse.table(DATED).upsert(rows(("b", at(), 3)))
+        return folded
 
-def test_a_stream_compacts_its_undated_rows(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(tables, "PATCHES_PER_COMPACTION", 3)
-    table = warehouse.table(UNDATED)
-    for value in range(4):
-        table.upsert(rows(("a", None, value), (str(value), None, 0)))
-    assert len(table.superseded_folders()) == 3
-    assert_rows(table.read().select("id", "value"), [("a", 3), *((str(n), 0) for n in range(4))])
+    with monkeypatch.context() as patch:
+        patch.setattr(table, "_rebalanced", interrupt)
+        table.fold()
+    assert not table.superseded_folders()
+    table.fold()
+    assert_rows(table.read(), [("a", at(), 2), ("b", at(), 3)])
+    assert len(table.superseded_folders()) == 3 and "Exchange" not in plan_of(table.read())
+
+
+def test_busy_and_closed_periods_fold_by_themselves(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "WRITES_PER_FOLD", 3)
+    table = warehouse.table(DATED)
+    for value, minute in enumerate([-1, -1, 0, 0, 0, 0]):
+        table.upsert(rows(("a", at(minute), value)))
+    assert_rows(table.read(), [("a", at(-1), 1), ("a", at(), 5)])
+    assert "Exchange" not in plan_of(table.read())
 
 
 def test_the_shared_folder_is_the_one_the_session_names(spark, tmp_path):
