@@ -88,7 +88,8 @@ def hourly_counts(cells: DataFrame, *by: Column) -> DataFrame:
 
 def hourly_totals(cells: DataFrame) -> DataFrame:
     """Distinct cells summed per monitor and ``hour_start``, with a ``fingerprint`` of each hour."""
-    return cells.groupBy("monitor_id", clock.period_start("minute_ts", HOUR).alias("hour_start")).agg(
+    hour_start = clock.period_start("minute_ts", HOUR).alias("hour_start")
+    return cells.groupBy("monitor_id", hour_start).agg(
         *_totals(),
         F.count("*").alias("n_cells"),
         F.count_if(is_jammed(mean_speed())).alias("n_jammed"),

@@ -27,7 +27,8 @@ def correct(messages: DataFrame) -> DataFrame:
         .withColumn("offset", F.unix_micros("sent_at") - F.unix_micros("received_at"))
     )
     offset, skew, limit = F.col("offset"), F.col("skew"), ON_TIME_SECONDS * _MICROS
-    return salted_join(timed, _medians(timed), ["monitor_id"], spread_by=["message_id"]).withColumns(
+    with_skew = salted_join(timed, _medians(timed), ["monitor_id"], spread_by=["message_id"])
+    return with_skew.withColumns(
         {
             "ts": F.timestamp_micros(F.unix_micros("sent_at") - skew),
             "off_before": F.abs(offset) > limit,
@@ -57,7 +58,8 @@ def _medians(timed: DataFrame) -> DataFrame:
         return counts.withColumn("place", place).where(F.col("place").between(0, count - 1))
 
     bins = binned.groupBy("monitor_id", "bin").count()
-    middle = holding_the_place(bins.withColumn("place", F.floor(F.sum(count).over(monitor) / 2)), "bin")
+    halfway = F.floor(F.sum(count).over(monitor) / 2)
+    middle = holding_the_place(bins.withColumn("place", halfway), "bin")
     offsets = binned.groupBy("monitor_id", "bin", "offset").count()
     inside = offsets.join(middle.drop("count"), ["monitor_id", "bin"])
     return holding_the_place(inside, "offset").select("monitor_id", F.col("offset").alias("skew"))

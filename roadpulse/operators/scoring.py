@@ -20,7 +20,7 @@ from roadpulse.functions.speeds import class_midpoint, is_congested, speed_class
 from roadpulse.learning import arrays, softmax
 from roadpulse.operators.cells import CELL_COLUMNS, between, in_steps
 from roadpulse.operators.columns import numbers
-from roadpulse.operators.frames import BLOCK_STEPS, Strips, hubs_of
+from roadpulse.operators.frames import Strips, hubs_of
 from roadpulse.operators.registry import serving_stretches, with_models
 from roadpulse.operators.skew import salted_join
 from roadpulse.session import materialize, together
@@ -56,7 +56,7 @@ def score_as_served(registry: DataFrame, saved: DataFrame, strips: Strips) -> Da
 
 
 def outage_impact(models: DataFrame, cells: DataFrame) -> DataFrame:
-    """Per model and input monitor: its hits over all history, and those had the monitor been silent.
+    """Per model and input monitor: its hits over all history, with and without that monitor.
 
     A block's frames are gathered once and scored for every input in the same task.
     """
@@ -68,7 +68,7 @@ def outage_impact(models: DataFrame, cells: DataFrame) -> DataFrame:
         return _count_outages(*map(arrays.Ragged.of, columns), length)
 
     listed = F.col("input_ids")
-    first_places = F.transform(listed, lambda id_: F.coalesce(F.array_position(listed, id_), F.lit(0)))
+    first_places = F.expr("transform(input_ids, id -> coalesce(array_position(input_ids, id), 0))")
     own = F.slice("own", strips.lead + 1, strips.block_steps)
     labels = F.transform(own, lambda speed: F.coalesce(speed_class(speed), F.lit(-1)))
     tallies = count(*_model_columns(FrameSpec()), first_places, labels).alias("tallies")
@@ -111,7 +111,8 @@ def forecast_blocks(
     whether any of the model's inputs has a cell in the step just before.
     """
     if "first_offset" not in blocks.columns:
-        blocks = blocks.withColumns({"first_offset": F.lit(0), "end_offset": F.lit(strips.block_steps)})
+        whole = {"first_offset": F.lit(0), "end_offset": F.lit(strips.block_steps)}
+        blocks = blocks.withColumns(whole)
     return (
         _predicted(strips, blocks, ["target_id", "first_offset"], hubs, spec)
         .select("*", F.posexplode_outer("outcomes").alias("offset", "outcome"))
@@ -228,13 +229,11 @@ def _count_outages(
         silenced = np.tile(first_places[row], spec.lags) == np.append(-1, places)[:, None]
         variants = np.where(silenced[:, :, None] | np.isnan(frames), spec.missing, frames)
         model = weights[row].reshape(1, spec.n_classes, -1), intercepts[row][None]
-        (real, *without), truth = softmax.class_scores(*model, variants).argmax(1), labels[row][scored]
-        tallies.append(
-            [
-                [place, len(truth), np.sum(real == truth), np.sum(other == truth), np.sum(other != real)]
-                for place, other in zip(places, without)
-            ]
-        )
+        guesses = softmax.class_scores(*model, variants).argmax(axis=1)
+        hits = (guesses == labels[row][scored]).sum(axis=1)
+        changed = (guesses[1:] != guesses[0]).sum(axis=1)
+        counts = np.broadcast_arrays(places, scored.sum(), hits[0], hits[1:], changed)
+        tallies.append(np.column_stack(counts).tolist())
     return pa.array(tallies, pa.list_(pa.list_(pa.int64())))
 
 

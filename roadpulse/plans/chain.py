@@ -41,7 +41,11 @@ def collect_train_forecast(
 
 
 def train_and_forecast(
-    store: CellStore, targets: DataFrame, related: DataFrame, warehouse: Warehouse, spec: TrainingSpec
+    store: CellStore,
+    targets: DataFrame,
+    related: DataFrame,
+    warehouse: Warehouse,
+    spec: TrainingSpec,
 ) -> DataFrame:
     """Train on a store's newest cells, then forecast with the models that the registry names.
 
@@ -53,7 +57,8 @@ def train_and_forecast(
     forecasts = serving.forecast_next_step(store, warehouse, now)
     predictions = forecasts.select("target_id", F.lit(True).alias("accepted"), "predicted_class")
     start = clock.shifted(clock.period_start("as_of", spec.frame.step), spec.frame.step)
-    return fits.join(predictions, ["target_id", "accepted"], "left").withColumn("forecast_ts", start)
+    dated = fits.withColumn("forecast_ts", start)
+    return dated.join(predictions, ["target_id", "accepted"], "left")
 
 
 def _summary(lists: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:

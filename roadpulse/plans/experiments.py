@@ -65,14 +65,16 @@ def fit_speed_models(
     return fits
 
 
-def fit_pooled(lists: DataFrame, cells: DataFrame, warehouse: Warehouse, now: datetime) -> DataFrame:
+def fit_pooled(
+    lists: DataFrame, cells: DataFrame, warehouse: Warehouse, now: datetime
+) -> DataFrame:
     """Fit one classifier to convergence for all targets with a standard list, and save it.
 
     Returns the saved model and its results as one row, or no row if a side is empty.
     """
     standard = lists.where(F.size("input_ids") == STANDARD_LIST_SIZE)
     examples = splits.split_by_hash(frames.build_examples(standard, cells))
-    pool = materialize(examples.select(F.lit(0).alias("pool"), "label_ts", "label", "features", "side"))
+    pool = materialize(examples.drop("target_id", "mean_speed").withColumn("pool", F.lit(0)))
     fit = classifiers.fit_groups(pool, "pool", [FitSpec(max_iterations=_UNTIL_CONVERGED)])
     named = fit.withColumnRenamed("train_objective", "train_loss")
     return store_run(layouts.POOLED_MODELS, named, warehouse, now)

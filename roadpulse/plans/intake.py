@@ -79,10 +79,8 @@ def apply_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     Returns the key of each uploaded cell and its ``outcome``: ``inserted`` or ``replaced``.
     """
     key, usable = windows.MINUTE_KEY, windows.usable_uploads(uploads)
-    series, kept, displaced, aside = map(
-        warehouse.table,
-        (layouts.SERIES, layouts.UPLOADED_WINDOWS, layouts.DISPLACED_CELLS, layouts.UNUSABLE_UPLOADS),
-    )
+    series, displaced = map(warehouse.table, (layouts.SERIES, layouts.DISPLACED_CELLS))
+    kept, aside = map(warehouse.table, (layouts.UPLOADED_WINDOWS, layouts.UNUSABLE_UPLOADS))
     minute = clock.period_start("window_end", MINUTE).alias("minute_ts")
     touched, *_ = together(
         warehouse.spark,
@@ -111,7 +109,8 @@ def correct_clocks(received: DataFrame, warehouse: Warehouse) -> Table:
 
     Messages that are still off then go to a side table. Returns the table of clock errors.
     """
-    corrected, errors = materialize(clock_skew.correct(received)), warehouse.table(layouts.CLOCK_ERRORS)
+    corrected = materialize(clock_skew.correct(received))
+    errors = warehouse.table(layouts.CLOCK_ERRORS)
 
     def file_under(layout: Layout, belongs: Column) -> None:
         table = warehouse.table(layout)
@@ -141,7 +140,8 @@ def expire_cells(warehouse: Warehouse, days_to_keep: int = 2) -> list[str]:
     if expired := [p for p in series.periods() if p < first_kept and series.has_files(p)]:
         hours = materialize(cells.hourly_totals(series.read_periods(expired)))
         days = {period // 100 for period in expired}
-        key, counts = list(archive.layout.key), ("speed_sum", "vehicle_count", "n_cells", "n_jammed")
+        key = list(archive.layout.key)
+        counts = "speed_sum", "vehicle_count", "n_cells", "n_jammed"
         stored = archive.read_periods(days, notes=True).select(*key, F.struct("*").alias("old"))
         new = hours.join(stored, key, "left").where("NOT old.last_added <=> fingerprint")
         sums = {name: F.col(name) + F.coalesce(f"old.{name}", F.lit(0)) for name in counts}

@@ -53,7 +53,8 @@ def forecast_next_minute(
     """
     minute = _next_step(now, MINUTE)
     forecasts = scoring.forecast(registry.current_models(entries, saved), cells, minute)
-    return _store_forecasts(forecasts, {minute}, registry.unserved_targets(entries, saved), warehouse)
+    unserved = registry.unserved_targets(entries, saved)
+    return _store_forecasts(forecasts, {minute}, unserved, warehouse)
 
 
 def forecast_next_step(store: CellStore, warehouse: Warehouse, now: datetime) -> DataFrame:
@@ -63,13 +64,17 @@ def forecast_next_step(store: CellStore, warehouse: Warehouse, now: datetime) ->
     """
     entries = registry.current_entries(warehouse.table(layouts.REGISTRY).read())
     loaded = named_models(entries, warehouse).drop("as_of")
-    models = materialize(entries.select("target_id", "model_path").join(loaded, "model_path", "left"))
-    forecasts, starts, sound = [no_rows(warehouse.spark, layouts.FORECASTS.schema)], set(), F.lit(False)
+    pointers = entries.select("target_id", "model_path")
+    models = materialize(pointers.join(loaded, "model_path", "left"))
+    forecasts = [no_rows(warehouse.spark, layouts.FORECASTS.schema)]
+    starts, sound = set(), F.lit(False)
     for settings in models.agg(F.collect_set("frame")).first()[0]:
         spec = FrameSpec(*settings)
-        start, usable = _next_step(now, spec.step), (F.col("frame") == frame_record(spec)) & is_sound(spec)
+        start = _next_step(now, spec.step)
+        usable = (F.col("frame") == frame_record(spec)) & is_sound(spec)
         cells = store.cells(start - spec.reach).where(F.col("minute_ts") <= clock.instant(now))
-        forecasts.append(scoring.forecast(models.where(usable), cells, start, spec=spec).drop("fresh"))
+        issued = scoring.forecast(models.where(usable), cells, start, spec=spec)
+        forecasts.append(issued.drop("fresh"))
         starts, sound = starts | {start}, sound | usable
     reason = F.when(F.col("frame").isNull(), "missing").otherwise("unsound")
     unserved = models.where(~sound.eqNullSafe(True)).withColumn("reason", reason)

@@ -90,7 +90,9 @@ def save_classifiers(
     return table.read_at(as_of)
 
 
-def relocate_models(entries: DataFrame, saved: DataFrame, folder: str, warehouse: Warehouse) -> Table:
+def relocate_models(
+    entries: DataFrame, saved: DataFrame, folder: str, warehouse: Warehouse
+) -> Table:
     """Copy every sound model to ``folder``, then store the registry with their new paths.
 
     Entries of missing or unsound models keep their paths. A stopped run can simply be repeated.
@@ -125,7 +127,8 @@ def _save_and_register(
     passed: DataFrame, lists: DataFrame, warehouse: Warehouse, as_of: datetime, spec: TrainingSpec
 ) -> None:
     if spec.model_folder:
-        files = model_files.save_models(_versions(passed, lists, as_of, spec.frame), spec.model_folder)
+        versions = _versions(passed, lists, as_of, spec.frame)
+        files = model_files.save_models(versions, spec.model_folder)
         paths = files.select("target_id", "as_of", F.col("file_path").alias("model_path"))
         saved = model_files.load_models(paths)
     else:

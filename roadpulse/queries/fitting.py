@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.learning import clustering
 from roadpulse.operators import profiles, registry
-from roadpulse.plans import chain, experiments, training
+from roadpulse.plans import chain, experiments, serving, training
 from roadpulse.queries.inputs import Inputs
 from roadpulse.session import new_folder, together
 from roadpulse.settings import HOUR, MINUTE, FrameSpec, TrainingSpec
@@ -60,7 +60,9 @@ def custom_frame_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     spec = TrainingSpec(lookback=None, frame=frame, model_folder=new_folder(spark, "models"))
     targets, related = data["model_targets"], data["monitor_relations"]
     fits = chain.train_and_forecast(data, targets, related, warehouse, spec)
-    return fits.select("target_id", "forecast_ts", *_SIZES, "weights", "accuracy", "predicted_class")
+    return fits.select(
+        "target_id", "forecast_ts", *_SIZES, "weights", "accuracy", "predicted_class"
+    )
 
 
 def fit_target_classifiers(spark: SparkSession, data_dir: str, penalty: float = 0.01) -> DataFrame:

@@ -135,7 +135,8 @@ def stream_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: training.adopt_models(data["saved_models"], warehouse),
         lambda: training.adopt_registry(data["model_registry"], warehouse),
     )
-    retraining = followers.HourlyTraining(data["model_targets"], data["monitor_relations"], warehouse)
+    targets, related = data["model_targets"], data["monitor_relations"]
+    retraining = followers.HourlyTraining(targets, related, warehouse)
     following = [followers.in_turn(followers.registered_forecasts(warehouse), retraining)]
     recorded, topic = data["speed_messages"], FolderTopic(warehouse.path("topic"))
     folders.make_folder(spark, topic.path)

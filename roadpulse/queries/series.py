@@ -82,7 +82,8 @@ def expire_old_cells(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def at_grain(rows: DataFrame, start: str, grain: str) -> DataFrame:
         period = F.col(start).alias("period_start"), F.lit(grain).alias("grain")
-        return rows.select("monitor_id", *period, "speed_sum", "vehicle_count", "n_cells", "n_jammed")
+        counts = "speed_sum", "vehicle_count", "n_cells", "n_jammed"
+        return rows.select("monitor_id", *period, *counts)
 
     single = {"n_cells": F.lit(1), "n_jammed": is_jammed(mean_speed()).cast("long")}
     hours = at_grain(warehouse.table(layouts.HOURLY_ARCHIVE).read(), "hour_start", "hour")

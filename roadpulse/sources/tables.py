@@ -166,7 +166,7 @@ class Table:
         per_day = 100 if self.layout.hourly else 1
 
         def covered(written: list[int]) -> list[int]:
-            days = {period // per_day for period in written} if self.layout.time_column else {UNDATED}
+            days = {p // per_day for p in written} if self.layout.time_column else {UNDATED}
             return [*periods, *(period for period in self.periods() if period // per_day in days)]
 
         self._write(self._rebalanced(self._conformed(rows)), WHOLE, covered)
@@ -205,12 +205,14 @@ class Table:
     def _conformed(self, rows: DataFrame) -> DataFrame:
         wanted = {*self._visible, *rows.columns} - {"removed"}
         types = {field.name: field.dataType.simpleString() for field in self._stored}
-        return rows.selectExpr(*(f"CAST({n} AS {t}) AS {n}" for n, t in types.items() if n in wanted))
+        casts = (f"CAST({name} AS {types[name]}) AS {name}" for name in types if name in wanted)
+        return rows.selectExpr(*casts)
 
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         """Gather each period into few files, while splitting a large one over many tasks."""
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
-        return rows.withColumn("period", self._period).hint("rebalance", "period") if adaptive else rows
+        placed = rows.withColumn("period", self._period)
+        return placed.hint("rebalance", "period") if adaptive else rows
 
     def _scan(self, paths: list[str], in_time: Column | None) -> DataFrame:
         schema = StructType([*self._stored]).add("period", "long").add("write_no", "long")
@@ -221,8 +223,9 @@ class Table:
     def _patch(self, rows: DataFrame) -> None:
         touched = self._write(rows, PATCH)
         self._last_patched |= dict.fromkeys(touched, self._last_seen)
-        closed = [p for p, n in self._last_patched.items() if n <= self._last_seen - WRITES_PER_FOLD]
-        piled_up = [period for period in touched if len(self._live_writes(period)) > WRITES_PER_FOLD]
+        long_ago = self._last_seen - WRITES_PER_FOLD
+        closed = [period for period, number in self._last_patched.items() if number <= long_ago]
+        piled_up = [p for p in touched if len(self._live_writes(p)) > WRITES_PER_FOLD]
         if due := closed + piled_up:
             self.fold(due)
             self._last_patched = {p: n for p, n in self._last_patched.items() if p not in due}
@@ -239,8 +242,9 @@ class Table:
         ``covered`` names, given those, further periods that get a folder even without rows.
         """
         with folders.staging(self.spark, self.path) as staged:
-            rows.withColumn("period", self._period).write.partitionBy("period").parquet(f"{staged}/w")
-            periods = self._numbered(f"{staged}/w", "period=")
+            written = f"{staged}/rows"
+            rows.withColumn("period", self._period).write.partitionBy("period").parquet(written)
+            periods = self._numbered(written, "period=")
             emptied = covered(periods)
             if not (periods or emptied) or (number and not self._mark(number, "claimed")):
                 return []
@@ -248,7 +252,7 @@ class Table:
                 free = self._last_number() + 1
                 number = free if self._mark(free, "claimed") else None
             for period in periods:
-                folders.move(self.spark, f"{staged}/w/period={period}", self._folder(period, number))
+                folders.move(self.spark, f"{written}/period={period}", self._folder(period, number))
         for period in emptied:
             folders.make_folder(self.spark, self._folder(period, number))
         self._mark(number, kind)

@@ -48,7 +48,8 @@ class FolderTopic(Topic):
 
     def send(self, messages: DataFrame, delivery: str | None = None) -> None:
         message_id, arrival = F.xxhash64(F.uuid()), F.col("sent_at")
-        self.deliver(messages.withColumns({"message_id": message_id, "received_at": arrival}), delivery)
+        stamped = messages.withColumns({"message_id": message_id, "received_at": arrival})
+        self.deliver(stamped, delivery)
 
     def deliver(self, received: DataFrame, delivery: str | None = None) -> None:
         """Add messages that have ids and arrival times, as one subfolder that appears whole."""

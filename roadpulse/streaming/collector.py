@@ -65,7 +65,8 @@ def adopt_packed_store(packed: DataFrame, warehouse: Warehouse) -> None:
     """Start the key-value table as the distinct rows of a dump, unless it has been started."""
     store = warehouse.table(layouts.PACKED_STORE)
     if store.is_new():
-        store.replace(cells.with_packed_minute(packed.distinct()).withColumn("origin", F.lit("store")))
+        dated = cells.with_packed_minute(packed.distinct())
+        store.replace(dated.withColumn("origin", F.lit("store")))
 
 
 def collect_packed(

@@ -81,10 +81,13 @@ def registered_forecasts(warehouse: Warehouse, scored: bool = False) -> Follower
         _, block_steps = _affected(changes)
         with cached(readers.due(changes, block_steps)) as due:
             served = registry.serving_stretches(entries, due, block_steps)
-            overlap = served.join(due.toDF("target_id", "block", "a", "b"), ["target_id", "block"])
-            stretches = overlap.withColumns(
-                {"first_offset": F.greatest("first_offset", "a"), "end_offset": F.least("end_offset", "b")}
-            ).where("first_offset < end_offset")
+            bounds = due.toDF("target_id", "block", "first", "end")
+            stretches = (
+                served.join(bounds, ["target_id", "block"])
+                .withColumn("first_offset", F.greatest("first_offset", "first"))
+                .withColumn("end_offset", F.least("end_offset", "end"))
+                .where("first_offset < end_offset")
+            )
             blocks = stretches.join(readers.lists, ["target_id", "model_path"])
             forecaster.issue(blocks, readers.hubs, due, changes)
 
@@ -149,17 +152,18 @@ class _Readers:
         Those frames lie from ``first_offset`` up to ``end_offset``.
         """
         minutes = changes.keys.withColumn("minute", clock.period_index("minute_ts", MINUTE))
-        blocks = f"sequence(floor(minute / {block_steps}), floor((minute + {LAGS}) / {block_steps}))"
+        blocks = f"floor(minute / {block_steps}), floor((minute + {LAGS}) / {block_steps})"
         place = f"minute - block * {block_steps}"
         touched = (
-            minutes.selectExpr("*", f"explode({blocks}) AS block")
+            minutes.selectExpr("*", f"explode(sequence({blocks})) AS block")
             .groupBy("monitor_id", "block")
             .agg(F.expr(f"min({place}) + 1 AS first"), F.expr(f"max({place}) + {LAGS + 1} AS end"))
         )
-        return (
-            salted_join(self.members, touched, ["monitor_id"], spread_by=["target_id"], hot=self.hubs)
-            .groupBy("target_id", "block")
-            .agg(F.min("first").alias("first_offset"), F.max("end").alias("end_offset"))
+        readers = salted_join(
+            self.members, touched, ["monitor_id"], spread_by=["target_id"], hot=self.hubs
+        )
+        return readers.groupBy("target_id", "block").agg(
+            F.min("first").alias("first_offset"), F.max("end").alias("end_offset")
         )
 
 
@@ -191,7 +195,8 @@ class _Forecaster:
         )
         quarter = clock.period_start("forecast_ts", QUARTER_HOUR).alias("period_start")
         results = evaluation.with_accuracy(evaluation.hits(scored, "target_id", quarter))
-        self.scores.merge(results.withColumn("degraded", F.col("accuracy") <= MIN_ACCURACY), quarters)
+        flagged = results.withColumn("degraded", F.col("accuracy") <= MIN_ACCURACY)
+        self.scores.merge(flagged, quarters)
 
 
 def _affected(changes: Changes) -> tuple[Span, int]:

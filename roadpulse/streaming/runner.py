@@ -37,7 +37,7 @@ class Pace:
 
 @dataclass(frozen=True)
 class BatchId:
-    """A micro-batch: the id in its ``stream``'s checkpoint and its ``number``, also when replayed."""
+    """A batch, by the id in its ``stream``'s checkpoint. A replay has the same ``number``."""
 
     stream: str
     number: int

@@ -43,7 +43,8 @@ def keep_sliding_windows(
     table = warehouse.table(layouts.SLIDING_WINDOWS)
 
     def store(batch: Batch) -> None:
-        totals, starts = windows.sliding_windows(batch.readings, spec), batch.span.widened(spec.length)
+        totals = windows.sliding_windows(batch.readings, spec)
+        starts = batch.span.widened(before=spec.length)
         add_totals(table, totals, batch.id, starts, mean_speed=mean_speed())
 
     return [follow_readings(arrivals(topic, warehouse), store, warehouse, table.layout.name, pace)]

@@ -4,7 +4,7 @@ Each monitor is worked through from its own earliest change, so a straggler cost
 Both jobs write just what differs from their tables, and a replayed batch comes to the same rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,7 @@ from roadpulse.sources.tables import Table
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 from roadpulse.streaming.collector import arrivals
-from roadpulse.streaming.runner import LIVE, Pace, wait_for
+from roadpulse.streaming.runner import LIVE, BatchId, Pace, wait_for
 from roadpulse.streaming.totals import Batch, add_totals, follow_readings
 
 
@@ -71,41 +71,23 @@ class _JamWatch:
         self.minutes, self.sent, self.states = map(warehouse.table, tables)
 
     def take_in(self, batch: Batch) -> None:
-        totals = windows.full_series(batch.readings)
-        add_totals(self.minutes, totals, batch.id, batch.span.aligned(MINUTE), mean_speed=mean_speed())
+        """The state is written before the alerts, so a replay finds where it has to start."""
+        totals, span = windows.full_series(batch.readings), batch.span.aligned(MINUTE)
+        add_totals(self.minutes, totals, batch.id, span, mean_speed=mean_speed())
         newest = clock.instant(self.minutes.latest_time())
-        ended, replayed = F.col("minute_ts") < newest, batch.id.is_stamped()
-        ends = {"first_changed": F.min("ts"), "last_changed": F.max("ts")}
-        changed = batch.readings.groupBy("monitor_id").agg(
-            *(clock.period_start(ts, MINUTE).alias(name) for name, ts in ends.items())
-        )
-        start = F.when(replayed, F.col("start")).otherwise(F.least("first_changed", "open_minute"))
-        is_due = F.col("first_changed").isNotNull() | (F.col("open_minute") < newest) | replayed
-        known = changed.join(self.states.read(), "monitor_id", "full")
-        with cached(known.where(is_due).withColumn("start", start)) as due:
+        ended = F.col("minute_ts") < newest
+        with cached(self._due(batch, newest)) as due:
             since = clock.from_seconds(due.agg(F.min(F.unix_seconds("start"))).first()[0])
-
-            def from_start(table: Table) -> DataFrame:
-                bounds = due.select("monitor_id", "start", "open_minute")
-                return table.read(since).join(bounds, "monitor_id").where("minute_ts >= start")
-
-            sent = from_start(self.sent)
-            # Alerts alternate, so the first decided one after the start tells the state before it.
-            decided = sent.where("(minute_ts >= open_minute) IS NOT TRUE").groupBy("monitor_id")
-            earlier = decided.agg((F.min_by("alert", "minute_ts") == "clear").alias("was_jammed"))
-            kept = F.when(replayed, F.col("jammed_at_start"))
-            entry = F.coalesce(kept, "was_jammed", "jammed", F.lit(False))
-            entries = due.join(earlier, "monitor_id", "left").withColumn("jammed_at_start", entry)
+            bounds = due.select("monitor_id", "start", "open_minute")
+            minutes, sent = (
+                table.read(since).join(bounds, "monitor_id").where("minute_ts >= start")
+                for table in (self.minutes, self.sent)
+            )
+            entries = _with_state_at_start(due, sent, batch.id)
             jammed = entries.where("jammed_at_start").select("monitor_id")
-            with cached(alerts.jam_changes(from_start(self.minutes).where(ended), jammed)) as changes:
-                last = changes.groupBy("monitor_id").agg(F.max_by("alert", "minute_ts").alias("last"))
-                reaches_newest = F.greatest("last_changed", "open_minute") == newest
-                state = {
-                    "jammed": F.coalesce(F.col("last") == "jam", "jammed_at_start"),
-                    "open_minute": F.when(reaches_newest, newest),
-                    **batch.id.stamp(),
-                }
-                self.states.upsert(entries.join(last, "monitor_id", "left").withColumns(state))
+            with cached(alerts.jam_changes(minutes.where(ended), jammed)) as changes:
+                states = _with_state_at_end(entries, changes, newest)
+                self.states.upsert(states.withColumns(batch.id.stamp()))
                 self.sent.revise(sent.where(ended), changes)
 
     def decide_newest_minute(self) -> None:
@@ -114,3 +96,34 @@ class _JamWatch:
             jammed = self.states.read().where("jammed").select("monitor_id")
             changes = alerts.jam_changes(self.minutes.read_at(newest), jammed)
             self.sent.revise(self.sent.read_at(newest), changes)
+
+    def _due(self, batch: Batch, newest: Column) -> DataFrame:
+        """The monitors that the batch changed or whose open minute has ended, with a ``start``."""
+        changed = batch.readings.groupBy("monitor_id").agg(
+            clock.period_start(F.min("ts"), MINUTE).alias("first_changed"),
+            clock.period_start(F.max("ts"), MINUTE).alias("last_changed"),
+        )
+        replayed = batch.id.is_stamped()
+        start = F.when(replayed, F.col("start")).otherwise(F.least("first_changed", "open_minute"))
+        is_due = F.col("first_changed").isNotNull() | (F.col("open_minute") < newest) | replayed
+        known = changed.join(self.states.read(), "monitor_id", "full")
+        return known.where(is_due).withColumn("start", start)
+
+
+def _with_state_at_start(due: DataFrame, sent: DataFrame, batch_id: BatchId) -> DataFrame:
+    """Alerts alternate, so the first decided one after the start tells the state before it."""
+    decided = sent.where("(minute_ts >= open_minute) IS NOT TRUE").groupBy("monitor_id")
+    earlier = decided.agg((F.min_by("alert", "minute_ts") == "clear").alias("was_jammed"))
+    remembered = F.when(batch_id.is_stamped(), F.col("jammed_at_start"))
+    state = F.coalesce(remembered, "was_jammed", "jammed", F.lit(False))
+    return due.join(earlier, "monitor_id", "left").withColumn("jammed_at_start", state)
+
+
+def _with_state_at_end(entries: DataFrame, changes: DataFrame, newest: Column) -> DataFrame:
+    last = changes.groupBy("monitor_id").agg(F.max_by("alert", "minute_ts").alias("last"))
+    return entries.join(last, "monitor_id", "left").withColumns(
+        {
+            "jammed": F.coalesce(F.col("last") == "jam", "jammed_at_start"),
+            "open_minute": F.when(F.greatest("last_changed", "open_minute") == newest, newest),
+        }
+    )

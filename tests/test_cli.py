@@ -50,7 +50,9 @@ def test_published_readings_are_collected_as_the_backfill_has_them(run, warehous
     assert warehouse.table(layouts.FORECASTS).read().count() == 1
 
 
-def test_from_the_packed_collector_to_a_six_lag_model_in_a_folder(run, warehouse, periodic_dir, tmp_path):
+def test_from_the_packed_collector_to_a_six_lag_model_in_a_folder(
+    run, warehouse, periodic_dir, tmp_path
+):
     run(f"stream packed-store --topic {periodic_dir}/speed_messages.parquet --drain")
     run(f"train --packed --data {periodic_dir} --lags 6 --model-folder {tmp_path}/models")
     file = tmp_path / "models" / "model0005_20240304020500"

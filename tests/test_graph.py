@@ -65,6 +65,11 @@ def test_hops_to_nearest_jam(spark, data_dir):
 
 
 def test_one_connected_chain_is_searched_by_several_tasks(spark):
-    chain = spark.range(600).selectExpr("format_string('%04d', id) a", "format_string('%04d', id + 1) b")
-    sizes = [n for _, n in graph._regions(chain, graph.EDGES_PER_TASK).groupBy("region").count().collect()]
+    chain = spark.range(600).selectExpr(
+        "format_string('%04d', id) a", "format_string('%04d', id + 1) b"
+    )
+    sizes = [
+        n
+        for _, n in graph._regions(chain, graph.EDGES_PER_TASK).groupBy("region").count().collect()
+    ]
     assert sum(sizes) == 600 and max(sizes) < 300

@@ -188,7 +188,11 @@ def test_the_chunk_size_changes_no_model_beyond_rounding(spark, odd_dir, monkeyp
     examples = materialize(splits.split_by_hash(frames.build_examples(lists, data.cells())))
     specs = [FitSpec(True, 0.1, max_iterations=8), FitSpec(False, 1.0, tolerance=0.01)]
     whole, *cut = (
-        keyed(spark_rows(classifiers.fit_groups(examples, "target_id", specs, 11, size)), "target_id", "penalty")
+        keyed(
+            spark_rows(classifiers.fit_groups(examples, "target_id", specs, 11, size)),
+            "target_id",
+            "penalty",
+        )
         for size in (10_000, 1000, 150)
     )
     for fits in cut:
@@ -201,13 +205,21 @@ def test_the_chunk_size_changes_no_model_beyond_rounding(spark, odd_dir, monkeyp
 def test_the_pooled_fit_converges_with_fault_codes_at_several_monitors(spark, warehouse):
     rng, road = np.random.default_rng(10), [f"{number:04d}" for number in range(9)]
     level = 55 + 40 * np.sin(np.arange(150) / 9)
-    cells = [[id_, at(m), int(3 * abs(rng.normal(level[m], 9))), 3] for id_ in road for m in range(150)]
+    cells = [
+        [id_, at(m), int(3 * abs(rng.normal(level[m], 9))), 3] for id_ in road for m in range(150)
+    ]
     for faulty in rng.choice(len(cells), 10, replace=False):
         cells[faulty][2] = 2147483747
-    cells = spark.createDataFrame(cells, "monitor_id string, minute_ts timestamp, speed_sum long, vehicle_count long")
-    lists = spark.createDataFrame([(road[n + 2], road[n : n + 5]) for n in range(5)], ["target_id", "input_ids"])
+    cells = spark.createDataFrame(
+        cells, "monitor_id string, minute_ts timestamp, speed_sum long, vehicle_count long"
+    )
+    lists = spark.createDataFrame(
+        [(road[n + 2], road[n : n + 5]) for n in range(5)], ["target_id", "input_ids"]
+    )
     (fit,) = spark_rows(experiments.fit_pooled(lists, cells, warehouse, at(149)))
-    train = spark_rows(splits.split_by_hash(frames.build_examples(lists, cells)).where("side = 'train'"))
+    train = spark_rows(
+        splits.split_by_hash(frames.build_examples(lists, cells)).where("side = 'train'")
+    )
     assert fit["train_loss"] == pytest.approx(objective(fit, train, 0))
     assert fit["train_loss"] < lowest_objective(train, False, 0) + 0.001
 
@@ -227,7 +239,9 @@ def test_a_fault_code_among_the_features_does_not_spoil_the_fit(spark, odd_dir):
     cells = data.cells().withColumn("speed_sum", faulty)
     examples = frames.build_examples(data.lists().where("target_id = '0007'"), cells)
     examples = materialize(splits.split_by_time(examples))
-    (fit,) = spark_rows(classifiers.fit_groups(examples, "target_id", [experiments.penalized(0.01)]))
+    (fit,) = spark_rows(
+        classifiers.fit_groups(examples, "target_id", [experiments.penalized(0.01)])
+    )
     train = spark_rows(examples.where("side = 'train'"))
     assert fit["train_objective"] == pytest.approx(objective(fit, train, 0.01))
     assert fit["train_objective"] == pytest.approx(lowest_objective(train, True, 0.01), abs=0.005)

@@ -155,15 +155,25 @@ def test_each_target_falls_back_to_the_best_source_that_it_has(spark, warehouse)
 
     lists = [("own", ["own"]), ("five", ["five", *"abcd"]), ("old", ["old"]), ("mute", ["mute"])]
     lists = spark.createDataFrame(lists, ["target_id", "input_ids"])
-    cells = [("own", at(), 50, 1), ("five", at(), 50, 1), ("old", at(-900), 30, 2), ("old", at(-999), 90, 1)]
+    cells = [
+        ("own", at(), 50, 1),
+        ("five", at(), 50, 1),
+        ("old", at(-900), 30, 2),
+        ("old", at(-999), 90, 1),
+    ]
     serving_now = spark.createDataFrame(
         [(id_, [id_], favouring(7, 2, 3), None) for id_ in ("own", "retired")],
-        "target_id string, input_ids array<string>, weights array<array<double>>, intercepts array<double>",
+        "target_id string, input_ids array<string>, weights array<array<double>>, "
+        "intercepts array<double>",
     )
     pooled = spark.createDataFrame([(favouring(3, 10, 15),)], ["weights"])
-    others = [("own", "model", 7, False), ("old", "persistence", 1, True), ("mute", "none", None, None)]
+    others = [
+        ("own", "model", 7, False), ("old", "persistence", 1, True), ("mute", "none", None, None)
+    ]
     for shared, five in [(pooled, ("pooled", 3)), (pooled.limit(0), ("persistence", 5))]:
-        arguments = spark.createDataFrame(cells, CELL_COLUMNS), lists, serving_now, shared, warehouse
+        arguments = spark.createDataFrame(
+            cells, CELL_COLUMNS
+        ), lists, serving_now, shared, warehouse
         forecasts = serving.forecast_with_fallback(*arguments, at()).drop("forecast_ts")
         assert_rows(forecasts, [*others, ("five", *five, False)])
 
@@ -171,7 +181,9 @@ def test_each_target_falls_back_to_the_best_source_that_it_has(spark, warehouse)
 def test_forecast_with_fallback(spark, sample_dir):
     rows = keyed(spark_rows(fitting.forecast_with_fallback(spark, sample_dir)), "target_id")
     by_model = keyed(spark_rows(models.forecast_next_minute(spark, sample_dir)), "target_id")
-    assert rows.keys() == keyed(sql_rows(sample_dir, "SELECT * FROM usable_targets"), "target_id").keys()
+    assert rows.keys() == keyed(
+        sql_rows(sample_dir, "SELECT * FROM usable_targets"), "target_id"
+    ).keys()
     assert {"model", "pooled"} <= {row["source"] for row in rows.values()}
     for target_id, row in rows.items():
         assert (row["source"] == "model") == (target_id in by_model)
@@ -182,14 +194,18 @@ def test_forecast_with_fallback(spark, sample_dir):
 def test_custom_frame_forecast(spark, data_dir):
     totals = """SELECT monitor_id, time_bucket(INTERVAL 5 MINUTE, minute_ts) AS start,
                        sum(speed_sum) / sum(vehicle_count) AS mean,
-                       ('0x' || md5(concat_ws('|', 11, monitor_id, epoch(start)::BIGINT))[:8])::BIGINT
-                           % 100 < 60 AS trains
+                       md5(concat_ws('|', 11, monitor_id, epoch(start)::BIGINT)) AS digest,
+                       ('0x' || digest[:8])::BIGINT % 100 < 60 AS trains
                 FROM cells GROUP BY monitor_id, start"""
     steps, step = keyed(sql_rows(data_dir, totals), "monitor_id", "start"), timedelta(minutes=5)
     lists = keyed(sql_rows(data_dir, "SELECT * FROM usable_targets"), "target_id")
 
     def frame(target_id, start):
-        places = [(id_, start - back * step) for back in range(6, 0, -1) for id_ in lists[target_id]["related_ids"]]
+        places = [
+            (id_, start - back * step)
+            for back in range(6, 0, -1)
+            for id_ in lists[target_id]["related_ids"]
+        ]
         return [steps.get(place, {}).get("mean", -5) for place in places]
 
     examples = [
@@ -197,13 +213,17 @@ def test_custom_frame_forecast(spark, data_dir):
         for (id_, start), row in steps.items()
         if id_ in lists
     ]
-    sides = by_hand.sides_by(examples, lambda row: [(row["monitor_id"], "train" if row["trains"] else "test")])
+    sides = by_hand.sides_by(
+        examples, lambda row: [(row["monitor_id"], "train" if row["trains"] else "test")]
+    )
     fits = keyed(spark_rows(fitting.custom_frame_forecast(spark, data_dir)), "target_id")
     coming = max(start for _, start in steps) + step
     assert fits.keys() == sides.keys() and any(fit["accuracy"] > 0.4 for fit in fits.values())
     for target_id, (train_side, test_side) in sides.items():
         fit = fits[target_id]
-        assert (fit["n_train"], fit["n_test"], fit["forecast_ts"]) == (len(train_side), len(test_side), coming)
+        assert (
+            fit["n_train"], fit["n_test"], fit["forecast_ts"]
+        ) == (len(train_side), len(test_side), coming)
         assert fit["accuracy"] == pytest.approx(by_hand.accuracy(fit, test_side))
         expected = by_hand.predict(fit, np.array([frame(target_id, coming)]))[0]
         assert fit["predicted_class"] == (expected if fit["accuracy"] > 0.4 else None)
@@ -216,16 +236,26 @@ def test_train_from_collected_store(spark, periodic_dir):
 
 
 def test_relocate_model_store(spark, data_dir):
-    saved, sound = (keyed(sql_rows(data_dir, f"SELECT * FROM {name}_models"), "model_path") for name in ("saved", "sound"))
+    saved, sound = (
+        keyed(sql_rows(data_dir, f"SELECT * FROM {name}_models"), "model_path")
+        for name in ("saved", "sound")
+    )
     expected = []
-    for entry in sql_rows(data_dir, "SELECT entry_id, target_id, as_of, model_path FROM model_registry"):
+    for entry in sql_rows(
+        data_dir, "SELECT entry_id, target_id, as_of, model_path FROM model_registry"
+    ):
         path = entry["model_path"]
         if path in sound:
-            found = "moved", path.rpartition("/")[2], *(sound[path][c] for c in registry.MODEL_COLUMNS)
+            found = "moved", path.rpartition("/")[2], *(
+                sound[path][c] for c in registry.MODEL_COLUMNS
+            )
         else:
             found = "unsound" if path in saved else "missing", *[None] * 4
         expected.append((*entry.values(), *found))
-    rows = {row["entry_id"]: tuple(row.values()) for row in spark_rows(models.relocate_model_store(spark, data_dir))}
+    rows = {
+        row["entry_id"]: tuple(row.values())
+        for row in spark_rows(models.relocate_model_store(spark, data_dir))
+    }
     assert len(rows) == len(expected)
     for wanted in expected:
         got = rows[wanted[0]]
@@ -239,7 +269,9 @@ def test_model_files_get_distinct_names_and_are_never_overwritten(spark, tmp_pat
     folder = tmp_path / "new 100% folder"
     for _ in range(2):
         files = model_files.save_models(saved, str(folder))
-    assert sorted(json.loads(file.read_text())["input_ids"][0] for file in folder.iterdir()) == sorted(paths)
+    assert sorted(
+        json.loads(file.read_text())["input_ids"][0] for file in folder.iterdir()
+    ) == sorted(paths)
     assert (folder / "modelB_1").exists()
     loaded = model_files.load_models(files.select(F.col("file_path").alias("model_path")))
     assert sorted(row.input_ids[0] for row in loaded.collect()) == sorted(paths)

@@ -132,12 +132,18 @@ def test_uploads_give_the_same_series_however_they_are_split_over_calls(spark, t
     first += [(4, "c", at(0, 10), 6, 1), (5, "d", at(0, 10), 1, 1), (6, "d", at(0, 40), 2, 1)]
     corrections = [(7, "a", at(0, 20), 10, 1), (8, "b", at(0, 10), 0, 0), (9, "c", at(0, 10), 0, 0)]
     corrections += [(10, "d", at(0, 40), 0, 0)]
-    expected = [("a", at(0), at(0, 50), 90, 1), ("b", at(0), None, 7, 1), ("d", at(0), at(0, 10), 1, 1)]
-    for number, calls in enumerate([[first + corrections], [first, corrections], [corrections, first]]):
+    expected = [
+        ("a", at(0), at(0, 50), 90, 1), ("b", at(0), None, 7, 1), ("d", at(0), at(0, 10), 1, 1)
+    ]
+    for number, calls in enumerate(
+        [[first + corrections], [first, corrections], [corrections, first]]
+    ):
         warehouse = Warehouse(spark, f"{tmp_path}/{number}")
         series = intake.store_cells(spark.createDataFrame(stored, CELL_COLUMNS), warehouse)
         for uploads in calls:
-            intake.apply_uploads(spark.createDataFrame(uploads, SCHEMAS["window_totals"]), warehouse)
+            intake.apply_uploads(
+                spark.createDataFrame(uploads, SCHEMAS["window_totals"]), warehouse
+            )
         assert_rows(series.read(), expected)
 
 
@@ -145,8 +151,12 @@ def test_expiry_counts_each_cell_once_through_stops_and_stragglers(spark, wareho
     def store(*rows):
         return intake.store_cells(spark.createDataFrame(rows, CELL_COLUMNS), warehouse)
 
-    series = store(("a", at(-4320), 10, 1), ("a", at(-2880), 20, 1), ("a", at(-2879), 30, 2), ("a", at(), 1, 1))
-    archive, today = warehouse.table(layouts.HOURLY_ARCHIVE), series.read_day(at().date()).inputFiles()
+    series = store(
+        ("a", at(-4320), 10, 1), ("a", at(-2880), 20, 1), ("a", at(-2879), 30, 2), ("a", at(), 1, 1)
+    )
+    archive, today = warehouse.table(
+        layouts.HOURLY_ARCHIVE
+    ), series.read_day(at().date()).inputFiles()
     intake.expire_cells(warehouse, days_to_keep=3)
     with monkeypatch.context() as patch, pytest.raises(AttributeError):
         patch.delattr(type(series), "replace")

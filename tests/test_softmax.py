@@ -17,7 +17,9 @@ VALUES = [[-1], [0], [-1, 50], [49.9, 50, 50.1], [-1, 40, 1e-15], [-1, 40, 45, 2
 def test_models_are_finite_and_useful(spec, n_examples):
     rng = np.random.default_rng(n_examples)
     for values in VALUES:
-        features, labels = rng.choice(np.array(values, float), (n_examples, 6)), rng.integers(3, 6, n_examples)
+        features, labels = rng.choice(
+            np.array(values, float), (n_examples, 6)
+        ), rng.integers(3, 6, n_examples)
         weights, intercepts = softmax.fit(features, labels, 11, spec)
         assert np.isfinite(weights).all() and (weights[0] == weights[10]).all()
         assert log_loss(features @ weights.T + intercepts, labels) <= np.log(11) + 1e-9
@@ -30,7 +32,9 @@ def test_a_list_of_seventy_with_fault_codes_reaches_its_optimum():
     features[rng.integers(120, size=9), rng.integers(210, size=9)] = 2147483747 / 3
     weights, intercepts = softmax.fit(features, labels, 11, penalized(penalty))
     # No objective is below zero, so this is within 0.01 of the optimum whatever that is.
-    assert log_loss(features @ weights.T + intercepts, labels) + penalty / 2 * np.square(weights).sum() < 0.01
+    assert log_loss(
+        features @ weights.T + intercepts, labels
+    ) + penalty / 2 * np.square(weights).sum() < 0.01
 
 
 def test_the_top_probability_survives_huge_scores():

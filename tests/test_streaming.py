@@ -188,7 +188,9 @@ def test_a_stream_with_a_new_checkpoint_replaces_the_old_totals(warehouse, feed)
     assert_rows(warehouse.table(layouts.SERIES).read(), [("a", at(0), at(0, 50), 30, 2)])
 
 
-def test_a_batch_whose_cached_rows_are_lost_is_not_counted_twice(spark, warehouse, feed, monkeypatch):
+def test_a_batch_whose_cached_rows_are_lost_is_not_counted_twice(
+    spark, warehouse, feed, monkeypatch
+):
     add_totals = collector.add_totals
 
     def lose_cache_first(*arguments):
@@ -212,7 +214,9 @@ def test_no_state_builds_up_yet_a_straggler_still_counts(warehouse, feed):
     assert_rows(stored.select("speed_sum", "vehicle_count"), [(20, 2), (20, 2)])
 
 
-def test_one_message_rewrites_only_the_targets_that_list_its_monitor(spark, odd_dir, warehouse, feed):
+def test_one_message_rewrites_only_the_targets_that_list_its_monitor(
+    spark, odd_dir, warehouse, feed
+):
     data = Inputs(spark, odd_dir)
     feed.deliver(made_up.odd_tables()["speed_messages"])
     feed.send(("0002", at(3, 49), 5000), ("0002", at(90), 50))
@@ -232,12 +236,20 @@ def test_a_resend_adds_no_row_on_disk(spark, warehouse, feed):
     assert spark.read.parquet(warehouse.table(layouts.READINGS).path).count() == 1
 
 
-def test_stream_and_batch_publishing_share_a_folder_and_bear_a_replay(spark, warehouse, tmp_path, monkeypatch):
-    source, topic, send = tmp_path / "readings.parquet", FolderTopic(warehouse.path("topic")), FolderTopic.send
+def test_stream_and_batch_publishing_share_a_folder_and_bear_a_replay(
+    spark, warehouse, tmp_path, monkeypatch
+):
+    source, topic, send = tmp_path / "readings.parquet", FolderTopic(
+        warehouse.path("topic")
+    ), FolderTopic.send
     made_up.write_file(source, "speed_readings", [("a", at(minute), 50) for minute in range(5)])
 
     def stream():
-        wait_for(speeds.publish(stream_files(spark, str(source), "speed_readings"), topic, warehouse, DRAIN))
+        wait_for(
+            speeds.publish(
+                stream_files(spark, str(source), "speed_readings"), topic, warehouse, DRAIN
+            )
+        )
 
     def send_then_crash(*arguments, **options):
         send(*arguments, **options)
@@ -253,7 +265,9 @@ def test_stream_and_batch_publishing_share_a_folder_and_bear_a_replay(spark, war
     assert topic.read(spark).count() == warehouse.table(layouts.MESSAGES).read().count() == 15
 
 
-def test_a_drain_stores_its_last_alert_once_and_a_straggler_corrects_one_monitor(spark, warehouse, feed):
+def test_a_drain_stores_its_last_alert_once_and_a_straggler_corrects_one_monitor(
+    spark, warehouse, feed
+):
     alerts, states = warehouse.table(layouts.JAM_ALERTS), warehouse.table(layouts.JAM_STATES)
     both = [("a", at(0), "jam", 5.0), ("b", at(0), "jam", 5.0)]
     steps = [

@@ -49,7 +49,9 @@ def test_the_order_of_writes_owes_nothing_to_a_clock(warehouse, rows):
         os.utime(written, (time.time() + 3600,) * 2)
     warehouse.table(DATED).upsert(rows(("a", at(), 99)))
     assert_rows(warehouse.table(DATED).read(), [("a", at(), 99)])
-    assert {file.parent.name for file in files_under(warehouse.root)} == {"write_no=1", "write_no=2"}
+    assert {
+        file.parent.name for file in files_under(warehouse.root)
+    } == {"write_no=1", "write_no=2"}
 
 
 def test_a_half_finished_write_stays_unseen(warehouse, rows, monkeypatch):
