@@ -85,7 +85,7 @@ def format_parts(
     the conversation invalid, in the part that has it. Invalid conversations are formatted too.
 
     Rows are ordered by ``turn``, nulls last, then by role and text; a repeated row is another
-    turn. A null role or text is empty, and null ids are one conversation. Other columns are ignored.
+    turn. A null role or text is empty. Null ids are one conversation. Other columns are ignored.
     """
     place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
     rows = turns.select(
@@ -101,7 +101,8 @@ def format_parts(
 
     states = F.lit(sorted({START, *template.transitions}))
     moves = F.map_from_arrays(states, F.transform(states, lambda s: _run(template, s)["state"]))
-    earlier = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
     before = in_parts("role").select("conv_id", "part", moves.alias("moves"))
     entries = before.withColumn("moves", F.collect_list("moves").over(earlier)).select(
         F.col("conv_id").alias("of_conv"),
@@ -182,7 +183,7 @@ def unescape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
 def _run(template: ChatTemplate, entry: Column) -> Column:
     """Feed the column ``turns`` to the machine, from the state ``entry``."""
     edges = template.transitions.items()
-    table = literal_map({f"{state}\n{role}": to for state, row in edges for role, to in row.items()})
+    table = literal_map({f"{at}\n{role}": to for at, row in edges for role, to in row.items()})
 
     def step(run: Column, turn: Column) -> Column:
         state = _or_invalid(table, F.concat_ws("\n", run["state"], turn["role"]))

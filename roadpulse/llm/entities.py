@@ -106,7 +106,8 @@ def _invent_number(value: str, random: Random, extra: int) -> str:
 
 def _invent_phone(value: str, random: Random, extra: int) -> str:
     prefix = regex.match(r"\+(?:[17]|\d\d)|[01]?", value)[0]
-    return prefix + random.choice("23456789") + _invent_number(value[len(prefix) + 1 :], random, extra)
+    first_digit = random.choice("23456789")
+    return prefix + first_digit + _invent_number(value[len(prefix) + 1 :], random, extra)
 
 
 def _invent_ipv4(value: str, random: Random, extra: int) -> str:
@@ -165,7 +166,9 @@ KINDS = {
     ),
     "card": Kind(
         r"\p{Nd}{4}[ -]?\p{Nd}{4}",
-        regex.compile(r"(?<!\+|\d[.-])\b(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5})\b"),
+        regex.compile(
+            r"(?<!\+|\d[.-])\b(?:\d{13,19}|\d{4}([ -])(?:\d{4}\1\d{4}|\d{6})\1\d{4,5})\b"
+        ),
         _invent_card,
         lambda value: value[0] in "23456" and not _luhn_remainder(value),
         spacing=" -",
@@ -201,7 +204,7 @@ KINDS = {
 
 
 def find_mentions(text: str, kinds: list[str], names: bool) -> list[tuple[int, int, str, str]]:
-    """The ``(start, end, kind, value)`` of the mentions in a text, in order and never overlapping."""
+    """The ``(start, end, kind, value)`` of a text's mentions, in order and never overlapping."""
     mentions = []
     for name in kinds:
         unclaimed, done, position = [], 0, 0

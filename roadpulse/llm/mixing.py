@@ -8,7 +8,6 @@ can. Only token totals are shuffled; the documents are sampled where they lie.
 from collections.abc import Mapping, Sequence
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -112,7 +111,7 @@ def calibrate(docs: DataFrame, targets: Targets, token_share: float) -> DataFram
         raise ValueError(f"over {MAX_COMBINATIONS} combinations occur; name fewer target values")
     table = totals.orderBy("combination").toArrow()
     groups = table["combination"].combine_chunks().flatten().to_numpy().reshape(-1, len(targets))
-    weights = [np.array([own.get(value, 0.0) for value in _values(own)]) for own in targets.values()]
+    weights = [np.array([own.get(v, 0.0) for v in _values(own)]) for own in targets.values()]
     tokens = table["n_tokens"].fill_null(0).to_numpy().astype(float)
     probability = rake(tokens, groups.T, weights, token_share * tokens.sum())
     return docs.sparkSession.createDataFrame(table.append_column("probability", [probability]))

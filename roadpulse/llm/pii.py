@@ -36,8 +36,8 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         "row", F.col("row.text").cast("string").alias("text"), F.array().cast(_SPANS)
     )
     # The serial numbers are fixed by storing them, before anything depends on them.
-    marked = rows.where(F.size("mentions") > 0).withColumn("serial", F.monotonically_increasing_id())
-    marked = materialize(marked)
+    serial = F.monotonically_increasing_id()
+    marked = materialize(rows.where(F.size("mentions") > 0).withColumn("serial", serial))
     mentions = marked.select("serial", F.inline("mentions"))
     surrogates = assign_surrogates(mentions, key)
     edits = (

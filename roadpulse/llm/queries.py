@@ -76,7 +76,8 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality signals and verdict, with its ``source`` as its host."""
-    checked = quality.check_documents(read_table(spark, data_dir).select("doc_id", "text", "source"))
+    docs = read_table(spark, data_dir).select("doc_id", "text", "source")
+    checked = quality.check_documents(docs)
     judged = quality.apply_host_verdicts(checked.drop("text"), quality.domain_of(F.col("source")))
     verdicts = ("base_failed", "kept", "host_failure_rate", "host_rejected")
     return judged.select("doc_id", *quality.SIGNALS, *verdicts)

@@ -77,7 +77,8 @@ def canonical_url(url: Column) -> Column:
     """
     host, path, query = (F.regexp_extract(F.trim(url), _URL, group) for group in (1, 2, 3))
     host = F.regexp_replace(F.lower(host), r"^www\.|\.?:(80|443)$|\.$", "")
-    kept = F.filter(F.split(query, "&"), lambda pair: (pair != "") & ~pair.rlike(TRACKING_PARAMETER))
+    pairs = F.array_remove(F.split(query, "&"), "")
+    kept = F.filter(pairs, lambda pair: ~pair.rlike(TRACKING_PARAMETER))
     query = F.nullif(F.array_join(F.sort_array(kept), "&"), F.lit(""))
     path = F.coalesce(F.nullif(path, F.lit("")), F.lit("/"))
     return F.concat(F.nullif(host, F.lit("")), F.concat_ws("?", path, query))
@@ -93,7 +94,7 @@ def resolve_revisits(
 
     - ``resolved``: the strongest validator that both have agrees. In falling strength these are
       the entity tag, compared weakly, ``Last-Modified``, and the payload digest. Only then are
-      ``payload`` and ``http_headers`` set, the revisit's ``updatable`` headers replacing the stored.
+      ``payload`` and ``http_headers`` set, with the revisit's values of ``updatable`` headers.
     - ``changed``: it disagrees, so the archive lacks the version that the server meant.
     - ``unverifiable``: they have no validator in common.
     - ``no_original``: there is none, as always when the URL or the date is null or unreadable.
@@ -201,6 +202,7 @@ def _headers(head: Column) -> Column:
 
     def parsed(line: Column) -> Column:
         value = F.btrim(F.substr(line, F.instr(line, ":") + 1), F.lit(" \t"))
-        return F.struct(F.lower(F.substring_index(line, ":", 1)).alias("name"), value.alias("value"))
+        name = F.lower(F.substring_index(line, ":", 1))
+        return F.struct(name.alias("name"), value.alias("value"))
 
     return F.transform(F.regexp_extract_all(unfolded, F.lit(r"\n([^\s:]+:[^\r\n]*)"), 1), parsed)

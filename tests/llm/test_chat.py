@@ -16,7 +16,9 @@ ROLES = {"s": "system", "u": "user", "a": "assistant", "t": "tool"}
 
 
 def formatted(spark, rows, template=chat.INSTRUCT, **options):
-    result = chat.format_conversations(with_clashes(frame(spark, rows, TURNS), "part"), template, **options)
+    result = chat.format_conversations(
+        with_clashes(frame(spark, rows, TURNS), "part"), template, **options
+    )
     parsed = result.withColumn("turns", chat.parse_turns(F.col("formatted"), template))
     assert "Python" not in parsed._jdf.queryExecution().executedPlan().toString()
     return {row.conv_id: row for row in parsed.collect()}
@@ -36,7 +38,9 @@ def test_segments_and_loss_follow_the_template(spark):
 @pytest.mark.parametrize("turns_per_part", [2, 1024])
 def test_every_short_order_of_turns_is_judged_as_by_a_pattern(spark, turns_per_part):
     orders = ["".join(order) for n in range(1, 6) for order in product(ROLES, repeat=n)]
-    rows = [(n, turn, ROLES[r], "") for n, order in enumerate(orders) for turn, r in enumerate(order)]
+    rows = [
+        (n, turn, ROLES[r], "") for n, order in enumerate(orders) for turn, r in enumerate(order)
+    ]
     result = formatted(spark, rows, turns_per_part=turns_per_part)
     valid = re.compile("s?(u(a((u|t+)a)*(u|t*))?)?").fullmatch
     for n, order in enumerate(orders):
@@ -48,7 +52,9 @@ def test_every_short_order_of_turns_is_judged_as_by_a_pattern(spark, turns_per_p
 
 def test_hostile_texts_and_roles_come_back_and_forge_no_turn(spark):
     draw = random.Random(6)
-    bits = [*chat.INSTRUCT.markers, "&", "&#91;", "&#38;", "#60;", "[", "<", "/s>", "INST]", "\n", "🙂"]
+    bits = [
+        *chat.INSTRUCT.markers, "&", "&#91;", "&#38;", "#60;", "[", "<", "/s>", "INST]", "\n", "🙂"
+    ]
 
     def hostile():
         return "".join(draw.choices(bits, k=draw.randrange(6)))
@@ -60,7 +66,12 @@ def test_hostile_texts_and_roles_come_back_and_forge_no_turn(spark):
 
 
 def test_nulls_ties_and_repeated_rows(spark):
-    rows = [(None, None, None, None), (None, 0, "user", "b"), (None, 0, "user", "a"), (None, 0, "user", "a")]
+    rows = [
+        (None, None, None, None),
+        (None, 0, "user", "b"),
+        (None, 0, "user", "a"),
+        (None, 0, "user", "a"),
+    ]
     row = formatted(spark, rows)[None]
     assert row.turns == [("user", "a"), ("user", "a"), ("user", "b"), ("", "")]
     assert (row.valid, row.bad_turn) == (False, 0)

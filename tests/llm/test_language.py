@@ -46,7 +46,10 @@ def test_code_lengths_are_exact(spark, order):
     model = language.train(frame(spark, TRAINING, LABELLED), order)
     texts = ["", "b", "ba", prose(9), "", other_prose(9), "\0\0b 東京 " + prose(0)]
     expected = [
-        [bits_by_hand([t or "" for own, t in TRAINING if own == lang], text, order) for lang in ("aa", "bb")]
+        [
+            bits_by_hand([t or "" for own, t in TRAINING if own == lang], text, order)
+            for lang in ("aa", "bb")
+        ]
         for text in texts
     ]
     assert model.code_lengths(pa.array(texts)) == pytest.approx(np.array(expected))
@@ -57,7 +60,9 @@ def test_odd_texts_are_read_whole(spark):
     long = prose(1, 2000) + other_prose(2, 1000) * 300
     cases = [("und", None), ("und", ""), ("und", "12 + 3!"), ("bb", long), *[("aa", prose(7))] * 2]
     rows = language.identify(with_clashes(frame(spark, cases, LABELLED), "score"), model).collect()
-    assert [(row.lang_pred, row.score) for row in rows] == [(lang, lang != "und") for lang, _ in cases]
+    assert [
+        (row.lang_pred, row.score) for row in rows
+    ] == [(lang, lang != "und") for lang, _ in cases]
     assert all(map(kept_clashes, rows))
     once, twice, often = model.code_lengths(pa.array([prose(3, 999) * n for n in (1, 2, 700)]))
     assert often == pytest.approx(once + 699 * (twice - once))
@@ -74,7 +79,9 @@ def test_a_pruned_model_is_bounded_and_still_a_code(spark):
     model = language.train(frame(spark, TRAINING, LABELLED), max_nodes=300)
     assert 100 < sum(len(tree.strings) for tree in model.trees.values()) <= 300
     after_bad = int.from_bytes(b"\1bad\0") + np.arange(256)
-    assert all(np.exp2(-tree.bits(after_bad)).sum() == pytest.approx(1) for tree in model.trees.values())
+    assert all(
+        np.exp2(-tree.bits(after_bad)).sum() == pytest.approx(1) for tree in model.trees.values()
+    )
 
 
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):

@@ -32,9 +32,18 @@ def test_a_value_with_too_few_tokens_is_taken_whole():
 
 def test_the_sample_follows_all_three_targets_under_any_partitioning(spark):
     draw = np.random.default_rng(4)
-    sources = draw.choice(["web", "books", "code", "ads"], 20_000, p=[0.6, 0.15, 0.15, 0.1]).tolist()
+    sources = draw.choice(
+        ["web", "books", "code", "ads"], 20_000, p=[0.6, 0.15, 0.15, 0.1]
+    ).tolist()
     rows = [
-        (i, None, source, "en" if draw.random() < 0.5 + 0.4 * (source == "web") else "de", "abb"[i % 3], i % 50)
+        (
+            i,
+            None,
+            source,
+            "en" if draw.random() < 0.5 + 0.4 * (source == "web") else "de",
+            "abb"[i % 3],
+            i % 50,
+        )
         for i, source in enumerate(sources)
     ]
     targets = {
@@ -53,7 +62,9 @@ def test_the_sample_follows_all_three_targets_under_any_partitioning(spark):
 def test_odd_rows_all_stay_under_a_full_budget(spark):
     rows = [(None,) * 6, (1, "", "a", None, "t", 0), (2, "x", None, "en", None, -4)]
     rows += [(3, "y", "a", "en", "t", 9)] * 2
-    drawn = mixing.mix(with_clashes(frame(spark, rows, SCHEMA), "probability"), token_share=1).collect()
+    drawn = mixing.mix(
+        with_clashes(frame(spark, rows, SCHEMA), "probability"), token_share=1
+    ).collect()
     assert unordered(row[:6] for row in drawn) == unordered(rows)
     assert all(kept_clashes(row) and row.probability == pytest.approx(1) for row in drawn)
     assert mixing.mix(frame(spark, [], SCHEMA)).collect() == []
@@ -69,10 +80,14 @@ def test_tokens_and_topics(spark):
     texts = [None, "", "The Bank's loan, to a coach.", "coach, bank", "word " * 50_000 + "vaccine"]
     docs = with_clashes(frame(spark, enumerate(texts)), "topic")
     found = [(row.n_tokens, row.topic) for row in mixing.with_tokens_and_topic(docs).collect()]
-    assert found == [(0, "general"), (0, "general"), (7, "finance"), (2, "finance"), (50_001, "health")]
+    assert found == [
+        (0, "general"), (0, "general"), (7, "finance"), (2, "finance"), (50_001, "health")
+    ]
 
 
 def test_the_default_mix_shrinks_the_largest_language(spark, sample_dir):
-    before = shares(mixing.with_tokens_and_topic(queries.read_table(spark, sample_dir)).collect(), "lang")
+    before = shares(
+        mixing.with_tokens_and_topic(queries.read_table(spark, sample_dir)).collect(), "lang"
+    )
     after = shares(queries.mixed_sample(spark, sample_dir).collect(), "lang")
     assert after.keys() == before.keys() and max(after.values()) < max(before.values()) - 0.04

@@ -15,13 +15,18 @@ def by_brute_force(vectors, query_ids, k=5):
     for query in sorted(query_ids):
         scores = (values * vectors[query]).sum(axis=1) / (norms * norms[ids == query])
         nearest = [row for row in np.lexsort((ids, -scores))[: k + 1] if ids[row] != query][:k]
-        yield from ((query, n, ids[row], pytest.approx(scores[row], abs=1e-14)) for n, row in enumerate(nearest, 1))
+        yield from (
+            (query, n, ids[row], pytest.approx(scores[row], abs=1e-14))
+            for n, row in enumerate(nearest, 1)
+        )
 
 
 def nearest(spark, rows, stride=1, **options):
     table = with_clashes(frame(spark, rows, VECTORS), "part", "dim", "score")
     index = neighbours.build_index(table, shard_values=2000, leaf_rows=8)
-    return sorted(neighbours.search(index, table.where(f"vec_id % {stride} = 0"), **options).collect())
+    return sorted(
+        neighbours.search(index, table.where(f"vec_id % {stride} = 0"), **options).collect()
+    )
 
 
 def test_factor_one_is_exact_and_larger_factors_keep_their_bound(spark):
@@ -38,15 +43,26 @@ def test_factor_one_is_exact_and_larger_factors_keep_their_bound(spark):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0, 0], [1, None], [1, math.nan], [math.inf, 1]]
-    rows = [(1, [1, 0]), (1, [1, 0]), (2, [1e300, 1e300]), (3, [-1e-300, 0]), (4, [1, 0, 0]), (None, [1, 0])]
+    rows = [
+        (1, [1, 0]),
+        (1, [1, 0]),
+        (2, [1e300, 1e300]),
+        (3, [-1e-300, 0]),
+        (4, [1, 0, 0]),
+        (None, [1, 0]),
+    ]
     found = nearest(spark, rows + list(enumerate(unusable, 10)))
-    assert [row[:3] for row in found] == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)]
+    assert [row[:3] for row in found] == [
+        (1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 3), (3, 1, 2), (3, 2, 1)
+    ]
     assert [row.score for row in found[:2]] == pytest.approx([math.sqrt(0.5), -1])
     assert nearest(spark, []) == []
 
 
 def test_recall_on_the_sample(spark, sample_dir):
-    vectors = dict(queries.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect())
+    vectors = dict(
+        queries.read_table(spark, sample_dir, "embeddings").select("vec_id", "embedding").collect()
+    )
     expected = {row[::2] for row in by_brute_force(vectors, [n for n in vectors if n % 50 == 0])}
     found = queries.nearest_embeddings(spark, sample_dir).collect()
     assert len(found) == len(expected)

@@ -2,8 +2,6 @@
 
 import re
 
-import pytest
-
 from roadpulse.llm import entities, pii, queries
 from tests.llm.corpus import frame, kept_clashes, prose, unordered, with_clashes
 
@@ -28,7 +26,17 @@ def found_in(text):
 
 
 def shape(text):
-    return re.sub("[٠-٩]", "٩", re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text))))
+    return re.sub(
+        "[٠-٩]", "٩", re.sub("[0-9]", "9", re.sub("[a-z]", "a", re.sub("[A-Z]", "A", text)))
+    )
+
+
+def is_plain_number(item):
+    """Sixteen digits that no card could have, by their first digit or their check sum."""
+    if not (item.isdigit() and len(item) == 16):
+        return False
+    doubled = item[::2].translate(str.maketrans("0123456789", "0246813579"))
+    return item[0] not in "23456" or sum(map(int, doubled + item[1::2])) % 10 > 0
 
 
 def surrogates_in(row):
@@ -76,7 +84,9 @@ def test_one_entity_has_one_surrogate_in_every_spelling_and_document(spark):
 
 
 def test_a_crowded_format_gets_distinct_surrogates_that_are_nobody_else(spark):
-    values = [f"{a}.{b}.{c}.{d}" for a in "123" for b in "123456789" for c in "123456" for d in "123456"]
+    values = [
+        f"{a}.{b}.{c}.{d}" for a in "123" for b in "123456789" for c in "123456" for d in "123456"
+    ]
     mentions = frame(spark, [("ipv4", value) for value in values * 2], "kind string, value string")
     table = pii.assign_surrogates(mentions, KEY).collect()
     assert sorted(row.value for row in table) == values
@@ -96,10 +106,12 @@ def test_odd_rows(spark):
 
 def test_the_sample_loses_its_addresses_and_nothing_else(spark, sample_dir):
     texts = dict(queries.read_table(spark, sample_dir).select("doc_id", "text").collect())
-    private = re.compile(r"[\w.]+@[\w.]+\w|\d{3}-\d{4}|\d{16}|\d+(?:\.\d+){3}|AKIA\w+|[0-9a-f]{18,}")
+    private = re.compile(
+        r"[\w.]+@[\w.]+\w|\d{3}-\d{4}|\d{16}|\d+(?:\.\d+){3}|AKIA\w+|[0-9a-f]{18,}"
+    )
     rows = queries.personal_data_replaced(spark, sample_dir).collect()
     assert len(rows) == len(texts) and any(row.replaced for row in rows)
     for row in rows:
-        planted = private.findall(texts[row.doc_id])
+        planted = [item for item in private.findall(texts[row.doc_id]) if not is_plain_number(item)]
         assert row.n_replaced == len(planted) and not any(item in row.text for item in planted)
         assert planted or row.text == texts[row.doc_id]

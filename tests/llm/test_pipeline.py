@@ -9,8 +9,12 @@ ADDRESS = "someone@example.org"
 
 def test_every_stage_takes_effect_on_odd_rows(spark, tmp_path):
     rows = [(n, f"{prose(n)} {ADDRESS}", "en", "big" if n % 9 else "small", 0) for n in range(90)]
-    rows += [rows[1], (100, prose(2) + " more", "en", "big", 0), (None, prose(-1), None, None, None)]
-    rows += [(101, None, None, "big", None), (102, "", "en", "big", 0), (103, "ha " * 99, "en", "big", 0)]
+    rows += [
+        rows[1], (100, prose(2) + " more", "en", "big", 0), (None, prose(-1), None, None, None)
+    ]
+    rows += [
+        (101, None, None, "big", None), (102, "", "en", "big", 0), (103, "ha " * 99, "en", "big", 0)
+    ]
     docs = with_clashes(frame(spark, rows, DOCUMENTS), "kept", "topic", "replaced", "probability")
     columns, results = docs.columns, []
     for name, stage in corpus_pipeline.STAGES:

@@ -24,7 +24,14 @@ def signals_by_hand(text):
 def test_signals_of_odd_texts(spark):
     half = f"{prose(1, 15)} {prose(2, 30)} {prose(1, 15)}"
     texts = [None, "", " \n \n", "a", "a a", "a a a", "a a a a", "ab c d a bc d", "x\r\nx\nx\n\n"]
-    texts += ["🙂 é\xa0#*$%&|<>", half, half.partition(" ")[2], prose(3, 49), prose(3, 50), prose(4, 60_000)]
+    texts += [
+        "🙂 é\xa0#*$%&|<>",
+        half,
+        half.partition(" ")[2],
+        prose(3, 49),
+        prose(3, 50),
+        prose(4, 60_000),
+    ]
     docs = with_clashes(frame(spark, [(None, text) for text in texts]), "n_words", "triples")
     rows = quality.check_documents(docs).collect()
     found = [tuple(row[name] for name in (*quality.SIGNALS, "base_failed")) for row in rows]
@@ -70,7 +77,9 @@ def test_filtering_keeps_the_columns_and_bears_empty_tables(spark):
 def test_domains(spark):
     origins = ["HTTPS://me@WWW.Example.org:8080/a?b", "blog.example.org.", " Src7 ", "", None]
     domains = frame(spark, zip(origins), "url string").select(quality.domain_of(F.col("url")))
-    assert [d for (d,) in domains.collect()] == ["example.org", "blog.example.org", "src7", None, None]
+    assert [d for (d,) in domains.collect()] == [
+        "example.org", "blog.example.org", "src7", None, None
+    ]
 
 
 def test_the_sample_is_judged_as_by_hand_without_python(spark, sample_dir):

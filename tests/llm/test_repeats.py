@@ -31,12 +31,20 @@ def by_brute_force(rows, width=50):
 
 def odd_rows():
     draw, shared, exact = random.Random(3), prose("shared", 40), "0123456789" * 5
-    rows = [(i, f"{prose(i, 9)} {shared[draw.randrange(99) :][:120]} {prose(-i, 9)}") for i in range(40)]
+    rows = [
+        (i, f"{prose(i, 9)} {shared[draw.randrange(99) :][:120]} {prose(-i, 9)}") for i in range(40)
+    ]
     rows += [(50, exact), (51, f"<{exact}>"), (52, exact[:49]), (53, exact[:25]), (54, exact[25:])]
     rows += [(55, exact + shared[:50]), (-(2**63), shared), (2**63 - 2, shared), (None, shared)]
-    rows += [(60, None), (61, ""), (62, "é" * 40), (63, "è" + "é" * 25), (64, "\0" * 70), (65, "\0" * 51)]
-    rows += [(70, prose(70) * 2), (71, prose(71)), (71, prose(71)), (71, prose(72)), (None, prose(73))]
-    rows += [(80, "ab" * 40_000), (81, "ba" * 20_000), (82, prose(82, 12_000)), (83, prose(82, 11_000))]
+    rows += [
+        (60, None), (61, ""), (62, "é" * 40), (63, "è" + "é" * 25), (64, "\0" * 70), (65, "\0" * 51)
+    ]
+    rows += [
+        (70, prose(70) * 2), (71, prose(71)), (71, prose(71)), (71, prose(72)), (None, prose(73))
+    ]
+    rows += [
+        (80, "ab" * 40_000), (81, "ba" * 20_000), (82, prose(82, 12_000)), (83, prose(82, 11_000))
+    ]
     return rows + [(100 + i, prose("copied")) for i in range(30)]
 
 
@@ -68,7 +76,9 @@ def test_odd_rows_match_brute_force_however_the_work_is_cut(spark, spec):
 
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")]])
 def test_tables_without_a_window(spark, rows):
-    assert unordered(remove_repeats(frame(spark, rows)).collect()) == unordered(by_brute_force(rows))
+    assert unordered(
+        remove_repeats(frame(spark, rows)).collect()
+    ) == unordered(by_brute_force(rows))
 
 
 def test_the_sample_matches_brute_force_and_shuffles_its_texts_once(spark, sample_dir):

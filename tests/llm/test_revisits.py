@@ -14,10 +14,14 @@ PROFILE = "http://netpreserve.org/warc/1.1/revisit/server-not-modified"
 
 def record(name, url, second, status, *headers, body=b"", fields=()):
     block = "\r\n".join([f"HTTP/1.1 {status} X", *headers, "", ""]).encode("latin-1") + body
-    date = "never" if second is None else f"{datetime.fromtimestamp(second, UTC):%Y-%m-%dT%H:%M:%SZ}"
-    kind = ["WARC-Type: revisit", f"WARC-Profile: {PROFILE}"] if status == 304 else ["WARC-Type: response"]
+    date = "never" if second is None else f"{datetime.fromtimestamp(second, UTC):%FT%TZ}"
+    kind = [
+        "WARC-Type: revisit", f"WARC-Profile: {PROFILE}"
+    ] if status == 304 else ["WARC-Type: response"]
     known = [f"WARC-Record-ID: {name}", f"WARC-Target-URI: {url}", f"WARC-Date: {date}"]
-    head = "\r\n".join(["WARC/1.1", *fields, *kind, *known, f"Content-Length: {len(block)}", "", ""])
+    head = "\r\n".join(
+        ["WARC/1.1", *fields, *kind, *known, f"Content-Length: {len(block)}", "", ""]
+    )
     return head.encode() + block + b"\r\n\r\n"
 
 
@@ -38,10 +42,16 @@ def test_canonical_urls(spark):
 
 
 def test_validators_headers_and_odd_records(spark):
-    body, tag, dated = bytes(range(256)) * 9000 + b"\r\n\r\nend", 'ETag: "1"', "Last-Modified: Monday"
+    body, tag, dated = bytes(
+        range(256)
+    ) * 9000 + b"\r\n\r\nend", 'ETag: "1"', "Last-Modified: Monday"
     digest = ["WARC-Payload-Digest: sha1:A"]
-    stored = record("full", "http://a/", 10, 200, tag, dated, "Vary: x", "vary: y", "Server: é", body=body)
-    weak = record("weak", "https://www.a#x", 20, 304, 'etag: W/"1"', "VARY: p,\r\n q", "Server: new")
+    stored = record(
+        "full", "http://a/", 10, 200, tag, dated, "Vary: x", "vary: y", "Server: é", body=body
+    )
+    weak = record(
+        "weak", "https://www.a#x", 20, 304, 'etag: W/"1"', "VARY: p,\r\n q", "Server: new"
+    )
     records = [
         *(stored, stored, weak, weak, None, b"", b"\xff\xfe junk"),
         record("earlier-id", "http://a/", 10, 200, 'ETag: "0"'),
@@ -68,7 +78,9 @@ def test_validators_headers_and_odd_records(spark):
         ]
     )
     headers = next(row.http_headers for row in rows if row.record_id == "weak")
-    assert headers == [("last-modified", "Monday"), ("server", "é"), ("etag", 'W/"1"'), ("vary", "p, q")]
+    assert headers == [
+        ("last-modified", "Monday"), ("server", "é"), ("etag", 'W/"1"'), ("vary", "p, q")
+    ]
     assert resolved(spark, []) == []
 
 
@@ -76,7 +88,12 @@ def test_validators_headers_and_odd_records(spark):
 def test_originals_match_a_brute_force_search(spark, period_seconds):
     draw = random.Random(8)
     visits = [
-        (f"r{n}", f"http://{draw.choice('aaaabcdef')}/", draw.randrange(900), draw.choice([200, 304, 304, 404]))
+        (
+            f"r{n}",
+            f"http://{draw.choice('aaaabcdef')}/",
+            draw.randrange(900),
+            draw.choice([200, 304, 304, 404]),
+        )
         for n in range(600)
     ]
     expected = {}
