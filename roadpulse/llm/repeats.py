@@ -34,11 +34,14 @@ _MAIL = "address int, sender int, records binary"
 _RESULT = "doc_id long, n_bytes long, kept binary, removed array<struct<start: long, end: long>>"
 _SIGHTING = np.dtype([("tag", "u4"), ("count", "u1")])
 _ANSWER = np.dtype([("tag", "u4"), ("crowded", "?")])
-_PIECE = np.dtype([("doc_id", "i8"), ("start", "u4"), ("n_windows", "u2"), ("settled", "?")])
+_PIECE = np.dtype(
+    [("doc_id", "i8"), ("start", "u4"), ("n_windows", "u2"), ("settled", "?"), ("lot", "u1")]
+)
 _RUN = np.dtype([("start", "u4"), ("n_windows", "u2")])
 
 # Windows are hashed in stretches that fit the processor's cache. No piece is longer than one.
 _STRETCH = 1 << 15
+_SHARDS_PER_LOT = 3
 _LAST_ID = np.iinfo(np.int64).max
 
 
@@ -51,7 +54,7 @@ class RepeatSpec:
 
     min_bytes: int = 50
     block_bytes: int = 4 << 20
-    shard_bytes: int = 1 << 19
+    shard_bytes: int = 1 << 17
     crowd: int = 20_000
 
     def __post_init__(self):
@@ -119,7 +122,7 @@ class _Block:
         n_pieces = np.diff(np.searchsorted(starts, self.offsets))
         doc_ids = np.repeat(self.doc_ids.fill_null(_LAST_ID).to_numpy(), n_pieces)
         real, n_windows = signatures != 0, np.diff(starts, append=end)
-        pieces = _records(_PIECE, doc_ids[real], starts[real], n_windows[real], False)
+        pieces = _records(_PIECE, doc_ids[real], starts[real], n_windows[real], False, 0)
         return pieces, signatures[real]
 
     def texts(self, pieces: np.ndarray, width: int) -> pa.Array:
@@ -129,7 +132,8 @@ class _Block:
             self.data[arrays.ranges(pieces["start"][cut], sizes[cut])]
             for cut in arrays.cuts(sizes, _STRETCH)
         ]
-        return arrays.binary_array(np.concatenate([self.data[:0], *parts]), arrays.offsets_of(sizes))
+        data = np.concatenate([self.data[:0], *parts])
+        return arrays.binary_array(data, arrays.offsets_of(sizes))
 
 
 @dataclass(frozen=True)
@@ -167,10 +171,7 @@ class _Steps:
         """
         width, block = self.spec.min_bytes, _Block(rows)
         pieces, keys, crowded = self._shared_pieces(block, mail)
-        copies = block.texts(pieces, width).dictionary_encode().indices.to_numpy()
-        originals = np.flatnonzero(arrays.run_starts(np.maximum.accumulate(copies)))
-        pieces["settled"] = pieces["doc_id"] > pieces["doc_id"][originals[copies]]
-        buckets = np.where(pieces["settled"], rows["address"][0].as_py(), keys >> 32)
+        pieces["settled"] = _has_earlier_copy(block.texts(pieces, width), pieces["doc_id"])
 
         split = crowded & ~pieces["settled"]
         windows = np.repeat(pieces[split], pieces["n_windows"][split])
@@ -179,8 +180,10 @@ class _Steps:
         text, offsets = arrays.flat_bytes(block.texts(pieces[split], width))
         hashes = _hashes(text, width)[arrays.ranges(offsets[:-1], pieces["n_windows"][split])]
         pieces = np.concatenate([pieces[~split], windows])
-        buckets = np.concatenate([buckets[~split], self._keys(hashes) >> 32])
+        keys = np.concatenate([keys[~split], self._keys(hashes)])
 
+        pieces["lot"] = keys & 0xFF
+        buckets = np.where(pieces["settled"], rows["address"][0].as_py(), keys >> 32)
         by_bucket = np.argsort(buckets, kind="stable")
         pieces, buckets = pieces[by_bucket], buckets[by_bucket]
         text, offsets = arrays.flat_bytes(block.texts(pieces, width))
@@ -189,31 +192,32 @@ class _Steps:
         return _mail(rows, buckets, pieces).append_column("texts", pa.array(texts, pa.binary()))
 
     def match_pieces(self, mail: pa.Table) -> pa.Table:
-        """Tell each block the runs of its windows that an earlier document has."""
-        width = self.spec.min_bytes
+        """Tell each block the runs of its windows that an earlier document has.
+
+        Equal pieces enter the suffix arrays once. Equal windows share a *lot*, a part of their
+        key, so each lot's shards are merged apart from the others and no index grows large.
+        """
         pieces, senders = _opened(mail, _PIECE)
         text = b"".join(map(zstandard.ZstdDecompressor().decompress, mail["texts"].to_pylist()))
-        sizes = _text_sizes(pieces, width)
+        sizes = _text_sizes(pieces, self.spec.min_bytes)
         texts = arrays.binary_array(np.frombuffer(text, np.uint8), arrays.offsets_of(sizes))
-        settled, unsettled = np.flatnonzero(pieces["settled"]), np.flatnonzero(~pieces["settled"])
-        blocks = [senders[settled]]
-        runs = [_records(_RUN, pieces["start"][settled], pieces["n_windows"][settled])]
-
-        index = WindowIndex(width)
-        unsettled = unsettled[np.argsort(pieces["doc_id"][unsettled])]
-        for cut in arrays.cuts(sizes[unsettled], self.spec.shard_bytes):
-            shard = unsettled[cut]
-            data, offsets = arrays.flat_bytes(texts.take(shard))
-            n_windows = pieces["n_windows"][shard]
-            starts = arrays.ranges(offsets[:-1], n_windows)
-            doc_ids = np.repeat(pieces["doc_id"][shard], n_windows)
-            repeated = starts[index.add_shard(data, starts, doc_ids) < doc_ids]
-            bounds = _bounds(repeated - np.arange(len(repeated)))
-            firsts = repeated[bounds[:-1]]
-            within = np.searchsorted(offsets, firsts, "right") - 1
-            in_block = pieces["start"][shard[within]] + firsts - offsets[within]
-            blocks.append(senders[shard[within]])
-            runs.append(_records(_RUN, in_block, np.diff(bounds)))
+        by_doc = np.argsort(pieces["doc_id"])
+        pieces, senders, sizes = pieces[by_doc], senders[by_doc], sizes[by_doc]
+        texts = texts.take(by_doc)
+        copied = pieces["settled"] | _has_earlier_copy(texts, pieces["doc_id"])
+        blocks = [senders[copied]]
+        runs = [_records(_RUN, pieces["start"][copied], pieces["n_windows"][copied])]
+
+        n_lots = min(sizes[~copied].sum() // (_SHARDS_PER_LOT * self.spec.shard_bytes) + 1, 255)
+        lots = pieces["lot"] % n_lots
+        for lot in range(n_lots):
+            members = np.flatnonzero(~copied & (lots == lot))
+            index = WindowIndex(self.spec.min_bytes)
+            for cut in arrays.cuts(sizes[members], self.spec.shard_bytes):
+                shard = members[cut]
+                within, found = _repeated_runs(index, pieces[shard], texts.take(shard))
+                blocks.append(senders[shard[within]])
+                runs.append(found)
         blocks = np.concatenate(blocks)
         by_block = np.argsort(blocks)
         return _mail(mail, blocks[by_block], np.concatenate(runs)[by_block])
@@ -257,6 +261,26 @@ class _Steps:
         return pieces[shared], keys[shared], answers["crowded"][found.drop_null().to_numpy()]
 
 
+def _has_earlier_copy(texts: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    """Whether each text equals one with a smaller id. The ids must be in order."""
+    codes = texts.dictionary_encode().indices.to_numpy()
+    originals = np.flatnonzero(arrays.run_starts(np.maximum.accumulate(codes)))
+    return doc_ids > doc_ids[originals[codes]]
+
+
+def _repeated_runs(index: WindowIndex, pieces: np.ndarray, texts: pa.Array) -> tuple:
+    """Index one shard; return the piece of each run of repeated windows, and those runs."""
+    data, offsets = arrays.flat_bytes(texts)
+    starts = arrays.ranges(offsets[:-1], pieces["n_windows"])
+    doc_ids = np.repeat(pieces["doc_id"], pieces["n_windows"])
+    repeated = starts[index.add_shard(data, starts, doc_ids) < doc_ids]
+    bounds = _bounds(repeated - np.arange(len(repeated)))
+    firsts = repeated[bounds[:-1]]
+    within = np.searchsorted(offsets, firsts, "right") - 1
+    in_block = pieces["start"][within] + firsts - offsets[within]
+    return within, _records(_RUN, in_block, np.diff(bounds))
+
+
 def _hashes(data: np.ndarray, length: int) -> np.ndarray:
     """A hash of each string of ``length`` bytes in ``data``."""
     words = words_at(data)
