@@ -9,8 +9,10 @@ Documents with equal shingle sets are folded into one first. Those that share a
    all the others, in *tiles* of bounded size. A tile returns at most one link per member.
 
 So every pair that shares a band is either compared on its full sets or known to be connected.
+Summaries are stored before they are joined back, which lets adaptive execution split a hot key.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -26,7 +28,6 @@ from roadpulse.llm.arrays import list_array, list_offsets, offsets_of, run_start
 from roadpulse.llm.plumbing import boxed, in_slices, unboxed
 from roadpulse.operators import graph
 from roadpulse.operators.columns import numbers
-from roadpulse.operators.skew import MIN_ROWS_PER_SALT, SHARES, salted_join
 from roadpulse.session import materialize, spread
 
 # A document weighs at least this much in a tile, which bounds a tile's matrix of pairs.
@@ -40,7 +41,7 @@ class SimilaritySpec:
 
     A pair of similarity ``s`` shares no band with a probability of about
     ``(1 - s ** band_slots) ** n_bands``: three in a million at 0.8, and far less above it.
-    ``tile_shingles`` sizes each side of a tile and does not affect the result.
+    The last two settings size the work of a task and do not affect the result.
     """
 
     shingle_words: int = 5
@@ -48,6 +49,7 @@ class SimilaritySpec:
     n_bands: int = 32
     band_slots: int = 5
     tile_shingles: int = 400_000
+    links_per_task: int = 500_000
 
     def __post_init__(self):
         if min(self.shingle_words, self.n_bands, self.band_slots, self.tile_shingles) < 1:
@@ -68,20 +70,19 @@ def near_duplicate_groups(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec
     sketch = in_slices(partial(_sketch, spec), F.col("text"), fields).alias("sketch")
     sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
-    copies = _with_first_of(linkable.select("digest", "doc_id"), "digest")
-    later = copies.where(F.col("doc_id") != F.col("first"))
-    distinct = linkable.join(later, ["doc_id", "digest"], "left_anti")
-    banded = distinct.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
+    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+    banded = sets.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
     members = _with_first_of(banded, "bucket")
-    candidates = materialize(texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi"))
+    candidates = materialize(texts.join(members, "doc_id", "left_semi"))
 
     stars = members.where(F.col("doc_id") != F.col("first")).select(F.array("first", "doc_id"))
     links = _verified_links(stars, candidates, spec)
-    tiles = _unsettled_tiles(members.where(F.col("size") > 2), _groups(links), spec)
-    links = links.union(_verified_links(tiles, candidates, spec))
-    groups = _with_first_of(_groups(links.union(later.select("first", "doc_id"))), "group")
-    component = F.coalesce("first", "doc_id")
-    return sketches.join(groups, "doc_id", "left").select(
+    tiles = _unsettled_tiles(members.where(F.col("size") > 2), _groups(links, spec), spec)
+    groups = _groups(links.union(_verified_links(tiles, candidates, spec)), spec)
+    of_sets = sets.join(groups, "doc_id", "left").select("digest", F.coalesce("group", "doc_id"))
+    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
+    return sketches.join(of_sets.toDF("digest", "group"), "digest", "left").select(
         "doc_id",
         "n_shingles",
         component.alias("component_id"),
@@ -91,47 +92,43 @@ def near_duplicate_groups(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec
 
 def drop_near_duplicates(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec()) -> DataFrame:
     """The rows that ``near_duplicate_groups`` keeps, with all their columns, once for each id."""
-    dropped = near_duplicate_groups(docs, spec).where(~F.col("kept")).select("doc_id")
-    rows = boxed(docs, doc_id=F.col("doc_id").cast("long")).join(dropped, "doc_id", "left_anti")
+    by_id = near_duplicate_groups(docs, spec).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    return unboxed(rows.withColumn("place", place).where("place = 1 OR doc_id IS NULL"))
+    kept = rows.join(by_id.where("NOT kept"), "doc_id", "left_anti").withColumn("place", place)
+    return unboxed(kept.where("place = 1 OR doc_id IS NULL"))
 
 
 def _with_first_of(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with others, with its ``size`` and ``first`` document."""
     summary = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
-    return materialize(_join_summary(rows, summary.where(F.col("size") > 1), key))
+    return materialize(rows.join(materialize(summary.where(F.col("size") > 1)), key))
 
 
-def _join_summary(rows: DataFrame, summary: DataFrame, key: str) -> DataFrame:
-    """A salted join with one row per key, whose ``size`` tells how hot the key is."""
-    summary = materialize(summary)
-    share = summary.agg(F.greatest(F.sum("size") / SHARES, F.lit(MIN_ROWS_PER_SALT))).scalar()
-    salts = summary.select(key, F.ceil(F.col("size") / share).cast("int").alias("n_salts"))
-    return salted_join(rows, summary, [key], spread_by=["doc_id"], hot=salts.where("n_salts > 1"))
+def _groups(links: DataFrame, spec: SimilaritySpec) -> DataFrame:
+    """Each linked ``doc_id`` with the smallest id of its ``group``.
 
-
-def _groups(links: DataFrame) -> DataFrame:
-    """Each linked ``doc_id`` with its ``group``, which is named after one of its members."""
-    nodes = graph.collapse(links.select(F.col("a").cast("string"), F.col("b").cast("string")))
-    return nodes.select(
-        F.col("node").cast("long").alias("doc_id"),
-        F.col("ancestors")[0].cast("long").alias("group"),
+    More links than a task should hold are merged partition by partition, level after level.
+    """
+    if links.count() <= spec.links_per_task:
+        return materialize(links.repartition(1).mapInArrow(_unite, "doc_id long, group long"))
+    named = links.select(F.col("a").cast("string"), F.col("b").cast("string"))
+    nodes = graph.collapse(named, spec.links_per_task).select(
+        F.col("node").cast("long").alias("doc_id"), F.col("ancestors")[0].alias("top")
     )
+    return _with_first_of(nodes, "top").select("doc_id", F.col("first").alias("group"))
 
 
 def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec) -> DataFrame:
     """Lists of documents that between them hold every pair of a bucket not yet connected."""
-    grouped = members.join(groups, "doc_id", "left").select(
-        "bucket", "doc_id", "n_shingles", F.coalesce("group", "doc_id").alias("group")
-    )
+    labelled = members.drop("size", "first").join(groups, "doc_id", "left")
+    grouped = materialize(labelled.withColumn("group", F.coalesce("group", "doc_id")))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
     buckets = (
         grouped.groupBy("bucket", "group")
-        .agg(weight, F.count("*").alias("size"))
+        .agg(weight)
         .groupBy("bucket")
         .agg(
-            F.sum("size").alias("size"),
             F.max(F.struct("weight", "group"))["group"].alias("largest"),
             F.ceil(F.max("weight") / spec.tile_shingles).alias("n_inner"),
             F.ceil((F.sum("weight") - F.max("weight")) / spec.tile_shingles).alias("n_outer"),
@@ -144,7 +141,7 @@ def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec
     block = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     partner = numbers(0, F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
     return (
-        _join_summary(grouped, buckets, "bucket")
+        grouped.join(materialize(buckets), "bucket")
         .select("bucket", "doc_id", block.alias("block"), partner.alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
@@ -155,12 +152,12 @@ def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar documents within each list of ids."""
-    seats = materialize(
+    seats = (
         tiles.toDF("doc_ids")
         .distinct()
         .select(F.xxhash64("doc_ids").alias("tile"), F.explode("doc_ids").alias("doc_id"))
     )
-    filled = spread(salted_join(seats, texts, ["doc_id"], spread_by=["tile"]), "tile")
+    filled = spread(seats.join(texts, "doc_id"), "tile")
     gathered = filled.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
     links = in_slices(partial(_link_tiles, spec), F.col("docs"), "array<struct<a: long, b: long>>")
     return materialize(gathered.select(links.alias("links")).select(F.inline("links")))
@@ -187,7 +184,8 @@ def _link_tiles(spec: SimilaritySpec, tiles: pa.Array) -> pa.Array:
     for start, end in pairwise(bounds):
         common = _intersection_sizes(sets[start:end])
         union = common.diagonal() + common.diagonal()[:, None] - common
-        roots[start:end] = start + _roots(100 * common >= spec.min_percent * union)
+        similar = np.nonzero(100 * common >= spec.min_percent * union)
+        roots[start:end] = start + _roots(end - start, *similar)
     joined = roots != np.arange(len(roots))
     ends = [doc_ids.take(roots[joined]), doc_ids.filter(joined)]
     return list_array(pa.StructArray.from_arrays(ends, ["a", "b"]), offsets_of(joined)[bounds])
@@ -211,12 +209,19 @@ def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
     return common
 
 
-def _roots(linked: np.ndarray) -> np.ndarray:
-    """Union-find over a symmetric matrix of links: the first member that each can reach."""
-    a, b = np.nonzero(linked)
-    roots = np.arange(len(linked))
+def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = np.concatenate([batch[end] for end in "ab" for batch in batches])
+        doc_ids, places = np.unique(ends, return_inverse=True)
+        groups = doc_ids[_roots(len(doc_ids), *np.split(places, 2))]
+        yield pa.record_batch({"doc_id": doc_ids, "group": groups})
+
+
+def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Union-find over all links at once: the smallest number that each one can reach."""
+    roots = np.arange(size)
     while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, roots[a], roots[b])
+        np.minimum.at(roots, np.maximum(roots[a], roots[b]), np.minimum(roots[a], roots[b]))
         while (roots != roots[roots]).any():
             roots = roots[roots]
     return roots

@@ -7,7 +7,11 @@ import pytest
 
 from roadpulse.llm import queries, superminhash
 from roadpulse.llm.arrays import GOLDEN, scramble
-from roadpulse.llm.near_duplicates import SimilaritySpec, drop_near_duplicates, near_duplicate_groups
+from roadpulse.llm.near_duplicates import (
+    SimilaritySpec,
+    drop_near_duplicates,
+    near_duplicate_groups,
+)
 from tests.llm.corpus import frame, kept_clashes, prose, unordered, with_clashes, words
 
 
@@ -19,7 +23,9 @@ def by_brute_force(rows, n_words):
         sets[doc_id] = {b" ".join(found[at : at + n_words]) for at in starts}
     groups = {doc_id: {doc_id} for doc_id in sets}
     for (a, small), (b, large) in combinations(sorted(sets.items(), key=lambda s: len(s[1])), 2):
-        if small and 5 * len(small) >= 4 * len(large) and 5 * len(small & large) >= 4 * len(small | large):
+        if small and 5 * len(small) >= 4 * len(large) and 5 * len(
+            small & large
+        ) >= 4 * len(small | large):
             joined = groups[a] | groups[b]
             groups.update(dict.fromkeys(joined, joined))
     return [(i, len(sets[i]), min(groups[i]), i == min(groups[i])) for i in sets]
@@ -69,7 +75,9 @@ def test_estimates_are_unbiased_and_vary_less_than_independent_hashes():
     assert estimates.var() < 0.65 * 0.5 * 0.5 / 160
 
 
-@pytest.mark.parametrize("spec", [SimilaritySpec(), SimilaritySpec(2, tile_shingles=4000)])
+@pytest.mark.parametrize(
+    "spec", [SimilaritySpec(), SimilaritySpec(2, tile_shingles=4000, links_per_task=60)]
+)
 def test_odd_rows_match_brute_force(spark, spec):
     groups = near_duplicate_groups(with_clashes(frame(spark, odd_rows()), "kept"), spec)
     assert unordered(groups.collect()) == unordered(by_brute_force(odd_rows(), spec.shingle_words))
