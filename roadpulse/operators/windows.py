@@ -46,13 +46,8 @@ def window_tally(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> Tally:
     """
     window = F.window("ts", f"{spec.length} seconds", f"{spec.slide} seconds")
     ends = readings.select("monitor_id", "speed", window["end"].alias("window_end"))
-    second = clock.seconds_into("window_end", MINUTE)
-    terms = {
-        f"{name}_{end}": F.when(second == end, term)
-        for end in range(0, MINUTE, spec.slide)
-        for name, term in _speed_terms().items()
-    }
-    return Tally(ends.withColumn("minute_ts", clock.period_start("window_end", MINUTE)), terms)
+    minute = clock.period_start("window_end", MINUTE)
+    return Tally(ends.withColumn("minute_ts", minute), _window_terms(spec))
 
 
 def last_windows(totals: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
@@ -93,12 +88,21 @@ def full_series(readings: DataFrame, step: int = MINUTE) -> DataFrame:
 
 
 def compare_snapshots(readings: DataFrame, spec: WindowSpec = WindowSpec()) -> DataFrame:
-    """Per monitor, how far its snapshots stray from its full minutes."""
-    snapshots = snapshot_series(readings, spec).select(*MINUTE_KEY, mean_speed().alias("snapshot"))
-    minutes = full_series(readings).select(*MINUTE_KEY, mean_speed().alias("full"))
+    """Per monitor, how far its snapshots stray from its full minutes, from one tally.
+
+    A reading goes to the end of each of its windows, and with no end to its own minute.
+    """
+    first_end = clock.shifted(clock.period_start("ts", spec.slide), spec.slide)
+    ends = [clock.shifted(first_end, later) for later in range(0, spec.length, spec.slide)]
+    uses = readings.withColumn("window_end", F.explode(F.array(F.lit(None), *ends)))
+    minute = clock.period_start(F.coalesce("window_end", "ts"), MINUTE)
+    whole = {name: F.when(F.col("window_end").isNull(), t) for name, t in _speed_terms().items()}
+    totals = Tally(uses.withColumn("minute_ts", minute), whole | _window_terms(spec)).total()
+    last = F.coalesce(*reversed(_windows(spec)))
     snapshot, full = F.col("snapshot"), F.col("full")
+    means = {"snapshot": last["speed_sum"] / last["vehicle_count"], "full": mean_speed()}
     return (
-        snapshots.join(minutes, MINUTE_KEY, "full")
+        totals.withColumns(means)
         .groupBy("monitor_id")
         .agg(
             F.count(snapshot - full).alias("n_compared"),
@@ -143,6 +147,15 @@ def _speed_terms() -> dict[str, Column]:
     return {"speed_sum": F.col("speed"), "vehicle_count": F.lit(1)}
 
 
+def _window_terms(spec: WindowSpec) -> dict[str, Column]:
+    second, terms = clock.seconds_into("window_end", MINUTE), _speed_terms()
+    return {
+        f"{name}_{end}": F.when(second == end, term)
+        for end in range(0, MINUTE, spec.slide)
+        for name, term in terms.items()
+    }
+
+
 def _windows(spec: WindowSpec) -> list[Column]:
     """A minute's windows in order of time; an empty one is null."""
     return [

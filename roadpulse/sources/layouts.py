@@ -18,7 +18,9 @@ _BATCH = "stream_id string, batch_id long"
 
 # Speeds
 
-MESSAGES = Layout("messages", SCHEMAS["speed_messages"], _MESSAGE, "received_at", hourly=True)
+MESSAGES = Layout(
+    "messages", SCHEMAS["speed_messages"], _MESSAGE, "received_at", hourly=True, read_live=False
+)
 READINGS = Layout(
     "readings",
     f"{SCHEMAS['speed_readings']}, identity binary",

@@ -32,7 +32,8 @@ class Layout:
     """A table's name, columns and key, and the timestamp column that decides a row's period.
 
     All versions of a key must fall in the same period. ``notes`` are further columns that only
-    the table's own job needs; they are null unless written, and read only when asked for.
+    the table's own job needs; they are null unless written, and read only when asked for. A table
+    that is not ``read_live`` lets writes pile up, and folds each period just once, when it closes.
     """
 
     name: str
@@ -41,6 +42,7 @@ class Layout:
     time_column: str | None = None
     hourly: bool = False
     notes: str = ""
+    read_live: bool = True
 
     def period_column(self) -> Column:
         """The period of each row."""
@@ -177,6 +179,9 @@ class Table:
         wanted = self.periods() if periods is None else periods
         if layered := [period for period in wanted if len(self._live_writes(period)) > 1]:
             rows = self._rebalanced(self.read_periods(layered, notes=True))
+            if self.layout.time_column:
+                # In order of time, a reader of the last minutes skips most of each file.
+                rows = rows.sortWithinPartitions("period", self.layout.time_column)
             self._write(rows, WHOLE, lambda _: layered, next_number)
 
     def superseded_folders(self) -> list[str]:
@@ -212,7 +217,7 @@ class Table:
         """Gather each period into few files, while splitting a large one over many tasks."""
         adaptive = rows.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
         placed = rows.withColumn("period", self._period)
-        return placed.hint("rebalance", "period") if adaptive else rows
+        return placed.hint("rebalance", "period") if adaptive else placed
 
     def _scan(self, paths: list[str], in_time: Column | None) -> DataFrame:
         schema = StructType([*self._stored]).add("period", "long").add("write_no", "long")
@@ -225,7 +230,8 @@ class Table:
         self._last_patched |= dict.fromkeys(touched, self._last_seen)
         long_ago = self._last_seen - WRITES_PER_FOLD
         closed = [period for period, number in self._last_patched.items() if number <= long_ago]
-        piled_up = [p for p in touched if len(self._live_writes(p)) > WRITES_PER_FOLD]
+        watched = touched if self.layout.read_live else []
+        piled_up = [p for p in watched if len(self._live_writes(p)) > WRITES_PER_FOLD]
         if due := closed + piled_up:
             self.fold(due)
             self._last_patched = {p: n for p, n in self._last_patched.items() if p not in due}
@@ -243,7 +249,8 @@ class Table:
         """
         with folders.staging(self.spark, self.path) as staged:
             written = f"{staged}/rows"
-            rows.withColumn("period", self._period).write.partitionBy("period").parquet(written)
+            placed = rows if "period" in rows.columns else rows.withColumn("period", self._period)
+            placed.write.partitionBy("period").parquet(written)
             periods = self._numbered(written, "period=")
             emptied = covered(periods)
             if not (periods or emptied) or (number and not self._mark(number, "claimed")):
