@@ -7,8 +7,8 @@ a megabyte costs about as much per byte as a word does.
 
 import base64
 import os
-from collections.abc import Mapping
-from heapq import heappop, heappush
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -17,16 +17,27 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import binary_array, flat_bytes, list_array, list_offsets, offsets_of
+from roadpulse.llm.arrays import (
+    binary_array,
+    cuts,
+    flat_bytes,
+    list_array,
+    list_offsets,
+    offsets_of,
+    run_starts,
+)
 from roadpulse.llm.plumbing import in_slices, valid_text
 
 # The split pattern that goes with the byte-level rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Each worker remembers the ids of this many pre-tokens, of up to this many characters.
+# Each worker remembers the ids of this many pre-tokens, of up to this many bytes.
 _MEMO_ENTRIES = 500_000
-_MEMO_CHARS = 48
+_MEMO_BYTES = 48
+_SLICE_BYTES = 4 << 20
+_MERGED_AT_ONCE = 1 << 16
+_NONE = -1
 
 
 def load_ranks(path: str | None = None) -> dict[bytes, int]:
@@ -36,7 +47,7 @@ def load_ranks(path: str | None = None) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in entries}
 
 
-def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def encode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
     """Add ``token_ids``, the encoding of each whole ``text``, without a shuffle.
 
     A null or empty text has no ids. There are no special tokens: their strings are ordinary text.
@@ -46,17 +57,14 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], pattern: str = SPLIT_PAT
         raise ValueError("a byte-level vocabulary needs a token for each of the 256 bytes")
     # A worker keeps a broadcast value from task to task, and with it what it has remembered.
     shared = docs.sparkSession.sparkContext.broadcast({"ranks": dict(ranks)})
-    splitter = regex.compile(pattern)
 
     def encode_texts(texts: pa.Array) -> pa.Array:
-        if "memo" not in shared.value:
-            shared.value["memo"] = _PackedIds(shared.value["ranks"])
-        ids_of = shared.value["memo"].__getitem__
-        packed = [b"".join(map(ids_of, splitter.findall(t or ""))) for t in texts.to_pylist()]
-        ids = np.frombuffer(b"".join(packed), np.int32)
-        return list_array(ids, offsets_of([len(text) // ids.itemsize for text in packed]))
+        if "encoder" not in shared.value:
+            shared.value["encoder"] = Encoder(shared.value["ranks"])
+        return shared.value["encoder"].encode(texts)
 
-    return docs.withColumn("token_ids", in_slices(encode_texts, valid_text(), "array<int>"))
+    token_ids = in_slices(encode_texts, valid_text(), "array<int>", _SLICE_BYTES)
+    return docs.withColumn("token_ids", token_ids)
 
 
 def decode(docs: DataFrame, ranks: Mapping[bytes, int]) -> DataFrame:
@@ -92,81 +100,139 @@ class RankQueue:
         while len(self.levels[-1]) > 1:
             self.levels.append([0] * ((len(self.levels[-1]) + 63) >> 6))
 
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to the bucket of a rank."""
-        if rank in self.buckets:
-            heappush(self.buckets[rank], position)
-            return
-        self.buckets[rank] = [position]
+    def add(self, rank: int, positions: list[int]) -> None:
+        """Start the bucket of a rank."""
+        self.buckets[rank] = positions
         for words in self.levels:
             words[rank >> 6] |= 1 << (rank & 63)
             rank >>= 6
 
-    def pop(self) -> tuple[int, int]:
-        """Remove and return the lowest rank with its leftmost position."""
+    def lowest(self) -> int:
+        """The lowest rank that has a bucket."""
         rank = 0
         for words in reversed(self.levels):
             word = words[rank]
             rank = (rank << 6) + (word & -word).bit_length() - 1
-        bucket = self.buckets[rank]
-        position = heappop(bucket)
-        if not bucket:
-            del self.buckets[rank]
-            bit = rank
-            for words in self.levels:
-                words[bit >> 6] ^= 1 << (bit & 63)
-                bit >>= 6
-                if words[bit]:
-                    break
-        return rank, position
-
-
-def merge_bytes(piece: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
-    """The ids of one pre-token. ``queue`` must be empty, and is left so.
-
-    The parts form a linked list, each named by its first byte. ``pending`` has the rank of each
-    part joined with the next; a queue entry that disagrees with it is stale.
-    """
-    if piece in ranks:
-        return [ranks[piece]]
-    size = len(piece)
-    after, before, pending = list(range(1, size + 1)), list(range(-1, size)), [None] * size
-
-    def offer(start: int) -> None:
-        middle = after[start]
-        rank = pending[start] = ranks.get(piece[start : after[middle]]) if middle < size else None
-        if rank is not None:
-            queue.push(rank, start)
-
-    for start in range(size - 1):
-        offer(start)
-    while queue.buckets:
-        rank, start = queue.pop()
-        if pending[start] == rank:
-            absorbed = after[start]
-            pending[absorbed] = None
-            after[start] = after[absorbed]
-            before[after[start]] = start
-            offer(start)
-            if start:
-                offer(before[start])
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[piece[start : after[start]]])
-        start = after[start]
-    return ids
-
-
-class _PackedIds(dict):
-    """Pre-token to its ids as 32-bit integers, worked out on first use."""
+        return rank
+
+    def remove(self, rank: int) -> None:
+        """Drop the bucket of a rank."""
+        del self.buckets[rank]
+        for words in self.levels:
+            words[rank >> 6] ^= 1 << (rank & 63)
+            rank >>= 6
+            if words[rank]:
+                break
+
+
+class Encoder:
+    """Encodes texts within one worker, merging a pre-token only if it is not remembered."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        self.ranks, self.queue = ranks, RankQueue(max(ranks.values()) + 1)
-
-    def __missing__(self, piece: str) -> bytes:
-        packed = np.array(merge_bytes(piece.encode(), self.ranks, self.queue), np.int32).tobytes()
-        if len(self) >= _MEMO_ENTRIES:
-            self.clear()
-        if len(piece) <= _MEMO_CHARS:
-            self[piece] = packed
+        self.ranks, self.n_ranks = ranks, max(ranks.values()) + 1
+        self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
+        self.pair_ranks = np.array([ranks.get(pair.to_bytes(2), _NONE) for pair in range(1 << 16)])
+        self.split = regex.compile(SPLIT_PATTERN).findall
+        self.remembered: dict[bytes, bytes] = {}
+
+    def encode(self, texts: pa.Array) -> pa.Array:
+        """The ids of each text. Equal stretches between certain cuts are worked out once."""
+        data, offsets = flat_bytes(texts)
+        places = _certain_cuts(data, offsets)
+        words = binary_array(data, places).dictionary_encode()
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        packed = np.fromiter(map(self.remembered.get, distinct), object, len(distinct))
+        unknown = np.flatnonzero(np.equal(packed, None))
+        for cut in cuts(pc.binary_length(words.dictionary).to_numpy()[unknown], _MERGED_AT_ONCE):
+            packed[unknown[cut]] = self._learn(distinct[unknown[cut]])
+        ids, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        return list_array(ids.view(np.int32), ends[np.searchsorted(places, offsets)] // 4)
+
+    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
+        """Each pre-token's ids, as 32-bit integers. A bucket of the queue serves them all at once.
+
+        The parts form linked lists, each part named by its first byte; ``after`` is negative at
+        the end of a pre-token. ``pending`` has the rank of each part joined with the next.
+        """
+        text, bounds = b"".join(pieces), offsets_of(list(map(len, pieces)))
+        data, starts, ends = np.frombuffer(text, np.uint8).astype(np.int32), bounds[:-1], bounds[1:]
+        after, before = np.arange(1, len(data) + 1), np.arange(-1, len(data) - 1)
+        tokens, pending = self.byte_ranks[data], self.pair_ranks[data << 8 | np.roll(data, -1)]
+        before[starts], after[ends - 1], pending[ends - 1] = _NONE, -ends, _NONE
+        for piece, start, end in zip(pieces, starts.tolist(), ends.tolist()):
+            if piece in self.ranks:
+                tokens[start:end] = pending[start:end] = _NONE
+                tokens[start] = self.ranks[piece]
+        by_rank = np.argsort(pending, kind="stable")[np.count_nonzero(pending == _NONE) :]
+        firsts, positions = np.flatnonzero(run_starts(pending[by_rank])), by_rank.tolist()
+        queue = RankQueue(self.n_ranks)
+        for first, end in pairwise([*firsts.tolist(), len(positions)]):
+            queue.add(int(pending[positions[first]]), positions[first:end])
+        lists = (values.tolist() for values in (tokens, pending, before, after))
+        tokens = np.array(self._drain(queue, text, *lists), np.int32)
+        ids, places = tokens[tokens != _NONE].tobytes(), 4 * offsets_of(tokens != _NONE)[bounds]
+        return [ids[start:end] for start, end in pairwise(places.tolist())]
+
+    def _drain(
+        self, queue: RankQueue, text: bytes, tokens: list, pending: list, before: list, after: list
+    ) -> list:
+        """Merge until the queue is empty, skipping entries that disagree with ``pending``."""
+        buckets, rank_of, in_order = queue.buckets, self.ranks.get, set()
+        while buckets:
+            rank = least = queue.lowest()
+            bucket = buckets[rank]
+            # A merge only creates longer pairs, so a bucket that is being emptied gains no entry.
+            if rank not in in_order:
+                bucket.sort(reverse=True)
+                in_order.add(rank)
+            while bucket and least == rank:
+                start = bucket.pop()
+                if pending[start] != rank:
+                    continue
+                absorbed = after[start]
+                end = after[start] = after[absorbed]
+                tokens[start] = rank
+                tokens[absorbed] = pending[absorbed] = pending[start] = _NONE
+                if end > 0:
+                    before[end] = start
+                for left in (before[start], start):
+                    if left >= 0 and (middle := after[left]) > 0:
+                        new = pending[left] = rank_of(text[left : abs(after[middle])], _NONE)
+                        if new in buckets:
+                            buckets[new].append(left)
+                        elif new != _NONE:
+                            queue.add(new, [left])
+                            least = min(least, new)
+            if not bucket:
+                queue.remove(rank)
+                in_order.remove(rank)
+        return tokens
+
+    def _learn(self, words: np.ndarray) -> np.ndarray:
+        """The packed ids of new words. Frequent pre-tokens come early, so those stay remembered."""
+        known = self.remembered
+        split = [tuple(map(str.encode, self.split(word.decode()))) for word in words]
+        new = list({piece for pieces in split for piece in pieces if piece not in known})
+        known.update(zip(new, self.merge(new)))
+        packed = np.fromiter((b"".join(map(known.get, pieces)) for pieces in split), object)
+        for piece in new:
+            if len(piece) > _MEMO_BYTES or len(known) > _MEMO_ENTRIES:
+                del known[piece]
         return packed
+
+
+def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Places where the pattern cuts whatever surrounds them, found from ASCII bytes alone.
+
+    Those are where a letter meets a non-letter, before the last white space ahead of a word, and
+    after it unless it is a blank.
+    """
+    letter, blank = (data | 0x20) - ord("a") < 26, data == 0x20
+    # White space beyond ASCII begins with C2 or with E1 to E3.
+    other_space, solid = data - 0x09 < 5, (data > 0x20) & (data != 0xC2) & (data - 0xE1 > 2)
+    solid[offsets[offsets < len(data)]] = False
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[1:-1] = letter[:-1] & ~letter[1:] & (data[1:] < 0x80) | other_space[:-1] & solid[1:]
+    is_cut[:-2] |= (blank | other_space)[:-1] & solid[1:]
+    is_cut[offsets] = True
+    return np.flatnonzero(is_cut)

@@ -15,15 +15,17 @@ WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
 
 
-def in_slices(function: Callable[[pa.Array], pa.Array], values: Column, returns: str) -> Column:
-    """``function`` of a column, called on about a megabyte of whole values at a time.
+def in_slices(
+    function: Callable[[pa.Array], pa.Array], values: Column, returns: str, size: int = SLICE_BYTES
+) -> Column:
+    """``function`` of a column, called on about ``size`` bytes of whole values at a time.
 
     Its working memory thus follows the longest value, not the number of rows in an Arrow batch.
     """
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in cuts(_sizes(batch), SLICE_BYTES):
+            for rows in cuts(_sizes(batch), size):
                 yield function(batch[rows])
 
     # The mark only stops the optimizer from repeating the call wherever its result is used.

@@ -1,5 +1,4 @@
 import hashlib
-import heapq
 import random
 import struct
 
@@ -22,31 +21,38 @@ def tiktoken_ids(ranks, pattern=bpe.SPLIT_PATTERN):
     return encoding.encode_ordinary
 
 
-def test_queue_pops_like_a_heap_across_all_levels():
-    draw, queue, heap = random.Random(1), bpe.RankQueue(300_000), []
-    for _ in range(5000):
-        if heap and draw.random() < 0.45:
-            assert queue.pop() == heapq.heappop(heap)
-        else:
-            entry = draw.choice([0, 63, 64, 4096, 299_999, draw.randrange(300_000)]), draw.randrange(9)
-            queue.push(*entry)
-            heapq.heappush(heap, entry)
-    assert [queue.pop() for _ in heap] == sorted(heap)
+def test_the_queue_finds_the_lowest_rank_across_all_levels():
+    draw, queue = random.Random(1), bpe.RankQueue(300_000)
+    for step in range(6000):
+        if queue.buckets and (step > 3000 or draw.random() < 0.2):
+            assert queue.lowest() == min(queue.buckets)
+            queue.remove(draw.choice([min(queue.buckets), *queue.buckets]))
+        elif step <= 3000:
+            queue.add(draw.choice([0, 63, 64, 4096, 299_999, draw.randrange(300_000)]), [step])
     assert len(queue.levels) == 4 and not any(map(any, queue.levels))
 
 
 @settings(max_examples=150, deadline=None, database=None)
-@given(st.lists(st.text("ab", min_size=2, max_size=5), unique=True), st.text("ab", max_size=40))
-def test_merges_agree_with_tiktoken_even_if_long_tokens_rank_first(tokens, text):
+@given(
+    st.lists(st.text("ab", min_size=2, max_size=5), unique=True),
+    st.lists(st.text("ab", min_size=1, max_size=40)),
+)
+def test_merges_agree_with_tiktoken_even_if_long_tokens_rank_first(tokens, texts):
     single = [bytes([byte]) for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate([*single, *map(str.encode, tokens)])}
-    merged = bpe.merge_bytes(text.encode(), ranks, bpe.RankQueue(len(ranks)))
-    assert merged == tiktoken_ids(ranks, ".+")(text)
+    merged = bpe.Encoder(ranks).merge([text.encode() for text in texts])
+    assert [
+        list(memoryview(ids).cast("i")) for ids in merged
+    ] == list(map(tiktoken_ids(ranks, ".+"), texts))
 
 
 def test_odd_texts_encode_as_tiktoken_does_and_decode_back(spark, ranks):
     texts = [None, "", " ", "it's  42\n\n ok\t", "<|endoftext|>", "naïve 東京 🙂\0\x1c\x85\xa0 x"]
     texts += ["a" * 30_001, prose(1, 3000).replace(" ", ""), prose(2, 200_000), "same", "same"]
+    bits = [
+        *" " * 6, *"\n\t\x85\xa0\u1680\u2003\u3000\x1f\x7f£€", "a", "é", "'s", "'", "1", "²", "."
+    ]
+    texts += ["".join(random.Random(seed).choices(bits, k=30)) for seed in range(500)]
     docs = with_clashes(frame(spark, [(None, text) for text in texts]), "token_ids", "decoded")
     rows = bpe.decode(bpe.encode(docs, ranks), ranks).collect()
     expected = tiktoken_ids(ranks)
