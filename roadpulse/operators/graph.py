@@ -6,6 +6,7 @@ Both algorithms here settle all they can inside each partition and shuffle only
 
 import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -18,32 +19,39 @@ from roadpulse.session import materialize, task_count
 
 EDGES_PER_TASK = 1_000_000
 
+_LOCAL_ROOTS = "node string, root string, home boolean, depth long"
+_UNREACHED = np.iinfo("int64").max
 
-def collapse(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK) -> DataFrame:
+
+def collapse(
+    edges: DataFrame, edges_per_task: int = EDGES_PER_TASK, routes: bool = False
+) -> DataFrame:
     """Per ``node``, its ``ancestors``: the nodes that it was merged into, the last one first.
 
     ``ancestors[0]`` is thus shared by exactly the nodes of one component. In each pass, every
     partition merges what it sees connected into the node with the lowest random priority. Sorting
     by id keeps most roads inside one partition; whatever the ids, the priorities make the graph
     shrink by a constant factor on average (Bögeholz, Brand and Todor, ICDE 2020).
+
+    With ``routes``, a node also gets its ``route``: how far it and each ancestor lay from the node
+    that they were merged into. Sorted by that, the nodes of a component follow its roads.
     """
     edges = materialize(_undirected(edges))
     n_tasks = max(task_count(edges.sparkSession), math.ceil(edges.count() / edges_per_task))
     levels = []
     while n_tasks:
-        merged = materialize(_merge_within_partitions(edges, n_tasks, seed=len(levels)))
-        levels.append(merged.select("node", "parent"))
+        merged = materialize(_merge_within_partitions(edges, n_tasks, len(levels), routes))
+        levels.append(merged.select("node", "parent", F.struct("depth", "node").alias("leg")))
         joined = merged.select(F.col("parent").alias("a"), F.explode("roots").alias("b"))
         edges = _undirected(joined.where(F.col("a") != F.col("b")))
         n_tasks = math.ceil(edges.count() / edges_per_task)
-    lineage = levels.pop().select("node", F.array("parent").alias("ancestors"))
+    steps = {"ancestors": "parent", "route": "leg"} if routes else {"ancestors": "parent"}
+    lineage = levels.pop().select("node", *(F.array(s).alias(name) for name, s in steps.items()))
     for level in reversed(levels):
         above = lineage.withColumnRenamed("node", "parent")
-        ancestors = F.array_append(F.coalesce("ancestors", F.array()), F.col("parent"))
-        lineage = salted_join(level, above, ["parent"], "left", spread_by=["node"]).select(
-            "node", ancestors.alias("ancestors")
-        )
-        lineage = materialize(lineage)
+        longer = {n: F.array_append(F.coalesce(n, F.array()), F.col(s)) for n, s in steps.items()}
+        joined = salted_join(level, above, ["parent"], "left", spread_by=["node"])
+        lineage = materialize(joined.withColumns(longer).select("node", *steps))
     return lineage
 
 
@@ -94,23 +102,24 @@ def _undirected(edges: DataFrame) -> DataFrame:
     return edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_within_partitions(edges: DataFrame, n_tasks: int, seed: int) -> DataFrame:
+def _merge_within_partitions(edges: DataFrame, n_tasks: int, seed: int, depths: bool) -> DataFrame:
     """Per ``node``: its ``roots`` in all partitions, and as ``parent`` the one in its own."""
     both_ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return (
         edges.select(F.inline(both_ways))
         .repartitionByRange(n_tasks, "a", "b")
         .withColumns({f"{end}_priority": F.xxhash64(end, F.lit(seed)) for end in "ab"})
-        .mapInArrow(_local_roots, "node string, root string, home boolean")
+        .mapInArrow(partial(_local_roots, depths), _LOCAL_ROOTS)
         .groupBy("node")
         .agg(
             F.max_by("root", F.struct("home", "root")).alias("parent"),
+            F.max_by("depth", F.struct("home", "root")).alias("depth"),
             F.collect_set("root").alias("roots"),
         )
     )
 
 
-def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _local_roots(depths: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Union-find on one partition. A node is at ``home`` where its outgoing edges are."""
     batches = list(batches)
     if not batches:
@@ -127,37 +136,47 @@ def _local_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while (root != root[root]).any():
             root = root[root]
     home = np.bincount(a, minlength=len(nodes)) > 0
-    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "home": home})
+    depth = np.where(root == np.arange(len(nodes)), 0, _UNREACHED)
+    if depths:
+        _spread(depth, a, b, hop=1)
+    yield pa.record_batch({"node": nodes, "root": nodes.take(root), "home": home, "depth": depth})
 
 
 def _regions(edges: DataFrame, edges_per_task: int) -> DataFrame:
     """Edges with a ``region``: even cuts of one order, whatever the sizes of the components."""
     edges = materialize(_undirected(edges))
-    lineage = collapse(edges, edges_per_task).withColumnRenamed("node", "a")
+    lineage = collapse(edges, edges_per_task, routes=True).withColumnRenamed("node", "a")
     placed = materialize(salted_join(edges, lineage, ["a"], spread_by=["b"]))
     n_regions = max(task_count(edges.sparkSession), math.ceil(edges.count() / edges_per_task))
-    # Nodes with the same ancestors lie close together, whatever their ids.
-    ranged = placed.repartitionByRange(n_regions, "ancestors", "a", "b")
+    ranged = placed.repartitionByRange(n_regions, F.col("ancestors")[0], "route", "b")
     return materialize(ranged.select(F.spark_partition_id().alias("region"), "a", "b"))
 
 
 def _search_region(edges: pa.Table, offers: pa.Table) -> pa.Table:
-    """Spread out through one region, a whole frontier at a time, from nodes at known distances.
+    """Search one region from the nodes that are offered at known distances.
 
     A node's label holds its hops above the rank of its source, so the least label is the answer.
     """
     nodes = pa.chunked_array([*edges["a"].chunks, *edges["b"].chunks]).unique()
     sources = offers["source"].unique().sort()
-    a, b, frontier = (
+    a, b, offered = (
         pc.index_in(ids, nodes).to_numpy() for ids in (edges["a"], edges["b"], offers["node"])
     )
+    labels, hop = np.full(len(nodes), _UNREACHED), max(len(sources), 1)
+    ranks = pc.index_in(offers["source"], sources).to_numpy()
+    np.minimum.at(labels, offered, offers["hops"].to_numpy().astype("int64") * hop + ranks)
+    _spread(labels, a, b, hop)
+    reached = labels < _UNREACHED
+    hops, ranks = np.divmod(labels[reached], hop)
+    return pa.table({"node": nodes.filter(reached), "hops": hops, "source": sources.take(ranks)})
+
+
+def _spread(labels: np.ndarray, a: np.ndarray, b: np.ndarray, hop: int) -> None:
+    """Lower each label to at most ``hop`` above its neighbours', a whole frontier at a time."""
     tails = np.concatenate([a, b])
     heads = np.concatenate([b, a])[np.argsort(tails)]
-    degrees = np.bincount(tails, minlength=len(nodes))
-    list_ends, hop, unreached = np.cumsum(degrees), max(len(sources), 1), np.iinfo("int64").max
-    labels = np.full(len(nodes), unreached)
-    ranks = pc.index_in(offers["source"], sources).to_numpy()
-    np.minimum.at(labels, frontier, offers["hops"].to_numpy().astype("int64") * hop + ranks)
+    degrees = np.bincount(tails, minlength=len(labels))
+    list_ends, frontier = np.cumsum(degrees), np.flatnonzero(labels < _UNREACHED)
     while len(frontier):
         sizes = degrees[frontier]
         places = np.repeat(list_ends[frontier] - np.cumsum(sizes), sizes) + np.arange(sizes.sum())
@@ -165,6 +184,3 @@ def _search_region(edges: pa.Table, offers: pa.Table) -> pa.Table:
         closer = proposed < labels[neighbours]
         np.minimum.at(labels, neighbours[closer], proposed[closer])
         frontier = np.unique(neighbours[closer])
-    reached = labels < unreached
-    hops, ranks = np.divmod(labels[reached], hop)
-    return pa.table({"node": nodes.filter(reached), "hops": hops, "source": sources.take(ranks)})

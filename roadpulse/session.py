@@ -28,6 +28,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Micro-batches and iterations repeat their plans, and can then reuse the compiled code.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Adaptive execution describes the plan anew after every stage, which a short batch notices.
+    "spark.sql.ui.explainMode": "simple",
 }
 
 

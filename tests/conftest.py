@@ -19,9 +19,8 @@ def spark():
             # A zone with a half-hour offset and summer time shows up any use of local time.
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.driver.memory": "3g",
-            # Tiny jobs run fastest with a small young heap, small pages and the quick compiler.
-            "spark.driver.extraJavaOptions": "-XX:+UseSerialGC -Xmn192m -XX:TieredStopAtLevel=1 "
-            "-XX:ReservedCodeCacheSize=256m",
+            # Tiny jobs run fastest in a young heap of fixed size, with small pages.
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -Xmn512m",
             "spark.buffer.pageSize": "1m",
             "spark.ui.showConsoleProgress": "false",
         },
