@@ -82,14 +82,16 @@ def format_parts(
     """Per ``conv_id`` and ``part``: its ``segments``, and the machine's ``state`` after it.
 
     A segment is a ``text`` and its ``loss`` flag. ``bad_turn`` is the number of the turn that made
-    the conversation invalid, in the part that has it. Invalid conversations are formatted too.
+    the conversation invalid, in the part that has it; such a conversation is formatted too.
+    ``is_whole`` marks a conversation's only part.
 
     Rows are ordered by ``turn``, nulls last, then by role and text; a repeated row is another
     turn. A null role or text is empty. Null ids are one conversation. Other columns are ignored.
     """
     place = F.coalesce(F.col("turn").cast("long"), F.lit(_LAST_TURN))
+    # Inside a struct, null ids join like any other, on the partitioning that the parts have.
     rows = turns.select(
-        "conv_id",
+        F.struct("conv_id").alias("conversation"),
         F.floor(place / turns_per_part).alias("part"),
         place.alias("place"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
@@ -97,28 +99,30 @@ def format_parts(
 
     def in_parts(*fields: str) -> DataFrame:
         ordered = F.sort_array(F.collect_list(F.struct("place", *fields)))
-        return rows.groupBy("conv_id", "part").agg(ordered.alias("turns"))
+        return rows.groupBy("conversation", "part").agg(ordered.alias("turns"))
 
     states = F.lit(sorted({START, *template.transitions}))
     moves = F.map_from_arrays(states, F.transform(states, lambda s: _run(template, s)["state"]))
-    in_order = Window.partitionBy("conv_id").orderBy("part")
+    in_order = Window.partitionBy("conversation").orderBy("part")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    before = in_parts("role").select("conv_id", "part", moves.alias("moves"))
+    before = in_parts("role").select("conversation", "part", moves.alias("moves"))
+    is_first = F.size("moves") == 0
     entries = before.withColumn("moves", F.collect_list("moves").over(earlier)).select(
-        F.col("conv_id").alias("of_conv"),
-        F.col("part").alias("of_part"),
-        (F.size("moves") == 0).alias("is_first"),
+        "conversation",
+        "part",
+        is_first.alias("is_first"),
+        (is_first & F.lead("part").over(in_order).isNull()).alias("is_whole"),
         F.aggregate("moves", F.lit(START), lambda s, move: _or_invalid(move, s)).alias("entry"),
     )
-    same_part = [F.col("conv_id").eqNullSafe(F.col("of_conv")), F.col("part") == F.col("of_part")]
     body = F.flatten(F.transform("turns", lambda turn: _segments(template, turn)))
     opening = F.slice(F.array(_segment(template.begins)), 1, F.col("is_first").cast("int"))
-    parts = in_parts("role", "text").join(entries, same_part)
-    return parts.select(
-        "conv_id",
+    parts = in_parts("role", "text").join(entries, ["conversation", "part"])
+    return parts.withColumn("run", _run(template, F.col("entry"))).select(
+        "conversation.conv_id",
         "part",
+        "is_whole",
         F.concat(opening, body).alias("segments"),
-        F.inline(F.array(_run(template, F.col("entry")))),
+        "run.*",
     )
 
 
@@ -130,13 +134,22 @@ def format_conversations(
     Returns ``conv_id``, the ``formatted`` text, its ``segments``, whether the order of turns is
     ``valid``, the first ``bad_turn`` if not, and whether it is ``complete``: valid and ended.
     """
-    ordered = F.sort_array(F.collect_list(F.struct("part", "segments", "state")))
-    whole = format_parts(turns, template, turns_per_part).groupBy("conv_id")
-    state, segments = F.element_at("parts.state", -1), F.flatten("parts.segments")
-    return whole.agg(ordered.alias("parts"), F.min("bad_turn").alias("bad_turn")).select(
+    parts = format_parts(turns, template, turns_per_part)
+    ordered = F.sort_array(F.collect_list(F.struct("part", "segments")))
+    joined = (
+        parts.where("NOT is_whole")
+        .groupBy("conv_id")
+        .agg(
+            F.flatten(ordered["segments"]).alias("segments"),
+            F.max_by("state", "part").alias("state"),
+            F.min("bad_turn").alias("bad_turn"),
+        )
+    )
+    state = F.col("state")
+    return joined.union(parts.where("is_whole").select(*joined.columns)).select(
         "conv_id",
-        F.array_join(segments["text"], "").alias("formatted"),
-        segments.alias("segments"),
+        F.array_join("segments.text", "").alias("formatted"),
+        "segments",
         (state != INVALID).alias("valid"),
         "bad_turn",
         state.isin(*template.accepting).alias("complete"),
