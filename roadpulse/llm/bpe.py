@@ -32,10 +32,9 @@ from roadpulse.llm.plumbing import in_slices, valid_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 DEFAULT_RANK_FILE = "byte_bpe_50k.tiktoken"
 
-# Each worker remembers the ids of this many pre-tokens, of up to this many bytes.
-_MEMO_ENTRIES = 500_000
-_MEMO_BYTES = 48
-_SLICE_BYTES = 4 << 20
+# Each worker remembers words and their ids up to this size. Frequent words come early, and stay.
+_MEMO_BYTES = 16 << 20
+_SLICE_BYTES = 2 << 20
 _MERGED_AT_ONCE = 1 << 16
 _NONE = -1
 
@@ -126,30 +125,26 @@ class RankQueue:
 
 
 class Encoder:
-    """Encodes texts within one worker, merging a pre-token only if it is not remembered."""
+    """Encodes texts within one worker, merging a word only if it is not remembered."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
         self.ranks, self.n_ranks = ranks, max(ranks.values()) + 1
         self.byte_ranks = np.array([ranks[bytes([byte])] for byte in range(256)])
         self.pair_ranks = np.array([ranks.get(pair.to_bytes(2), _NONE) for pair in range(1 << 16)])
         self.split = regex.compile(SPLIT_PATTERN).findall
-        self.remembered: dict[bytes, bytes] = {}
+        self.words = self.packed_ids = pa.array([], pa.binary())
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The ids of each text. Equal stretches between certain cuts are worked out once."""
         data, offsets = flat_bytes(texts)
         places = _certain_cuts(data, offsets)
         words = binary_array(data, places).dictionary_encode()
-        distinct = words.dictionary.to_numpy(zero_copy_only=False)
-        packed = np.fromiter(map(self.remembered.get, distinct), object, len(distinct))
-        unknown = np.flatnonzero(np.equal(packed, None))
-        for cut in cuts(pc.binary_length(words.dictionary).to_numpy()[unknown], _MERGED_AT_ONCE):
-            packed[unknown[cut]] = self._learn(distinct[unknown[cut]])
-        ids, ends = flat_bytes(pa.array(packed, pa.large_binary()).take(words.indices))
+        packed = self._packed_ids_of(words.dictionary)
+        ids, ends = flat_bytes(packed.take(words.indices))
         return list_array(ids.view(np.int32), ends[np.searchsorted(places, offsets)] // 4)
 
-    def merge(self, pieces: Sequence[bytes]) -> list[bytes]:
-        """Each pre-token's ids, as 32-bit integers. A bucket of the queue serves them all at once.
+    def merge(self, pieces: Sequence[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of pre-tokens end to end, and their offsets. One queue serves them all.
 
         The parts form linked lists, each part named by its first byte; ``after`` is negative at
         the end of a pre-token. ``pending`` has the rank of each part joined with the next.
@@ -170,8 +165,7 @@ class Encoder:
             queue.add(int(pending[positions[first]]), positions[first:end])
         lists = (values.tolist() for values in (tokens, pending, before, after))
         tokens = np.array(self._drain(queue, text, *lists), np.int32)
-        ids, places = tokens[tokens != _NONE].tobytes(), 4 * offsets_of(tokens != _NONE)[bounds]
-        return [ids[start:end] for start, end in pairwise(places.tolist())]
+        return tokens[tokens != _NONE], offsets_of(tokens != _NONE)[bounds]
 
     def _drain(
         self, queue: RankQueue, text: bytes, tokens: list, pending: list, before: list, after: list
@@ -208,17 +202,21 @@ class Encoder:
                 in_order.remove(rank)
         return tokens
 
-    def _learn(self, words: np.ndarray) -> np.ndarray:
-        """The packed ids of new words. Frequent pre-tokens come early, so those stay remembered."""
-        known = self.remembered
-        split = [tuple(map(str.encode, self.split(word.decode()))) for word in words]
-        new = list({piece for pieces in split for piece in pieces if piece not in known})
-        known.update(zip(new, self.merge(new)))
-        packed = np.fromiter((b"".join(map(known.get, pieces)) for pieces in split), object)
-        for piece in new:
-            if len(piece) > _MEMO_BYTES or len(known) > _MEMO_ENTRIES:
-                del known[piece]
-        return packed
+    def _packed_ids_of(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. The memory is two flat arrays, not an object for each word."""
+        found, rows = pc.index_in(self.words, words), np.full(len(words), _NONE)
+        rows[found.drop_null().to_numpy()] = np.flatnonzero(found.is_valid())
+        new, learned = words.filter(rows == _NONE), [self.packed_ids]
+        rows[rows == _NONE] = len(self.words) + np.arange(len(new))
+        for cut in cuts(pc.binary_length(new).to_numpy(), _MERGED_AT_ONCE):
+            split = list(map(self.split, new[cut].cast(pa.string()).to_numpy(zero_copy_only=False)))
+            ids, ends = self.merge([piece.encode() for pieces in split for piece in pieces])
+            bounds = ids.itemsize * ends[offsets_of(list(map(len, split)))]
+            learned.append(binary_array(ids.view(np.uint8), bounds))
+        packed = pa.concat_arrays(learned)
+        if self.words.nbytes + new.nbytes + packed.nbytes <= _MEMO_BYTES:
+            self.words, self.packed_ids = pa.concat_arrays([self.words, new]), packed
+        return packed.take(rows)
 
 
 def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

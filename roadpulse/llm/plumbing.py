@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.arrays import cuts, list_offsets, offsets_of
@@ -13,6 +13,7 @@ from roadpulse.llm.arrays import cuts, list_offsets, offsets_of
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 SLICE_BYTES = 1 << 20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def in_slices(
@@ -21,12 +22,17 @@ def in_slices(
     """``function`` of a column, called on about ``size`` bytes of whole values at a time.
 
     Its working memory thus follows the longest value, not the number of rows in an Arrow batch.
+    Unless the session says otherwise, its batches are also cut from 64 MB to 8 MB from now on.
     """
+    settings = SparkSession.active().conf
+    settings.set(_BATCH_BYTES, settings.get(_BATCH_BYTES, "8m"))
 
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             for rows in cuts(_sizes(batch), size):
                 yield function(batch[rows])
+        # The worker outlives its task, and should not hold freed memory while it waits.
+        pa.default_memory_pool().release_unused()
 
     # The mark only stops the optimizer from repeating the call wherever its result is used.
     return F.arrow_udf(run, returns).asNondeterministic()(values)

@@ -1,7 +1,9 @@
 import hashlib
 import random
 import struct
+from itertools import pairwise
 
+import pyarrow as pa
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -40,10 +42,17 @@ def test_the_queue_finds_the_lowest_rank_across_all_levels():
 def test_merges_agree_with_tiktoken_even_if_long_tokens_rank_first(tokens, texts):
     single = [bytes([byte]) for byte in range(256)]
     ranks = {token: rank for rank, token in enumerate([*single, *map(str.encode, tokens)])}
-    merged = bpe.Encoder(ranks).merge([text.encode() for text in texts])
-    assert [
-        list(memoryview(ids).cast("i")) for ids in merged
-    ] == list(map(tiktoken_ids(ranks, ".+"), texts))
+    ids, offsets = bpe.Encoder(ranks).merge([text.encode() for text in texts])
+    merged = [ids[start:end].tolist() for start, end in pairwise(offsets)]
+    assert merged == list(map(tiktoken_ids(ranks, ".+"), texts))
+
+
+@pytest.mark.parametrize("memo_bytes", [0, 3000, 10**6])
+def test_what_is_remembered_changes_no_id(ranks, memo_bytes, monkeypatch):
+    monkeypatch.setattr(bpe, "_MEMO_BYTES", memo_bytes)
+    encoder, expected = bpe.Encoder(ranks), tiktoken_ids(ranks)
+    for text in [prose(1), "", prose(2), prose(1), prose(3, 500), prose(2)]:
+        assert encoder.encode(pa.array([text])).to_pylist() == [expected(text)]
 
 
 def test_odd_texts_encode_as_tiktoken_does_and_decode_back(spark, ranks):
