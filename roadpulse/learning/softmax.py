@@ -21,7 +21,6 @@ _DAMPING_DECAY = 3.0
 _TYPICAL_SPEED = 50.0
 _WALL_SCORE = 30.0
 _ROUNDING = 1e-12
-_LEAST_GAIN = 1e-17
 _WEIGHT_BITS = 32
 
 
@@ -78,6 +77,7 @@ class Search:
     value: float = np.inf
     damping: float = _FIRST_DAMPING
     n_passes: int = 0
+    n_quiet: int = 0
     finished: bool = False
 
     @classmethod
@@ -129,12 +129,18 @@ class Search:
         system = sums.hessian * (scale / sums.n) * scale[:, None]
         np.fill_diagonal(system, 1 + _ROUNDING)
         move = -scale * np.linalg.solve(system, scale * gradient)
-        # Until an outlier is fitted, it hides the gains to be had in proportion to its size.
-        negligible = max(spec.tolerance / sums.largest, _LEAST_GAIN)
-        settled = -gradient @ move < negligible or value < spec.tolerance
+        # Until an outlier is fitted, it hides the gains to be had in proportion to its size, and
+        # for a number of steps that grows with the logarithm of its size.
+        gain = -gradient @ move
+        n_quiet = self.n_quiet + 1 if gain < spec.tolerance else 0
+        settled = (
+            gain < spec.tolerance / sums.largest
+            or n_quiet > 2 * np.log(sums.largest)
+            or value < spec.tolerance
+        )
         faded = max(self.damping / _DAMPING_DECAY, _ROUNDING)
-        move = move.reshape(trial.shape)
-        return Search(self.row_of, trial, move, value, faded, n_passes, bool(spent or settled))
+        move, finished = move.reshape(trial.shape), bool(spent or settled)
+        return Search(self.row_of, trial, move, value, faded, n_passes, n_quiet, finished)
 
     def model(self) -> tuple[np.ndarray, np.ndarray]:
         """The weights and intercepts of all classes.

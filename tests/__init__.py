@@ -1,0 +1,4 @@
+import os
+
+# As in a Spark task, NumPy gets one thread: more would only compete with the JVM.
+os.environ.setdefault("OMP_NUM_THREADS", "1")

@@ -30,11 +30,12 @@ def test_a_list_of_seventy_with_fault_codes_reaches_its_optimum():
     features = rng.normal(50, 15, (120, 1)) + rng.normal(0, 4, (120, 3 * 70))
     labels = np.clip(features[:, -35] + rng.normal(0, 8, 120), 30, 69).astype(int) // 10
     features[rng.integers(120, size=9), rng.integers(210, size=9)] = 2147483747 / 3
+    # Half of the examples come in pairs of one frame with two labels. No model loses less than
+    # log(2) on each of those, which bounds the optimum from below.
+    features, labels = np.vstack([features, features[:40]]), np.append(labels, 9 - labels[:40])
     weights, intercepts = softmax.fit(features, labels, 11, penalized(penalty))
-    # No objective is below zero, so this is within 0.01 of the optimum whatever that is.
-    assert log_loss(
-        features @ weights.T + intercepts, labels
-    ) + penalty / 2 * np.square(weights).sum() < 0.01
+    loss = log_loss(features @ weights.T + intercepts, labels)
+    assert loss + penalty / 2 * np.square(weights).sum() < np.log(2) / 2 + 0.02
 
 
 def test_the_top_probability_survives_huge_scores():

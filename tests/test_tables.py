@@ -114,7 +114,7 @@ def test_folding_keeps_the_rows_and_yields_to_another_writer(warehouse, rows, mo
 
     def interrupt(folded):
         warehouse.table(DATED).upsert(rows(("b", at(), 3)))
-        return folded
+        return tables.Table._rebalanced(table, folded)
 
     with monkeypatch.context() as patch:
         patch.setattr(table, "_rebalanced", interrupt)
