@@ -11,4 +11,6 @@
 ``neighbours``       nearest embeddings
 ``revisits``         the content behind a web archive's not-modified records
 ``queries``          these as one call on a folder of input tables
+
+Every operator reads texts whole, however long, and gives an empty result for an empty table.
 """

@@ -28,11 +28,13 @@ from roadpulse.llm.arrays import list_array, list_offsets, offsets_of, run_start
 from roadpulse.llm.plumbing import boxed, in_slices, unboxed
 from roadpulse.operators import graph
 from roadpulse.operators.columns import numbers
-from roadpulse.session import materialize, spread
+from roadpulse.session import materialize, overridden, spread
 
 # A document weighs at least this much in a tile, which bounds a tile's matrix of pairs.
 _LEAST_WEIGHT = 1000
 _SHINGLES_PER_PRODUCT = 4096
+# Once a step is stored, nothing reads its shuffle files again.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,8 @@ def near_duplicate_groups(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec
 
     ``component_id`` is the smallest id that links lead to, and that document is the kept one.
     A null or wordless text is linked with nothing. So is a row with a null id, which is kept with
-    a null component. Rows that share an id are one document. Other columns are ignored.
+    a null component. Repeated rows get the same result, and different texts under one id may share
+    their links. Other columns are ignored, and an empty table gives an empty result.
     """
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     fields = "n_shingles long, digest binary, bands array<long>"
@@ -71,15 +74,9 @@ def near_duplicate_groups(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec
     sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
     alike = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
-    sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
-    banded = sets.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
-    members = _with_first_of(banded, "bucket")
-    candidates = materialize(texts.join(members, "doc_id", "left_semi"))
-
-    stars = members.where(F.col("doc_id") != F.col("first")).select(F.array("first", "doc_id"))
-    links = _verified_links(stars, candidates, spec)
-    tiles = _unsettled_tiles(members.where(F.col("size") > 2), _groups(links, spec), spec)
-    groups = _groups(links.union(_verified_links(tiles, candidates, spec)), spec)
+    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+        sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+        groups = _similar_sets(sets, texts, spec)
     of_sets = sets.join(groups, "doc_id", "left").select("digest", F.coalesce("group", "doc_id"))
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
     return sketches.join(of_sets.toDF("digest", "group"), "digest", "left").select(
@@ -99,6 +96,18 @@ def drop_near_duplicates(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec(
     return unboxed(kept.where("place = 1 OR doc_id IS NULL"))
 
 
+def _similar_sets(sets: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> DataFrame:
+    """The ``group`` of each distinct set's ``doc_id``, if it is linked with another."""
+    banded = sets.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
+    members = _with_first_of(banded, "bucket")
+    candidates = materialize(texts.join(members, "doc_id", "left_semi"))
+
+    stars = members.where(F.col("doc_id") != F.col("first")).select(F.array("first", "doc_id"))
+    links = _verified_links(stars, candidates, spec)
+    tiles = _unsettled_tiles(members.where(F.col("size") > 2), _groups(links, spec), spec)
+    return _groups(links.union(_verified_links(tiles, candidates, spec)), spec)
+
+
 def _with_first_of(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with others, with its ``size`` and ``first`` document."""
     summary = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
@@ -108,7 +117,8 @@ def _with_first_of(rows: DataFrame, key: str) -> DataFrame:
 def _groups(links: DataFrame, spec: SimilaritySpec) -> DataFrame:
     """Each linked ``doc_id`` with the smallest id of its ``group``.
 
-    More links than a task should hold are merged partition by partition, level after level.
+    The tiles have already cut their links to spanning trees. What remains is merged partition by
+    partition, level after level, until it is few enough for one task.
     """
     if links.count() <= spec.links_per_task:
         return materialize(links.repartition(1).mapInArrow(_unite, "doc_id long, group long"))
@@ -140,11 +150,13 @@ def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec
     n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
     block = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     partner = numbers(0, F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
+    # Under a key of its own, a tile is not tied to the task that has the rest of its bucket.
+    tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         grouped.join(materialize(buckets), "bucket")
         .select("bucket", "doc_id", block.alias("block"), partner.alias("partner"))
         .where(F.col("block") != F.col("partner"))
-        .groupBy("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
+        .groupBy(tile)
         .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
         .select("doc_ids")
     )
