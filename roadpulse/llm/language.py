@@ -4,10 +4,14 @@ Each language has a tree of byte contexts with the counts of the bytes that foll
 belongs to the language under which it would compress best. The counts are frozen after training,
 so a byte's code length depends only on the few bytes before it, and equal runs are priced once.
 
+No count is ever dropped. The busiest contexts are broadcast, up to a bound, and price most bytes
+where the texts lie. The other bytes get their prices, just as exact, by a join with all counts.
+
 A string of bytes is held as a *code*: the number whose base-256 digits are a 1 and then the bytes.
 Dropping the last digit gives the context of the last byte.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -17,11 +21,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roadpulse.llm.arrays import cuts, flat_bytes, run_starts
+from roadpulse.llm.arrays import cuts, flat_bytes, list_array, run_starts
 from roadpulse.llm.plumbing import SLICE_BYTES, boxed, in_slices, unboxed
+from roadpulse.operators.skew import salted_join
 from roadpulse.session import materialize
 
 UNDETERMINED = "und"
@@ -29,6 +34,9 @@ UNDETERMINED = "und"
 MAX_ORDER = 6
 # A task hands its counts to Spark whenever it holds this many.
 _COUNTS_IN_TASK = 1_000_000
+# A context has at most 256 followers, so this also bounds the tree that a task builds for a lot.
+_CONTEXTS_PER_LOT = 2048
+_TALLY = "array<struct<code: long, n: long>>"
 
 
 class ContextTree(NamedTuple):
@@ -80,19 +88,25 @@ class ContextTree(NamedTuple):
             bits[rows] += np.log2((self.totals[nodes] - excluded[rows] + escape) / weight)
             excluded[rows] = self.excluded[nodes]
             unpriced[rows[seen]] = False
-        bits[unpriced] += np.log2(max(256 - self.n_followers[0], 1))
+        bits[unpriced] += np.log2(max(256 - self.n_followers[:1].sum(), 1))
         return bits
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The context trees of all languages, in the order of their names."""
+    """The context trees of all languages, in the order of their names.
+
+    If the counts are too many to broadcast, the trees have only the contexts ``held``, each with
+    all its followers and all its suffixes. The table ``counts`` always has everything.
+    """
 
     order: int
     trees: dict[str, ContextTree]
+    held: np.ndarray | None = None
+    counts: DataFrame | None = None
 
     def code_lengths(self, texts: pa.Array) -> np.ndarray:
-        """The bits of each whole text (rows) under each language (columns)."""
+        """The bits of each text (rows) in each language (columns), less ``deferred`` bytes."""
         data, offsets = flat_bytes(texts)
         bits = np.zeros((len(texts), len(self.trees)))
         for start, codes in _codes(data, offsets, self.order):
@@ -100,39 +114,51 @@ class LanguageModel:
             distinct, indices = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
             bounds = np.clip(offsets - start, 0, len(codes))
             rows = np.flatnonzero(np.diff(bounds))
-            by_code, prices = np.argsort(distinct), np.empty(len(distinct))
+            by_code, prices = np.argsort(distinct), np.zeros(len(distinct))
+            by_code = by_code[self._can_price(distinct[by_code])]
             for column, tree in enumerate(self.trees.values()):
                 prices[by_code] = tree.bits(distinct[by_code])
                 bits[rows, column] += np.add.reduceat(prices.take(indices), bounds[rows])
         return bits
 
+    def deferred(self, texts: pa.Array) -> pa.Array:
+        """For each text, every ``code`` that the trees cannot price, and its count ``n`` there."""
+        data, offsets = flat_bytes(texts)
+        tallies = [np.empty((3, 0), np.int64)]
+        for start, codes in _codes(data, offsets, self.order):
+            places = np.flatnonzero(~self._can_price(codes))
+            rows = np.searchsorted(offsets, start + places, "right") - 1
+            codes = codes[places][np.lexsort((codes[places], rows))]
+            firsts = np.flatnonzero(run_starts(rows) | run_starts(codes))
+            tallies.append([rows[firsts], codes[firsts], np.diff(firsts, append=len(codes))])
+        rows, *fields = np.concatenate(tallies, axis=1)
+        entries = pa.StructArray.from_arrays(fields, ["code", "n"])
+        return list_array(entries, np.searchsorted(rows, np.arange(len(texts) + 1)))
+
+    def _can_price(self, codes: np.ndarray) -> np.ndarray:
+        return np.ones(len(codes), bool) if self.held is None else np.isin(codes >> 8, self.held)
+
 
-def train(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModel:
+def train(docs: DataFrame, order: int = 3, broadcast_nodes: int = 2_000_000) -> LanguageModel:
     """Count contexts of up to ``order`` bytes in every ``text`` that has a ``lang``.
 
     The counts cover all rows, repeated ones as often as they occur; null and empty texts add
-    nothing. The model keeps at most ``max_nodes`` strings, which bounds what is collected and
-    broadcast: each language has an equal share of them, and loses its rarest strings beyond that.
+    nothing. They are stored in the shared folder. Only the names of the languages and at most
+    ``broadcast_nodes`` counts are collected; that bound changes the cost, never a code length.
     """
     if not 0 <= order <= MAX_ORDER:
         raise ValueError(f"order must be from 0 to {MAX_ORDER}")
     labelled = docs.select(F.col("lang").cast("string"), F.col("text").cast("binary")).dropna()
     counted = labelled.mapInArrow(partial(_count_strings, order), "lang string, code long, n long")
     counts = materialize(counted.groupBy("lang", "code").agg(F.sum("n").alias("n")))
-    # Strings are kept or lost in whole tiers of one count and length. A string's suffix is
-    # shorter and at least as frequent, so it is never lost before the string.
-    counts = counts.withColumn("tier", F.col("n") * 16 - F.length(F.hex("code")))
-    rank = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("tier")))
-    tiers = counts.groupBy("lang", "tier").count().withColumn("rank", rank)
-    n_languages = counts.agg(F.count_distinct("lang")).scalar()
-    fitting = tiers.where(F.col("rank") * n_languages <= max_nodes)
-    floors = fitting.groupBy("lang").agg(F.min("tier").alias("floor"))
-    kept = counts.join(F.broadcast(floors), "lang").where(F.col("tier") >= F.col("floor"))
-    nodes, trees = kept.select("lang", "code", "n").toArrow(), {}
-    for lang in sorted(nodes["lang"].unique().to_pylist()):
+    sizes = dict(counts.groupBy("lang").count().collect())
+    fits = sum(sizes.values()) <= broadcast_nodes
+    nodes, trees = (counts if fits else _busiest(counts, broadcast_nodes)).toArrow(), {}
+    for lang in sorted(sizes):
         own = nodes.filter(pc.equal(nodes["lang"], lang))
         trees[lang] = ContextTree.of(own["code"].to_numpy(), own["n"].to_numpy())
-    return LanguageModel(order, trees)
+    held = None if fits else np.unique(nodes["code"].to_numpy() >> 8)
+    return LanguageModel(order, trees, held, counts)
 
 
 def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -142,25 +168,96 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by name. A text that is null or has no letter is ``und`` with a score of 0, as is every text
     under a model without languages. Every row stays; columns with the added names are replaced.
     """
-    order = model.order
-    trees = {lang: tuple(tree) for lang, tree in model.trees.items()}
-    shared = docs.sparkSession.sparkContext.broadcast(trees)
-
-    def code_lengths(texts: pa.Array) -> pa.Array:
-        own = LanguageModel(order, {lang: ContextTree(*t) for lang, t in shared.value.items()})
-        return pa.array(own.code_lengths(texts).tolist(), pa.list_(pa.float64()))
-
-    rows = boxed(docs, bits=in_slices(code_lengths, F.col("text").cast("binary"), "array<double>"))
     text, least = F.col("row.text").cast("string"), F.array_min("bits")
     decided = text.rlike(r"\p{L}") & least.isNotNull()
-    best = F.get(F.lit(list(trees)).cast("array<string>"), F.array_position("bits", least) - 1)
+    names = F.lit(list(model.trees)).cast("array<string>")
+    best = F.get(names, F.array_position("bits", least) - 1)
     odds = F.aggregate("bits", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
     results = {
         "lang_pred": F.when(decided, best).otherwise(UNDETERMINED),
         "score": F.when(decided, 1 / odds).otherwise(0.0),
         "bits_per_byte": F.when(decided, least / F.octet_length(text)),
     }
-    return unboxed(rows.withColumns(results), *results)
+    return unboxed(_with_code_lengths(docs, model).withColumns(results), *results)
+
+
+def _with_code_lengths(docs: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``row`` with the ``bits`` of its whole text under every language."""
+    order, text = model.order, F.col("text").cast("binary")
+    arrays = {lang: tuple(tree) for lang, tree in model.trees.items()}
+    shared = docs.sparkSession.sparkContext.broadcast((arrays, model.held))
+
+    def at_hand() -> LanguageModel:
+        trees, held = shared.value
+        return LanguageModel(order, {lang: ContextTree(*t) for lang, t in trees.items()}, held)
+
+    def code_lengths(texts: pa.Array) -> pa.Array:
+        return pa.array(at_hand().code_lengths(texts).tolist(), pa.list_(pa.float64()))
+
+    bits = in_slices(code_lengths, text, "array<double>")
+    if model.held is None:
+        return boxed(docs, bits=bits)
+    deferred = in_slices(lambda texts: at_hand().deferred(texts), text, _TALLY)
+    # The serial numbers are fixed by storing them, before anything depends on them.
+    serial = F.monotonically_increasing_id()
+    rows = materialize(boxed(docs, bits=bits, deferred=deferred, serial=serial))
+    owed = rows.select("serial", F.inline("deferred"))
+    prices = _prices(owed.select("code").distinct(), model)
+    sums = (F.sum(F.col("n") * F.col("prices")[place]) for place in range(len(model.trees)))
+    priced = salted_join(owed, prices, ["code"], spread_by=["serial"])
+    rests = priced.groupBy("serial").agg(F.array(*sums).alias("rest"))
+    whole = F.coalesce(F.zip_with("bits", "rest", lambda near, far: near + far), "bits")
+    return rows.join(rests, "serial", "left").select("row", whole.alias("bits"))
+
+
+def _busiest(counts: DataFrame, n_nodes: int) -> DataFrame:
+    """The counts of the most used contexts, at most ``n_nodes`` in all.
+
+    Contexts go in whole tiers, by the bit length of their total over all languages. A context's
+    suffix is used at least as often, so it is never left out while the context is taken.
+    """
+    nodes = counts.withColumn("context", _context())
+    tier = F.length(F.bin(F.sum("n"))).alias("tier")
+    contexts = materialize(nodes.groupBy("context").agg(tier, F.count("*").alias("size")))
+    sizes = dict(contexts.groupBy("tier").agg(F.sum("size")).collect())
+    taken = [low for low in sizes if sum(n for t, n in sizes.items() if t >= low) <= n_nodes]
+    busy = contexts.where(F.col("tier").isin(taken))
+    return nodes.join(busy, "context", "left_semi").drop("context")
+
+
+def _prices(codes: DataFrame, model: LanguageModel) -> DataFrame:
+    """Each ``code`` with its ``prices`` in all languages, from the stored counts.
+
+    The codes are dealt into lots by context. Each lot fetches the counts of its own contexts and
+    their suffixes, which form a small tree with the same prices as the whole one.
+    """
+    codes = materialize(codes.withColumn("context", _context()))
+    n_lots = max(1, math.ceil(codes.select("context").distinct().count() / _CONTEXTS_PER_LOT))
+    codes = codes.withColumn("lot", F.pmod(F.xxhash64("context"), n_lots))
+    context, marks = F.col("context"), [256**length for length in range(model.order + 1)]
+    suffixes = F.array_compact(F.array(*(F.when(context >= m, context % m + m) for m in marks)))
+    needed = codes.select("lot", F.explode(suffixes).alias("context")).distinct()
+    nodes = model.counts.withColumn("context", _context())
+    fetched = salted_join(needed, nodes, ["context"], spread_by=["lot"])
+    asked = codes.select("lot", F.explode(F.lit(list(model.trees))), "code")
+    return (
+        asked.toDF("lot", "lang", "code")
+        .groupBy("lot", "lang")
+        .cogroup(fetched.select("lot", "lang", "code", "n").groupBy("lot", "lang"))
+        .applyInArrow(_price_lot, "lang string, code long, bits double")
+        .groupBy("code")
+        .agg(F.sort_array(F.collect_list(F.struct("lang", "bits")))["bits"].alias("prices"))
+    )
+
+
+def _price_lot(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+    tree = ContextTree.of(nodes["code"].to_numpy(), nodes["n"].to_numpy())
+    bits = tree.bits(asked["code"].to_numpy())
+    return asked.select(["lang", "code"]).append_column("bits", [bits])
+
+
+def _context() -> Column:
+    return F.shiftright("code", 8)
 
 
 def _codes(data: np.ndarray, offsets: np.ndarray, order: int) -> Iterator[tuple[int, np.ndarray]]:

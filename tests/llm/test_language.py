@@ -75,8 +75,8 @@ def test_a_tie_goes_to_the_first_name_and_no_labels_give_no_language(spark):
     assert language.identify(docs, language.train(docs.limit(0))).first()[2:4] == ("und", 0.0)
 
 
-def test_a_pruned_model_is_bounded_and_still_a_code(spark):
-    model = language.train(frame(spark, TRAINING, LABELLED), max_nodes=300)
+def test_the_broadcast_trees_are_bounded_and_still_a_code(spark):
+    model = language.train(frame(spark, TRAINING, LABELLED), broadcast_nodes=300)
     assert 100 < sum(len(tree.strings) for tree in model.trees.values()) <= 300
     after_bad = int.from_bytes(b"\1bad\0") + np.arange(256)
     assert all(
@@ -84,6 +84,25 @@ def test_a_pruned_model_is_bounded_and_still_a_code(spark):
     )
 
 
+@pytest.mark.parametrize("order, broadcast_nodes", [(3, 700), (language.MAX_ORDER, 0)])
+def test_a_model_too_large_to_broadcast_gives_exact_code_lengths(spark, order, broadcast_nodes):
+    model = language.train(frame(spark, TRAINING, LABELLED), order, broadcast_nodes)
+    assert model.held is not None
+    texts = ["b", "b", prose(9, 2000), other_prose(9), "\0\0b 東京 " + prose(0), None, "", "12"]
+    docs = with_clashes(frame(spark, list(enumerate(texts))), "serial", "deferred", "rest")
+    rows = sorted(language.identify(docs, model).collect(), key=lambda row: row.doc_id)
+    assert [row.text for row in rows] == texts and all(map(kept_clashes, rows))
+    assert [(row.lang_pred, row.score) for row in rows[5:]] == [("und", 0.0)] * 3
+    for row in rows[:5]:
+        bits, lang = min(
+            (bits_by_hand([t or "" for own, t in TRAINING if own == lang], row.text, order), lang)
+            for lang in ("aa", "bb")
+        )
+        assert row.lang_pred == lang
+        assert row.bits_per_byte * len(row.text.encode()) == pytest.approx(bits)
+    assert language.identify(docs.limit(0), model).collect() == []
+
+
 def test_held_out_accuracy_on_the_sample(spark, sample_dir):
     truth = dict(queries.read_table(spark, sample_dir).select("doc_id", "lang").collect())
     rows = queries.document_languages(spark, sample_dir).collect()
