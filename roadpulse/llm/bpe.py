@@ -209,7 +209,7 @@ class Encoder:
         new, learned = words.filter(rows == _NONE), [self.packed_ids]
         rows[rows == _NONE] = len(self.words) + np.arange(len(new))
         for cut in cuts(pc.binary_length(new).to_numpy(), _MERGED_AT_ONCE):
-            split = list(map(self.split, new[cut].cast(pa.string()).to_numpy(zero_copy_only=False)))
+            split = self._pre_tokens(new[cut].cast(pa.string()))
             ids, ends = self.merge([piece.encode() for pieces in split for piece in pieces])
             bounds = ids.itemsize * ends[offsets_of(list(map(len, split)))]
             learned.append(binary_array(ids.view(np.uint8), bounds))
@@ -218,6 +218,21 @@ class Encoder:
             self.words, self.packed_ids = pa.concat_arrays([self.words, new]), packed
         return packed.take(rows)
 
+    def _pre_tokens(self, words: pa.Array) -> list[list[str]]:
+        """The pattern's matches in each word.
+
+        The ``regex`` package knows letters and digits that are newer than the Unicode tables of
+        tiktoken and Arrow. To split as tiktoken does, they are matched as symbols.
+        """
+        texts = words.to_numpy(zero_copy_only=False)
+        split = list(map(self.split, texts))
+        for row in np.flatnonzero(pc.invert(pc.utf8_is_printable(words))):
+            chars = pa.array(list(texts[row]))
+            known = pc.or_(pc.utf8_is_printable(chars), pc.utf8_is_space(chars))
+            pieces = self.split("".join(pc.if_else(known, chars, "\ufffd").to_pylist()))
+            split[row] = [texts[row][a:b] for a, b in pairwise(offsets_of(list(map(len, pieces))))]
+        return split
+
 
 def _certain_cuts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Places where the pattern cuts whatever surrounds them, found from ASCII bytes alone.

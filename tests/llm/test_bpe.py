@@ -5,6 +5,7 @@ from itertools import pairwise
 
 import pyarrow as pa
 import pytest
+import regex
 import tiktoken
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -55,6 +56,14 @@ def test_what_is_remembered_changes_no_id(ranks, memo_bytes, monkeypatch):
         assert encoder.encode(pa.array([text])).to_pylist() == [expected(text)]
 
 
+def test_the_newest_letters_and_digits_split_as_in_tiktoken(ranks):
+    every = regex.findall(r"[\p{L}\p{N}\s]", "".join(map(chr, range(0x110000))))
+    texts = [f"é{char}'s ²{char}{char}'ll" for char in every if not char.isalnum()]
+    assert len(texts) > 25
+    encoded = bpe.Encoder(ranks).encode(pa.array(texts)).to_pylist()
+    assert encoded == list(map(tiktoken_ids(ranks), texts))
+
+
 def test_odd_texts_encode_as_tiktoken_does_and_decode_back(spark, ranks):
     texts = [None, "", " ", "it's  42\n\n ok\t", "<|endoftext|>", "naïve 東京 🙂\0\x1c\x85\xa0 x"]
     texts += ["a" * 30_001, prose(1, 3000).replace(" ", ""), prose(2, 200_000), "same", "same"]
