@@ -6,7 +6,7 @@ from every state, and only those small tables meet, so a huge conversation sprea
 """
 
 import re
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from itertools import product
 
@@ -17,6 +17,8 @@ from roadpulse.llm.plumbing import literal_map
 
 START, INVALID = "start", "invalid"
 _LAST_TURN = 2**63 - 1
+# Parts whose numbers differ only in this many low bits form a section.
+_SECTION_BITS = 8
 
 
 @dataclass(frozen=True)
@@ -101,19 +103,7 @@ def format_parts(
         ordered = F.sort_array(F.collect_list(F.struct("place", *fields)))
         return rows.groupBy("conversation", "part").agg(ordered.alias("turns"))
 
-    states = F.lit(sorted({START, *template.transitions}))
-    moves = F.map_from_arrays(states, F.transform(states, lambda s: _run(template, s)["state"]))
-    in_order = Window.partitionBy("conversation").orderBy("part")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    before = in_parts("role").select("conversation", "part", moves.alias("moves"))
-    is_first = F.size("moves") == 0
-    entries = before.withColumn("moves", F.collect_list("moves").over(earlier)).select(
-        "conversation",
-        "part",
-        is_first.alias("is_first"),
-        (is_first & F.lead("part").over(in_order).isNull()).alias("is_whole"),
-        F.aggregate("moves", F.lit(START), lambda s, move: _or_invalid(move, s)).alias("entry"),
-    )
+    entries = _entry_states(template, in_parts("role"))
     body = F.flatten(F.transform("turns", lambda turn: _segments(template, turn)))
     opening = F.slice(F.array(_segment(template.begins)), 1, F.col("is_first").cast("int"))
     parts = in_parts("role", "text").join(entries, ["conversation", "part"])
@@ -193,6 +183,46 @@ def unescape(text: Column, template: ChatTemplate = INSTRUCT) -> Column:
     return text
 
 
+def _entry_states(template: ChatTemplate, parts: DataFrame) -> DataFrame:
+    """The state in which the machine enters each part, and whether that is first or alone.
+
+    The parts' tables of moves are first composed within sections, so that the task which walks a
+    conversation sees one table for each section.
+    """
+    states = F.lit(sorted({START, *template.transitions}))
+
+    def table(end_from: Callable[[Column], Column]) -> Column:
+        return F.map_from_arrays(states, F.transform(states, end_from))
+
+    def followed(tables: Column | str, state: Column) -> Column:
+        return F.aggregate(tables, state, lambda at, moves: _or_invalid(moves, at))
+
+    step = F.struct("part", table(lambda state: _run(template, state)["state"]).alias("moves"))
+    steps = F.array_sort(F.collect_list(step), lambda a, b: (a["part"] - b["part"]).cast("int"))
+    in_order = Window.partitionBy("conversation").orderBy("section")
+    preceding = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    sections = (
+        parts.groupBy("conversation", F.shiftright("part", _SECTION_BITS).alias("section"))
+        .agg(steps.alias("steps"))
+        .withColumn("moves", table(lambda state: followed("steps.moves", state)))
+        .select(
+            "conversation",
+            "steps",
+            followed(F.collect_list("moves").over(preceding), F.lit(START)).alias("entry"),
+            F.lag("section").over(in_order).isNull().alias("opens"),
+            F.lead("section").over(in_order).isNull().alias("closes"),
+        )
+    )
+    is_first = F.col("opens") & (F.col("n_before") == 0)
+    return sections.select("*", F.posexplode("steps.part").alias("n_before", "part")).select(
+        "conversation",
+        "part",
+        is_first.alias("is_first"),
+        (is_first & F.col("closes") & (F.size("steps") == 1)).alias("is_whole"),
+        followed(F.slice("steps.moves", 1, F.col("n_before")), F.col("entry")).alias("entry"),
+    )
+
+
 def _run(template: ChatTemplate, entry: Column) -> Column:
     """Feed the column ``turns`` to the machine, from the state ``entry``."""
     edges = template.transitions.items()

@@ -50,6 +50,18 @@ def test_every_short_order_of_turns_is_judged_as_by_a_pattern(spark, turns_per_p
         assert result[n].formatted.count("<s>") == 1
 
 
+def test_the_state_is_carried_through_thousands_of_parts(spark):
+    numbers = range(-1000, 20_000)
+    rows = [(1, turn, ("user", "assistant")[turn % 2], "") for turn in numbers]
+    rows += [(2, *row[1:]) for row in rows if row[1] != 17_000]
+    rows += [(3, 0, "user", ""), (3, 10**15, "assistant", "")]
+    result = formatted(spark, rows, turns_per_part=3)
+    verdicts = {n: (row.valid, row.bad_turn, row.complete) for n, row in result.items()}
+    assert verdicts == {1: (True, None, True), 2: (False, 17_001, False), 3: (True, None, True)}
+    assert [len(result[n].turns) for n in (1, 2, 3)] == [len(numbers), len(numbers) - 1, 2]
+    assert all(row.formatted.count("<s>") == 1 for row in result.values())
+
+
 def test_hostile_texts_and_roles_come_back_and_forge_no_turn(spark):
     draw = random.Random(6)
     bits = [
