@@ -92,8 +92,10 @@ def drop_near_duplicates(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec(
     by_id = near_duplicate_groups(docs, spec).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
     rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = rows.join(by_id.where("NOT kept"), "doc_id", "left_anti").withColumn("place", place)
-    return unboxed(kept.where("place = 1 OR doc_id IS NULL"))
+    kept = rows.where("doc_id IS NOT NULL").join(by_id.where("NOT kept"), "doc_id", "left_anti")
+    once = kept.withColumn("place", place).where("place = 1")
+    # Rows without an id all stay, and would all meet in one task if they were shuffled.
+    return unboxed(once.select("row").union(rows.where("doc_id IS NULL").select("row")))
 
 
 def _similar_sets(sets: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> DataFrame:
