@@ -21,6 +21,11 @@ def pack_value(speed_sum: Column, vehicle_count: Column) -> Column:
     return F.concat(speed_sum.cast("string"), F.lit("_"), vehicle_count.cast("string"))
 
 
+def key_head(key: Column) -> Column:
+    """As much of a key as decides its ``key_digits``. A day's keys have few distinct heads."""
+    return F.substring(key, 1, 10)
+
+
 def key_digits(key: Column) -> Column:
     """The number ``yyyyMMdd`` with which a key begins; null unless an id follows it."""
     return F.when(key.rlike(_KEY), F.substring_index(key, "_", 1).cast("int"))

@@ -120,7 +120,8 @@ def latest_minute(cells: DataFrame) -> datetime:
 
 def latest_packed_minute(packed: DataFrame) -> datetime:
     """``latest_minute`` of a dump, parsing only its newest day unless that day has no cell."""
-    keys = packed.select(packing.key_digits(F.col("hash_key")).alias("digits"))
+    heads = packed.select(packing.key_head(F.col("hash_key")).alias("head")).distinct()
+    keys = heads.select(packing.key_digits(F.col("head")).alias("digits"))
     newest_day = keys.agg(F.max(F.unix_date(packing.real_date(F.col("digits"))))).first()[0] or 0
     latest = latest_minute(unpack_cells(packed, since=clock.from_seconds(newest_day * DAY)))
     return latest if latest != clock.EPOCH else latest_minute(unpack_cells(packed))

@@ -66,7 +66,9 @@ def _touching_episodes(relations: DataFrame, runs: DataFrame) -> DataFrame:
     first, last = (clock.period_index(end, MINUTE) for end in ("first_minute", "last_minute"))
     minute = numbers(first, last).alias("minute")
     linked = links(relations).where(F.col("a") != F.col("b")).toDF("monitor_id", "neighbour")
-    asking = runs.join(linked, "monitor_id").select("neighbour", minute, F.col("node").alias("a"))
+    # A long list is spread over tasks before each of its links is multiplied by jammed minutes.
+    along_links = salted_join(linked, runs, ["monitor_id"], spread_by=["neighbour"])
+    asking = along_links.select("neighbour", minute, F.col("node").alias("a"))
     jammed = runs.select(F.col("monitor_id").alias("neighbour"), minute, F.col("node").alias("b"))
     hubs = hot_keys(linked, "neighbour")
     return salted_join(asking, jammed, ["neighbour", "minute"], spread_by=["a"], hot=hubs)
