@@ -34,7 +34,7 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample towards even shares of source, language and topic. Nulls count as rare values."""
+    """Sample towards even shares of source, language and topic. Null is a value of its own."""
     rows = boxed(docs, **{name: F.col(name) for name in ("doc_id", "text", "source", "lang")})
     return unboxed(mixing.mix(mixing.with_tokens_and_topic(rows)))
 

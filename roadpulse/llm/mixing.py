@@ -2,24 +2,37 @@
 
 The targets name only marginals. Iterative proportional fitting (raking) turns them into one
 probability for each combination of values, changing the corpus's joint make-up as little as it
-can. Only token totals are shuffled; the documents are sampled where they lie.
+can. A combination that occurs is a *cell*. While the cells are few enough to broadcast, only token
+totals are shuffled and the documents are sampled where they lie.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roadpulse.llm.plumbing import boxed, literal_map, unboxed
-from roadpulse.session import materialize
+from roadpulse.operators.skew import hot_keys, salted_join
+from roadpulse.session import materialize, shared_folder
+from roadpulse.sources import folders
 
-# Column, then value, then relative weight. The value None stands for null and all those not named.
-Targets = Mapping[str, Mapping[str | None, float]]
+# The relative weights of a column's values. In a mapping, None stands for null and all those not
+# named. A table has one row of ``value`` and ``weight`` for each value to sample, null included.
+Weights = Mapping[str | None, float] | DataFrame
+Targets = Mapping[str, Weights]
 
 DIMENSIONS = ("source", "lang", "topic")
-# The combinations of named values that occur are raked in memory and broadcast.
-MAX_COMBINATIONS = 1_000_000
+# More cells than these are raked by joins, and meet their documents in a shuffle, to the same end.
+CELLS_PER_TASK = 1_000_000
+MAX_BROADCAST_CELLS = 100_000
+MAX_SWEEPS = 2000
+_TOLERANCE = 1e-9
+_MAX_SCALE = 1e12
 # The share given to values without tokens, since a weight of zero would ban their documents.
 _TRACE = 1e-12
 
@@ -78,43 +91,44 @@ def mix(
     identity = F.xxhash64(F.lit(seed), "doc_id", F.when(F.col("doc_id").isNull(), F.col("text")))
     draw = F.shiftrightunsigned(identity, 11) / 2**53
     rows = boxed(docs, combination=_combination(targets), draw=draw)
-    drawn = rows.join(F.broadcast(plan), "combination").where("draw < probability")
-    return unboxed(drawn, "probability")
+    if plan.count() <= MAX_BROADCAST_CELLS:
+        planned = rows.join(F.broadcast(plan), "combination")
+    else:
+        hot = materialize(hot_keys(rows, "combination"))
+        planned = salted_join(rows, plan, ["combination"], spread_by=["draw"], hot=hot)
+    return unboxed(planned.where("draw < probability"), "probability")
 
 
 def tempered_targets(
-    docs: DataFrame,
-    columns: Sequence[str] = DIMENSIONS,
-    exponent: float = 0.7,
-    min_share: float = 0.001,
+    docs: DataFrame, columns: Sequence[str] = DIMENSIONS, exponent: float = 0.7
 ) -> Targets:
     """Weights of present share to the power ``exponent``, which favours the smaller values.
 
-    Values with under ``min_share`` of the tokens are pooled, so few are named however many exist.
+    Every value has a weight of its own however rare it is, and so has null.
     """
-    targets = {}
     share = F.try_divide(F.sum("n_tokens"), docs.agg(F.sum("n_tokens")).scalar()).alias("share")
-    for column in columns:
-        shares = docs.groupBy(F.col(column).cast("string").alias("value")).agg(share)
-        named = F.when(F.col("share") >= min_share, F.col("value")).alias("value")
-        pooled = shares.groupBy(named).agg(F.round(F.sum("share"), 12)).collect()
-        targets[column] = {value: (held or _TRACE) ** exponent for value, held in pooled}
-    return targets
+    weight = F.when(F.col("share") > 0, F.col("share")).otherwise(_TRACE) ** exponent
+    return {
+        column: docs.groupBy(F.col(column).cast("string").alias("value"))
+        .agg(share)
+        .select("value", weight.alias("weight"))
+        for column in columns
+    }
 
 
 def calibrate(docs: DataFrame, targets: Targets, token_share: float) -> DataFrame:
     """Each ``combination`` of target values that occurs, its ``n_tokens`` and ``probability``."""
-    totals = docs.groupBy(_combination(targets).alias("combination")).agg(
-        F.sum("n_tokens").alias("n_tokens")
-    )
-    if totals.count() > MAX_COMBINATIONS:
-        raise ValueError(f"over {MAX_COMBINATIONS} combinations occur; name fewer target values")
-    table = totals.orderBy("combination").toArrow()
-    groups = table["combination"].combine_chunks().flatten().to_numpy().reshape(-1, len(targets))
-    weights = [np.array([own.get(v, 0.0) for v in _values(own)]) for own in targets.values()]
-    tokens = table["n_tokens"].fill_null(0).to_numpy().astype(float)
-    probability = rake(tokens, groups.T, weights, token_share * tokens.sum())
-    return docs.sparkSession.createDataFrame(table.append_column("probability", [probability]))
+    tokens = F.coalesce(F.sum("n_tokens").cast("long"), F.lit(0)).alias("n_tokens")
+    cells = materialize(docs.groupBy(_combination(targets).alias("combination")).agg(tokens))
+    n_cells, n_tokens = cells.agg(F.count("*"), tokens).first()
+    weighted, budget = _weighted(cells, targets, n_cells), token_share * n_tokens
+    if n_cells > CELLS_PER_TASK:
+        with _scratch(docs.sparkSession) as stored:
+            return _rake_by_joins(materialize(weighted), len(targets), budget, stored)
+    # In a fixed order, the sums are rounded alike under any partitioning.
+    ordered = weighted.repartition(1).sortWithinPartitions("combination")
+    schema = "combination array<string>, n_tokens long, probability double"
+    return materialize(ordered.mapInArrow(partial(_rake_in_task, len(targets), budget), schema))
 
 
 def rake(
@@ -122,7 +136,7 @@ def rake(
     groups: np.ndarray,
     weights: Sequence[np.ndarray],
     budget: float,
-    max_sweeps: int = 2000,
+    max_sweeps: int = MAX_SWEEPS,
 ) -> np.ndarray:
     """A probability for each cell, so that the expected marginals follow ``weights``.
 
@@ -140,9 +154,9 @@ def rake(
         for group, target in zip(groups, wanted):
             expected = np.bincount(group, tokens * np.minimum(scale, 1), len(target))
             factor = np.divide(target, expected, out=np.ones(len(target)), where=expected > 0)
-            scale = np.minimum(scale * factor[group], 1e12)
+            scale = np.minimum(scale * factor[group], _MAX_SCALE)
             gap = max(gap, np.abs(factor - 1).max())
-        if gap < 1e-9:
+        if gap < _TOLERANCE:
             break
     return np.minimum(scale, 1)
 
@@ -159,15 +173,127 @@ def _within_means(weight: np.ndarray, available: np.ndarray, budget: float) -> n
     return available
 
 
-def _values(weights: Mapping[str | None, float]) -> list[str | None]:
-    return [None, *sorted(value for value in weights if value is not None)]
+def _rake_in_task(
+    n_dimensions: int, budget: float, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        cells, groups, weights = pa.Table.from_batches(batches), [], []
+        for d in range(n_dimensions):
+            values = pc.list_element(cells["combination"], d).combine_chunks()
+            codes = values.dictionary_encode(null_encoding="encode").indices.to_numpy()
+            _, firsts, group = np.unique(codes, return_index=True, return_inverse=True)
+            groups.append(group)
+            weights.append(cells[f"weight_{d}"].to_numpy()[firsts])
+        tokens = cells["n_tokens"].to_numpy().astype(float)
+        probability = rake(tokens, np.array(groups), weights, budget)
+        plan = cells.select(["combination", "n_tokens"]).append_column("probability", [probability])
+        yield from plan.to_batches()
+
+
+def _rake_by_joins(
+    cells: DataFrame, n_dimensions: int, budget: float, stored: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The steps of ``rake`` for any number of cells, with groups and factors in tables."""
+    keys = [f"group_{d}" for d in range(n_dimensions)]
+    hot = {key: materialize(hot_keys(cells, key)) for key in keys}
+
+    def beside(rows: DataFrame, groups: DataFrame, key: str) -> DataFrame:
+        return salted_join(rows, groups, [key], spread_by=["combination"], hot=hot[key])
+
+    allowed = F.array_min(F.array(*(f"weight_{d}" for d in range(n_dimensions)))) > 0
+    cells = start = cells.withColumn("scale", allowed.cast("double"))
+    probability = F.least("scale", F.lit(1.0))
+    expected = F.sum(F.col("n_tokens") * probability)
+    for d, key in enumerate(keys):
+        weight = F.first(f"weight_{d}").alias("weight")
+        groups = materialize(start.groupBy(key).agg(weight, expected.alias("available")))
+        target = F.least("available", F.col("weight") * _level(groups, budget))
+        cells = beside(cells, groups.select(key, target.alias(f"target_{d}")), key)
+        cells = stored(cells.drop(f"weight_{d}"))
+    scale = F.least(F.col("scale") * F.col("factor"), F.lit(_MAX_SCALE))
+    for _ in range(MAX_SWEEPS):
+        cells, gap = cells.withColumn("before", F.col("scale")), 0.0
+        for d, key in enumerate(keys):
+            factor = F.coalesce(F.try_divide(F.first(f"target_{d}"), expected), F.lit(1.0))
+            factors = materialize(cells.groupBy(key).agg(factor.alias("factor")))
+            cells = stored(beside(cells, factors, key).withColumn("scale", scale).drop("factor"))
+            gap = max(gap, factors.agg(F.max(F.abs(F.col("factor") - 1))).first()[0])
+        # Targets that contradict each other leave a gap for ever, but the cells come to rest.
+        if gap < _TOLERANCE or cells.where(~_at_rest(F.col("before"), F.col("scale"))).isEmpty():
+            break
+    return materialize(cells.select("combination", "n_tokens", probability.alias("probability")))
+
+
+def _at_rest(before: Column, after: Column) -> Column:
+    """Whether a scale stays, or only moves on where its probability is already 1 or next to 0."""
+    outwards = F.when(after > before, before >= 1).otherwise(before < _TOLERANCE)
+    return outwards | (F.abs(after - before) <= _TOLERANCE * before)
+
+
+@contextmanager
+def _scratch(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that stores the steps of a loop in new folders, keeping only the last two."""
+    held: list[ExitStack] = []
+
+    def stored(rows: DataFrame) -> DataFrame:
+        held.append(steps.enter_context(ExitStack()))
+        folder = held[-1].enter_context(folders.staging(spark, shared_folder(spark)))
+        rows.write.parquet(f"{folder}/rows")
+        if len(held) > 2:
+            held.pop(0).close()
+        return spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+
+    with ExitStack() as steps:
+        yield stored
+
+
+def _level(groups: DataFrame, budget: float) -> float:
+    """The tokens per unit of ``weight`` that use up a budget, if no group gets more than it has."""
+    level, n_open = 0.0, None
+    while True:
+        whole = F.col("available") <= F.col("weight") * level
+        count, weight, taken = groups.agg(
+            F.count_if(~whole),
+            F.sum(F.when(~whole, F.col("weight"))),
+            F.sum(F.when(whole, F.col("available")).otherwise(0)),
+        ).first()
+        if count in (0, n_open):
+            return level
+        level, n_open = max(level, (budget - taken) / weight), count
+
+
+def _weighted(cells: DataFrame, targets: Targets, n_cells: int) -> DataFrame:
+    """Add each cell's ``group_<d>`` and ``weight_<d>`` in every dimension ``d``."""
+    # Inside an array, null is a join key like any other.
+    groups = {f"group_{d}": F.array(F.col("combination")[d]) for d in range(len(targets))}
+    cells = keyed = cells.withColumns(groups)
+    for d, (key, weights) in enumerate(zip(groups, targets.values())):
+        if isinstance(weights, DataFrame):
+            table = weights.select(F.array(F.col("value").cast("string")).alias(key), "weight")
+            if n_cells <= MAX_BROADCAST_CELLS:
+                cells = cells.join(F.broadcast(table), key, "left")
+            else:
+                hot = hot_keys(keyed, key)
+                cells = salted_join(cells, table, [key], "left", spread_by=["combination"], hot=hot)
+            weight = F.coalesce(F.col("weight").cast("double"), F.lit(0.0))
+        else:
+            named = F.try_element_at(_named(weights), F.col(key)[0])
+            weight = F.coalesce(named, F.lit(float(weights.get(None, 0))))
+        cells = cells.withColumn(f"weight_{d}", weight).drop("weight")
+    return cells
+
+
+def _named(weights: Mapping[str | None, float]) -> Column:
+    named = {value: float(weight) for value, weight in weights.items() if value is not None}
+    return literal_map(named).cast("map<string, double>")
 
 
 def _combination(targets: Targets) -> Column:
-    """The place of each of a row's values among those of its target."""
-    places = []
+    """A row's value for each target, with null for those that a mapping does not name."""
+    values = []
     for column, weights in targets.items():
-        named = {value: place for place, value in enumerate(_values(weights)) if place}
-        lookup = literal_map(named).cast("map<string, int>")
-        places.append(F.coalesce(F.try_element_at(lookup, F.col(column).cast("string")), F.lit(0)))
-    return F.array(places)
+        value = F.col(column).cast("string")
+        if not isinstance(weights, DataFrame):
+            value = F.when(F.map_contains_key(_named(weights), value), value)
+        values.append(value)
+    return F.array(values)

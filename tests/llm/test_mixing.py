@@ -70,10 +70,43 @@ def test_odd_rows_all_stay_under_a_full_budget(spark):
     assert mixing.mix(frame(spark, [], SCHEMA)).collect() == []
 
 
-def test_rare_values_are_pooled(spark):
+def test_rare_values_have_weights_of_their_own(spark):
     source = F.when(F.col("id") < 3000, "big").otherwise(F.col("id").cast("string")).alias("source")
     docs = spark.range(4000).select(source, F.lit(1).alias("n_tokens"))
-    assert mixing.tempered_targets(docs, ["source"], 1) == {"source": {"big": 0.75, None: 0.25}}
+    weights = dict(mixing.tempered_targets(docs, ["source"], 1)["source"].collect())
+    assert weights == {"big": 0.75} | {str(n): 1 / 4000 for n in range(3000, 4000)}
+
+
+def test_a_hot_source_shrinks_beside_thousands_of_small_ones(spark):
+    rows = [(n, None, str(n) if n % 3 else "hot", "en", "t", 10) for n in range(3000)]
+    drawn = mixing.mix(frame(spark, rows, SCHEMA)).collect()
+    share = 1000**0.7 / (1000**0.7 + 2000)
+    assert shares(drawn, "source")["hot"] == pytest.approx(share, abs=0.015)
+    hot, small = 0.6 * share * 3, 0.6 * (1 - share) * 3 / 2
+    expected = [hot if row.source == "hot" else small for row in drawn]
+    assert [row.probability for row in drawn] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("targets", [None, {"source": {"hot": 1, "1": 5, "2": 0, None: 2}}])
+def test_joins_draw_the_same_sample_as_one_task_and_a_broadcast(spark, monkeypatch, targets):
+    sources = ["hot"] * 40 + [None] * 5 + [str(n) for n in range(20)]
+    rows = [(n, None, source, "en", "t", 90) for n, source in enumerate(sources)]
+    rows += [(100 + n, None, source, None, "t", 50 + n % 2) for n, source in enumerate(sources)]
+    docs = frame(spark, rows + [(200, None, "empty", "en", "t", 0)], SCHEMA)
+    expected = dict(mixing.mix(docs, targets).select("doc_id", "probability").collect())
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 0)
+    monkeypatch.setattr(mixing, "MAX_BROADCAST_CELLS", 0)
+    drawn = dict(mixing.mix(docs, targets).select("doc_id", "probability").collect())
+    assert drawn == pytest.approx(expected) and max(drawn.values()) == pytest.approx(1)
+
+
+def test_joins_settle_contradicting_targets_like_one_task(spark, monkeypatch):
+    rows = [(n, None, str(n), "en" if n % 5 else "de", "t", 100 + n) for n in range(20)]
+    docs = frame(spark, rows, SCHEMA)
+    expected = dict(mixing.mix(docs).select("doc_id", "probability").collect())
+    monkeypatch.setattr(mixing, "CELLS_PER_TASK", 0)
+    drawn = dict(mixing.mix(docs).select("doc_id", "probability").collect())
+    assert drawn == pytest.approx(expected)
 
 
 def test_tokens_and_topics(spark):
