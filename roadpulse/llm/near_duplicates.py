@@ -20,7 +20,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roadpulse.llm import superminhash
@@ -33,6 +33,8 @@ from roadpulse.session import materialize, overridden, spread
 # A document weighs at least this much in a tile, which bounds a tile's matrix of pairs.
 _LEAST_WEIGHT = 1000
 _SHINGLES_PER_PRODUCT = 4096
+# An id alone does not name a text, since several may share it.
+_TEXT_KEY = ["doc_id", "text_hash"]
 # Once a step is stored, nothing reads its shuffle files again.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
@@ -65,46 +67,67 @@ def near_duplicate_groups(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec
 
     ``component_id`` is the smallest id that links lead to, and that document is the kept one.
     A null or wordless text is linked with nothing. So is a row with a null id, which is kept with
-    a null component. Repeated rows get the same result, and different texts under one id may share
-    their links. Other columns are ignored, and an empty table gives an empty result.
+    a null component. Repeated rows get the same result. Different texts under one id are judged
+    apart: if unrelated, each may lead a group of that ``component_id``; if linked, the digests of
+    their sets break the tie. Other columns are ignored, and an empty table gives an empty result.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    return _judged(docs, spec).select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def drop_near_duplicates(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec()) -> DataFrame:
+    """The whole rows that ``near_duplicate_groups`` keeps, once for each id and shingle set."""
+    judged = _judged(docs, spec)
+    leading = materialize(judged.where("kept AND doc_id IS NOT NULL").select(*_TEXT_KEY, "digest"))
+    chosen = leading.groupBy("doc_id", "digest").agg(F.min("text_hash").alias("text_hash"))
+    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"), text_hash=_text_hash())
+    place = F.row_number().over(Window.partitionBy(*_TEXT_KEY).orderBy("text_hash"))
+    kept = rows.where("doc_id IS NOT NULL").join(chosen, _TEXT_KEY, "left_semi")
+    once = kept.withColumn("place", place).where("place = 1")
+    # Rows without an id all stay, and would all meet in one task if they were shuffled.
+    return unboxed(once.select("row").union(rows.where("doc_id IS NULL").select("row")))
+
+
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
+
+
+def _judged(docs: DataFrame, spec: SimilaritySpec) -> DataFrame:
+    """The rows of ``near_duplicate_groups``, each with its ``text_hash`` and set's ``digest``."""
+    texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"), _text_hash())
     fields = "n_shingles long, digest binary, bands array<long>"
     sketch = in_slices(partial(_sketch, spec), F.col("text"), fields).alias("sketch")
-    sketches = materialize(texts.select("doc_id", sketch).select("doc_id", "sketch.*"))
+    # Links join sets, not ids. A set goes by the number of its row with the smallest id.
+    number = F.monotonically_increasing_id().alias("set_id")
+    sketches = materialize(texts.select(*_TEXT_KEY, sketch).select(*_TEXT_KEY, "sketch.*", number))
     linkable = sketches.where((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull())
+    first = F.min(F.struct(*_TEXT_KEY, "set_id")).alias("first")
     alike = (F.first(name).alias(name) for name in ("n_shingles", "bands"))
     with overridden(docs.sparkSession, _FREE_SHUFFLES):
-        sets = materialize(linkable.groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+        distinct = linkable.groupBy("digest").agg(first, *alike)
+        sets = materialize(distinct.select("digest", "first.*", "n_shingles", "bands"))
         groups = _similar_sets(sets, texts, spec)
-    of_sets = sets.join(groups, "doc_id", "left").select("digest", F.coalesce("group", "doc_id"))
-    component = F.when(F.col("doc_id").isNotNull(), F.coalesce("group", "doc_id"))
-    return sketches.join(of_sets.toDF("digest", "group"), "digest", "left").select(
-        "doc_id",
+    own = F.struct("doc_id", "digest")
+    linked = sets.join(groups, "set_id")
+    leaders = materialize(linked.groupBy("group").agg(F.min(own).alias("leader")))
+    leader = F.coalesce("leader", own).alias("leader")
+    of_sets = sets.join(groups.join(leaders, "group"), "set_id", "left").select("digest", leader)
+    return sketches.join(of_sets, "digest", "left").select(
+        *_TEXT_KEY,
+        "digest",
         "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
+        F.when(F.col("doc_id").isNotNull(), leader["doc_id"]).alias("component_id"),
+        (F.col("doc_id").isNull() | (leader == own)).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, spec: SimilaritySpec = SimilaritySpec()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns, once for each id."""
-    by_id = near_duplicate_groups(docs, spec).groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    rows = boxed(docs, doc_id=F.col("doc_id").cast("long"))
-    place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    kept = rows.where("doc_id IS NOT NULL").join(by_id.where("NOT kept"), "doc_id", "left_anti")
-    once = kept.withColumn("place", place).where("place = 1")
-    # Rows without an id all stay, and would all meet in one task if they were shuffled.
-    return unboxed(once.select("row").union(rows.where("doc_id IS NULL").select("row")))
-
-
 def _similar_sets(sets: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> DataFrame:
-    """The ``group`` of each distinct set's ``doc_id``, if it is linked with another."""
-    banded = sets.select(F.explode("bands").alias("bucket"), "doc_id", "n_shingles")
+    """The ``group`` of each distinct set's ``set_id``, if it is linked with another."""
+    banded = sets.select(F.explode("bands").alias("bucket"), "set_id", "n_shingles")
     members = _with_first_of(banded, "bucket")
-    candidates = materialize(texts.join(members, "doc_id", "left_semi"))
+    wanted = sets.join(members, "set_id", "left_semi").select("set_id", *_TEXT_KEY)
+    candidates = materialize(texts.join(wanted, _TEXT_KEY).select("set_id", "text"))
 
-    stars = members.where(F.col("doc_id") != F.col("first")).select(F.array("first", "doc_id"))
+    stars = members.where(F.col("set_id") != F.col("first")).select(F.array("first", "set_id"))
     links = _verified_links(stars, candidates, spec)
     tiles = _unsettled_tiles(members.where(F.col("size") > 2), _groups(links, spec), spec)
     return _groups(links.union(_verified_links(tiles, candidates, spec)), spec)
@@ -112,29 +135,29 @@ def _similar_sets(sets: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> Da
 
 def _with_first_of(rows: DataFrame, key: str) -> DataFrame:
     """The rows that share their ``key`` with others, with its ``size`` and ``first`` document."""
-    summary = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("doc_id").alias("first"))
+    summary = rows.groupBy(key).agg(F.count("*").alias("size"), F.min("set_id").alias("first"))
     return materialize(rows.join(materialize(summary.where(F.col("size") > 1)), key))
 
 
 def _groups(links: DataFrame, spec: SimilaritySpec) -> DataFrame:
-    """Each linked ``doc_id`` with the smallest id of its ``group``.
+    """Each linked ``set_id`` with the smallest id of its ``group``.
 
     The tiles have already cut their links to spanning trees. What remains is merged partition by
     partition, level after level, until it is few enough for one task.
     """
     if links.count() <= spec.links_per_task:
-        return materialize(links.repartition(1).mapInArrow(_unite, "doc_id long, group long"))
+        return materialize(links.repartition(1).mapInArrow(_unite, "set_id long, group long"))
     named = links.select(F.col("a").cast("string"), F.col("b").cast("string"))
     nodes = graph.collapse(named, spec.links_per_task).select(
-        F.col("node").cast("long").alias("doc_id"), F.col("ancestors")[0].alias("top")
+        F.col("node").cast("long").alias("set_id"), F.col("ancestors")[0].alias("top")
     )
-    return _with_first_of(nodes, "top").select("doc_id", F.col("first").alias("group"))
+    return _with_first_of(nodes, "top").select("set_id", F.col("first").alias("group"))
 
 
 def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec) -> DataFrame:
     """Lists of documents that between them hold every pair of a bucket not yet connected."""
-    labelled = members.drop("size", "first").join(groups, "doc_id", "left")
-    grouped = materialize(labelled.withColumn("group", F.coalesce("group", "doc_id")))
+    labelled = members.drop("size", "first").join(groups, "set_id", "left")
+    grouped = materialize(labelled.withColumn("group", F.coalesce("group", "set_id")))
     weight = F.sum(F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))).alias("weight")
     buckets = (
         grouped.groupBy("bucket", "group")
@@ -148,7 +171,7 @@ def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec
         .where(F.col("n_outer") > 0)
     )
     # The outer blocks come first. A tile is two blocks, at least one of them outer.
-    inner, draw = F.col("group") == F.col("largest"), F.xxhash64("doc_id")
+    inner, draw = F.col("group") == F.col("largest"), F.xxhash64("set_id")
     n_inner, n_outer = F.col("n_inner"), F.col("n_outer")
     block = F.when(inner, n_outer + F.pmod(draw, n_inner)).otherwise(F.pmod(draw, n_outer))
     partner = numbers(0, F.when(inner, n_outer).otherwise(n_outer + n_inner) - 1)
@@ -156,23 +179,23 @@ def _unsettled_tiles(members: DataFrame, groups: DataFrame, spec: SimilaritySpec
     tile = F.xxhash64("bucket", F.least("block", "partner"), F.greatest("block", "partner"))
     return (
         grouped.join(materialize(buckets), "bucket")
-        .select("bucket", "doc_id", block.alias("block"), partner.alias("partner"))
+        .select("bucket", "set_id", block.alias("block"), partner.alias("partner"))
         .where(F.col("block") != F.col("partner"))
         .groupBy(tile)
-        .agg(F.sort_array(F.collect_set("doc_id")).alias("doc_ids"))
-        .select("doc_ids")
+        .agg(F.sort_array(F.collect_set("set_id")).alias("set_ids"))
+        .select("set_ids")
     )
 
 
 def _verified_links(tiles: DataFrame, texts: DataFrame, spec: SimilaritySpec) -> DataFrame:
     """Links ``a``, ``b`` that connect the similar documents within each list of ids."""
     seats = (
-        tiles.toDF("doc_ids")
+        tiles.toDF("set_ids")
         .distinct()
-        .select(F.xxhash64("doc_ids").alias("tile"), F.explode("doc_ids").alias("doc_id"))
+        .select(F.xxhash64("set_ids").alias("tile"), F.explode("set_ids").alias("set_id"))
     )
-    filled = spread(seats.join(texts, "doc_id"), "tile")
-    gathered = filled.groupBy("tile").agg(F.collect_list(F.struct("doc_id", "text")).alias("docs"))
+    filled = spread(seats.join(texts, "set_id"), "tile")
+    gathered = filled.groupBy("tile").agg(F.collect_list(F.struct("set_id", "text")).alias("docs"))
     links = in_slices(partial(_link_tiles, spec), F.col("docs"), "array<struct<a: long, b: long>>")
     return materialize(gathered.select(links.alias("links")).select(F.inline("links")))
 
@@ -190,7 +213,7 @@ def _sketch(spec: SimilaritySpec, texts: pa.Array) -> pa.Array:
 
 
 def _link_tiles(spec: SimilaritySpec, tiles: pa.Array) -> pa.Array:
-    doc_ids, texts = tiles.flatten().flatten()
+    set_ids, texts = tiles.flatten().flatten()
     texts = texts.dictionary_encode()
     distinct = superminhash.shingle_sets(texts.dictionary, spec.shingle_words)
     sets, bounds = [distinct[code] for code in texts.indices.to_pylist()], list_offsets(tiles)
@@ -201,7 +224,7 @@ def _link_tiles(spec: SimilaritySpec, tiles: pa.Array) -> pa.Array:
         similar = np.nonzero(100 * common >= spec.min_percent * union)
         roots[start:end] = start + _roots(end - start, *similar)
     joined = roots != np.arange(len(roots))
-    ends = [doc_ids.take(roots[joined]), doc_ids.filter(joined)]
+    ends = [set_ids.take(roots[joined]), set_ids.filter(joined)]
     return list_array(pa.StructArray.from_arrays(ends, ["a", "b"]), offsets_of(joined)[bounds])
 
 
@@ -226,9 +249,9 @@ def _intersection_sizes(sets: list[np.ndarray]) -> np.ndarray:
 def _unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     if batches := list(batches):
         ends = np.concatenate([batch[end] for end in "ab" for batch in batches])
-        doc_ids, places = np.unique(ends, return_inverse=True)
-        groups = doc_ids[_roots(len(doc_ids), *np.split(places, 2))]
-        yield pa.record_batch({"doc_id": doc_ids, "group": groups})
+        set_ids, places = np.unique(ends, return_inverse=True)
+        groups = set_ids[_roots(len(set_ids), *np.split(places, 2))]
+        yield pa.record_batch({"set_id": set_ids, "group": groups})
 
 
 def _roots(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:

@@ -90,6 +90,23 @@ def test_dropping_keeps_one_row_of_each_group_with_its_columns(spark):
     assert all(map(kept_clashes, kept))
 
 
+def test_only_repeats_and_near_copies_go_from_under_a_shared_id(spark):
+    unique = [(1, prose(1)), (1, prose(2)), (1, None), (2, prose(3)), (3, prose(4))]
+    copies = [(1, prose(2)), (1, prose(2)), (2, prose(1)), (3, prose(2) + " more")]
+    alike = [(4, prose(5)), (4, prose(5).upper()), (4, prose(5) + " more")]
+    kept = drop_near_duplicates(frame(spark, copies + unique + alike)).collect()
+    assert unordered(row for row in kept if row.doc_id != 4) == unordered(unique)
+    assert sum(row.doc_id == 4 for row in kept) == 1
+
+
+def test_a_shared_id_does_not_link_unrelated_texts(spark):
+    rows = [(1, prose(1)), (2, prose(1) + " more"), (2, prose(2)), (3, prose(2) + " more")]
+    expected = [(1, 76, 1, True), (2, 77, 1, False), (2, 76, 2, True), (3, 77, 2, False)]
+    docs = frame(spark, rows[::-1])
+    assert unordered(near_duplicate_groups(docs).collect()) == unordered(expected)
+    assert unordered(drop_near_duplicates(docs).collect()) == unordered(rows[::2])
+
+
 def test_the_sample_matches_brute_force(spark, sample_dir):
     docs = queries.read_table(spark, sample_dir).select("doc_id", "text").collect()
     groups = queries.near_duplicate_documents(spark, sample_dir).collect()
