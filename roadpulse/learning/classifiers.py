@@ -8,6 +8,7 @@ and settings take a step in the same Spark job. A group of one chunk has nothing
 takes the very same steps without leaving its task.
 """
 
+import math
 import pickle
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial, reduce
@@ -23,9 +24,8 @@ from pyspark.sql.types import StructType
 
 from roadpulse.learning import arrays, softmax
 from roadpulse.operators.columns import numbers
-from roadpulse.operators.skew import salted_join
 from roadpulse.operators.splits import TEST, TRAIN
-from roadpulse.session import materialize, spread
+from roadpulse.session import materialize, task_count
 from roadpulse.settings import N_CLASSES, FitSpec
 
 # A fitted setting. The objective is the mean log loss on the training side plus the penalty;
@@ -37,6 +37,8 @@ FIT = (
 )
 # Feature values in a chunk: 4 MB, or three weeks of a standard target's minutes.
 CHUNK_VALUES = 500_000
+# More examples make more tasks, so that a task gathers about this many chunks at most.
+_CHUNKS_PER_TASK = 16
 # Sums are added up in a tree, this many in each node.
 _FAN_IN = 64
 
@@ -53,24 +55,40 @@ def fit_groups(
     ``chunk_values`` changes a model no more than the order of a sum does.
     """
     training, n_slots = F.col("side") == TRAIN, F.size("features")
-    divided = materialize(
-        examples.groupBy(key)
-        .agg(
+    groups = materialize(
+        examples.groupBy(key).agg(
+            F.sum(n_slots).alias("n_values"),
             F.ceil(F.sum(n_slots) / chunk_values).alias("n_chunks"),
             F.max(n_slots).alias("n_slots"),
             F.collect_set(F.when(training, F.col("label"))).alias("labels"),
             (F.bool_or(training) & F.bool_or(F.col("side") == TEST)).alias("trainable"),
         )
-        .where(F.col("n_chunks") > 1)
     )
-    if divided.isEmpty():
-        return fit_single_chunks(examples, [key], specs, n_classes)
-    undivided = fit_single_chunks(examples.join(divided, key, "left_anti"), [key], specs, n_classes)
-    return undivided.union(_fit_across(examples, divided.where("trainable"), key, specs, n_classes))
+    is_divided, wave = F.col("n_chunks") > 1, task_count(examples.sparkSession)
+    in_small, in_divided = groups.agg(
+        *(F.sum(F.when(kind, F.col("n_values"))) for kind in (~is_divided, is_divided))
+    ).first()
+
+    def tasks_for(n_values: int | None) -> int:
+        return wave * math.ceil((n_values or 1) / (wave * _CHUNKS_PER_TASK * chunk_values))
+
+    if not in_divided:
+        return fit_single_chunks(examples, [key], specs, n_classes, tasks_for(in_small))
+    # A shuffle by key would bring a whole group to one task. Each divided group has more than a
+    # chunk of examples, so their keys are few enough to broadcast.
+    divided = groups.where(is_divided)
+    small = examples.join(F.broadcast(divided.select(key)), key, "left_anti")
+    trainable = divided.where("trainable")
+    across = _fit_across(examples, trainable, key, specs, n_classes, tasks_for(in_divided))
+    return fit_single_chunks(small, [key], specs, n_classes, tasks_for(in_small)).union(across)
 
 
 def fit_single_chunks(
-    examples: DataFrame, key: Sequence[str], specs: Sequence[FitSpec], n_classes: int = N_CLASSES
+    examples: DataFrame,
+    key: Sequence[str],
+    specs: Sequence[FitSpec],
+    n_classes: int = N_CLASSES,
+    n_tasks: int | None = None,
 ) -> DataFrame:
     """Fit groups that are known to be small, such as a target's examples of one hour."""
 
@@ -79,7 +97,8 @@ def fit_single_chunks(
             model = softmax.fit(chunk.x, chunk.y, n_classes, spec)
             yield row | chunk.outcome(model).as_fit(model, spec)
 
-    chunks = _chunks(examples, key).where((F.size("y") > 0) & (F.size("test_y") > 0))
+    chunks = _chunks(examples, key, n_tasks or task_count(examples.sparkSession))
+    chunks = chunks.where((F.size("y") > 0) & (F.size("test_y") > 0))
     return _each_chunk(chunks, fit, f"{chunks.select(*key).schema.toDDL()}, {FIT}")
 
 
@@ -147,7 +166,12 @@ class _Chunk(NamedTuple):
 
 
 def _fit_across(
-    examples: DataFrame, groups: DataFrame, key: str, specs: Sequence[FitSpec], n_classes: int
+    examples: DataFrame,
+    groups: DataFrame,
+    key: str,
+    specs: Sequence[FitSpec],
+    n_classes: int,
+    n_tasks: int,
 ) -> DataFrame:
     """Fit groups of several chunks. The chunks stay where they are; searches and sums travel."""
     key_type = examples.select(key).schema.toDDL()
@@ -171,10 +195,10 @@ def _fit_across(
     def report(row: dict, outcome: _Outcome) -> dict:
         return outcome.as_fit(_search_in(row).model(), specs[row["setting"]])
 
-    dealt = salted_join(examples, groups.select(key, "n_chunks"), [key], spread_by=["features"])
+    dealt = examples.join(F.broadcast(groups.select(key, "n_chunks")), key)
     number = F.pmod(F.xxhash64("label_ts", "features"), F.col("n_chunks"))
-    chunks = _chunks(dealt.withColumn("chunk", number), [key, "chunk"]).persist()
-    summed = partial(_summed, chunks, key, groups.agg(F.max("n_chunks")).first()[0] or 1)
+    chunks = _chunks(dealt.withColumn("chunk", number), [key, "chunk"], n_tasks).persist()
+    summed = partial(_summed, chunks, key, n_tasks, groups.agg(F.max("n_chunks")).first()[0] or 1)
     try:
         going, finished = _each_row(groups, start, searching), []
         while not (finished and going.isEmpty()):
@@ -190,6 +214,7 @@ def _fit_across(
 def _summed(
     chunks: DataFrame,
     key: str,
+    n_tasks: int,
     most_chunks: int,
     searches: DataFrame,
     term: Callable[[dict, _Chunk], tuple],
@@ -219,7 +244,8 @@ def _summed(
     def measured(row: dict, chunk: _Chunk) -> list[dict]:
         return [row | pass_on(row, term(row, chunk))]
 
-    visits = spread(searches.withColumn("chunk", numbers(0, F.col("n_chunks") - 1)), key, "chunk")
+    visits = searches.withColumn("chunk", numbers(0, F.col("n_chunks") - 1))
+    visits = visits.repartition(n_tasks, key, "chunk")
     met = chunks.join(visits.hint("shuffle_hash"), [key, "chunk"])
     terms = _each_chunk(met, measured, partial_sums)
     while most_chunks > _FAN_IN:
@@ -231,7 +257,7 @@ def _search_in(row: dict) -> softmax.Search:
     return softmax.Search(**pickle.loads(row["search"]))
 
 
-def _chunks(examples: DataFrame, key: Sequence[str]) -> DataFrame:
+def _chunks(examples: DataFrame, key: Sequence[str], n_tasks: int) -> DataFrame:
     """One row per ``key`` with the fields of ``_Chunk``, flat and in an order of their own."""
 
     def side(name: str) -> Column:
@@ -240,7 +266,7 @@ def _chunks(examples: DataFrame, key: Sequence[str]) -> DataFrame:
 
     train, test = F.col(TRAIN), F.col(TEST)
     fields = F.flatten(train.features), train.label, F.flatten(test.features), test.label
-    sides = spread(examples, *key).groupBy(*key).agg(side(TRAIN), side(TEST))
+    sides = examples.repartition(n_tasks, *key).groupBy(*key).agg(side(TRAIN), side(TEST))
     return sides.select(*key, *fields).toDF(*key, *_Chunk._fields)
 
 
