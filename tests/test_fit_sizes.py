@@ -1,11 +1,16 @@
 """No task of a fit gathers more examples as the examples grow."""
 
+from functools import partial
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.learning import classifiers
+from roadpulse.queries import fitting
 from roadpulse.session import materialize, overridden
 from roadpulse.settings import FitSpec
+from tests.made_up import write_tables
 from tests.tasks import recorded_tasks
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -26,3 +31,24 @@ def test_a_task_gathers_a_bounded_number_of_chunks(spark, n_groups):
         fits = classifiers.fit_groups(examples, "pool", specs, chunk_values=40).collect()
     assert len(fits) == n_groups and sum(fit.n_train + fit.n_test for fit in fits) == 4000
     assert 0 < max(task.received for task in tasks) < 800
+
+
+def test_a_fallback_forecast_never_brings_the_pool_to_one_task(spark, tmp_path, monkeypatch):
+    rng, road = np.random.default_rng(2), [f"{number:04d}" for number in range(9)]
+    targets, minutes = road[2:-2], range(600)
+    folder = write_tables(
+        tmp_path,
+        packed_cells=[
+            (f"20240304_{id_}", f"{m // 60:02d}{m % 60:02d}", f"{rng.integers(110)}_1")
+            for id_ in road
+            for m in minutes
+        ],
+        monitor_relations=[(id_, road[n : n + 5]) for n, id_ in enumerate(targets)],
+        model_targets=[(id_,) for id_ in targets],
+    )
+    in_small_chunks = partial(classifiers.fit_groups, chunk_values=1000)
+    monkeypatch.setattr(classifiers, "fit_groups", in_small_chunks)
+    with overridden(spark, NO_AUTOMATIC_BROADCAST), recorded_tasks(spark) as tasks:
+        forecasts = fitting.forecast_with_fallback(spark, folder).collect()
+    assert {row.target_id: row.source for row in forecasts} == dict.fromkeys(targets, "pooled")
+    assert 0 < max(task.received for task in tasks) < 0.6 * len(targets) * len(minutes)
