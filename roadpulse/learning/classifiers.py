@@ -93,8 +93,7 @@ def fit_single_chunks(
     """Fit groups that are known to be small, such as a target's examples of one hour."""
 
     def fit(row: dict, chunk: _Chunk) -> Iterator[dict]:
-        for spec in specs:
-            model = softmax.fit(chunk.x, chunk.y, n_classes, spec)
+        for spec, model in zip(specs, softmax.fit_each(chunk.x, chunk.y, n_classes, specs)):
             yield row | chunk.outcome(model).as_fit(model, spec)
 
     chunks = _chunks(examples, key, n_tasks or task_count(examples.sparkSession))
@@ -183,7 +182,7 @@ def _fit_across(
         return (group | state | {"setting": setting} for setting in range(len(specs)))
 
     def measure(row: dict, chunk: _Chunk) -> softmax.Sums:
-        return _search_in(row).measure(chunk.x, chunk.y, specs[row["setting"]])
+        return _search_in(row).measure(softmax.Design(chunk.x, chunk.y), specs[row["setting"]])
 
     def step(row: dict, sums: softmax.Sums) -> dict:
         search = _search_in(row).advanced(sums, specs[row["setting"]])

@@ -5,8 +5,9 @@ code in the billions only costs more steps. All that it needs from the examples
 may lie in one task or in many.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cache, lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -22,6 +23,8 @@ _TYPICAL_SPEED = 50.0
 _WALL_SCORE = 30.0
 _ROUNDING = 1e-12
 _WEIGHT_BITS = 32
+# Products of two slots are kept up to 40 MB, which covers a whole chunk of a standard list.
+_MOST_PRODUCTS = 5_000_000
 
 
 def class_scores(weights: np.ndarray, intercepts: np.ndarray, features: np.ndarray) -> np.ndarray:
@@ -48,14 +51,15 @@ class Sums(NamedTuple):
     """The loss of some examples after a move, and its derivatives there.
 
     ``largest`` is their largest feature, and ``clear`` the share of the move that is free of walls.
+    A move that is known to have failed has no derivatives.
     """
 
     largest: float
     clear: float
     n: int
     loss: float
-    gradient: np.ndarray
-    hessian: np.ndarray
+    gradient: np.ndarray | None = None
+    hessian: np.ndarray | None = None
 
     def plus(self, other: "Sums") -> "Sums":
         """The sums over both sets of examples."""
@@ -63,6 +67,54 @@ class Sums(NamedTuple):
         return Sums(*extremes, *map(np.add, self[2:], other[2:]))
 
 
+class Design:
+    """Labelled examples ``(example, slot)``, with a last slot of ones for the intercept."""
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray):
+        self.values, self.labels = np.column_stack([features, np.ones(len(labels))]), labels
+        self.largest = np.abs(self.values).max(initial=1)
+
+    def scores(self, point: np.ndarray) -> np.ndarray:
+        """The scores ``(example, row)`` under the weights ``(row, slot)``."""
+        return self.values @ point.T
+
+    def hessian(self, chances: np.ndarray) -> np.ndarray:
+        """The second derivatives ``(row, slot, row, slot)`` at the chances ``(example, row)``."""
+        (n, width), n_rows = self.values.shape, chances.shape[1]
+        spread = (chances[:, :, None] * self.values[:, None, :]).reshape(n, n_rows * width)
+        hessian, rows = -(spread.T @ spread).reshape(n_rows, width, n_rows, width), range(n_rows)
+        hessian[rows, :, rows] = 0
+        hessian[rows, :, rows] = -hessian.sum(axis=2)
+        return hessian
+
+
+class PairedDesign(Design):
+    """A design for many passes, which keeps the products of every two slots.
+
+    The Hessian is symmetric in its rows and in its slots, so each pair of either is summed once.
+    """
+
+    def __init__(self, features: np.ndarray, labels: np.ndarray):
+        super().__init__(features, labels)
+        first, second, self._slot_pair = _slot_pairs(self.values.shape[1])
+        self._products = self.values.take(first, axis=1)
+        self._products *= self.values.take(second, axis=1)
+        self._by_slot = np.ascontiguousarray(self.values.T)
+
+    def scores(self, point: np.ndarray) -> np.ndarray:
+        # With each row's scores side by side, sums and maxima across rows are much faster.
+        return (point @ self._by_slot).T
+
+    def hessian(self, chances: np.ndarray) -> np.ndarray:
+        n_rows = chances.shape[1]
+        first, second, signs = _row_pairs(n_rows)
+        both = chances.T.take(first, axis=0)
+        both *= chances.T.take(second, axis=0)
+        blocks = (signs @ (both @ self._products)).reshape(n_rows, -1)
+        starts = np.arange(n_rows) * self._products.shape[1]
+        return blocks.take(self._slot_pair[:, None] + starts[:, None], axis=1)
+
+
 @dataclass(frozen=True)
 class Search:
     """Where the fit of one model stands: at ``point``, about to try ``point + move``.
@@ -89,44 +141,47 @@ class Search:
         zero = np.zeros((row_of.max() + 1, n_slots + 1))
         return cls(row_of, zero, zero)
 
-    def measure(self, features: np.ndarray, labels: np.ndarray, spec: FitSpec) -> Sums:
-        """The sums of examples ``(example, slot)`` at the point on trial."""
-        (n_rows, width), n = self.point.shape, len(labels)
-        design = np.column_stack([features, np.full(n, float(spec.fit_intercept))])
-        scores, change = design @ self.point.T, design @ self.move.T
+    def measure(self, design: Design, spec: FitSpec, whole: bool = False) -> Sums:
+        """The sums of some examples at the point on trial.
+
+        If they are the ``whole`` group, their loss already tells whether the move has failed.
+        """
+        scores, change, n = design.scores(self.point), design.scores(self.move), len(design.labels)
         clear = _share_before_wall(scores, change)
         scores += change + np.log(np.bincount(self.row_of))
         scores -= scores.max(axis=1, keepdims=True)
-        chances, own = np.exp(scores), (np.arange(n), self.row_of[labels])
+        chances, own = np.exp(scores), (np.arange(n), self.row_of[design.labels])
         totals = chances.sum(axis=1, keepdims=True)
+        sums = Sums(design.largest, clear, n, np.log(totals).sum() - scores[own].sum())
+        if whole and self._fails(self._objective(sums, self._ridge(spec))):
+            return sums
+
         chances /= totals
         # One minus a chance is always taken as the sum of the others, which stays exact near one.
-        spread = (chances[:, :, None] * design[:, None, :]).reshape(n, self.point.size)
-        hessian, rows = -(spread.T @ spread).reshape(n_rows, width, n_rows, width), range(n_rows)
-        hessian[rows, :, rows] = 0
-        hessian[rows, :, rows] = -hessian.sum(axis=2)
+        hessian = design.hessian(chances)
         chances[own] = 0
         chances[own] = -chances.sum(axis=1)
-        loss = np.log(totals).sum() - scores[own].sum()
-        derivatives = chances.T @ design, hessian.reshape(self.point.size, -1)
-        return Sums(np.abs(design).max(initial=1), clear, n, loss, *derivatives)
+        gradient = chances.T @ design.values
+        if not spec.fit_intercept:
+            gradient[:, -1] = hessian[:, -1] = hessian[..., -1] = 0
+        return sums._replace(gradient=gradient, hessian=hessian.reshape(gradient.size, -1))
 
     def advanced(self, sums: Sums, spec: FitSpec) -> "Search":
         """The next state, given the sums of all examples: a new step, or a failed one cut short."""
-        copies, is_weight = np.bincount(self.row_of)[:, None], np.ones(self.point.shape[1])
-        is_weight[-1] = 0
-        trial, ridge = self.point + self.move, spec.penalty * copies * is_weight
-        value = sums.loss / sums.n + (ridge * trial**2).sum() / 2
+        copies, is_weight = np.bincount(self.row_of)[:, None], _weight_flags(self.point.shape[1])
+        trial, ridge = self.point + self.move, self._ridge(spec)
+        value = self._objective(sums, ridge)
         n_passes = self.n_passes + 1
         spent = n_passes >= spec.max_iterations
-        if not value <= self.value + _ROUNDING:
+        if self._fails(value):
             shorter = self.move * (sums.clear if sums.clear < 1 else 0.5)
             return replace(self, move=shorter, n_passes=n_passes, finished=spent)
 
         gradient = (sums.gradient / sums.n + ridge * trial).ravel()
         damping = self.damping * copies * np.maximum(is_weight, _TYPICAL_SPEED**-2)
         scale = (sums.hessian.diagonal() / sums.n + (ridge + damping).ravel()) ** -0.5
-        system = sums.hessian * (scale / sums.n) * scale[:, None]
+        system = sums.hessian * (scale / sums.n)
+        system *= scale[:, None]
         np.fill_diagonal(system, 1 + _ROUNDING)
         move = -scale * np.linalg.solve(system, scale * gradient)
         # Until an outlier is fitted, it hides the gains to be had in proportion to its size, and
@@ -152,6 +207,37 @@ class Search:
         rounded = np.ldexp(np.round(np.ldexp(fractions, _WEIGHT_BITS)), exponents - _WEIGHT_BITS)
         return rounded[:, :-1], rounded[:, -1]
 
+    def _ridge(self, spec: FitSpec) -> np.ndarray:
+        return spec.penalty * np.bincount(self.row_of)[:, None] * _weight_flags(self.point.shape[1])
+
+    def _objective(self, sums: Sums, ridge: np.ndarray) -> float:
+        return sums.loss / sums.n + (ridge * (self.point + self.move) ** 2).sum() / 2
+
+    def _fails(self, value: float) -> bool:
+        return not value <= self.value + _ROUNDING
+
+
+@cache
+def _weight_flags(width: int) -> np.ndarray:
+    """One for each weight of a row and zero for its intercept."""
+    return np.append(np.ones(width - 1), 0)
+
+
+@lru_cache(maxsize=8)
+def _slot_pairs(width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both slots of each unordered pair, and the pair's number by ``(slot, slot)``."""
+    (first, second), number = np.triu_indices(width), np.empty((width, width), int)
+    number[first, second] = number[second, first] = np.arange(len(first))
+    return first, second, number
+
+
+@lru_cache(maxsize=16)
+def _row_pairs(n_rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Both rows of each pair of different rows, and its sign in every block of the Hessian."""
+    first, second = np.triu_indices(n_rows, 1)
+    apart = np.eye(n_rows)[:, first] - np.eye(n_rows)[:, second]
+    return first, second, (apart[:, None] * apart).reshape(n_rows**2, len(first))
+
 
 def _share_before_wall(scores: np.ndarray, change: np.ndarray) -> float:
     """How much of a move can be made until a class from far behind closes in on the leader.
@@ -159,6 +245,8 @@ def _share_before_wall(scores: np.ndarray, change: np.ndarray) -> float:
     Such a class adds no curvature, so a Newton step runs into it blindly, and with an outlier it
     acts like a wall. The search stops just short, where the next step will feel it.
     """
+    if change.max(initial=0) - change.min(initial=0) <= _WALL_SCORE:
+        return 1.0
     leader = np.arange(len(scores)), scores.argmax(axis=1)
     gaps, gains = scores[leader][:, None] - scores, change - change[leader][:, None]
     overtakes = gains > np.maximum(gaps, _WALL_SCORE)
@@ -170,7 +258,22 @@ def fit(
     features: np.ndarray, labels: np.ndarray, n_classes: int, spec: FitSpec
 ) -> tuple[np.ndarray, np.ndarray]:
     """The whole search, on examples that are all at hand."""
-    search = Search.start(labels, n_classes, features.shape[1])
-    while not search.finished:
-        search = search.advanced(search.measure(features, labels, spec), spec)
-    return search.model()
+    (model,) = fit_each(features, labels, n_classes, [spec])
+    return model
+
+
+def fit_each(
+    features: np.ndarray, labels: np.ndarray, n_classes: int, specs: Sequence[FitSpec]
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``fit`` for several settings, which share the work that depends on the examples alone."""
+    start = Search.start(labels, n_classes, features.shape[1])
+    n_rows, width = start.point.shape
+    pairs_fit = max(len(labels), n_rows**2) * max(width, n_rows) ** 2 / 2 <= _MOST_PRODUCTS
+    prepared = cache(lambda kind: kind(features, labels))
+    for spec in specs:
+        # Without a penalty the optimum is not unique, so another order of sums would move it.
+        design = prepared(PairedDesign if pairs_fit and spec.penalty > 0 else Design)
+        search = start
+        while not search.finished:
+            search = search.advanced(search.measure(design, spec, whole=True), spec)
+        yield search.model()

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from roadpulse.learning import softmax
-from roadpulse.plans.experiments import penalized
+from roadpulse.plans.experiments import TUNING_GRID, penalized
 from roadpulse.settings import FitSpec
 from tests.by_hand import log_loss
 
@@ -41,3 +41,37 @@ def test_a_list_of_seventy_with_fault_codes_reaches_its_optimum():
 def test_the_top_probability_survives_huge_scores():
     scores = np.array([[[1e300, -1e300], [1e300, -1e301]]])
     assert softmax.top_probability(scores).tolist() == [[0.5, 1.0]]
+
+
+@pytest.mark.parametrize("n_rows", [1, 2, 11])
+def test_the_hessian_by_pairs_is_the_plain_one(n_rows):
+    rng = np.random.default_rng(n_rows)
+    examples = rng.uniform(1, 110, (40, 6)), np.zeros(40, int)
+    chances = rng.dirichlet(np.ones(n_rows), 40)
+    plain, paired = softmax.Design(*examples), softmax.PairedDesign(*examples)
+    np.testing.assert_allclose(paired.hessian(chances), plain.hessian(chances), rtol=1e-12)
+
+
+def test_a_grid_shares_its_products_and_finds_the_plain_models(monkeypatch):
+    rng = np.random.default_rng(3)
+    features = rng.choice([12.0, 80.0], (300, 1), p=[0.1, 0.9]) + rng.normal(0, 3, (300, 15))
+    labels = np.clip(features[:, -3] + rng.normal(0, 4, 300), 0, 109).astype(int) // 10
+    expected, n_steps, n_passes = [], 0, 0
+    for spec in TUNING_GRID:
+        search = softmax.Search.start(labels, 11, 15)
+        while not search.finished:
+            before = search.point
+            search = search.advanced(search.measure(softmax.Design(features, labels), spec), spec)
+            n_steps, n_passes = n_steps + (search.point is not before), n_passes + 1
+        expected.append(np.column_stack(search.model()))
+
+    asked, hessian = [], softmax.PairedDesign.hessian
+
+    def counted(design, chances):
+        asked.append(design)
+        return hessian(design, chances)
+
+    monkeypatch.setattr(softmax.PairedDesign, "hessian", counted)
+    found = list(map(np.column_stack, softmax.fit_each(features, labels, 11, TUNING_GRID)))
+    np.testing.assert_allclose(found, expected, rtol=1e-7, atol=1e-9)
+    assert len(set(asked)) == 1 and len(asked) == n_steps < n_passes
