@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock, packing
 from roadpulse.functions.speeds import is_jammed, mean_speed, speed_class
 from roadpulse.operators.columns import computed_once
+from roadpulse.session import portioned
 from roadpulse.settings import DAY, HOUR, MINUTE
 
 CELL_COLUMNS = ["monitor_id", "minute_ts", "speed_sum", "vehicle_count"]
@@ -65,7 +66,16 @@ def with_packed_minute(packed: DataFrame) -> DataFrame:
 
 def distinct_cells(cells: DataFrame) -> DataFrame:
     """Each cell once."""
-    return cells.select(*CELL_COLUMNS).distinct()
+    return distinct_cells_by(cells, "hour", clock.period_index("minute_ts", HOUR)).drop("hour")
+
+
+def distinct_cells_by(cells: DataFrame, name: str, period: Column) -> DataFrame:
+    """Each cell once, with its ``period`` as the column ``name``, partitioned by monitor and that.
+
+    Copies are dropped after the shuffle. Before it, a task would have to hold all that it scans.
+    """
+    placed = cells.select(*CELL_COLUMNS, period.alias(name))
+    return portioned(placed, "monitor_id", name).distinct()
 
 
 def with_mean_and_class(cells: DataFrame) -> DataFrame:

@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.operators import cells, clock_skew, messages, readings, windows
-from roadpulse.session import materialize, together
+from roadpulse.session import materialize, overridden, together
 from roadpulse.settings import DAY, MINUTE
 from roadpulse.sources import layouts
 from roadpulse.sources.tables import Layout, Table
 from roadpulse.sources.topics import Topic
 from roadpulse.sources.warehouse import Warehouse
 
+# A task gets part of a large hour or a few small ones. With a file open for each, it writes its
+# cells as they come instead of sorting them by hour in memory.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "32"}
+
 
 def publish(archive: DataFrame, topic: Topic, warehouse: Warehouse) -> None:
     """Send every valid reading to a topic, and set the others aside."""
@@ -67,7 +71,8 @@ def migrate(packed: DataFrame, warehouse: Warehouse) -> Table:
 def store_cells(unpacked: DataFrame, warehouse: Warehouse) -> Table:
     """Merge cells into the series without knowing when their windows ended."""
     series = warehouse.table(layouts.SERIES)
-    series.merge(cells.distinct_cells(unpacked).withColumn("window_end", F.lit(None)))
+    with overridden(warehouse.spark, _UNSORTED_WRITE):
+        series.merge(cells.distinct_cells(unpacked).withColumn("window_end", F.lit(None)))
     return series
 
 

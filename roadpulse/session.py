@@ -1,5 +1,6 @@
 """Spark sessions, and the shared folder in which jobs keep intermediate results."""
 
+import math
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -9,7 +10,11 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from roadpulse.sources import folders
+
 MAX_CONCURRENT_ACTIONS = 16
+# Parquet can hold a narrow row in two bytes, so this is up to a million rows.
+FILE_BYTES_PER_TASK = 2_000_000
 
 # Settings that are fixed once a session has started.
 STATIC_SETTINGS = {
@@ -96,6 +101,20 @@ def spread(rows: DataFrame, *key: str) -> DataFrame:
     return rows.repartition(task_count(rows.sparkSession), *key)
 
 
+def portioned(rows: DataFrame, *key: str) -> DataFrame:
+    """Partition narrow rows by ``key`` for a step that holds all of a task's rows in memory.
+
+    The number of tasks grows with the files behind the rows. With few or no such files, adaptive
+    execution chooses it.
+    """
+    spark = rows.sparkSession
+    n_bytes = 0 if rows.isStreaming else folders.total_bytes(spark, sorted(rows.inputFiles()))
+    n_tasks = math.ceil(n_bytes / FILE_BYTES_PER_TASK)
+    if n_tasks <= spark.sparkContext.defaultParallelism:
+        return rows.repartition(*key)
+    return rows.repartition(n_tasks, *key)
+
+
 def together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent Spark actions at the same time and return their results."""
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:

@@ -1,7 +1,7 @@
 """Folder listings, markers and moves on whichever file system Spark is configured for."""
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import cache
 
@@ -26,6 +26,14 @@ def children(spark: SparkSession, path: str) -> list[str]:
     return sorted(child.rpartition("/")[2] for child in listed.split("\0") if child)
 
 
+def total_bytes(spark: SparkSession, uris: Sequence[str], most_looks: int = 64) -> int:
+    """About how large some files are together; of many, only evenly spaced ones are looked at."""
+    looked_at = uris[:: len(uris) // most_looks + 1]
+    located = (_locate(spark, _java_class(spark._jvm, "java.net.URI")(uri)) for uri in looked_at)
+    n_bytes = sum(file_system.getFileStatus(location).getLen() for file_system, location in located)
+    return n_bytes * len(uris) // max(len(looked_at), 1)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """A path with its scheme and from its root, so that it means the same on every machine."""
     file_system, location = _locate(spark, path)
