@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse import session
 from roadpulse.operators import cells
+from roadpulse.plans import intake
 from roadpulse.sources import folders
 from tests.compare import assert_rows
 from tests.made_up import MIDNIGHT
@@ -47,3 +48,14 @@ def test_the_size_of_many_files_is_estimated_from_some(spark, tmp_path):
         file.write_bytes(bytes(7))
     assert folders.total_bytes(spark, [file.as_uri() for file in files], most_looks=3) == 140
     assert folders.total_bytes(spark, []) == 0
+
+
+def test_a_migration_writes_its_cells_without_sorting_them(spark, warehouse):
+    hour = an_hour_of(spark, 5)
+    unpacked = hour.union(hour.withColumn("minute_ts", F.expr("minute_ts + INTERVAL 1 HOUR")))
+    with recorded_tasks(spark) as tasks:
+        series = intake.migrate(cells.pack_cells(unpacked), warehouse)
+    assert {task.memory for task in tasks if task.written} == {0}
+    stored = series.read().select(*cells.CELL_COLUMNS)
+    assert_rows(stored, [row.values() for row in unpacked.toArrow().to_pylist()])
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
