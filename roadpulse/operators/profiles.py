@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from roadpulse.functions import clock
 from roadpulse.functions.speeds import is_jammed, mean_speed, pooled_speed, speed_class, wide
-from roadpulse.operators.cells import distinct_cells, hourly_counts
+from roadpulse.operators.cells import distinct_cells_by, hourly_counts
 from roadpulse.operators.frames import Strips
 from roadpulse.settings import DAY, N_CLASSES, QUARTER_HOUR
 
@@ -80,9 +80,6 @@ def class_profiles(cells: DataFrame) -> DataFrame:
 
 def _by_quarter(cells: DataFrame) -> DataFrame:
     """Distinct cells with their ``day`` and ``quarter``, which holds at most 15 of them a day."""
-    return distinct_cells(cells).withColumns(
-        {
-            "day": clock.period_index("minute_ts", DAY),
-            "quarter": F.floor(clock.seconds_into("minute_ts", DAY) / QUARTER_HOUR),
-        }
-    )
+    quarter = F.floor(clock.seconds_into("minute_ts", DAY) / QUARTER_HOUR)
+    distinct = distinct_cells_by(cells, "quarter", quarter)
+    return distinct.withColumn("day", clock.period_index("minute_ts", DAY))

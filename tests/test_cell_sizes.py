@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse import session
-from roadpulse.operators import cells
+from roadpulse.operators import cells, profiles
 from roadpulse.plans import intake
 from roadpulse.sources import folders
 from tests.compare import assert_rows
@@ -59,3 +59,12 @@ def test_a_migration_writes_its_cells_without_sorting_them(spark, warehouse):
     stored = series.read().select(*cells.CELL_COLUMNS)
     assert_rows(stored, [row.values() for row in unpacked.toArrow().to_pylist()])
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_a_daily_profile_shuffles_its_cells_once(spark):
+    once = an_hour_of(spark, 5)
+    with recorded_tasks(spark) as tasks:
+        quarters = profiles.daily_profiles(once.union(once)).collect()
+    assert [(row.n_cells, row.n_days) for row in quarters] == [(15, 1)] * 20
+    assert any(task.received for task in tasks)
+    assert not any(task.received and task.sent for task in tasks)
