@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roadpulse.functions import clock
 from roadpulse.functions.models import frame_record, is_sound
 from roadpulse.functions.speeds import is_congested, mean_speed, speed_class
-from roadpulse.operators import evaluation, registry, relations, scoring
+from roadpulse.operators import evaluation, registry, scoring
 from roadpulse.session import materialize, together
 from roadpulse.settings import LAGS, MIN_ACCURACY, MINUTE, FrameSpec
 from roadpulse.sources import layouts, model_files
@@ -108,7 +108,8 @@ def forecast_with_fallback(
     others = lists.join(served, "target_id", "left_anti")
     latest = F.max_by(speed_class(mean_speed()), "minute_ts").alias("latest")
     past = cells.where(F.col("minute_ts") < clock.instant(minute))
-    last_seen = relations.of_targets(past, others).groupBy("target_id").agg(latest)
+    # Reduced before the join, which would shuffle every cell once the lists outgrow a broadcast.
+    last_seen = past.groupBy(F.col("monitor_id").alias("target_id")).agg(latest)
     source = F.when(F.col("latest").isNull(), "none").otherwise("persistence")
     forecasts = (
         modelled.select("target_id", F.col("model_path").alias("source"), "predicted_class")

@@ -1,5 +1,6 @@
 """No task of a fit gathers more examples as the examples grow."""
 
+from datetime import timedelta
 from functools import partial
 
 import numpy as np
@@ -7,10 +8,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from roadpulse.learning import classifiers
+from roadpulse.plans import serving
 from roadpulse.queries import fitting
+from roadpulse.queries.inputs import Inputs
 from roadpulse.session import materialize, overridden
 from roadpulse.settings import FitSpec
-from tests.made_up import write_tables
+from roadpulse.sources.tables import no_rows
+from tests.made_up import MIDNIGHT, write_tables
 from tests.tasks import recorded_tasks
 
 NO_AUTOMATIC_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -52,3 +56,27 @@ def test_a_fallback_forecast_never_brings_the_pool_to_one_task(spark, tmp_path,
         forecasts = fitting.forecast_with_fallback(spark, folder).collect()
     assert {row.target_id: row.source for row in forecasts} == dict.fromkeys(targets, "pooled")
     assert 0 < max(task.received for task in tasks) < 0.6 * len(targets) * len(minutes)
+
+
+def test_persistence_never_brings_a_history_to_one_task(spark, tmp_path, warehouse):
+    folder = write_tables(
+        tmp_path,
+        packed_cells=[
+            (f"{MIDNIGHT:%Y%m%d}_{id_}", f"{m // 60:02d}{m % 60:02d}", f"{m // 10}_1")
+            for id_, n_minutes in {"early": 300, "late": 900, "no target": 900}.items()
+            for m in range(n_minutes)
+        ],
+        monitor_relations=[(id_, [id_]) for id_ in ("early", "late", "silent")],
+        model_targets=[("early",), ("late",), ("silent",)],
+    )
+    data, now = Inputs(spark, folder), MIDNIGHT + timedelta(minutes=599)
+    no_pooled_model = no_rows(spark, "weights array<array<double>>")
+    given = data.cells(), data.lists(), data.models(), no_pooled_model
+    with overridden(spark, NO_AUTOMATIC_BROADCAST), recorded_tasks(spark) as tasks:
+        forecasts = serving.forecast_with_fallback(*given, warehouse, now).collect()
+    assert sorted((row.target_id, row.source, row.predicted_class) for row in forecasts) == [
+        ("early", "persistence", 2),
+        ("late", "persistence", 5),
+        ("silent", "none", None),
+    ]
+    assert 0 < max(task.received for task in tasks) < 30
