@@ -36,11 +36,14 @@ def unpack_cells(packed: DataFrame, since: datetime | None = None) -> DataFrame:
 
 
 def malformed_cells(packed: DataFrame) -> DataFrame:
-    """The distinct rows of a dump that are no cells, with their ``reason`` and ``n_copies``."""
+    """The distinct rows of a dump that are no cells, with their ``reason`` and ``n_copies``.
+
+    Copies are counted after the shuffle, so that a scanning task holds none of the rows.
+    """
+    judged = _parsed(packed).select(*PACKED_COLUMNS, _fault().alias("reason"))
     return (
-        _parsed(packed)
-        .where(_fault().isNotNull())
-        .groupBy(*PACKED_COLUMNS, _fault().alias("reason"))
+        portioned(judged.where(F.col("reason").isNotNull()), *PACKED_COLUMNS)
+        .groupBy(*PACKED_COLUMNS, "reason")
         .agg(F.count("*").alias("n_copies"))
     )
 

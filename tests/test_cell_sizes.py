@@ -61,6 +61,20 @@ def test_a_migration_writes_its_cells_without_sorting_them(spark, warehouse):
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
 
 
+@pytest.mark.parametrize("n_monitors", [300, 1200])
+def test_more_malformed_rows_are_counted_in_more_tasks(spark, tmp_path, monkeypatch, n_monitors):
+    monkeypatch.setattr(session, "FILE_BYTES_PER_TASK", 5000)
+    # Made up for the test: a dump in which every value has a trailing line feed.
+    damaged = F.concat("hash_value", F.lit("\n"))
+    once = cells.pack_cells(an_hour_of(spark, n_monitors)).withColumn("hash_value", damaged)
+    once.union(once).write.parquet(f"{tmp_path}/dump")
+    with recorded_tasks(spark) as tasks:
+        malformed = cells.malformed_cells(spark.read.parquet(f"{tmp_path}/dump")).collect()
+    assert sorted(malformed) == sorted((*row, "bad_value", 2) for row in once.collect())
+    assert {task.memory for task in tasks if task.sent} == {0}
+    assert 0 < max(task.received for task in tasks) < 4000
+
+
 def test_a_daily_profile_shuffles_its_cells_once(spark):
     once = an_hour_of(spark, 5)
     with recorded_tasks(spark) as tasks:
